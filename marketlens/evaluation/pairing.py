@@ -1,6 +1,7 @@
 """The exact search for results whose columns or rows can be paired in more than one way."""
 
 import sys
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,19 +25,33 @@ def can_pair(
     """
     wanted, found = _encode(expected, actual, is_exact=margin is None)
     margin = margin or (0.0, 0.0)
-    stack = [(_sort_each_row(wanted), _sort_each_row(found), dict(enumerate(partners)))]
+
+    # Columns with the same cells in every row are interchangeable, so all go by the first's number.
+    first_of_kind: dict[bytes, int] = {}
+    twin = [first_of_kind.setdefault(cells.tobytes(), n) for n, cells in enumerate(found.T)]
+    options = {column: Counter(twin[p] for p in found_at) for column, found_at in enumerate(partners)}
+
+    # Sorted cells are what a row looks like under any renaming; they must agree from the start.
+    wanted_sorted, found_sorted = np.sort(wanted, axis=1), np.sort(found, axis=1)
+
+    def fits(columns: list[int], choices: list[int]) -> bool:
+        left = np.hstack([wanted_sorted, wanted[:, columns]])
+        return _rows_pair_up(left, np.hstack([found_sorted, found[:, choices]]), margin)
+
+    stack = [([], [], options)]
     while stack:
-        left, right, unpaired = stack.pop()
-        if not unpaired:
+        fixed, chosen, options = stack.pop()
+        if not options:
             return True
-        column = min(unpaired, key=lambda c: len(unpaired[c]))
-        left = np.hstack([left, wanted[:, [column]]])
-        # Columns with the same cells in every row are interchangeable; one stands for them all.
-        for choice in {found[:, c].tobytes(): c for c in unpaired.pop(column)}.values():
-            extended = np.hstack([right, found[:, [choice]]])
-            if _rows_pair_up(left, extended, margin):
-                rest = {c: [p for p in others if p != choice] for c, others in unpaired.items()}
-                stack.append((left, extended, rest))
+        for column in sorted(options, key=lambda c: len(options[c])):
+            for misfit in [p for p in options[column] if not fits([*fixed, column], [*chosen, p])]:
+                del options[column][misfit]
+            if len(options[column]) <= 1:
+                break
+        column = min(options, key=lambda c: len(options[c]))
+        for choice in options.pop(column):
+            rest = {other: left - Counter([choice]) for other, left in options.items()}
+            stack.append(([*fixed, column], [*chosen, choice], rest))
     return False
 
 
@@ -56,11 +71,6 @@ def _encode(expected: Columns, actual: Columns, is_exact: bool) -> list[np.ndarr
     ]
 
 
-def _sort_each_row(rows: np.ndarray) -> np.ndarray:
-    """What a row looks like under any renaming; paired rows must agree on it from the start."""
-    return np.sort(rows, axis=1)
-
-
 def _rows_pair_up(expected: np.ndarray, actual: np.ndarray, margin: Margin) -> bool:
     """Bipartite matching: pair the rows in sorted order, then repair by augmenting paths."""
     relative, absolute = margin

@@ -39,7 +39,8 @@ def utc_clock(instant: str) -> Column:
 
 def elapsed_days(start: str, end: str) -> Column:
     """The time between two timestamps in fractional days."""
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end}) / 1e6 / {SECONDS_PER_DAY}")
+    # timestampdiff would read both on the session's clock and count its daylight-saving jumps.
+    return F.expr(f"double(CAST({end} - {start} AS DECIMAL(18, 6))) / {SECONDS_PER_DAY}")
 
 
 def weekday(day: str) -> Column:

@@ -12,7 +12,8 @@ _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _MEMBER = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null){_SPACE}"
 _OBJECT = rf"\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}"
-_RESULT = rf"{_SPACE}\[{_SPACE}(?:{_OBJECT}(?:,{_SPACE}{_OBJECT})*+)?+\]{_SPACE}"
+_ARRAY = rf"\[{_SPACE}(?:{_OBJECT}(?:,{_SPACE}{_OBJECT})*+)?+\]"
+_RESULT = f"{_SPACE}{_ARRAY}{_SPACE}"
 
 # From here on, neighbouring whole numbers share one double.
 _EXACT_DOUBLE_LIMIT = float(2**53)
@@ -46,6 +47,17 @@ def result_rows(text: str) -> Column:
     return F.expr(_rows(text))
 
 
+def embedded_result(record: str, key: str) -> Column:
+    """The result under ``key`` in a JSON text, exactly as written; null unless the key is unique.
+
+    Parsing the record would round the result's numbers to doubles.
+    """
+    name = f'"{key}"'
+    value = f"regexp_extract({record}, {literal(f'{name}{_SPACE}:{_SPACE}({_ARRAY})')})"
+    is_unique = f"regexp_count({record}, {literal(name)}) = 1"
+    return F.expr(f"CASE WHEN {is_unique} THEN nullif({value}, '') END")
+
+
 def number_value(value: str) -> Column:
     """The value of a cell in JSON number syntax, whether or not it was quoted; else null."""
     return F.expr(f"CASE WHEN {_matches(value, _NUMBER)} THEN double({value}) END")

@@ -1,5 +1,7 @@
 """Evaluation jobs over a folder with the tables agent_runs, golden_questions and judge_verdicts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,15 @@ from marketlens.evaluation import grading, judge, matching, scorecards
 from marketlens.evaluation.attempts import ATTEMPT_KEY, cells, distinct_attempts
 from marketlens.operators.diff import DEFAULT_TOLERANCE, Tolerance
 from marketlens.operators.ranking import exact_median
-from marketlens.session import literal_rows, output_folder
+from marketlens.session import literal_rows, materialize, output_folder, side_by_side
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.storage import replace_table
 from marketlens.sources.tables import read_source
 
+_GRADE_COLUMNS = (*ATTEMPT_KEY, "stage", "verdict", "justification")
+_QUEUE_COLUMNS = ("question", "expected_result", "agent_result", "unusable_rulings")
+_IS_UNSETTLED = f"stage = '{grading.UNSETTLED}'"
+
 
 def evaluate(
     runs: DataFrame,
@@ -22,8 +28,32 @@ def evaluate(
 ) -> DataFrame:
     """Grade every attempt and store the grades in ``<target>/graded_attempts``."""
     grades = _graded(runs, questions, rulings, tolerance)
-    outcome = grades.select(*ATTEMPT_KEY, "stage", "verdict", "justification")
-    return replace_table(outcome, f"{target}/graded_attempts")
+    return replace_table(grades.select(*_GRADE_COLUMNS), f"{target}/graded_attempts")
+
+
+def evaluate_and_report(
+    runs: DataFrame,
+    questions: DataFrame,
+    rulings: DataFrame,
+    target: str,
+    tolerance: Tolerance = DEFAULT_TOLERANCE,
+) -> DataFrame:
+    """Grade once, then store the grades, both scorecards and the judge's queue in ``target``.
+
+    Returns the scorecard of the runs.
+    """
+    for_the_judge = (f"if({_IS_UNSETTLED}, {name}, NULL) AS {name}" for name in _QUEUE_COLUMNS)
+    grades = materialize(
+        _graded(runs, questions, rulings, tolerance).selectExpr(*_GRADE_COLUMNS, *for_the_judge)
+    )
+    tables = {
+        "graded_attempts": grades.select(*_GRADE_COLUMNS),
+        "run_scorecard": scorecards.by_run(grades),
+        "question_scorecard": scorecards.by_question(grades, questions),
+        "judge_queue": _awaiting_ruling(grades),
+    }
+    jobs = {name: partial(replace_table, rows, f"{target}/{name}") for name, rows in tables.items()}
+    return side_by_side(runs.sparkSession, jobs)["run_scorecard"]
 
 
 def evaluate_agent_runs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -55,7 +85,7 @@ def model_comparison(spark: SparkSession, source: str) -> DataFrame:
 
 def judge_queue(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """The attempts that still await a ruling, stored for the judge in ``<target>/judge_queue``."""
-    queue = _awaiting_ruling(*_inputs(spark, source))
+    queue = _awaiting_ruling(_graded(*_inputs(spark, source)))
     return replace_table(queue, f"{output_folder(spark, target)}/judge_queue")
 
 
@@ -68,7 +98,7 @@ def judge_with_language_model(
     """
     runs, questions, rulings = _inputs(spark, source)
     first_free_id = rulings.selectExpr("coalesce(max(judgement_id), 0) + 1").scalar()
-    new = judge.ask_judge(_awaiting_ruling(runs, questions, rulings), ask).withColumn(
+    new = judge.ask_judge(_awaiting_ruling(_graded(runs, questions, rulings)), ask).withColumn(
         "judgement_id", first_free_id + F.monotonically_increasing_id()
     )
     return replace_table(rulings.unionByName(new), f"{output_folder(spark, target)}/judge_verdicts")
@@ -128,12 +158,8 @@ def _graded(
     return grading.apply_judgements(compared, rulings)
 
 
-def _awaiting_ruling(runs: DataFrame, questions: DataFrame, rulings: DataFrame) -> DataFrame:
-    return (
-        _graded(runs, questions, rulings)
-        .where(f"stage = '{grading.UNSETTLED}'")
-        .select(*ATTEMPT_KEY, "question", "expected_result", "agent_result", "unusable_rulings")
-    )
+def _awaiting_ruling(grades: DataFrame) -> DataFrame:
+    return grades.where(_IS_UNSETTLED).select(*ATTEMPT_KEY, *_QUEUE_COLUMNS)
 
 
 def _matched(

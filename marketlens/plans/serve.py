@@ -32,19 +32,24 @@ def sql_over_marts(spark: SparkSession, source: Source, statement: str = TOTAL_G
     return spark.sql(statement)
 
 
-def publish_catalog(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Store the type and meaning of every mart column, and make it the view ``mart_catalog``.
-
-    Names and types are read from the marts themselves. The catalog of a warehouse is stored beside
-    its marts unless ``target`` says otherwise.
-    """
+def describe_marts(spark: SparkSession, source: Source) -> DataFrame:
+    """The type and meaning of every mart column. Names and types come from the marts themselves."""
     marts = open_marts(spark, source)
     rows = (
-        (name, field.name, field.dataType.simpleString(), spec.description, spec.columns[field.name])
+        (name, column, data_type, spec.description, spec.columns[column])
         for name, spec in MARTS.items()
-        for field in marts.table(name).schema
+        for column, data_type in marts.table(name).dtypes
     )
+    return literal_rows(spark, rows, CATALOG_SCHEMA)
+
+
+def publish_catalog(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Store ``describe_marts`` and make it the view ``mart_catalog``.
+
+    The catalog of a warehouse is stored beside its marts unless ``target`` says otherwise.
+    """
+    marts = open_marts(spark, source)
     folder = output_folder(spark, target or marts.folder)
-    catalog = replace_table(literal_rows(spark, rows, CATALOG_SCHEMA), f"{folder}/{CATALOG}")
+    catalog = replace_table(describe_marts(spark, marts), f"{folder}/{CATALOG}")
     catalog.createOrReplaceTempView(CATALOG)
     return catalog

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.evaluation.attempts import distinct_attempts
 from marketlens.functions.calendar import utc_clock
 from marketlens.functions.expressions import literal
-from marketlens.functions.results import result_length
+from marketlens.functions.results import embedded_result, result_length
 from marketlens.sources.storage import replace_table
 
 _log = logging.getLogger(__name__)
@@ -61,6 +61,7 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
             call.tool AS tool,
             coalesce(call.tool_input, call.input) AS tool_input,
             coalesce(call.tool_output, call.output) AS tool_output)))"""
+    result = F.coalesce(embedded_result("text", "agent_result"), "agent_result")
     return (
         texts.withColumn("record", F.from_json("text", RECORD_SCHEMA, options))
         .select("file", "text", "record.*")
@@ -68,6 +69,7 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
             {
                 "run_id": F.coalesce("run_id", F.lit(run_id)),
                 "recorded_at": utc_clock(instant),
+                "agent_result": F.when(F.expr("agent_result IS NOT NULL"), result),
                 "tool_calls": F.expr(tool_calls),
             }
         )
