@@ -1,11 +1,10 @@
 """Which new orders risk missing their estimated delivery date."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.analysis.logistic import INTERCEPT, fit_logistic, probability
+from marketlens.analysis.logistic import fit_logistic
 from marketlens.functions.calendar import elapsed_days
 from marketlens.functions.expressions import literal, named
 from marketlens.models.enrich import CUSTOMER_COLUMNS, look_up
@@ -23,13 +22,14 @@ USUAL_HANDOFF_DAYS = 3
 HANDOFF_CEILING_DAYS = 30
 PENALTY = 1e-5
 
-# All of these are known at purchase, and none is ever null.
+# All of these are known at purchase, and none is ever null. Measures go in as steps on a log scale,
+# which bounds the number of different feature rows however many orders there are.
 FEATURES = {
-    "log_promised_days": "ln(1 + greatest(promised_days, 0))",
-    "log_days_left_for_carrier": "ln(1 + greatest(promised_days - seller_handoff_days, 0))",
+    "log_promised_days": "rint(12 * ln(1 + greatest(promised_days, 0))) / 12",
+    "log_carrier_days": "rint(12 * ln(1 + greatest(promised_days - seller_handoff_days, 0))) / 12",
     "has_no_estimate": "promised_days IS NULL",
     "is_intra_state": "(customer_state = seller_state) IS TRUE",
-    "log_weight": "ln(1 + greatest(product_weight_g, 0))",
+    "log_weight": "rint(2 * ln(1 + greatest(product_weight_g, 0))) / 2",
     "has_no_weight": "(product_weight_g > 0) IS NOT TRUE",
     "is_peak_season": "month(purchased_at) >= 11",
     **{
@@ -47,14 +47,14 @@ def predict_late_delivery(
     A logistic model learns from the orders both purchased and delivered before the cutoff.
     ``is_late`` is what became of a scored order, where known; it plays no part in the score.
     """
-    examples = materialize(order_features(open_marts(spark, source), cutoff))
-    training = examples.where("is_training")
-    orders, late = training.selectExpr("count(*)", "count_if(is_late)").first()
-    if 0 < late < orders:
-        coefficients = fit_logistic(training, "is_late", list(FEATURES), penalty=PENALTY)
-    else:
-        coefficients = {INTERCEPT: math.log((late + 1) / (orders - late + 1))}
-    score = probability(coefficients).alias("late_probability")
+    examples = order_features(open_marts(spark, source), cutoff)
+    pooled = (
+        examples.where("is_training")
+        .groupBy(*FEATURES)
+        .agg(*named(orders="count(*)", late_orders="count_if(is_late)"))
+    )
+    model = fit_logistic(pooled, list(FEATURES), "orders", "late_orders", PENALTY)
+    score = model.probability().alias("late_probability")
     return examples.where("NOT is_training").select("order_id", score, "is_late")
 
 

@@ -1,41 +1,58 @@
-"""Logistic regression on named columns."""
+"""Logistic regression on observations that are pooled by their features."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import literal
+from marketlens.functions.expressions import literal, named
+from marketlens.session import materialize
 
 INTERCEPT = "intercept"
 
 
+@dataclass(frozen=True)
+class LogisticModel:
+    """A fitted model. It has no coefficients unless the observations held both outcomes."""
+
+    coefficients: dict[str, float]
+    observations: int
+    events: int
+
+    def probability(self) -> Column:
+        """The chance of an event for a row with the feature columns; else the smoothed base rate."""
+        if not self.coefficients:
+            return F.lit((self.events + 1) / (self.observations + 2))
+        log_odds = " + ".join(
+            literal(value) if name == INTERCEPT else f"{literal(value)} * double({name})"
+            for name, value in self.coefficients.items()
+        )
+        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+
+
 def fit_logistic(
-    rows: DataFrame, outcome: str, features: Sequence[str], weight: str = "1", penalty: float = 0.0
-) -> dict[str, float]:
-    """The intercept and each feature's coefficient. ``rows`` should be materialized and not empty.
+    pooled: DataFrame, features: Sequence[str], trials: str, events: str, penalty: float = 0.0
+) -> LogisticModel:
+    """Fit rows that each stand for ``trials`` observations, of which ``events`` were positive.
 
-    Reweighted least squares needs only a handful of passes, each of which reduces the rows to one
-    small matrix on the executors. ``penalty`` is the strength of an L2 term.
+    Pooling leaves the likelihood as it is, so the observations are read once and the iterations
+    run over the pooled rows only. ``penalty`` is the strength of an L2 term.
     """
     vector = F.expr(f"array({', '.join(f'double({name})' for name in features)})")
-    examples = rows.select(
-        array_to_vector(vector).alias("features"),
-        F.expr(f"double({outcome}) AS label"),
-        F.expr(f"double({weight}) AS weight"),
+    examples = materialize(
+        pooled.select(
+            array_to_vector(vector).alias("features"),
+            *named(trials=trials, events=events, label=f"{events} / {trials}"),
+        )
     )
-    model = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", regParam=penalty, maxIter=50
+    total, positive = (n or 0 for n in examples.selectExpr("sum(trials)", "sum(events)").first())
+    if not 0 < positive < total:
+        return LogisticModel({}, total, positive)
+    fit = GeneralizedLinearRegression(
+        family="binomial", weightCol="trials", regParam=penalty, maxIter=50
     ).fit(examples)
-    return {INTERCEPT: model.intercept} | dict(zip(features, map(float, model.coefficients)))
-
-
-def probability(coefficients: dict[str, float]) -> Column:
-    """The fitted probability for a row that has the model's feature columns."""
-    log_odds = " + ".join(
-        literal(value) if name == INTERCEPT else f"{literal(value)} * double({name})"
-        for name, value in coefficients.items()
-    )
-    return F.expr(f"1 / (1 + exp(-({log_odds})))")
+    slopes = dict(zip(features, map(float, fit.coefficients), strict=True))
+    return LogisticModel({INTERCEPT: fit.intercept} | slopes, total, positive)

@@ -7,7 +7,7 @@ from marketlens.metrics.cut import Cut
 from marketlens.metrics.reviews import satisfaction
 from marketlens.models.marts import Source, open_marts
 from marketlens.rules import OUTLIER_DELIVERY_DAYS
-from marketlens.session import literal_rows, materialize
+from marketlens.session import literal_rows
 
 TERMS = ("is_late", "delivery_days")
 
@@ -16,22 +16,15 @@ def negative_review_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """The unpenalised logistic regression of a negative score on lateness and delivery days.
 
     Each scored review of a delivered, fully dated order is an observation, delivery outliers
-    excepted. Reviews with equal terms are pooled into one weighted row, which leaves the likelihood
-    as it is, so the reviews are read once and not once per iteration. Coefficients are null unless
-    both outcomes occur.
+    excepted. The coefficients are null unless both outcomes occur.
     """
-    pooled = materialize(
+    pooled = (
         satisfaction(open_marts(spark, source), Cut(["is_late", "delivery_time_days"]))
         .where(f"is_late IS NOT NULL AND delivery_time_days <= {OUTLIER_DELIVERY_DAYS}")
         .withColumnRenamed("delivery_time_days", "delivery_days")
     )
-    observations, negative = pooled.selectExpr(
-        "coalesce(sum(reviews), 0)", "coalesce(sum(negative_reviews), 0)"
-    ).first()
-    if 0 < negative < observations:
-        coefficients = fit_logistic(pooled, "dissatisfaction_rate", TERMS, weight="reviews")
-    else:
-        coefficients = dict.fromkeys([INTERCEPT, *TERMS])
-    return literal_rows(spark, coefficients.items(), "term string, coefficient double").selectExpr(
-        "*", "exp(coefficient) AS odds_ratio", f"{observations}L AS observations"
+    model = fit_logistic(pooled, TERMS, "reviews", "negative_reviews")
+    terms = [(term, model.coefficients.get(term)) for term in (INTERCEPT, *TERMS)]
+    return literal_rows(spark, terms, "term string, coefficient double").selectExpr(
+        "*", "exp(coefficient) AS odds_ratio", f"{model.observations}L AS observations"
     )

@@ -49,22 +49,34 @@ def compare_results(
 
 
 def _prepared(questions: DataFrame) -> DataFrame:
-    return (
-        questions.withColumn("_expected", comparable_rows("expected_result"))
-        .selectExpr("*", f"{_columns('_expected', _keys('_expected'))} AS _expected_columns")
-        .selectExpr(
-            "*",
-            "true AS is_known",
-            "transform(_expected_columns, c -> sort_array(c)) AS _expected_values",
-            f"{_sorted_rows('_expected_columns')} AS _expected_rows",
-        )
+    """Questions with their expected result by row, by column, and sorted both ways.
+
+    Columns without numbers come first. If those tell all rows apart, or leave at most one other
+    column, no pairing of rows can do better than their sorted order.
+    """
+    has_numbers = "exists(c, cell -> cell.number IS NOT NULL)"
+    labels_differ = f"size(array_distinct({_sorted_rows('_expected_labels')})) = size(_expected)"
+    steps = {
+        "_expected_unsorted": _columns("_expected", _keys("_expected")),
+        "_expected_labels": f"filter(_expected_unsorted, c -> NOT {has_numbers})",
+        "_expected_figures": f"filter(_expected_unsorted, c -> {has_numbers})",
+        "_expected_columns": "concat(_expected_labels, _expected_figures)",
+    }
+    parsed = questions.withColumn("_expected", comparable_rows("expected_result"))
+    return _in_steps(parsed, steps).selectExpr(
+        "*",
+        "true AS is_known",
+        "transform(_expected_columns, c -> sort_array(c)) AS _expected_values",
+        f"{_sorted_rows('_expected_columns')} AS _expected_rows",
+        f"size(_expected_figures) <= 1 OR {labels_differ} AS _expected_sorting_decides",
     )
 
 
 def _match_strictly(pairs: DataFrame, only_if: str) -> DataFrame:
     comparable = f"({only_if}) AND _expected IS NOT NULL"
     needs_parsing = F.expr(f"{comparable} AND agent_result <> expected_result")
-    same_cells = "transform(_actual, r -> map_entries(r)) = transform(_expected, r -> map_entries(r))"
+    same_cells = """
+        transform(_actual, r -> map_entries(r)) = transform(_expected, r -> map_entries(r))"""
     same = f"{comparable} AND (agent_result = expected_result OR {same_cells})"
     parsed = pairs.withColumn("_actual", F.when(needs_parsing, comparable_rows("agent_result")))
     return parsed.selectExpr("*", f"CASE WHEN {same} THEN '{STRICT}' END AS match")
@@ -99,6 +111,7 @@ def _match_loosely(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:
         END"""
     open_case = """
         CASE WHEN match IS NULL AND _choice IS NOT NULL
+            AND (NOT _expected_sorting_decides OR exists(_partners, p -> size(p) > 1))
         THEN struct(_expected_columns AS expected, _columns AS actual, _partners AS partners) END"""
     steps = {
         "_keys": keys,
@@ -111,9 +124,15 @@ def _match_loosely(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:
         "match": proven,
         "_open_case": open_case,
     }
+    found = F.coalesce("match", _searched("_open_case", tolerance))
+    return _in_steps(pairs, steps).withColumn("match", found)
+
+
+def _in_steps(rows: DataFrame, steps: dict[str, str]) -> DataFrame:
+    """Add columns one after the other, so that each may use those before it."""
     for name, expression in steps.items():
-        pairs = pairs.withColumn(name, F.expr(expression))
-    return pairs.withColumn("match", F.coalesce("match", _searched("_open_case", tolerance)))
+        rows = rows.withColumn(name, F.expr(expression))
+    return rows
 
 
 def _keys(rows: str) -> str:

@@ -55,6 +55,18 @@ def in_period(day: str, period: Period | None) -> Column:
     return F.expr(f"{day} >= {literal(period.start)} AND {day} < {literal(period.end)}")
 
 
+def during(utc: str, period: Period, zone: str = BUSINESS_TIME_ZONE) -> Column:
+    """Whether a zoneless UTC timestamp falls on one of the local days of ``period``.
+
+    The two bounds are converted instead of the column, so the test reaches the Parquet scan.
+    """
+    start, end = (
+        f"convert_timezone({literal(zone)}, 'UTC', TIMESTAMP_NTZ'{day.isoformat()}')"
+        for day in (period.start, period.end)
+    )
+    return F.expr(f"{utc} >= {start} AND {utc} < {end}")
+
+
 def period_start(day: str, grain: str) -> Column:
     """The first day of the period that holds ``day``. Weeks start on Monday; ``all`` has none."""
     if grain not in GRAINS:

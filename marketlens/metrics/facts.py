@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import rules
-from marketlens.functions.calendar import in_period, local_date, weekday
+from marketlens.functions.calendar import during, local_date, weekday
 from marketlens.functions.expressions import literal, named
 from marketlens.metrics.cut import Cut
 from marketlens.models.enrich import IS_INTRA_STATE
@@ -50,7 +50,8 @@ def item_columns(cut: Cut) -> list[str]:
 def orders(marts: Marts, cut: Cut, *columns: str) -> DataFrame:
     """Orders of any status with ``columns``, ``purchase_date`` and the cut's dimensions.
 
-    Under an item dimension an order appears once for each value among its items.
+    Under an item dimension an order appears once for each value among its items, with the totals
+    of those items.
     """
     wanted = _order_columns(cut, columns)
     if item_columns(cut):
@@ -139,4 +140,4 @@ def _labelled(rows: DataFrame, cut: Cut) -> DataFrame:
     rows = rows.withColumns({"purchase_date": local_date("purchased_at"), **derived})
     if "day_of_week" in cut.by:
         rows = rows.withColumn("day_of_week", weekday("purchase_date"))
-    return rows.where(in_period("purchase_date", cut.period)) if cut.period else rows
+    return rows.where(during("purchased_at", cut.period)) if cut.period else rows

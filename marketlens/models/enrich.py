@@ -12,6 +12,7 @@ from marketlens import rules
 from marketlens.functions.business import is_repeat_buyer, region, surrogate_key
 from marketlens.functions.calendar import local_time
 from marketlens.functions.expressions import named
+from marketlens.models.staging import ITEM_KEY, PAYMENT_KEY, REVIEW_KEY
 from marketlens.operators.ranking import keep_first
 
 # What a fact takes over from each table that it refers to.
@@ -20,7 +21,6 @@ PRODUCT_COLUMNS = ("product_category_name", "product_department")
 SELLER_COLUMNS = ("seller_state", "seller_region")
 PURCHASE_COLUMNS = ("purchased_at", "is_completed")
 
-REVIEW_KEY = ("review_id", "order_id")
 IS_INTRA_STATE = "customer_state = seller_state"
 
 # Sorts a person's address records from the latest purchase back: undated last, ties by record id.
@@ -102,19 +102,22 @@ def order_items_enriched(
 ) -> DataFrame:
     """Staged items with the attributes of their enriched order, product and seller."""
     of_order = ("customer_id", "order_status", "purchased_at_sao_paulo", *PURCHASE_COLUMNS)
-    # The order brings the most columns, so it is joined last and they cross no further shuffle.
+    # Rows stay narrow through the shuffles: the order, which brings the most columns, is joined
+    # last, and the key and total are derived afterwards.
     return (
-        item_amounts(items)
-        .transform(look_up, sellers, "seller_id", *SELLER_COLUMNS)
+        items.transform(look_up, sellers, "seller_id", *SELLER_COLUMNS)
         .transform(look_up, products, "product_id", *PRODUCT_COLUMNS)
         .transform(look_up, orders, "order_id", *of_order, *CUSTOMER_COLUMNS)
+        .withColumn("order_item_pk", surrogate_key(*ITEM_KEY))
         .withColumn("is_intra_state", F.expr(IS_INTRA_STATE))
+        .transform(item_amounts)
     )
 
 
 def payments_enriched(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Staged payments with their order's purchase time and completed flag."""
-    return look_up(payments, orders, "order_id", *PURCHASE_COLUMNS)
+    dated = look_up(payments, orders, "order_id", *PURCHASE_COLUMNS)
+    return dated.withColumn("order_payment_pk", surrogate_key(*PAYMENT_KEY))
 
 
 def earliest_reviews(reviews: DataFrame) -> DataFrame:

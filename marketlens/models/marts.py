@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from marketlens.functions.calendar import in_period, local_date
 from marketlens.models import enrich
 from marketlens.models.catalog import FACTS, MARTS
 from marketlens.models.dates import dim_dates
-from marketlens.models.staging import staged
+from marketlens.models.staging import REVIEW_KEY, staged
 from marketlens.period import Period
 from marketlens.sources.storage import exists, read_table, replace_table
 from marketlens.sources.tables import SourceFolder, Tables
@@ -90,12 +89,6 @@ class DerivedMarts(Marts):
 
     def orders(self, columns: Collection[str] = (), period: Period | None = None) -> DataFrame:
         orders = self._staged("stg_orders")
-        if period:
-            # No clock is a day away from UTC, and a range on the raw column reaches the scan.
-            first, last = period.start - timedelta(days=1), period.end + timedelta(days=1)
-            orders = orders.where(
-                f"purchased_at BETWEEN TIMESTAMP_NTZ'{first}' AND TIMESTAMP_NTZ'{last}'"
-            )
         if set(columns).isdisjoint(enrich.CUSTOMER_COLUMNS):
             return enrich.order_measures(orders)
         return enrich.orders_enriched(orders, self._staged("stg_customers"))
@@ -120,7 +113,7 @@ class DerivedMarts(Marts):
         return enrich.review_sentiment(self._staged("stg_order_reviews"))
 
     def review_keys(self, period: Period | None = None) -> DataFrame:
-        return self._staged("stg_order_reviews").select(*enrich.REVIEW_KEY)
+        return self._staged("stg_order_reviews").select(*REVIEW_KEY)
 
     def products(self) -> DataFrame:
         return self._sources["raw_products"]
@@ -189,7 +182,7 @@ class StoredMarts(Marts):
         return self._read("fct_order_reviews", period)
 
     def review_keys(self, period: Period | None = None) -> DataFrame:
-        return self.reviews(period).select(*enrich.REVIEW_KEY)
+        return self.reviews(period).select(*REVIEW_KEY)
 
     def products(self) -> DataFrame:
         return self._read("dim_products")

@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame
 from marketlens.functions.business import is_completed, pad_zip, surrogate_key
 from marketlens.sources.tables import Tables
 
+ITEM_KEY = ("order_id", "order_item_id")
+PAYMENT_KEY = ("order_id", "payment_sequential")
+REVIEW_KEY = ("review_id", "order_id")
+
 
 def customers(raw: DataFrame) -> DataFrame:
     """Address records, one per order placed, with five-character postal prefixes."""
@@ -33,13 +37,13 @@ def orders(raw: DataFrame) -> DataFrame:
 
 def order_items(raw: DataFrame) -> DataFrame:
     """Units sold, keyed by order and item number."""
-    key = surrogate_key("order_id", "order_item_id").alias("order_item_pk")
+    key = surrogate_key(*ITEM_KEY).alias("order_item_pk")
     return raw.select(key, "*").withColumnRenamed("shipping_limit_date", "shipping_limit_at")
 
 
 def order_payments(raw: DataFrame) -> DataFrame:
     """Payment records, keyed by order and payment number."""
-    key = surrogate_key("order_id", "payment_sequential").alias("order_payment_pk")
+    key = surrogate_key(*PAYMENT_KEY).alias("order_payment_pk")
     return raw.select(key, "*")
 
 

@@ -1,11 +1,13 @@
 """A cube with an exact distinct count."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import named
+from marketlens.operators.ranking import over
 
 
 def cube_with_distinct(
@@ -15,24 +17,46 @@ def cube_with_distinct(
 
     ``totalled`` has one bit for each dimension that a row totals over, the last one lowest.
 
-    ``DataFrame.cube`` would shuffle each entity once per subset. Here an entity's finest cells,
-    which the dimensions bound, meet in one task and are expanded and merged there, so only the
-    finished cells are shuffled again.
+    ``DataFrame.cube`` would copy and shuffle every row once per subset. Here each entity's finest
+    cells, which the dimensions bound, are sorted instead, and the first one within each coarser
+    cell is marked. Marks add up like amounts, so only the finished finest cells are copied.
     """
-    sums = named(**{name: f"sum({name})" for name in amounts})
-    finest = rows.groupBy(entity, *dimensions).agg(
+    bits = {name: 1 << place for place, name in enumerate(reversed(dimensions))}
+    cells = rows.groupBy(entity, *dimensions).agg(
         *named(**{name: f"sum({amount})" for name, amount in amounts.items()})
     )
-    masked = {
-        name: F.expr(f"if(totalled & {1 << bit} = 0, {name}, NULL)")
-        for bit, name in enumerate(reversed(dimensions))
-    }
+    marks = {}
+    for number, (order, subsets) in enumerate(_sort_orders(dimensions)):
+        before = f"_before_{number}"
+        lagged = f"lag(struct({', '.join(order)})) {over([entity], ', '.join(order))}"
+        cells = cells.withColumn(before, F.expr(lagged))
+        for kept in subsets:
+            same = " AND ".join([f"{before} IS NOT NULL", *(f"{before}.{d} <=> {d}" for d in kept)])
+            totalled = sum(bit for name, bit in bits.items() if name not in kept)
+            marks[f"_first_{totalled}"] = f"count_if({entity} IS NOT NULL AND NOT ({same}))"
+
+    sums = {name: f"sum({name})" for name in amounts}
+    copies = ", ".join(f"{totalled}L, _first_{totalled}" for totalled in range(len(marks)))
     return (
-        finest.repartition(entity)
-        .withColumn("totalled", F.expr(f"explode(sequence(0L, {2 ** len(dimensions) - 1}))"))
-        .withColumns(masked)
-        .groupBy(entity, "totalled", *dimensions)
-        .agg(*sums)
+        cells.groupBy(*dimensions)
+        .agg(*named(**sums, **marks))
+        .selectExpr("*", f"stack({len(marks)}, {copies}) AS (totalled, entities)")
+        .withColumns({d: F.expr(f"if(totalled & {bit} = 0, {d}, NULL)") for d, bit in bits.items()})
         .groupBy("totalled", *dimensions)
-        .agg(*sums, *named(entities=f"count({entity})"))
+        .agg(*named(**sums, entities="sum(entities)"))
     )
+
+
+def _sort_orders(dimensions: Sequence[str]) -> Iterator[tuple[Sequence[str], list[Sequence[str]]]]:
+    """A few sort orders whose prefixes together give every subset, each with those it serves."""
+    served: set[frozenset[str]] = set()
+
+    def new_prefixes(order: Sequence[str]) -> list[Sequence[str]]:
+        prefixes = (order[:length] for length in range(len(order) + 1))
+        return [prefix for prefix in prefixes if frozenset(prefix) not in served]
+
+    while len(served) < 2 ** len(dimensions):
+        order = max(permutations(dimensions), key=lambda order: len(new_prefixes(order)))
+        subsets = new_prefixes(order)
+        served.update(map(frozenset, subsets))
+        yield order, subsets

@@ -10,7 +10,7 @@ from marketlens import rules
 from marketlens.functions.expressions import money, named
 from marketlens.models.catalog import MARTS
 from marketlens.models.marts import DEPARTMENTS, Source, open_marts
-from marketlens.models.staging import staging_models
+from marketlens.models.staging import ITEM_KEY, PAYMENT_KEY, REVIEW_KEY, staging_models
 from marketlens.quality import checks
 from marketlens.quality.runner import run_tests
 from marketlens.quality.suites import MART_TESTS, SCORES, STAGING_TESTS
@@ -22,13 +22,13 @@ from marketlens.sources.tables import SourceFolder
 REQUIRED_COLUMNS = {
     "raw_customers": (["customer_id"], ["customer_unique_id"]),
     "raw_orders": (["order_id"], ["customer_id", "order_status"]),
-    "raw_order_items": (["order_id", "order_item_id"], ["product_id", "seller_id", "price"]),
+    "raw_order_items": (ITEM_KEY, ["product_id", "seller_id", "price"]),
     "category_translation": (["product_category_name"], ["product_category_name_english"]),
 }
 BUSINESS_KEYS = {
-    "raw_order_items": ("order_id", "order_item_id"),
-    "raw_order_payments": ("order_id", "payment_sequential"),
-    "raw_order_reviews": ("review_id", "order_id"),
+    "raw_order_items": ITEM_KEY,
+    "raw_order_payments": PAYMENT_KEY,
+    "raw_order_reviews": REVIEW_KEY,
 }
 ACCEPTED_VALUES = {
     ("raw_orders", "order_status"): rules.ORDER_STATUSES,

@@ -106,9 +106,9 @@ def _observations(models: Tables, members: dict[_Tally, list[Field]]) -> DataFra
     """One (tally, slot, value) for each row and field to count; slot 0 is the tally's owner."""
     by_model = defaultdict(list)
     for number, (tally, fields) in enumerate(members.items()):
-        wanted = "IS NULL" if tally.counts_nulls else "IS NOT NULL"
         for slot, (model, column) in enumerate(fields):
-            by_model[model].append(f"{number}, {slot}, string({column}), {column} {wanted}")
+            value, wanted = ("NULL", "IS NULL") if tally.counts_nulls else (column, "IS NOT NULL")
+            by_model[model].append(f"{number}, {slot}, string({value}), {column} {wanted}")
     stacks = (
         models[model].selectExpr(
             f"stack({len(cells)}, {', '.join(cells)}) AS (tally, slot, value, wanted)"

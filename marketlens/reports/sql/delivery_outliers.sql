@@ -4,3 +4,4 @@ SELECT coalesce(strftime(month_start, '%Y-%m'), 'all') AS period, count(*) AS or
 FROM dated_orders
 WHERE delivery_time_days IS NOT NULL
 GROUP BY ROLLUP (month_start)
+HAVING count(*) > 0

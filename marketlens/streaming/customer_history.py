@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.business import is_repeat_buyer
 from marketlens.models import staging
 from marketlens.models.enrich import purchases_by_person, purchases_by_record
+from marketlens.operators.lookups import narrow_to_batch
 from marketlens.streaming.tables import AppendTable, MergeTable
 
 # A person's row keeps the id of their latest address record, which breaks ties with later batches.
@@ -29,10 +30,15 @@ def merge_order_batch(orders: DataFrame, customers: DataFrame, target: str) -> N
     if previous > history.last_batch():
         history.commit(previous, log.read_batch(previous))
 
-    counted = log.read().where("completed_order_count > 0").selectExpr("customer_id", "1 AS counted")
+    people = narrow_to_batch(customers, "customer_id", orders).dropna(subset="customer_unique_id")
+    counted = (
+        narrow_to_batch(log.read(), "customer_id", orders)
+        .where("completed_order_count > 0")
+        .selectExpr("customer_id", "true AS counted")
+    )
     records = (
         purchases_by_record(staging.orders(orders))
-        .join(customers.where("customer_unique_id IS NOT NULL"), "customer_id")
+        .join(people, "customer_id")
         .join(counted, "customer_id", "left")
         .selectExpr(
             "customer_unique_id",

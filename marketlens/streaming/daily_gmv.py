@@ -6,6 +6,7 @@ from marketlens.functions.expressions import money, named
 from marketlens.metrics.cut import Cut
 from marketlens.metrics.revenue import sales
 from marketlens.models.marts import DerivedMarts
+from marketlens.operators.lookups import narrow_to_batch
 from marketlens.sources.tables import read_source
 from marketlens.streaming.feeds import Feed, consume
 from marketlens.streaming.tables import MergeTable
@@ -26,8 +27,9 @@ def stream_daily_gmv(spark: SparkSession, items: Feed, source: str, target: str)
     table = daily_gmv_table(spark, target)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        tables = {"raw_order_items": batch, "raw_orders": read_source(spark, source, "raw_orders")}
-        days = sales(DerivedMarts(spark, tables), Cut(grains=["day"]))
+        orders = narrow_to_batch(read_source(spark, source, "raw_orders"), "order_id", batch)
+        marts = DerivedMarts(spark, {"raw_order_items": batch, "raw_orders": orders})
+        days = sales(marts, Cut(grains=["day"]))
         totals = days.selectExpr("period_start AS purchase_date", "items", "gmv", "freight")
         table.commit(number, totals)
 

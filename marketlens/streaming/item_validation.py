@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.expressions import money, named
+from marketlens.operators.lookups import narrow_to_batch
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.tables import SourceFolder, Tables
 from marketlens.streaming.feeds import Feed, consume
@@ -35,7 +36,8 @@ def with_reasons(items: DataFrame, sources: Tables) -> DataFrame:
     """Add to each raw item the comma-separated ``reasons`` to reject it; empty if there are none."""
     checked = items
     for key, parent in _PARENTS.items():
-        checked = checked.join(sources[parent].selectExpr(key, f"true AS known_{key}"), key, "left")
+        known = narrow_to_batch(sources[parent], key, items).selectExpr(key, f"true AS known_{key}")
+        checked = checked.join(known, key, "left")
     broken = ", ".join(f"if({rule}, '{reason}', NULL)" for reason, rule in REJECTION_RULES.items())
     return checked.selectExpr(*items.columns, f"concat_ws(',', {broken}) AS reasons")
 

@@ -79,8 +79,9 @@ def random_pair(rng):
     """Small tables from few, close values, so that many pairings look plausible."""
     values = rng.choice([[0, 1], [100, 100.006, 100.012, 100.018], [1, 2, "x", None, 2.0001]])
     keys = "abcd"[: rng.randint(1, 4)]
+    domains = {key: rng.choice([values, values, values, ["x", "y", "z", None]]) for key in keys}
     expected = [
-        {key: rng.choice(values) for key in keys if rng.random() > 0.03}
+        {key: rng.choice(domains[key]) for key in keys if rng.random() > 0.03}
         for _ in range(rng.randint(1, 6))
     ]
     actual = disguised(expected, rng) if rng.random() > 0.1 else [dict(row) for row in expected]
@@ -103,7 +104,7 @@ def test_worked_examples(spark):
 @pytest.mark.parametrize("up_to", MATCH_STAGES)
 def test_random_results_match_as_by_brute_force(spark, up_to):
     rng = random.Random(11)
-    pairs = [random_pair(rng) for _ in range(4000)]
+    pairs = [random_pair(rng) for _ in range(6000)]
     wanted = [match_stage(*pair) for pair in pairs]
     assert min(Counter(wanted)[stage] for stage in (*MATCH_STAGES, None)) > 100
     allowed = MATCH_STAGES[: MATCH_STAGES.index(up_to) + 1]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.components import connected_components
 from marketlens.operators.cube import cube_with_distinct
 from marketlens.operators.diff import EXACT, Tolerance, diff_by_key, diff_rows
+from marketlens.operators.lookups import narrow_to_batch
 from marketlens.operators.ranking import exact_median, running_totals, top_k
 from marketlens.session import literal_rows
 from tests.support import rows
@@ -96,6 +97,15 @@ def test_no_edges_give_no_components(spark):
     assert connected_components(literal_rows(spark, [], "a string, b string")).isEmpty()
 
 
+def test_a_large_table_is_narrowed_only_by_a_batch_that_fits(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    small, large = (spark.range(0, 100, 1, n).selectExpr("string(id) key") for n in (1, tasks + 1))
+    batch = literal_rows(spark, [("7",), ("7",), ("lost",), (None,)], "key string")
+    assert rows(narrow_to_batch(large, "key", batch)) == [("7",)]
+    assert narrow_to_batch(large, "key", batch, max_bytes=100) is large
+    assert narrow_to_batch(small, "key", batch) is small
+
+
 def test_row_differences_count_copies_and_match_nulls(spark):
     expected = literal_rows(spark, [("x", 1), ("x", 1), (None, None), ("y", 2)], "`a.b` string, n int")
     actual = literal_rows(spark, [(None, None), (1, "x"), (3, "z")], "n int, `a.b` string")
