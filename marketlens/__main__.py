@@ -1,8 +1,6 @@
 """Lets the package run as ``python -m marketlens``, or as the script given to spark-submit."""
 
-import sys
-
 from marketlens.cli import main
 
 if __name__ == "__main__":
-    sys.exit(main())
+    main()

@@ -23,7 +23,7 @@ class LogisticModel:
     events: int
 
     def probability(self) -> Column:
-        """The chance of an event for a row with the feature columns; else the smoothed base rate."""
+        """The chance of an event, given a row's features; the smoothed base rate if unfitted."""
         if not self.coefficients:
             return F.lit((self.events + 1) / (self.observations + 2))
         log_odds = " + ".join(

@@ -24,29 +24,22 @@ from marketlens.streaming.feeds import Feed
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
-class BuildFailed(Exception):
-    """A gated build in which some model failed a test or was held back."""
-
-    def __init__(self, statuses: DataFrame) -> None:
-        super().__init__("the build failed")
-        self.statuses = statuses
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, print the first rows of its result, and return the exit code."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job and print the first rows of its result."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    try:
-        args.command(spark, args).show(args.rows, truncate=args.width)
-    except BuildFailed as failure:
-        failure.statuses.show(args.rows, truncate=args.width)
-        return 1
-    return 0
+    _show(args.command(spark, args), args)
+
+
+def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+    """Print rows in the order of their columns, unless a SQL statement chose the order."""
+    ordered = rows if args.command is _sql else rows.orderBy(*rows.columns)
+    ordered.show(args.rows, truncate=args.width)
 
 
 def _load_sources(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the marketplace's CSV exports into typed tables."""
-    return csv_exports.load_source_files(spark, args.source, args.target)
+    return csv_exports.load_source_files(spark, args.source, args.target, dict(args.file))
 
 
 def _load_questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -61,12 +54,17 @@ def _load_runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build, store and test the warehouse."""
-    if not args.gated:
-        return build.build_warehouse(spark, args.source, args.target)
-    outcome = build.build_gated(spark, args.source, args.target)
-    if outcome.failed:
-        raise BuildFailed(outcome.statuses(spark))
-    return outcome.statuses(spark)
+    folders = (args.source, args.target)
+    gate = build.build_gated(spark, *folders) if args.gated else None
+    result = gate.statuses(spark) if gate else build.build_warehouse(spark, *folders)
+    failing = build.failing_tests(spark, args.target)
+    if not failing.isEmpty():
+        print("These data tests failed:")
+        _show(failing, args)
+    if gate and gate.failed:
+        _show(result, args)
+        raise SystemExit("the gated build failed")
+    return result
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -142,7 +140,14 @@ def _parser() -> argparse.ArgumentParser:
         arguments.add_argument("--width", type=int, default=60, help="characters to print per cell")
         return arguments
 
-    add(_load_sources, "source", "target")
+    add(_load_sources, "source", "target").add_argument(
+        "--file",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "NAME"),
+        help="the file or pattern that holds a table, if not TABLE.csv",
+    )
     add(_load_questions, "questions", "expected", "target")
     load_runs = add(_load_runs, "source", "target")
     load_runs.add_argument("--run-id", type=int, help="the run of records that name none")

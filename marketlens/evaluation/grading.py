@@ -77,7 +77,7 @@ def apply_judgements(grades: DataFrame, rulings: DataFrame) -> DataFrame:
 
 
 def refusal_outcomes(attempts: DataFrame, questions: DataFrame) -> DataFrame:
-    """The ``outcome`` of each attempt that was declined or should have been, and if it ``passed``."""
+    """``outcome`` and ``passed`` for each attempt that was declined or should have been."""
     outcome = f"""
         CASE
             WHEN error IS NOT NULL THEN 'error'

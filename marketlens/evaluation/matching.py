@@ -157,12 +157,13 @@ def _agree(expected: str, actual: str, tolerance: Tolerance) -> str:
 
 
 def _searched(open_case: str, tolerance: Tolerance) -> Column:
-    margins = {COLUMN_TOLERANT: None}
-    if tolerance != EXACT:
-        margins[APPROXIMATE] = (tolerance.relative, tolerance.absolute)
+    margin = None if tolerance == EXACT else (tolerance.relative, tolerance.absolute)
 
     def first_stage(case: dict) -> str | None:
-        return next((stage for stage, m in margins.items() if can_pair(**case, margin=m)), None)
+        # A search that fails is the expensive one, and failing the looser test settles both.
+        if not can_pair(**case, margin=margin):
+            return None
+        return APPROXIMATE if margin and not can_pair(**case, margin=None) else COLUMN_TOLERANT
 
     @F.arrow_udf("string")
     def search(cases: pa.Array) -> pa.Array:

@@ -29,7 +29,7 @@ def can_pair(
     # Columns with the same cells in every row are interchangeable, so all go by the first's number.
     first_of_kind: dict[bytes, int] = {}
     twin = [first_of_kind.setdefault(cells.tobytes(), n) for n, cells in enumerate(found.T)]
-    options = {column: Counter(twin[p] for p in found_at) for column, found_at in enumerate(partners)}
+    options = {column: Counter(twin[p] for p in places) for column, places in enumerate(partners)}
 
     # Sorted cells are what a row looks like under any renaming; they must agree from the start.
     wanted_sorted, found_sorted = np.sort(wanted, axis=1), np.sort(found, axis=1)

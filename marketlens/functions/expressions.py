@@ -45,4 +45,5 @@ def ratio(numerator: str, denominator: str) -> Column:
 
 def relative_change(value: str, base: str) -> Column:
     """How far ``value`` lies above ``base``, as a fraction of ``base``."""
-    return ratio(f"({value}) - ({base})", base)
+    # Whole cents are exact as doubles, so equal growth rates come out equal and rank as ties.
+    return ratio(f"100 * (({value}) - ({base}))", f"100 * ({base})")

@@ -208,6 +208,6 @@ def open_marts(spark: SparkSession, source: Source) -> Marts:
     """The marts of a folder: the stored ones if it is a warehouse, else those of its sources."""
     if isinstance(source, Marts):
         return source
-    if exists(spark, f"{source}/fct_orders"):
+    if any(exists(spark, f"{source}/{name}") for name in MARTS):
         return StoredMarts(spark, source)
     return DerivedMarts(spark, SourceFolder(spark, source))

@@ -14,7 +14,7 @@ from marketlens.session import materialize
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
+# A task merges this many Arrow batches at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 100
 
 
@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame, chunk_batches: int = BATCHES_PER_CHUN
 
 
 def _claim_nodes(links: DataFrame, seed: int, chunk_batches: int) -> DataFrame:
-    """Each ``claimant`` of a node, at most one per chunk, and the least of them as ``component``."""
+    """Each ``claimant`` of a node, at most one per chunk, and the least as ``component``."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, chunk_batches)):
             yield _local_representatives(pa.Table.from_batches(chunk))
 
@@ -64,7 +64,7 @@ def _claim_nodes(links: DataFrame, seed: int, chunk_batches: int) -> DataFrame:
             f"xxhash64({seed}, node) AS node_priority",
             f"xxhash64({seed}, neighbour) AS neighbour_priority",
         )
-        .mapInArrow(contract, f"node {node_type}, claimant {node_type}")
+        .mapInArrow(merge_chunks, f"node {node_type}, claimant {node_type}")
         .selectExpr("*", "min(claimant) OVER (PARTITION BY node) AS component")
         .distinct()
     )

@@ -27,8 +27,8 @@ class Tolerance:
 
     def allows(self, expected: str, actual: str) -> str:
         """The test as SQL. It is false, not null, if a number is missing or not finite."""
-        bound = f"{literal(float(self.absolute))} + {literal(float(self.relative))} * abs({expected})"
-        gap = f"abs(double({actual}) - double({expected}))"
+        bound = f"{literal(self.absolute)} + {literal(self.relative)} * abs(double({expected}))"
+        gap = f"abs(double(try_subtract({actual}, {expected})))"
         return f"coalesce({gap} <= {bound} AND {gap} < double('Infinity'), false)"
 
 

@@ -63,7 +63,7 @@ def running_totals(
     group = [f"_range.{column}" for column in within]
     offsets = subtotals.selectExpr(
         "_range",
-        *(f"sum({n}) {over(group, '_range._number')} - {n} AS running_{n}" for n in amounts),
+        *(f"sum({n}) {over(group, '_range._number')} - {n} AS _before_{n}" for n in amounts),
         *(f"sum({n}) {over(group)} AS total_{n}" for n in amounts),
     )
     so_far = (
@@ -71,12 +71,16 @@ def running_totals(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    shifted = {
+    in_range = {
         f"running_{name}": F.expr(f"sum(coalesce({amount}, 0))").over(so_far)
-        + F.col(f"running_{name}")
         for name, amount in amounts.items()
     }
-    return ranges.join(offsets, "_range").withColumns(shifted).drop("_range")
+    return (
+        ranges.withColumns(in_range)
+        .join(offsets, "_range", "left")
+        .withColumns({f"running_{n}": F.expr(f"running_{n} + _before_{n}") for n in amounts})
+        .drop("_range", *(f"_before_{name}" for name in amounts))
+    )
 
 
 def exact_median(rows: DataFrame, within: Sequence[str], value: str, name: str) -> DataFrame:

@@ -21,15 +21,15 @@ def answer_golden_questions(
 ) -> DataFrame:
     """Answer the 37 answerable questions in one run, and return them with their results as JSON.
 
-    If ``source`` holds source tables, their marts are first stored in ``target``, so that no
-    question repeats the joins. The whole question set then replaces the earlier one in ``target``:
-    as the table ``golden_questions``, ready for grading, and as ``question_file`` and
+    If ``source`` holds source tables, the marts needed are first stored in ``<target>/marts``, so
+    that no question repeats their joins. The whole question set then replaces the earlier one in
+    ``target``: as the table ``golden_questions``, ready for grading, and as ``question_file`` and
     ``expected_results``, one file per question, for people to read and edit.
     """
     target = output_folder(spark, target)
     marts = open_marts(spark, source)
     if marts.folder is None:
-        marts = StoredMarts(spark, target)
+        marts = StoredMarts(spark, f"{target}/marts")
         needed = [*FACTS, "dim_customers", "dim_products"]
         store_marts(spark, SourceFolder(spark, source), marts, needed)
 

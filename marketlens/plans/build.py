@@ -17,7 +17,7 @@ from marketlens.quality.audits import staging_test_report
 from marketlens.quality.runner import run_tests
 from marketlens.quality.suites import MART_TESTS
 from marketlens.session import literal_rows, output_folder, side_by_side
-from marketlens.sources.storage import replace_table
+from marketlens.sources.storage import read_table, replace_table
 from marketlens.sources.tables import SourceFolder, Tables
 
 # The staging models that each mart is made from.
@@ -40,6 +40,7 @@ MART_INPUTS = {
 
 # The item fact reads these back from storage instead of repeating their joins.
 _BUILT_FIRST = ("fct_orders", "dim_products", "dim_sellers", DEPARTMENTS)
+_LAYERS = ("staging", "mart")
 _AMOUNTS = {"fct_order_items": "gmv_amount", "fct_order_payments": "payment_value"}
 
 
@@ -92,10 +93,10 @@ def build_gated(spark: SparkSession, source: str, target: str | None = None) ->
     A mart that is held back keeps the version that an earlier build stored.
     """
     target = output_folder(spark, target)
-    failures = _failed_tests(staging_test_report(spark, source, target))
+    failures = _failures_by_model(staging_test_report(spark, source, target))
     cleared = [mart for mart, inputs in MART_INPUTS.items() if failures.keys().isdisjoint(inputs)]
     built = store_marts(spark, SourceFolder(spark, source), StoredMarts(spark, target), cleared)
-    failures += _failed_tests(_test_marts(built, target))
+    failures += _failures_by_model(_test_marts(built, target))
     return GatedBuild(
         {model: failures[model] for model in STAGING_MODELS}
         | {mart: failures[mart] if mart in built else None for mart in MARTS}
@@ -107,6 +108,12 @@ def gated_warehouse_build(spark: SparkSession, source: str, target: str | None =
     return build_gated(spark, source, target).statuses(spark)
 
 
+def failing_tests(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The tests that failed in the last build of a warehouse, with their numbers of failures."""
+    staging, marts = (read_table(spark, f"{warehouse}/{layer}_test_report") for layer in _LAYERS)
+    return staging.unionByName(marts).where("NOT passed").drop("passed")
+
+
 def store_marts(
     spark: SparkSession, sources: Tables, warehouse: StoredMarts, names: Collection[str]
 ) -> dict[str, DataFrame]:
@@ -138,7 +145,7 @@ def _test_marts(built: Tables, target: str) -> DataFrame:
     return replace_table(run_tests(built, tests), f"{target}/mart_test_report")
 
 
-def _failed_tests(report: DataFrame) -> Counter[str]:
+def _failures_by_model(report: DataFrame) -> Counter[str]:
     """Failed tests per model. A report has one row per declared test, whatever the data's size."""
     return Counter(row.model for row in report.where("NOT passed").select("model").collect())
 

@@ -68,7 +68,7 @@ def run_scorecard(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def question_scorecard(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Pass rates by question, category and difficulty, stored in ``<target>/question_scorecard``."""
+    """Pass rates by question, category and difficulty, kept in ``<target>/question_scorecard``."""
     runs, questions, rulings = _inputs(spark, source)
     card = scorecards.by_question(_graded(runs, questions, rulings), questions)
     return replace_table(card, f"{output_folder(spark, target)}/question_scorecard")
@@ -133,7 +133,7 @@ def grade_declines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_rulings(spark: SparkSession, folder: str) -> DataFrame:
-    """The judge's rulings in ``folder``; none before the judge has been asked for the first time."""
+    """The judge's rulings in ``folder``; none if the judge has not been asked yet."""
     try:
         return read_source(spark, folder, "judge_verdicts")
     except FileNotFoundError:

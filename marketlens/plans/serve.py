@@ -1,6 +1,7 @@
 """What analysts and agents see of the warehouse: the marts by name, and their catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from marketlens.models.catalog import MARTS
 from marketlens.models.marts import Source, open_marts
@@ -20,10 +21,18 @@ TOTAL_GMV = """
 
 
 def register_marts(spark: SparkSession, source: Source) -> None:
-    """Make the eight marts, and nothing that they are built from, temporary views."""
+    """Make the eight marts, and nothing that they are built from, temporary views.
+
+    Each column carries its meaning as a comment, so ``DESCRIBE`` explains a mart.
+    """
     marts = open_marts(spark, source)
-    for name in MARTS:
-        marts.table(name).createOrReplaceTempView(name)
+    for name, spec in MARTS.items():
+        mart = marts.table(name)
+        commented = [
+            StructField(field.name, field.dataType, metadata={"comment": spec.columns[field.name]})
+            for field in mart.schema
+        ]
+        mart.to(StructType(commented)).createOrReplaceTempView(name)
 
 
 def sql_over_marts(spark: SparkSession, source: Source, statement: str = TOTAL_GMV) -> DataFrame:

@@ -5,7 +5,8 @@ WITH needs(mart, inputs) AS (VALUES
     ('fct_orders', ['stg_orders', 'stg_customers']),
     ('fct_order_payments', ['stg_orders', 'stg_customers', 'stg_order_payments']),
     ('fct_order_reviews', ['stg_orders', 'stg_order_reviews']),
-    ('fct_order_items', ['stg_orders', 'stg_customers', 'stg_order_items', 'stg_products', 'stg_sellers'])
+    ('fct_order_items', ['stg_orders', 'stg_customers', 'stg_order_items', 'stg_products',
+        'stg_sellers'])
 ), skipped AS (
     SELECT mart FROM needs JOIN staging_test_report ON list_contains(inputs, model) AND NOT passed
 ), tests AS (

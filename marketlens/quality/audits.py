@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import rules
-from marketlens.functions.expressions import money, named
+from marketlens.functions.expressions import literal, money, named
 from marketlens.models.catalog import MARTS
 from marketlens.models.marts import DEPARTMENTS, Source, open_marts
 from marketlens.models.staging import ITEM_KEY, PAYMENT_KEY, REVIEW_KEY, staging_models
@@ -46,6 +46,17 @@ PARENT_TABLES = {
     ("raw_order_reviews", "order_id"): "raw_orders",
 }
 
+# Ways in which an order's milestones contradict each other or its status.
+TIMELINE_FAULTS = {
+    "approved_before_purchase": "approved_at < purchased_at",
+    "handed_off_before_approval": "delivered_to_carrier_at < approved_at",
+    "delivered_before_purchase": "delivered_to_customer_at < purchased_at",
+    "delivered_before_handoff": "delivered_to_customer_at < delivered_to_carrier_at",
+    "delivered_without_time": "is_delivered AND delivered_to_customer_at IS NULL",
+    "canceled_with_delivery": "is_canceled AND delivered_to_customer_at IS NOT NULL",
+    "no_purchase_time": "purchased_at IS NULL",
+}
+
 
 def staging_test_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run every staging test and store the outcomes in ``<target>/staging_test_report``."""
@@ -134,6 +145,43 @@ def reconcile_payments(
     )
 
 
+def category_lookup_gaps(spark: SparkSession, source: str) -> DataFrame:
+    """Where the category lookups and the products miss each other, with the products affected.
+
+    The data tests accept uncategorized and Other, so a misspelt lookup entry passes them. Here it
+    shows as an ``unused_department_entry`` next to a category with ``no_department``.
+    """
+    tables = SourceFolder(spark, source)
+    english = "product_category_name_english"
+    counts = tables["raw_products"].groupBy("product_category_name").count()
+    gap = f"""
+        CASE
+            WHEN product_category_name IS NULL THEN 'unused_department_entry'
+            WHEN {english} IS NULL THEN 'no_english_name'
+            WHEN product_department IS NULL THEN 'no_department'
+        END AS gap"""
+    return (
+        counts.dropna()
+        .join(tables["category_translation"], "product_category_name", "full")
+        .join(tables[DEPARTMENTS], english, "full")
+        .selectExpr(gap, f"coalesce({english}, product_category_name) AS category", "count")
+        .where(f"gap IS NOT NULL AND category <> {literal(rules.UNCATEGORIZED)}")
+        .groupBy("gap", "category")
+        .agg(*named(products="coalesce(sum(count), 0)"))
+    )
+
+
+def order_timeline_violations(spark: SparkSession, source: Source) -> DataFrame:
+    """Orders whose times cannot be right. Delivery metrics take such times as they are."""
+    faults = ", ".join(f"if({test}, '{name}', NULL)" for name, test in TIMELINE_FAULTS.items())
+    return (
+        open_marts(spark, source)
+        .orders()
+        .selectExpr("order_id", "order_status", f"explode(array({faults})) AS fault")
+        .where("fault IS NOT NULL")
+    )
+
+
 def _located(violations: DataFrame, table: str, column: str, value_name: str) -> DataFrame:
     return violations.selectExpr(
         f"'{table}' AS table_name",

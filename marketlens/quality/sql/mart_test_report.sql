@@ -13,7 +13,8 @@ WITH cells AS (
     ('dim_sellers', 'seller_id', []),
     ('dim_dates', 'date_day', []),
     ('fct_orders', 'order_id', ['is_completed']),
-    ('fct_order_items', 'order_item_pk', ['order_id', 'product_id', 'seller_id', 'is_completed', 'gmv_amount']),
+    ('fct_order_items', 'order_item_pk',
+        ['order_id', 'product_id', 'seller_id', 'is_completed', 'gmv_amount']),
     ('fct_order_payments', 'order_payment_pk', ['order_id']),
     ('fct_order_reviews', 'review_pk', ['order_id'])
 ), refers(model, column_name) AS (VALUES
@@ -23,17 +24,22 @@ WITH cells AS (
 ), listed(model, column_name, accepted) AS (VALUES
     ('dim_products', 'product_department',
      list_append((SELECT list(product_department) FROM category_departments), 'Other')),
-    ('dim_customers', 'customer_region', list_append((SELECT list(region) FROM state_regions), 'Unknown')),
-    ('dim_sellers', 'seller_region', list_append((SELECT list(region) FROM state_regions), 'Unknown')),
+    ('dim_customers', 'customer_region',
+        list_append((SELECT list(region) FROM state_regions), 'Unknown')),
+    ('dim_sellers', 'seller_region',
+        list_append((SELECT list(region) FROM state_regions), 'Unknown')),
     ('fct_orders', 'order_status',
-     ['delivered', 'shipped', 'processing', 'invoiced', 'approved', 'canceled', 'unavailable', 'created']),
-    ('fct_order_payments', 'payment_type', ['credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined']),
+     ['delivered', 'shipped', 'processing', 'invoiced', 'approved', 'canceled', 'unavailable',
+         'created']),
+    ('fct_order_payments', 'payment_type',
+        ['credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined']),
     ('fct_order_reviews', 'review_score', ['1', '2', '3', '4', '5'])
 ), key_values AS (
     SELECT model, key, content ->> key AS value, count(*) AS copies
     FROM declared LEFT JOIN cells USING (model) GROUP BY ALL
 ), outcomes AS (
-    SELECT model, column_name, 'not_null' AS test, count(content) - count(content ->> column_name) AS failures
+    SELECT model, column_name, 'not_null' AS test,
+           count(content) - count(content ->> column_name) AS failures
     FROM (SELECT model, unnest(list_append(required, key)) AS column_name FROM declared)
     LEFT JOIN cells USING (model)
     GROUP BY ALL
@@ -46,7 +52,8 @@ WITH cells AS (
     LEFT JOIN key_values parent ON key = column_name AND parent.value = child.value
     GROUP BY ALL
     UNION ALL
-    SELECT model, column_name, 'accepted_values', count(DISTINCT value) FILTER (NOT list_contains(accepted, value))
+    SELECT model, column_name, 'accepted_values',
+           count(DISTINCT value) FILTER (NOT list_contains(accepted, value))
     FROM (SELECT *, content ->> column_name AS value FROM listed LEFT JOIN cells USING (model))
     GROUP BY ALL
 )

@@ -12,14 +12,17 @@ WITH cells AS (
 ), declared(model, key, required) AS (VALUES
     ('stg_customers', 'customer_id', ['customer_id', 'customer_unique_id']),
     ('stg_orders', 'order_id', ['order_id', 'customer_id']),
-    ('stg_order_items', 'order_item_pk', ['order_item_pk', 'order_id', 'order_item_id', 'product_id', 'seller_id']),
+    ('stg_order_items', 'order_item_pk',
+        ['order_item_pk', 'order_id', 'order_item_id', 'product_id', 'seller_id']),
     ('stg_order_payments', 'order_payment_pk', ['order_payment_pk', 'order_id']),
     ('stg_order_reviews', NULL, ['review_id', 'order_id']),
     ('stg_products', 'product_id', ['product_id']),
     ('stg_sellers', 'seller_id', ['seller_id']),
-    ('stg_category_translation', 'product_category_name', ['product_category_name', 'product_category_name_english'])
+    ('stg_category_translation', 'product_category_name',
+        ['product_category_name', 'product_category_name_english'])
 ), outcomes AS (
-    SELECT model, column_name, 'not_null' AS test, count(content) - count(content ->> column_name) AS failures
+    SELECT model, column_name, 'not_null' AS test,
+           count(content) - count(content ->> column_name) AS failures
     FROM (SELECT model, unnest(required) AS column_name FROM declared) LEFT JOIN cells USING (model)
     GROUP BY ALL
     UNION ALL
@@ -28,10 +31,12 @@ WITH cells AS (
           FROM declared LEFT JOIN cells USING (model) WHERE key IS NOT NULL GROUP BY ALL)
     GROUP BY ALL
     UNION ALL
-    SELECT replace(table_name, 'raw_', 'stg_'), column_name, 'relationships', coalesce(sum(row_count), 0)::BIGINT
+    SELECT replace(table_name, 'raw_', 'stg_'), column_name, 'relationships',
+           coalesce(sum(row_count), 0)::BIGINT
     FROM (VALUES ('raw_orders', 'customer_id'), ('raw_order_items', 'order_id'),
                  ('raw_order_items', 'product_id'), ('raw_order_items', 'seller_id'),
-                 ('raw_order_payments', 'order_id'), ('raw_order_reviews', 'order_id')) t(table_name, column_name)
+                 ('raw_order_payments', 'order_id'),
+                 ('raw_order_reviews', 'order_id')) t(table_name, column_name)
     LEFT JOIN orphan_keys USING (table_name, column_name)
     GROUP BY ALL
     UNION ALL

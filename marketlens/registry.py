@@ -55,6 +55,8 @@ REPORTS = _by_name(
     audits.unaccepted_values,
     audits.orphan_keys,
     audits.reconcile_payments,
+    audits.category_lookup_gaps,
+    audits.order_timeline_violations,
     evaluate.run_scorecard,
     evaluate.question_scorecard,
     evaluate.model_comparison,

@@ -58,6 +58,7 @@ BUSINESS_REPORTS = (
     reviews.review_scores_by_lateness,
     reviews.csat_by_route,
     overview.monthly_metric_report,
+    overview.year_over_year,
     overview.revenue_cube,
     overview.order_overview,
 )

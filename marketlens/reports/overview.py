@@ -11,7 +11,7 @@ from marketlens.metrics.cut import Cut
 from marketlens.models.marts import Source, open_marts
 from marketlens.operators.cube import cube_with_distinct
 from marketlens.operators.ranking import over
-from marketlens.operators.series import align_series
+from marketlens.operators.series import align_series, period_growth
 from marketlens.period import Period
 from marketlens.rules import REPORTING_WINDOW
 from marketlens.session import output_folder
@@ -65,6 +65,21 @@ def monthly_metric_report(
     )
 
 
+def year_over_year(
+    spark: SparkSession, source: Source, period: Period = REPORTING_WINDOW
+) -> DataFrame:
+    """Each core metric and month against the same month a year earlier, free of seasonality.
+
+    ``prior_year`` and ``growth`` are null in the first twelve months of ``period``.
+    """
+    months = monthly_metric_report(spark, source, period)
+    metrics = [name for name in months.columns if name != "month_start"]
+    values = months.unpivot("month_start", metrics, "metric", "value")
+    series = values.selectExpr("metric", "month_start AS period_start", "value")
+    compared = period_growth(series, "value", ["metric"], lag=12, base="prior_year")
+    return compared.withColumnRenamed("period_start", "month_start")
+
+
 def revenue_cube(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """GMV, orders and people by month, customer state and department, with every subtotal.
 

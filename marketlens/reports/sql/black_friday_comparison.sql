@@ -1,8 +1,11 @@
 WITH months AS (
     SELECT month_start,
-           (SELECT coalesce(sum(price), 0) FROM sold_items i WHERE i.month_start = m.month_start) AS gmv,
-           (SELECT count(*) FROM dated_orders o WHERE o.month_start = m.month_start AND is_completed) AS orders,
-           (SELECT avg((review_score >= 4)::INT) FROM scored_reviews r WHERE r.month_start = m.month_start) AS csat
+           (SELECT coalesce(sum(price), 0) FROM sold_items i WHERE i.month_start = m.month_start)
+               AS gmv,
+           (SELECT count(*) FROM dated_orders o
+               WHERE o.month_start = m.month_start AND is_completed) AS orders,
+           (SELECT avg((review_score >= 4)::INT) FROM scored_reviews r
+               WHERE r.month_start = m.month_start) AS csat
     FROM (SELECT make_date(2017, unnest([10, 11, 12]), 1) AS month_start) m
 )
 SELECT m.*, (peak.gmv - m.gmv) / nullif(m.gmv, 0) AS gmv_lift,

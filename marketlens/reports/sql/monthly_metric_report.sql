@@ -10,9 +10,11 @@ WITH speed AS (
 )
 SELECT month_start, coalesce(gmv, 0) AS gmv, coalesce(tov, 0) AS tov, aov,
        coalesce(completed_orders, 0) AS completed_orders, cancellation_rate, punctual.on_time_rate,
-       mean_delivery_days, mean_handoff_days, csat, dissatisfaction_rate, repeat_rate, freight_ratio,
+       mean_delivery_days, mean_handoff_days, csat, dissatisfaction_rate, repeat_rate,
+       freight_ratio,
        coverage AS review_coverage, coalesce(active.active_sellers, 0) AS active_sellers,
-       coalesce(list_sum(ladder[1:len(ladder) // 10]), 0) / nullif(list_sum(ladder), 0) AS top_seller_share,
+       coalesce(list_sum(ladder[1:len(ladder) // 10]), 0) / nullif(list_sum(ladder), 0)
+           AS top_seller_share,
        coalesce(new_customers, 0) AS new_customers
 FROM (SELECT month_start, 'month' AS grain, month_start AS period_start FROM reporting_months)
 LEFT JOIN revenue_by_period USING (grain, period_start)

@@ -8,5 +8,6 @@ WITH grid AS (
     GROUP BY quarter_start, region
 )
 SELECT quarter_start, region, gmv, (gmv - previous) / nullif(previous, 0) AS growth,
-       row_number() OVER (PARTITION BY quarter_start ORDER BY growth DESC NULLS LAST, region) AS growth_rank
+       row_number() OVER (PARTITION BY quarter_start ORDER BY growth DESC NULLS LAST, region)
+           AS growth_rank
 FROM totals

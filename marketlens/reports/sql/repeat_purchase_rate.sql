@@ -1,5 +1,6 @@
 WITH people AS (
-    SELECT strftime(timezone('America/Sao_Paulo', timezone('UTC', first_purchased_at)), '%Y-%m') AS first_month,
+    SELECT strftime(timezone('America/Sao_Paulo', timezone('UTC', first_purchased_at)), '%Y-%m')
+               AS first_month,
            is_repeat_buyer
     FROM dim_customers WHERE customer_unique_id IS NOT NULL
 )

@@ -24,6 +24,68 @@ REGION_STATES = {
 }
 STATES = tuple(state for states in REGION_STATES.values() for state in states)
 
+# English categories by department, for exports that bring no such table. The spellings are the
+# marketplace's own.
+DEFAULT_DEPARTMENTS = {
+    "Auto & Industry": ("auto", "industry_commerce_and_business"),
+    "Baby & Toys": ("baby", "toys"),
+    "Books & Media": (
+        "arts_and_craftmanship",
+        "books_general_interest",
+        "books_imported",
+        "books_technical",
+        "cds_dvds_musicals",
+        "dvds_blu_ray",
+        "music",
+    ),
+    "Electronics": (
+        "computers",
+        "computers_accessories",
+        "consoles_games",
+        "electronics",
+        "fixed_telephony",
+        "signaling_and_security",
+        "tablets_printing_image",
+        "telephony",
+    ),
+    "Fashion & Accessories": (
+        "cool_stuff",
+        "fashion_bags_accessories",
+        "fashion_childrens_clothes",
+        "fashion_male_clothing",
+        "fashion_shoes",
+        "fashion_underwear_beach",
+        "luggage_accessories",
+        "watches_gifts",
+    ),
+    "Food & Drink": ("drinks", "food", "food_drink"),
+    "Health & Beauty": ("diapers_and_hygiene", "health_beauty", "perfumery"),
+    "Home & Living": (
+        "bathroom_items",
+        "bed_bath_table",
+        "furniture_bedroom",
+        "furniture_decor",
+        "furniture_living_room",
+        "furniture_mattress_and_upholstery",
+        "garden_tools",
+        "home_comfort_2",
+        "home_confort",
+        "home_construction",
+        "housewares",
+        "kitchen_dining_laundry_garden_furniture",
+        "office_furniture",
+    ),
+    "Pet": ("pet_shop",),
+    "Sports & Leisure": ("fashion_sport", "sports_leisure"),
+    "Stationery & Party": ("party_supplies", "stationery"),
+    "Tools & Construction": (
+        "construction_tools_construction",
+        "construction_tools_garden",
+        "construction_tools_lights",
+        "construction_tools_safety",
+    ),
+}
+
 # Labels for values that no lookup covers.
 UNKNOWN_REGION = "Unknown"
 UNCATEGORIZED = "uncategorized"

@@ -43,11 +43,11 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
     texts = (
         lines.selectExpr(file, "value")
         .union(documents.selectExpr(file, f"explode(split(value, {literal(_RECORD_BREAK)}))"))
-        .selectExpr("file", r"ltrim('﻿', value) AS text")
+        .selectExpr("file", r"ltrim('\uFEFF', value) AS text")
         .where(r"text RLIKE '\\S'")
     )
     options = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false"}
-    instant = f"if(timestamp RLIKE {literal(_ZONED_TIME)}, try_cast(timestamp AS TIMESTAMP_LTZ), NULL)"
+    instant = f"try_cast(regexp_substr(timestamp, {literal(_ZONED_TIME)}) AS TIMESTAMP_LTZ)"
     problem = """
         CASE
             WHEN _unparsed IS NOT NULL THEN 'not a JSON object with the declared field types'

@@ -1,14 +1,16 @@
 """Loading the marketplace's CSV exports into typed, stored tables."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from marketlens.functions.expressions import named
+from marketlens.rules import DEFAULT_DEPARTMENTS
 from marketlens.session import literal_rows, side_by_side
 from marketlens.sources.schemas import MARKETPLACE_SCHEMAS
-from marketlens.sources.storage import replace_table
+from marketlens.sources.storage import exists, replace_table
 from marketlens.sources.tables import Tables
 
 
@@ -44,14 +46,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def load_source_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+def load_source_files(
+    spark: SparkSession, source: str, target: str, files: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load each ``<source>/<table>.csv`` into ``<target>/<table>``, replacing the earlier load.
 
-    Returns the ``column_profile`` of the stored tables, to be held against the exporter's counts.
+    ``files`` gives the name or pattern of a table's files where it is another. Exports without a
+    department table get the default departments. Returns the ``column_profile`` of the stored
+    tables, to be held against the exporter's counts.
     """
+    files = files or {}
+    if unknown := files.keys() - MARKETPLACE_SCHEMAS.keys():
+        raise ValueError(f"no such tables: {sorted(unknown)}")
 
     def load(name: str) -> DataFrame:
-        rows = read_csv(spark, f"{source}/{name}.csv", MARKETPLACE_SCHEMAS[name])
+        path, schema = f"{source}/{files.get(name, f'{name}.csv')}", MARKETPLACE_SCHEMAS[name]
+        if name == "category_departments" and name not in files and not exists(spark, path):
+            pairs = [(c, d) for d, categories in DEFAULT_DEPARTMENTS.items() for c in categories]
+            rows = literal_rows(spark, pairs, schema)
+        else:
+            rows = read_csv(spark, path, schema)
         return replace_table(rows, f"{target}/{name}")
 
     jobs = {name: partial(load, name) for name in MARKETPLACE_SCHEMAS}

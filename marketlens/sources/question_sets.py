@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import literal, quoted
+from marketlens.functions.expressions import literal, named, quoted
 from marketlens.functions.results import result_length
 from marketlens.rules import OUT_OF_SCOPE
 from marketlens.sources.csv_exports import read_csv, write_csv
@@ -35,7 +35,7 @@ def read_expected_results(spark: SparkSession, folder: str) -> DataFrame:
     """The ``expected_result`` of each ``question_id`` that has a file in ``folder``.
 
     A file is either ``<id>.json``, as a person would name it, or lies in ``question_id=<id>/``, as
-    Spark writes it.
+    Spark writes it. Two files for one question are an error.
     """
 
     def unescaped(text: str) -> str:
@@ -47,10 +47,14 @@ def read_expected_results(spark: SparkSession, folder: str) -> DataFrame:
             WHEN path RLIKE {in_folder} THEN {unescaped(f"regexp_extract(path, {in_folder})")}
             WHEN path RLIKE {named_file} THEN regexp_extract(path, {named_file})
         END"""
+    ambiguous = "raise_error('more than one expected result for question ' || question_id)"
     return (
         spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
         .selectExpr(f"{unescaped('_metadata.file_path')} AS path", "value")
-        .selectExpr(f"{question_id} AS question_id", r"btrim(value, '﻿\r\n') expected_result")
+        .selectExpr(f"{question_id} AS question_id", r"btrim(value, '\uFEFF\r\n') AS text")
+        .where("question_id IS NOT NULL")
+        .groupBy("question_id")
+        .agg(*named(expected_result=f"if(count(*) = 1, first(text), {ambiguous})"))
     )
 
 

@@ -3,11 +3,12 @@
 Every write goes to a new folder under the table's path and becomes visible when Spark commits it
 with a ``_SUCCESS`` file. Readers therefore see the earlier version until the new one is whole, on
 any file system, and a write that was stopped is never read. Nothing is deleted here;
-``superseded_folders`` tells a retention job what may go.
+``superseded_folders`` tells a retention job what may go. A table takes one writer at a time.
 """
 
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -50,14 +51,18 @@ def _started_versions(spark: SparkSession, table: str) -> list[Version]:
     )
 
 
+def finished_versions(spark: SparkSession, table: str) -> Iterator[Version]:
+    """The versions that were written to the end, newest first."""
+    started = reversed(_started_versions(spark, table))
+    return (version for version in started if exists(spark, f"{version.path}/_SUCCESS"))
+
+
 def current_versions(spark: SparkSession, table: str) -> list[Version]:
     """What the table consists of now: its last full version and later changes, oldest first."""
     current: dict[int, Version] = {}
-    for version in reversed(_started_versions(spark, table)):
-        if version.number not in current and exists(spark, f"{version.path}/_SUCCESS"):
-            current[version.number] = version
-            if version.is_full:
-                break
+    for version in finished_versions(spark, table):
+        if current.setdefault(version.number, version).is_full:
+            break
     return sorted(current.values())
 
 

@@ -15,7 +15,7 @@ _SCHEMA = "purchase_date date, items bigint, gmv decimal(22,2), freight decimal(
 
 
 def daily_gmv_table(spark: SparkSession, target: str) -> MergeTable:
-    """The stored daily totals. They are no longer than the calendar, so each batch rewrites them."""
+    """The stored totals. With one row per day they are few, so each batch rewrites them."""
     return MergeTable(spark, f"{target}/daily_gmv", _SCHEMA, _add_days, max_parts=1)
 
 

@@ -33,7 +33,7 @@ def quarantined_items_table(spark: SparkSession, target: str) -> AppendTable:
 
 
 def with_reasons(items: DataFrame, sources: Tables) -> DataFrame:
-    """Add to each raw item the comma-separated ``reasons`` to reject it; empty if there are none."""
+    """Add to each raw item the comma-separated ``reasons`` to reject it, empty if it is fine."""
     checked = items
     for key, parent in _PARENTS.items():
         known = narrow_to_batch(sources[parent], key, items).selectExpr(key, f"true AS known_{key}")

@@ -6,7 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.session import literal_rows
-from marketlens.sources.storage import Version, current_versions, new_version_folder, write_version
+from marketlens.sources.storage import (
+    Version,
+    current_versions,
+    finished_versions,
+    new_version_folder,
+    write_version,
+)
 
 
 @dataclass(frozen=True)
@@ -19,8 +25,7 @@ class AppendTable:
 
     def last_batch(self) -> int:
         """The number of the last batch stored, or -1."""
-        versions = self._versions()
-        return versions[-1].number if versions else -1
+        return next((version.number for version in finished_versions(self.spark, self.path)), -1)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -28,11 +33,15 @@ class AppendTable:
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows that one batch added."""
-        return self._rows([version for version in self._versions() if version.number == number])
+        versions = finished_versions(self.spark, self.path)
+        return self._rows([next(version for version in versions if version.number == number)])
 
     def commit(self, number: int, rows: DataFrame) -> None:
-        """Store a batch, unless it is a replay of one that is stored already."""
-        if number > self.last_batch():
+        """Store a batch, unless it is a replay of the one stored last."""
+        last = self.last_batch()
+        if number < last:
+            raise ValueError(f"{self.path} is past batch {number}; was its checkpoint lost?")
+        if number > last:
             self._write(number, rows)
 
     def _write(self, number: int, rows: DataFrame) -> None:
@@ -66,7 +75,8 @@ class MergeTable(AppendTable):
 
     def _write(self, number: int, rows: DataFrame) -> None:
         versions = self._versions()
-        is_full = len(versions) >= self.max_parts
-        if is_full:
+        compacts = len(versions) >= self.max_parts
+        if compacts:
             rows = rows.unionByName(self._rows(versions))
-        write_version(self.merge(rows), new_version_folder(self.path, number, is_full or not versions))
+        folder = new_version_folder(self.path, number, is_full=compacts or not versions)
+        write_version(self.merge(rows), folder)

@@ -134,7 +134,10 @@ def departments(**assigned: str) -> list[dict]:
 def clean_marketplace() -> dict[str, list[dict]]:
     """Two orders that pass every data test."""
     return {
-        "raw_orders": [order("o1", customer="c1"), order("o2", "2018-02-03", "canceled", "c2")],
+        "raw_orders": [
+            order("o1", customer="c1", delivered="2017-06-20"),
+            order("o2", "2018-02-03", "canceled", "c2"),
+        ],
         "raw_order_items": [item(o, product="p1", seller="s1") for o in ("o1", "o2")],
         "raw_order_payments": [payment("o1"), payment("o2")],
         "raw_order_reviews": [review("r1", "o1")],
@@ -219,19 +222,25 @@ def messy_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         for _ in range(600)
     ]
     categories = ["pipas", "pipas_2", "sabonetes", "radios", "selos", "novos", "Pipas", "", None]
+    zips, weights = [7, None, 10**7], [0, 80, None]
     return {
         "raw_orders": orders,
         "raw_order_items": items + items[:30],
         "raw_order_payments": payments + payments[:20],
         "raw_order_reviews": reviews + reviews[:20],
         "raw_customers": [
-            customer(f"c{n}", pick([key("u", 90)] * 9 + [None]), pick(states), pick([7, None, 10**7]))
+            customer(f"c{n}", pick([key("u", 90)] * 9 + [None]), pick(states), pick(zips))
             for n in range(150)
         ],
-        "raw_sellers": [seller(f"s{n}", pick(states), pick([7, None, 10**7])) for n in range(40)],
-        "raw_products": [product(f"p{n}", categories[n % 9], pick([0, 80, None])) for n in range(20)],
+        "raw_sellers": [seller(f"s{n}", pick(states), pick(zips)) for n in range(40)],
+        "raw_products": [product(f"p{n}", categories[n % 9], pick(weights)) for n in range(20)],
         "category_translation": translations(
-            pipas="kites", pipas_2="kites", sabonetes="soap", radios="rádios", selos="stamps", novos=None
+            pipas="kites",
+            pipas_2="kites",
+            sabonetes="soap",
+            radios="rádios",
+            selos="stamps",
+            novos=None,
         ),
         "category_departments": departments(
             kites="Baby & Toys", soap="Health & Beauty", rádios="Electronics", uncategorized="Pet"

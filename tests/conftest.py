@@ -47,7 +47,7 @@ def messy_warehouse(spark, messy, tmp_path_factory):
     return target
 
 
-@pytest.fixture(params=["sample", "messy", "empty"])
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def any_source(request):
     """Each source folder in turn."""
     return request.getfixturevalue(request.param)

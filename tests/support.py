@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,12 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def run_ahead(jobs: Mapping[Hashable, Callable[[], DataFrame]]) -> dict[Hashable, Future]:
+    """The records of many small queries, run at once. A failure shows in the test that asks."""
+    with ThreadPoolExecutor(6) as pool:
+        return {key: pool.submit(lambda job=job: records(job())) for key, job in jobs.items()}
+
+
 def assert_same_records(actual: Sequence[dict], expected: Sequence[dict]) -> None:
     """Fail unless both hold the same rows in any order. Doubles may differ in their last digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -90,7 +90,8 @@ def test_dominant_sellers_among_more_than_the_sketch_can_track(spark, source_wit
     sellers = [*Counter(sizes).elements(), *(f"s{n}" for n in range(60_000 - sum(sizes.values())))]
     random.Random(9).shuffle(sellers)
     items = [item("o1", seller=name) for name in sellers]
-    assert_dominant_sellers_found(spark, source_with(raw_orders=[order("o1")], raw_order_items=items))
+    source = source_with(raw_orders=[order("o1")], raw_order_items=items)
+    assert_dominant_sellers_found(spark, source)
 
 
 def test_linked_customers_match_a_graph_search(spark, folder):
@@ -115,7 +116,7 @@ def test_linked_customers_match_a_graph_search(spark, folder):
 
 
 @pytest.mark.parametrize("name", ["sample", "messy"])
-def test_review_drivers_maximise_the_likelihood(spark, request, name):
+def test_review_coefficients_maximise_the_likelihood(spark, request, name):
     source = request.getfixturevalue(name)
     sql = """
         SELECT review_score <= 2, 1, is_late, delivery_time_days FROM scored_reviews
@@ -135,7 +136,7 @@ def test_review_drivers_maximise_the_likelihood(spark, request, name):
 
 
 @pytest.mark.parametrize("scores", [(), (5, 5, 5), (5, 1), (5, 1, 5), (5, 5, 1, 1)])
-def test_review_drivers_report_their_observations_without_a_maximum(spark, source_with, scores):
+def test_observations_are_reported_even_without_a_maximum(spark, source_with, scores):
     source = source_with(
         raw_orders=[
             order(f"o{n}", delivered=f"2017-06-2{n}", estimated="2017-07-01") for n in range(4)
@@ -156,7 +157,8 @@ def test_late_deliveries_are_ranked_first_in_held_out_orders(spark, size, least_
 
 def test_every_new_order_is_scored(spark, any_source):
     scored = rows(predict_late_delivery(spark, any_source))
-    wanted = exact(any_source, "SELECT order_id, is_late FROM fct_orders WHERE purchased_at >= '2018-05-01'")
+    sql = "SELECT order_id, is_late FROM fct_orders WHERE purchased_at >= '2018-05-01'"
+    wanted = exact(any_source, sql)
     assert [(order_id, is_late) for order_id, _, is_late in scored] == sorted(wanted)
     assert all(0 <= probability <= 1 for _, probability, _ in scored)
 

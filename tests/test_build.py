@@ -93,6 +93,8 @@ def test_free_sql_sees_the_marts_and_nothing_else(spark, source_with):
     quarters = serve.sql_over_marts(analyst, source_with(**clean_marketplace()), statement)
     assert rows(quarters) == [("2017-Q2", amount(11)), ("2018-Q1", amount(11))]
     assert {row.viewName for row in analyst.sql("SHOW VIEWS").collect()} == set(MARTS)
+    comments = dict(rows(analyst.sql("DESCRIBE dim_sellers"), "col_name", "comment"))
+    assert comments == MARTS["dim_sellers"].columns
 
 
 def test_the_catalog_describes_every_column_as_built(spark, messy, messy_warehouse):

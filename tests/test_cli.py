@@ -12,8 +12,8 @@ from tests.builders import clean_marketplace, item, write_table
 def run(spark, capsys):
     """Runs a command and returns the cells of the table that it prints."""
 
-    def command(*arguments, exit_code=0):
-        assert main([str(argument) for argument in arguments]) == exit_code
+    def command(*arguments):
+        main([str(argument) for argument in arguments])
         lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
         return [[cell.strip() for cell in line.strip("|").split("|")] for line in lines[1:]]
 
@@ -39,8 +39,12 @@ def test_from_csv_files_to_answers(spark, run, source_with, tmp_path):
     assert read_table(spark, f"{tmp_path}/reports/aov_by_weekday").count() == 1
 
 
-def test_a_failed_gate_is_a_failed_command(run, messy, target):
-    assert ["fct_orders", "skipped", "NULL"] in run("build", messy, target, "--gated", exit_code=1)
+def test_a_failed_gate_is_a_failed_command(run, messy, target, capsys):
+    with pytest.raises(SystemExit, match="failed"):
+        run("build", messy, target, "--gated")
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|stg_orders|order_status|accepted_values|2|" in printed
+    assert "|fct_orders|skipped|NULL|" in printed
 
 
 def test_evaluation_prints_the_run_scorecard(run, sample, target):

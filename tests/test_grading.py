@@ -260,7 +260,8 @@ def test_equal_answers_share_a_call_and_failures_stay_open(spark, tmp_path):
     queue = literal_rows(
         spark,
         [(number, "q", "100% of GMV?", RIGHT, text) for number, text in enumerate(answers)],
-        "run_id int, question_id string, question string, expected_result string, agent_result string",
+        """run_id int, question_id string, question string, expected_result string,
+           agent_result string""",
     )
     rulings = ask_judge(queue, stand_in_model, retry_pauses=(0.0,))
     assert Counter(rows(rulings, "verdict", "justification")) == {

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from marketlens.models.marts import open_marts
 from marketlens.plans.evaluate import evaluate_agent_runs
 from marketlens.session import literal_rows
 from marketlens.sources import csv_exports, question_sets
@@ -11,7 +12,7 @@ from marketlens.sources.agent_records import load_agent_runs
 from marketlens.sources.schemas import MARKETPLACE_SCHEMAS, SCHEMAS
 from marketlens.sources.storage import read_table
 from marketlens.sources.tables import read_source
-from tests.builders import at
+from tests.builders import at, product, translations
 from tests.support import assert_same_records, records, rows
 
 # Made up for the tests: text that CSV and JSON readers tend to damage.
@@ -35,8 +36,8 @@ AWKWARD_TEXTS = [
     "null",
     "007",
     "1e5",
-    "ação 🙂  ",
-    "﻿marked",
+    "ação 🙂 \u2028",
+    "\ufeffmarked",
     "nul\x00inside",
     "x" * 50_000,
 ]
@@ -90,6 +91,20 @@ def test_loading_twice_gives_the_original_tables(spark, messy, tmp_path, target)
         assert rows(loaded.replace("", None)) == rows(table.replace("", None))
 
 
+def test_exports_may_have_other_names_and_no_departments(spark, source_with, tmp_path, target):
+    source = source_with(
+        raw_products=[product("p1", "perfumes"), product("p2", "flores")],
+        category_translation=translations(perfumes="perfumery", flores="flowers"),
+    )
+    files = {name: f"{name}_2018*" for name in MARKETPLACE_SCHEMAS if "departments" not in name}
+    for name in files:
+        csv_exports.write_csv(read_source(spark, source, name), f"{tmp_path}/{name}_2018_09")
+    csv_exports.load_source_files(spark, str(tmp_path), target, files)
+    products = open_marts(spark, target).table("dim_products")
+    assert rows(products, "product_department") == [("Health & Beauty",), ("Other",)]
+    assert read_source(spark, target, "category_departments").count() == 55
+
+
 def test_profile_counts_code_points_and_covers_empty_tables(spark):
     values = [("é🙂", 1), ("a\r\nb", 1), ("a\nb", None), ("", 2), ("\r", 2), (None, 2)]
     tables = {
@@ -129,6 +144,14 @@ def test_a_handwritten_question_set_is_loaded(spark, tmp_path, target):
     ]
 
 
+def test_two_expected_results_for_one_question_are_an_error(spark, tmp_path):
+    (tmp_path / "old").mkdir()
+    for path in ("7.json", "old/7.json"):
+        (tmp_path / path).write_text("[]")
+    with pytest.raises(Exception, match="more than one expected result for question 7"):
+        question_sets.read_expected_results(spark, str(tmp_path)).collect()
+
+
 def test_a_question_set_survives_its_files(spark, tmp_path, target):
     ids = ["1", "01", "1.0", "a/b", "50%", "x=y", "a+b c", "ç", "_hidden", ".dot", "q:*?", "a.json"]
     written = literal_rows(
@@ -149,7 +172,7 @@ def record(question_id="q1", **fields):
 
 def test_the_file_layout_does_not_change_the_loaded_runs(spark, tmp_path):
     made_up = [
-        record(f"q{n}", agent_response=text, agent_result=[{"b": text, "a": n}], tool_calls=[{}] * n)
+        record(str(n), agent_response=text, agent_result=[{"b": text, "a": n}], tool_calls=[{}] * n)
         for n, text in enumerate(["", "}\n{", *AWKWARD_TEXTS])
     ]
     lines = "\n".join(json.dumps(r, ensure_ascii=False) for r in made_up + made_up[:3])
@@ -157,7 +180,9 @@ def test_the_file_layout_does_not_change_the_loaded_runs(spark, tmp_path):
         "lines": {"all.jsonl": lines.encode()},
         "zipped": {"day/all.jsonl.gz": gzip.compress(lines.encode())},
         "lines_as_json": {"all.json": lines.replace("\n", "\r\n\r\n").encode("utf-8-sig")},
-        "one_each": {f"{n}.json": json.dumps(r, indent=n % 3).encode() for n, r in enumerate(made_up)},
+        "one_each": {
+            f"{n}.json": json.dumps(r, indent=n % 3).encode() for n, r in enumerate(made_up)
+        },
     }
     wanted = [{**r, "result_rows": 1, "tool_calls": len(r["tool_calls"])} for r in made_up]
     for layout, files in layouts.items():
@@ -226,4 +251,5 @@ def test_loaded_files_can_be_graded_before_any_ruling_exists(spark, tmp_path, ta
     (tmp_path / "records" / "q1.json").write_text(json.dumps(record(agent_result=[{"x": 100.001}])))
     question_sets.load_golden_questions(spark, f"{tmp_path}/q.csv", f"{tmp_path}/expected", target)
     load_agent_runs(spark, f"{tmp_path}/records", target)
-    assert rows(evaluate_agent_runs(spark, target, target)) == [(1, "q1", "approximate", "PASS", None)]
+    grades = evaluate_agent_runs(spark, target, target)
+    assert rows(grades) == [(1, "q1", "approximate", "PASS", None)]

@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -19,7 +20,7 @@ from tests.builders import (
     seller,
     translations,
 )
-from tests.support import assert_matches_sql, assert_same_records, records, rows
+from tests.support import assert_matches_sql, assert_same_records, rows, run_ahead
 
 
 @pytest.fixture
@@ -177,15 +178,27 @@ def test_free_cuts_match_sql(spark, messy, by):
     check(sellers.active_sellers, active_sellers="count(DISTINCT seller_id)")
 
 
+@pytest.fixture(scope="module", params=["region", "department"])
+def both_ways(request, spark, messy, messy_warehouse):
+    """Each metric under one cut, from the sources and from the stored marts."""
+
+    def compute(name, source):
+        of_people = name == "acquired_customers" and request.param == "department"
+        by = "customer_state" if of_people else request.param
+        cut = Cut([by], ["quarter"], Period(date(2017, 2, 15), date(2018, 5, 9)))
+        return METRICS[name](open_marts(spark, source), cut)
+
+    return [
+        run_ahead({name: partial(compute, name, source) for name in METRICS})
+        for source in (messy, messy_warehouse)
+    ]
+
+
 @pytest.mark.parametrize("name", METRICS)
-@pytest.mark.parametrize("by", ["region", "department"])
-def test_stored_and_derived_marts_give_the_same_metrics(spark, messy, messy_warehouse, name, by):
-    if name == "acquired_customers":
-        by = {"department": "customer_state"}.get(by, by)
-    cut = Cut([by], ["quarter"], Period(date(2017, 2, 15), date(2018, 5, 9)))
-    derived = records(METRICS[name](open_marts(spark, messy), cut))
+def test_stored_and_derived_marts_give_the_same_metrics(both_ways, name):
+    derived, stored = (results[name].result() for results in both_ways)
     assert derived
-    assert_same_records(records(METRICS[name](open_marts(spark, messy_warehouse), cut)), derived)
+    assert_same_records(stored, derived)
 
 
 def test_a_malformed_cut_is_refused():

@@ -107,7 +107,8 @@ def test_a_large_table_is_narrowed_only_by_a_batch_that_fits(spark):
 
 
 def test_row_differences_count_copies_and_match_nulls(spark):
-    expected = literal_rows(spark, [("x", 1), ("x", 1), (None, None), ("y", 2)], "`a.b` string, n int")
+    values = [("x", 1), ("x", 1), (None, None), ("y", 2)]
+    expected = literal_rows(spark, values, "`a.b` string, n int")
     actual = literal_rows(spark, [(None, None), (1, "x"), (3, "z")], "n int, `a.b` string")
     assert rows(diff_rows(expected, actual)) == [("x", 1, 2, 1), ("y", 2, 1, 0), ("z", 3, 0, 1)]
     with pytest.raises(ValueError, match="columns differ"):

@@ -16,7 +16,9 @@ from tests.builders import item, order
 
 @pytest.fixture(autouse=True)
 def no_broadcasts(settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
 
 
 @pytest.fixture

@@ -1,4 +1,5 @@
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -7,7 +8,7 @@ from marketlens.quality import audits, runner
 from marketlens.quality.suites import MART_TESTS, STAGING_TESTS
 from marketlens.session import literal_rows
 from tests.builders import amount, clean_marketplace, item, payment, review
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_same_records, rows, run_ahead, run_sql
 
 LISTINGS = [
     audits.null_violations,
@@ -15,13 +16,21 @@ LISTINGS = [
     audits.unaccepted_values,
     audits.orphan_keys,
     audits.reconcile_payments,
+    audits.category_lookup_gaps,
+    audits.order_timeline_violations,
 ]
 TEST_REPORTS = [audits.staging_test_report, audits.mart_test_report]
 
 
+@pytest.fixture(scope="module")
+def findings(spark, any_source):
+    return run_ahead({job: partial(job, spark, any_source) for job in LISTINGS + TEST_REPORTS})
+
+
 @pytest.mark.parametrize("audit", LISTINGS + TEST_REPORTS, ids=lambda audit: audit.__name__)
-def test_audits_match_their_sql(spark, any_source, audit):
-    assert_matches_sql(audit(spark, any_source), any_source, crosscheck_sql(audit.__name__))
+def test_audits_match_their_sql(any_source, findings, audit):
+    wanted = run_sql(any_source, crosscheck_sql(audit.__name__))
+    assert_same_records(findings[audit].result(), wanted)
 
 
 def test_no_test_is_declared_twice():

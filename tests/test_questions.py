@@ -1,4 +1,5 @@
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from marketlens.session import literal_rows
 from marketlens.sources.question_sets import load_golden_questions
 from marketlens.sources.storage import current_versions
 from marketlens.sources.tables import read_source
-from tests.support import assert_matches_sql, assert_same_records, records, rows, run_sql
+from tests.support import assert_same_records, records, rows, run_ahead, run_sql
 
 ANSWERS = {str(question.number): question.answer for question in QUESTIONS if question.answer}
 
@@ -23,13 +24,18 @@ def answer_key(spark, sample, tmp_path_factory):
     return target
 
 
+@pytest.fixture(scope="module")
+def answers(spark, messy):
+    return run_ahead({answer: partial(answer, spark, messy) for answer in ANSWERS.values()})
+
+
 def test_questions_are_numbered_in_order():
     assert [question.number for question in QUESTIONS] == list(range(1, 41))
 
 
 @pytest.mark.parametrize("answer", ANSWERS.values(), ids=lambda answer: answer.__name__)
-def test_answers_match_their_sql(spark, messy, answer):
-    assert_matches_sql(answer(spark, messy), messy, crosscheck_sql(answer.__name__))
+def test_answers_match_their_sql(messy, answers, answer):
+    assert_same_records(answers[answer].result(), run_sql(messy, crosscheck_sql(answer.__name__)))
 
 
 def test_an_agent_that_runs_the_right_sql_passes_every_question(spark, sample, answer_key):

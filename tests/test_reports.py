@@ -1,22 +1,39 @@
+from functools import partial
+
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql
 from marketlens.reports import BUSINESS_REPORTS, delivery, overview
 from marketlens.sources.storage import read_table
 from tests.builders import order
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, assert_same_records, rows, run_ahead, run_sql
 
 each_report = pytest.mark.parametrize("report", BUSINESS_REPORTS, ids=lambda r: r.__name__)
 
 
+def run_reports(spark, source):
+    return run_ahead({report: partial(report, spark, source) for report in BUSINESS_REPORTS})
+
+
+@pytest.fixture(scope="module")
+def derived(spark, any_source):
+    return run_reports(spark, any_source)
+
+
+@pytest.fixture(scope="module")
+def stored(spark, messy_warehouse):
+    return run_reports(spark, messy_warehouse)
+
+
 @each_report
-def test_reports_match_their_sql(spark, any_source, report):
-    assert_matches_sql(report(spark, any_source), any_source, crosscheck_sql(report.__name__))
+def test_reports_match_their_sql(any_source, derived, report):
+    wanted = run_sql(any_source, crosscheck_sql(report.__name__))
+    assert_same_records(derived[report].result(), wanted)
 
 
 @each_report
-def test_a_stored_warehouse_gives_the_same_reports(spark, messy, messy_warehouse, report):
-    assert_matches_sql(report(spark, messy_warehouse), messy, crosscheck_sql(report.__name__))
+def test_a_stored_warehouse_gives_the_same_reports(messy, stored, report):
+    assert_same_records(stored[report].result(), run_sql(messy, crosscheck_sql(report.__name__)))
 
 
 def test_outliers_are_stored_with_their_days(spark, source_with, target):
@@ -35,5 +52,5 @@ def test_outliers_are_stored_with_their_days(spark, source_with, target):
 def test_a_new_cube_replaces_the_stored_one(spark, sample, messy, target):
     overview.revenue_cube(spark, sample, target)
     overview.revenue_cube(spark, messy, target)
-    stored = read_table(spark, f"{target}/revenue_cube")
-    assert_matches_sql(stored, messy, crosscheck_sql("revenue_cube"))
+    cube = read_table(spark, f"{target}/revenue_cube")
+    assert_matches_sql(cube, messy, crosscheck_sql("revenue_cube"))

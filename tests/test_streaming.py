@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql, self_contained
-from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.storage import current_versions
 from marketlens.sources.tables import read_source
 from marketlens.streaming import customer_history, item_validation, tables
@@ -103,7 +102,8 @@ def test_item_validation(spark, messy, target, deliver, with_a_stop):
         totals[key] += row["price"] or 0
 
     feed = deliver("raw_order_items", items)
-    summary = with_a_stop(lambda: item_validation.stream_item_validation(spark, feed, messy, target))
+    validate = item_validation.stream_item_validation
+    summary = with_a_stop(lambda: validate(spark, feed, messy, target))
     assert rows(summary) == sorted((*key, counts[key], totals[key]) for key in counts)
     accepted = item_validation.accepted_items_table(spark, target).read()
     rejected = item_validation.quarantined_items_table(spark, target).read().drop("reasons")
@@ -132,7 +132,7 @@ def test_customer_history_ignores_repeated_batches(spark, messy, target, deliver
 
     def merge_all():
         for number in (2, 0, 3, 1, 0):
-            batch = spark.read.schema(SCHEMAS["raw_orders"]).parquet(f"{feed.folder}/{number}.parquet")
+            batch = spark.read.parquet(f"{feed.folder}/{number}.parquet")
             customer_history.merge_order_batch(batch, customers, target)
         return customer_history.customer_history(spark, target)
 
@@ -157,3 +157,5 @@ def test_a_merge_table_compacts_itself_and_skips_replays(spark, target):
             table.commit(number, spark.range(4).selectExpr("id % 2 AS key", "1L AS n"))
         assert rows(table.read()) == [(0, 2 * number + 2), (1, 2 * number + 2)]
     assert [version.number for version in current_versions(spark, target)] == [3, 4]
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.commit(0, table.read())
