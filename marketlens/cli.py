@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.calendar import GRAINS
@@ -28,7 +29,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
-    _show(args.command(spark, args), args)
+    try:
+        _show(args.command(spark, args), args)
+    except (AnalysisException, FileNotFoundError) as mistake:
+        # A wrong name or path. After its first line, Spark's message goes on to print the plan.
+        raise SystemExit(str(mistake).strip().splitlines()[0]) from mistake
 
 
 def _show(rows: DataFrame, args: argparse.Namespace) -> None:

@@ -33,8 +33,8 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
     """Every record under ``folder`` with its ``file``, its ``text``, and its ``problem`` if any.
 
     A ``.jsonl``, ``.ndjson`` or ``.txt`` file has one record per line and may be of any size. A
-    ``.json`` file is read whole, so its records may span lines. ``run_id`` stands in where a
-    record names no run.
+    ``.json`` file is read whole, so its records may span lines. A record that names no run
+    belongs to that of its folder, if one is named like ``run_id=7``, and otherwise to ``run_id``.
     """
     read = partial(spark.read.text, folder, recursiveFileLookup=True)
     lines = read(wholetext=False, pathGlobFilter="*.{jsonl,ndjson,txt}{,.gz}")
@@ -61,13 +61,14 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
             call.tool AS tool,
             coalesce(call.tool_input, call.input) AS tool_input,
             coalesce(call.tool_output, call.output) AS tool_output)))"""
+    run_of_folder = F.expr("try_cast(regexp_extract(file, '/run_id=([0-9]+)/') AS BIGINT)")
     result = F.coalesce(embedded_result("text", "agent_result"), "agent_result")
     return (
         texts.withColumn("record", F.from_json("text", RECORD_SCHEMA, options))
         .select("file", "text", "record.*")
         .withColumns(
             {
-                "run_id": F.coalesce("run_id", F.lit(run_id)),
+                "run_id": F.coalesce("run_id", run_of_folder, F.lit(run_id)),
                 "recorded_at": utc_clock(instant),
                 "agent_result": F.when(F.expr("agent_result IS NOT NULL"), result),
                 "tool_calls": F.expr(tool_calls),

@@ -47,6 +47,13 @@ def test_a_failed_gate_is_a_failed_command(run, messy, target, capsys):
     assert "|fct_orders|skipped|NULL|" in printed
 
 
+def test_a_wrong_name_or_path_gives_one_line(run, messy, target):
+    with pytest.raises(SystemExit, match=r"\A[^\n]*`colour`[^\n]*\Z"):
+        run("metric", "sales", messy, "--by", "colour")
+    with pytest.raises(SystemExit, match="no finished version"):
+        run("report", "gmv_by_region", target)
+
+
 def test_evaluation_prints_the_run_scorecard(run, sample, target):
     assert ["all", "NULL"] in [row[:2] for row in run("evaluate", sample, target)]
 

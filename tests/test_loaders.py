@@ -220,6 +220,14 @@ def test_a_record_may_embed_tool_input_and_leave_out_its_run(spark, tmp_path, ta
     ]
 
 
+def test_a_record_takes_its_run_from_its_folder(spark, tmp_path, target):
+    for folder, own_run in (("run_id=7", None), ("run_id=8", 80), ("other", None)):
+        (tmp_path / "records" / folder).mkdir(parents=True)
+        (tmp_path / "records" / folder / "q1.json").write_text(json.dumps(record(run_id=own_run)))
+    loaded = load_agent_runs(spark, str(tmp_path / "records"), target, run_id=1)
+    assert rows(loaded, "run_id") == [(1,), (7,), (80,)]
+
+
 def test_records_that_do_not_fit_are_set_aside(spark, tmp_path, target, caplog):
     # Deliberately broken records, made up for the test.
     broken = [
