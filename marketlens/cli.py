@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -19,7 +20,7 @@ from marketlens.sources import agent_records, csv_exports, question_sets
 from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.storage import replace_table
 from marketlens.sources.tables import read_source
-from marketlens.streaming import customer_history
+from marketlens.streaming.customer_history import merge_customer_history
 from marketlens.streaming.feeds import Feed
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -110,6 +111,12 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _judge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ask a language model about unsettled answers, and add its rulings to the earlier ones."""
+    ask = pkgutil.resolve_name(args.ask)
+    return evaluate.judge_with_language_model(spark, args.source, ask, args.target)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the new Parquet files of a landing folder to a stored table."""
     feed = Feed(args.landing, args.files_per_batch, args.every)
@@ -125,8 +132,7 @@ def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a Parquet batch of orders into the stored customer history."""
     orders = spark.read.schema(SCHEMAS["raw_orders"]).parquet(args.batch)
     customers = read_source(spark, args.source, "raw_customers")
-    customer_history.merge_order_batch(orders, customers, args.target)
-    return customer_history.customer_history(spark, args.target)
+    return merge_customer_history([orders], customers, args.target)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -177,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     grade = add(_evaluate, "source", "target")
     grade.add_argument("--questions", help="the folder with golden_questions, if not the source")
     grade.add_argument("--rulings", help="the folder with judge_verdicts, if not the source")
+    add(_judge, "source", "target").add_argument(
+        "--ask", required=True, metavar="MODULE:FUNCTION", help="takes a prompt, returns the reply"
+    )
 
     stream = add(_stream, "landing", "target", names=list(STREAMS))
     stream.add_argument("--source", help="the folder of the tables that the job looks up")

@@ -38,7 +38,7 @@ def compare_results(
     """
     if up_to not in MATCH_STAGES:
         raise ValueError(f"unknown stage {up_to!r}; choose from {MATCH_STAGES}")
-    shared = set(attempts.columns) & set(questions.columns) - {"question_id"}
+    shared = (set(attempts.columns) & set(questions.columns)) - {"question_id"}
     pairs = attempts.drop(*shared).join(_prepared(questions), "question_id", "left")
     kept = [column for column in pairs.columns if not column.startswith("_expected")]
 
@@ -55,12 +55,13 @@ def _prepared(questions: DataFrame) -> DataFrame:
     column, no pairing of rows can do better than their sorted order.
     """
     has_numbers = "exists(c, cell -> cell.number IS NOT NULL)"
-    labels_differ = f"size(array_distinct({_sorted_rows('_expected_labels')})) = size(_expected)"
+    repeats = "filter(_expected_row_labels, (r, i) -> r = get(_expected_row_labels, i - 1))"
     steps = {
         "_expected_unsorted": _columns("_expected", _keys("_expected")),
         "_expected_labels": f"filter(_expected_unsorted, c -> NOT {has_numbers})",
         "_expected_figures": f"filter(_expected_unsorted, c -> {has_numbers})",
         "_expected_columns": "concat(_expected_labels, _expected_figures)",
+        "_expected_row_labels": _sorted_rows("_expected_labels"),
     }
     parsed = questions.withColumn("_expected", comparable_rows("expected_result"))
     return _in_steps(parsed, steps).selectExpr(
@@ -68,7 +69,7 @@ def _prepared(questions: DataFrame) -> DataFrame:
         "true AS is_known",
         "transform(_expected_columns, c -> sort_array(c)) AS _expected_values",
         f"{_sorted_rows('_expected_columns')} AS _expected_rows",
-        f"size(_expected_figures) <= 1 OR {labels_differ} AS _expected_sorting_decides",
+        f"size(_expected_figures) <= 1 OR size({repeats}) = 0 AS _expected_sorting_decides",
     )
 
 
@@ -94,9 +95,12 @@ def _match_loosely(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:
     columns = f"""
         CASE WHEN array_size(_keys) = array_size(_expected_columns)
         THEN {_columns("_actual", "_keys")} END"""
+    # The greatest values alone tell most pairs of columns apart.
+    greatest_agree = _cells_agree("element_at(wanted, -1)", "element_at(found, -1)", tolerance)
+    values_agree = f"{greatest_agree} AND {_agree('wanted', 'found', tolerance)}"
     partners = f"""
         CASE WHEN _values IS NOT NULL THEN transform(_expected_values, wanted -> array_compact(
-            transform(_values, (found, i) -> if({_agree("wanted", "found", tolerance)}, i, NULL))
+            transform(_values, (found, i) -> if({values_agree}, i, NULL))
         )) END"""
     first_choice = """
         CASE WHEN forall(_partners, p -> size(p) > 0) THEN transform(_partners, p -> p[0]) END"""
@@ -136,6 +140,7 @@ def _in_steps(rows: DataFrame, steps: dict[str, str]) -> DataFrame:
 
 
 def _keys(rows: str) -> str:
+    """Every key that some row of a result has."""
     return f"array_distinct(flatten(transform({rows}, r -> map_keys(r))))"
 
 
@@ -145,18 +150,25 @@ def _columns(rows: str, keys: str) -> str:
 
 
 def _sorted_rows(columns: str) -> str:
+    """Columns as long as the expected result, put back together as rows and sorted."""
     return f"sort_array(transform(_expected, (r, i) -> transform({columns}, c -> c[i])))"
 
 
+def _cells_agree(expected: str, actual: str, tolerance: Tolerance) -> str:
+    close = tolerance.allows(f"{expected}.number", f"{actual}.number")
+    return f"({expected} <=> {actual} OR {close})"
+
+
 def _agree(expected: str, actual: str, tolerance: Tolerance) -> str:
     """Whether two equally long arrays of cells agree place by place."""
     if tolerance == EXACT:
         return f"{expected} = {actual}"
-    cell = f"e <=> a OR {tolerance.allows('e.number', 'a.number')}"
+    cell = _cells_agree("e", "a", tolerance)
     return f"NOT array_contains(zip_with({expected}, {actual}, (e, a) -> {cell}), false)"
 
 
 def _searched(open_case: str, tolerance: Tolerance) -> Column:
+    """The stage that the search finds. Settled attempts send Python nothing but a null."""
     margin = None if tolerance == EXACT else (tolerance.relative, tolerance.absolute)
 
     def first_stage(case: dict) -> str | None:

@@ -13,6 +13,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Columns = Sequence[Sequence[dict | None]]
 Margin = tuple[float, float]
 
+_NONE = -1
+
 
 def can_pair(
     expected: Columns, actual: Columns, partners: Sequence[Sequence[int]], margin: Margin | None
@@ -72,30 +74,41 @@ def _encode(expected: Columns, actual: Columns, is_exact: bool) -> list[np.ndarr
 
 
 def _rows_pair_up(expected: np.ndarray, actual: np.ndarray, margin: Margin) -> bool:
-    """Bipartite matching: pair the rows in sorted order, then repair by augmenting paths."""
-    relative, absolute = margin
-
-    def agree(e: np.ndarray, a: np.ndarray) -> np.ndarray:
-        close = np.abs(a.imag - e.imag) <= absolute + relative * np.abs(e.imag)
-        return ((e.real == a.real) & close).all(axis=-1)
-
+    """Bipartite matching: pair the rows in sorted order, then find places for those left over."""
     expected, actual = (r[np.lexsort([*r.imag.T, *r.real.T])] for r in (expected, actual))
     if not np.array_equal(expected.real, actual.real):
         return False
-    paired = agree(expected, actual)
-    owner = np.where(paired, np.arange(len(actual)), -1)
-    for start in np.flatnonzero(~paired):
-        reached_from = np.full(len(actual), -2)
-        queue, free = [(start, -1)], None
-        while queue and free is None:
-            row, held = queue.pop()
-            reached = np.flatnonzero(agree(expected[row], actual) & (reached_from == -2))
-            reached_from[reached] = held
-            free = next(iter(reached[owner[reached] < 0]), None)
-            queue.extend(zip(owner[reached], reached))
-        if free is None:
-            return False
-        while (previous := reached_from[free]) >= 0:
-            owner[free], free = owner[previous], previous
-        owner[free] = start
-    return True
+    paired = _rows_agree(expected, actual, margin)
+    owner = np.where(paired, np.arange(len(actual)), _NONE)
+    return all(_make_room(row, owner, expected, actual, margin) for row in np.flatnonzero(~paired))
+
+
+def _make_room(
+    start: int, owner: np.ndarray, expected: np.ndarray, actual: np.ndarray, margin: Margin
+) -> bool:
+    """Give expected row ``start`` an actual row, moving other owners along an augmenting path."""
+    unseen = np.ones(len(actual), dtype=bool)
+    # For each actual row reached: the one that its would-be owner holds now.
+    vacates = np.empty(len(actual), dtype=int)
+    movers = [(start, _NONE)]
+    while movers:
+        mover, held = movers.pop()
+        reached = np.flatnonzero(unseen & _rows_agree(expected[mover], actual, margin))
+        unseen[reached] = False
+        vacates[reached] = held
+        free = reached[owner[reached] == _NONE]
+        if free.size:
+            row = free[0]
+            while vacates[row] != _NONE:
+                owner[row] = owner[vacates[row]]
+                row = vacates[row]
+            owner[row] = start
+            return True
+        movers.extend(zip(owner[reached], reached, strict=True))
+    return False
+
+
+def _rows_agree(expected: np.ndarray, actual: np.ndarray, margin: Margin) -> np.ndarray:
+    relative, absolute = margin
+    close = np.abs(actual.imag - expected.imag) <= absolute + relative * np.abs(expected.imag)
+    return ((expected.real == actual.real) & close).all(axis=-1)

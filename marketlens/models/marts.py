@@ -19,6 +19,7 @@ DEPARTMENTS = "category_departments"
 
 # Stored facts are partitioned by local purchase month. The column is not part of any mart.
 _PARTITION = "purchase_month"
+# Stored for the sake of a metric, but not shown to analysts either.
 _UNLISTED = {"fct_order_items": ("shipping_limit_at",)}
 
 

@@ -94,14 +94,17 @@ def judge_with_language_model(
 ) -> DataFrame:
     """Have the model behind ``ask`` rule on every attempt that awaits a ruling.
 
-    The earlier rulings and the new ones are stored together in ``<target>/judge_verdicts``.
+    The earlier rulings and the new ones are stored together in ``<target>/judge_verdicts``. A later
+    call starts from that table, so no attempt is paid for twice.
     """
+    target = output_folder(spark, target)
     runs, questions, rulings = _inputs(spark, source)
+    rulings = rulings.union(read_rulings(spark, target)).distinct()
     first_free_id = rulings.selectExpr("coalesce(max(judgement_id), 0) + 1").scalar()
     new = judge.ask_judge(_awaiting_ruling(_graded(runs, questions, rulings)), ask).withColumn(
         "judgement_id", first_free_id + F.monotonically_increasing_id()
     )
-    return replace_table(rulings.unionByName(new), f"{output_folder(spark, target)}/judge_verdicts")
+    return replace_table(rulings.unionByName(new), f"{target}/judge_verdicts")
 
 
 def result_cells(spark: SparkSession, source: str) -> DataFrame:

@@ -22,7 +22,7 @@ RECORD_SCHEMA = """
     tool_calls array<struct<
         tool:string, tool_input:string, tool_output:string, input:string, output:string>>,
     n_turns int, metric_queried string, declined_or_clarified boolean, tokens bigint,
-    cost double, duration_ms bigint, error string, error_type string, _unparsed string"""
+    cost double, duration_ms bigint, error string, error_type string"""
 
 # A line break between two records: inside one, an object follows only a bracket, comma or colon.
 _RECORD_BREAK = r"(?<![\[,:\s])\s*\n(?=\{)"
@@ -36,16 +36,9 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
     ``.json`` file is read whole, so its records may span lines. A record that names no run
     belongs to that of its folder, if one is named like ``run_id=7``, and otherwise to ``run_id``.
     """
-    read = partial(spark.read.text, folder, recursiveFileLookup=True)
-    lines = read(wholetext=False, pathGlobFilter="*.{jsonl,ndjson,txt}{,.gz}")
-    documents = read(wholetext=True, pathGlobFilter="*.json{,.gz}")
-    file = "_metadata.file_path AS file"
-    texts = (
-        lines.selectExpr(file, "value")
-        .union(documents.selectExpr(file, f"explode(split(value, {literal(_RECORD_BREAK)}))"))
-        .selectExpr("file", r"ltrim('\uFEFF', value) AS text")
-        .where(r"text RLIKE '\\S'")
-    )
+    # Spark ignores whatever follows a record; inside a wrapper that is a syntax error.
+    wrapped = F.expr("""concat('{"record":', text, '}')""")
+    schema = f"record struct<{RECORD_SCHEMA}>, _unparsed string"
     options = {"columnNameOfCorruptRecord": "_unparsed", "allowSingleQuotes": "false"}
     instant = f"try_cast(regexp_substr(timestamp, {literal(_ZONED_TIME)}) AS TIMESTAMP_LTZ)"
     problem = """
@@ -64,8 +57,9 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
     run_of_folder = F.expr("try_cast(regexp_extract(file, '/run_id=([0-9]+)/') AS BIGINT)")
     result = F.coalesce(embedded_result("text", "agent_result"), "agent_result")
     return (
-        texts.withColumn("record", F.from_json("text", RECORD_SCHEMA, options))
-        .select("file", "text", "record.*")
+        _record_texts(spark, folder)
+        .withColumn("parsed", F.from_json(wrapped, schema, options))
+        .select("file", "text", "parsed.record.*", "parsed._unparsed")
         .withColumns(
             {
                 "run_id": F.coalesce("run_id", run_of_folder, F.lit(run_id)),
@@ -122,3 +116,17 @@ def load_agent_runs(
     if count := set_aside.count():
         _log.warning("%d records were set aside in %s/rejected_agent_records", count, target)
     return loaded
+
+
+def _record_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file`` and ``text`` of everything under ``folder`` that is meant to be a record."""
+    read = partial(spark.read.text, folder, recursiveFileLookup=True)
+    lines = read(wholetext=False, pathGlobFilter="*.{jsonl,ndjson,txt}{,.gz}")
+    documents = read(wholetext=True, pathGlobFilter="*.json{,.gz}")
+    file = "_metadata.file_path AS file"
+    return (
+        lines.selectExpr(file, "value")
+        .union(documents.selectExpr(file, f"explode(split(value, {literal(_RECORD_BREAK)}))"))
+        .selectExpr("file", r"ltrim('\uFEFF', value) AS text")
+        .where(r"text RLIKE '\\S'")
+    )

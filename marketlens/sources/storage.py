@@ -20,11 +20,14 @@ _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table: all of its rows, or changes on top of the versions before."""
+    """One write to a table: all of its rows, or changes on top of the versions before.
+
+    Versions sort from old to new; a full one includes the changes of the same number.
+    """
 
     number: int
-    path: str
     is_full: bool
+    path: str
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -39,13 +42,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The total size of the files at or under ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def _started_versions(spark: SparkSession, table: str) -> list[Version]:
     file_system, location = hadoop_path(spark, table)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(
-        Version(int(match[1]), f"{table}/{match[0]}", match[2] == "full")
+        Version(int(match[1]), match[2] == "full", f"{table}/{match[0]}")
         for match in map(_VERSION_NAME.fullmatch, names)
         if match
     )
@@ -69,8 +78,7 @@ def current_versions(spark: SparkSession, table: str) -> list[Version]:
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     """The folders of a table that no reader starting now will open."""
     current = current_versions(spark, table)
-    oldest_needed = current[0].number if current else 0
-    return [v.path for v in _started_versions(spark, table) if v.number < oldest_needed]
+    return [v.path for v in _started_versions(spark, table) if current and v < current[0]]
 
 
 def new_version_folder(table: str, number: int, is_full: bool = True) -> str:

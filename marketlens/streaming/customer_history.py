@@ -1,5 +1,7 @@
 """Each person's purchase history, maintained from batches of orders without rereading old ones."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.business import is_repeat_buyer
@@ -15,6 +17,17 @@ _SCHEMA = """
     completed_order_count bigint"""
 
 
+def merge_customer_history(
+    batches: Iterable[DataFrame], customers: DataFrame, target: str
+) -> DataFrame:
+    """Merge batches of raw orders one after the other, and return the history as it then stands."""
+    spark = customers.sparkSession
+    for orders in batches:
+        merge_order_batch(orders, customers, target)
+    _history_table(spark, target).compact()
+    return customer_history(spark, target)
+
+
 def merge_order_batch(orders: DataFrame, customers: DataFrame, target: str) -> None:
     """Merge raw orders, of any dates, into ``<target>/customer_history``.
 

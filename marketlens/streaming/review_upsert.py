@@ -29,4 +29,5 @@ def stream_review_upsert(spark: SparkSession, reviews: Feed, target: str) -> Dat
         table.commit(number, scores)
 
     consume(spark, reviews, "raw_order_reviews", f"{table.path}/_checkpoint", apply_batch)
+    table.compact()
     return table.read()

@@ -11,6 +11,7 @@ from marketlens.sources.storage import (
     current_versions,
     finished_versions,
     new_version_folder,
+    size_in_bytes,
     write_version,
 )
 
@@ -73,6 +74,14 @@ class MergeTable(AppendTable):
         rows = self._rows(versions)
         return self.merge(rows) if len(versions) > 1 else rows
 
+    def compact(self, min_share: float = 0.1) -> None:
+        """Write the table whole if the changes on top of it have reached that share of its size."""
+        versions = self._versions()
+        sizes = [size_in_bytes(self.spark, version.path) for version in versions]
+        if len(versions) > 1 and sum(sizes[1:]) >= min_share * sizes[0]:
+            folder = new_version_folder(self.path, versions[-1].number)
+            write_version(self.merge(self._rows(versions)), folder)
+
     def _write(self, number: int, rows: DataFrame) -> None:
         versions = self._versions()
         compacts = len(versions) >= self.max_parts

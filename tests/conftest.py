@@ -7,6 +7,8 @@ from marketlens.session import session_builder
 from tests.builders import messy_marketplace, write_folder
 from tests.support import sample_folder
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,6 +16,8 @@ def spark():
         session_builder("marketlens-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # The queries are many and tiny, so the optimising compiler would only compete with them.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -58,6 +58,16 @@ def test_evaluation_prints_the_run_scorecard(run, sample, target):
     assert ["all", "NULL"] in [row[:2] for row in run("evaluate", sample, target)]
 
 
+def test_the_judge_is_named_on_the_command_line(run, source_with, target):
+    source = source_with(
+        golden_questions=[{"question_id": "q", "question": "GMV?", "expected_result": "[]"}],
+        agent_runs=[{"run_id": 1, "question_id": "q"}],
+    )
+    # This function echoes the prompt, which is no ruling.
+    [ruling] = run("judge", source, target, "--ask", "textwrap:dedent")
+    assert ruling[:4] == ["1", "1", "q", "NULL"]
+
+
 def test_incremental_commands(run, source_with, tmp_path, target):
     source = source_with(**clean_marketplace())
     write_table(tmp_path / "landing" / "a.parquet", "raw_order_items", [item("o1", 7)])

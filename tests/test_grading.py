@@ -237,6 +237,8 @@ def test_rulings_of_a_model_settle_the_queue(spark, worked, target):
 
     rulings = evaluate.judge_with_language_model(spark, worked, stand_in_model, target)
     assert rulings.count() == rulings.select("judgement_id").distinct().count() == 11
+    again = evaluate.judge_with_language_model(spark, worked, stand_in_model, target)
+    assert rows(again) == rows(rulings)
     runs, questions = (read_source(spark, worked, name) for name in TABLES[:2])
     grades = evaluate.evaluate(runs, questions, rulings, target).where("run_id >= 9")
     assert rows(grades.drop("question_id")) == [

@@ -235,6 +235,8 @@ def test_records_that_do_not_fit_are_set_aside(spark, tmp_path, target, caplog):
         "just words",
         "[1, 2]",
         "null",
+        json.dumps(record()) + json.dumps(record("glued")),
+        json.dumps(record(tool_calls=["lookup"])),
         json.dumps(record(n_turns="three")),
         json.dumps(record(None)),
         json.dumps(record(run_id=None)),
@@ -248,7 +250,7 @@ def test_records_that_do_not_fit_are_set_aside(spark, tmp_path, target, caplog):
     rejected = records(read_table(spark, f"{target}/rejected_agent_records"))
     assert sorted(r["text"] for r in rejected) == sorted(broken)
     assert all(r["problem"] and r["file"].endswith("a.jsonl") for r in rejected)
-    assert "9 records were set aside" in caplog.text
+    assert "11 records were set aside" in caplog.text
 
 
 def test_loaded_files_can_be_graded_before_any_ruling_exists(spark, tmp_path, target):

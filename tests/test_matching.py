@@ -133,6 +133,15 @@ def test_many_lookalike_columns_do_not_try_every_renaming(spark):
     assert stages(spark, pairs) == ["column_tolerant", None, None]
 
 
+def test_a_labelled_result_of_many_rows_is_settled_by_sorting(spark):
+    table = [{"city": f"city {n}", "gmv": n * 1.5, "orders": n % 97} for n in range(40_000)]
+    rounded = [row | {"gmv": row["gmv"] * 1.00005} for row in reversed(table)]
+    first, *middle, last = rounded
+    swapped = [first | {"city": last["city"]}, *middle, last | {"city": first["city"]}]
+    pairs = [(json.dumps(table), json.dumps(result)) for result in (rounded, swapped)]
+    assert stages(spark, pairs) == ["approximate", None]
+
+
 def test_long_results_are_compared_to_their_last_row(spark):
     rng = random.Random(5)
     table = [{"a": 1000 + n * 0.01, "b": n * 7 % 3000} for n in range(3000)]

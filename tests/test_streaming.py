@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql, self_contained
-from marketlens.sources.storage import current_versions
+from marketlens.sources.storage import current_versions, read_table
 from marketlens.sources.tables import read_source
 from marketlens.streaming import customer_history, item_validation, tables
 from marketlens.streaming.daily_gmv import daily_gmv_table, stream_daily_gmv
@@ -77,6 +77,7 @@ def test_review_upsert(spark, messy, target, deliver, with_a_stop):
     feed = deliver("raw_order_reviews", read_rows(messy, "raw_order_reviews"))
     kept = with_a_stop(lambda: stream_review_upsert(spark, feed, target))
     assert_matches_sql(kept, messy, crosscheck_sql("kept_reviews"))
+    assert rows(read_table(spark, f"{target}/earliest_reviews")) == rows(kept)
 
 
 def test_an_empty_landing_folder_gives_an_empty_table(spark, tmp_path, target):
@@ -131,10 +132,8 @@ def test_customer_history_ignores_repeated_batches(spark, messy, target, deliver
     customers = read_source(spark, messy, "raw_customers")
 
     def merge_all():
-        for number in (2, 0, 3, 1, 0):
-            batch = spark.read.parquet(f"{feed.folder}/{number}.parquet")
-            customer_history.merge_order_batch(batch, customers, target)
-        return customer_history.customer_history(spark, target)
+        batches = (spark.read.parquet(f"{feed.folder}/{n}.parquet") for n in (2, 0, 3, 1, 0))
+        return customer_history.merge_customer_history(batches, customers, target)
 
     sql = """
         SELECT customer_unique_id, min(purchased_at) AS first_purchased_at,
@@ -159,3 +158,9 @@ def test_a_merge_table_compacts_itself_and_skips_replays(spark, target):
     assert [version.number for version in current_versions(spark, target)] == [3, 4]
     with pytest.raises(ValueError, match="checkpoint"):
         table.commit(0, table.read())
+
+    table.compact(min_share=5)
+    assert len(current_versions(spark, target)) == 2
+    table.compact()
+    assert rows(read_table(spark, target)) == [(0, 10), (1, 10)]
+    assert table.last_batch() == 4
