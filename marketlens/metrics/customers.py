@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from marketlens.functions.calendar import in_period, local_date, period_start
 from marketlens.functions.expressions import literal, named, ratio
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, add_up, count_distinct, summarise
+from marketlens.metrics.cut import OVERALL, Cut, Measures, count_distinct, measure, summarise
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import over, share_of_total
 
 PERSON = "customer_unique_id"
+REPEAT_BUYERS = Measures(
+    totals={"customers": "count(*)", "repeat_buyers": "count_if(is_repeat_buyer)"},
+    ratios={"repeat_rate": ("repeat_buyers", "customers")},
+)
 
 
 def unique_customers(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
@@ -35,8 +39,7 @@ def acquired_customers(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
         )
         .where(in_period("purchase_date", cut.period))
     )
-    counts = add_up(people, cut, customers="count(*)", repeat_buyers="count_if(is_repeat_buyer)")
-    return counts.withColumn("repeat_rate", ratio("repeat_buyers", "customers"))
+    return measure(people, cut, REPEAT_BUYERS)
 
 
 def new_and_returning(marts: Marts, cut: Cut = OVERALL) -> DataFrame:

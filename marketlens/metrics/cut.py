@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import ALL, GRAINS, period_start
-from marketlens.functions.expressions import named
+from marketlens.functions.expressions import money, named, ratio
 from marketlens.operators.ranking import over
 from marketlens.period import Period
 
@@ -45,6 +45,28 @@ class Cut:
 OVERALL = Cut()
 
 
+@dataclass(frozen=True)
+class Measures:
+    """What a metric computes: counts and sums, and ratios of those. It is never a mean of ratios.
+
+    ``amounts`` names the totals that are money. A total whose name starts with an underscore only
+    serves a ratio and is not reported.
+    """
+
+    totals: Mapping[str, str]
+    ratios: Mapping[str, tuple[str, str]]
+    amounts: Sequence[str] = ()
+
+
+def measure(rows: DataFrame, cut: Cut, *definitions: Measures) -> DataFrame:
+    """Compute any number of definitions over the same rows, for each row of the cut."""
+    totals = {name: total for d in definitions for name, total in d.totals.items()}
+    amounts = {name: money(name) for d in definitions for name in d.amounts}
+    ratios = {name: ratio(*parts) for d in definitions for name, parts in d.ratios.items()}
+    unreported = [name for name in totals if name.startswith("_")]
+    return add_up(rows, cut, **totals).withColumns(amounts | ratios).drop(*unreported)
+
+
 def summarise(rows: DataFrame, cut: Cut, **aggregates: str) -> DataFrame:
     """Aggregate rows that have a ``purchase_date`` for all of the cut's grains in one pass.
 

@@ -5,12 +5,47 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import named, ratio
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, add_up
+from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
 from marketlens.metrics.revenue import sales
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import over, share_of_total
 from marketlens.rules import OUTLIER_DELIVERY_DAYS
 
+DELIVERY_COLUMNS = (
+    "is_delivered",
+    "is_on_time",
+    "days_late",
+    "delivery_time_days",
+    "carrier_handoff_days",
+)
+
+
+def delivery_measures(outlier_days: int = OUTLIER_DELIVERY_DAYS) -> Measures:
+    """The definitions behind ``delivery_performance``, for orders of any status."""
+    handoff_days = "if(is_delivered, carrier_handoff_days, NULL)"
+    return Measures(
+        totals={
+            "delivered_orders": "count_if(is_delivered)",
+            "evaluated_orders": "count(is_on_time)",
+            "on_time_orders": "count_if(is_on_time)",
+            "late_orders": "count(days_late)",
+            "timed_orders": "count(delivery_time_days)",
+            "outliers": f"count_if(delivery_time_days > {outlier_days})",
+            "handed_off_orders": f"count({handoff_days})",
+            "_late_days": "sum(days_late)",
+            "_delivery_days": "sum(delivery_time_days)",
+            "_usual_days": f"sum(if(delivery_time_days <= {outlier_days}, delivery_time_days, 0))",
+            "_handoff_days": f"sum({handoff_days})",
+        },
+        ratios={
+            "on_time_rate": ("on_time_orders", "evaluated_orders"),
+            "mean_days_late": ("_late_days", "late_orders"),
+            "mean_delivery_days": ("_delivery_days", "timed_orders"),
+            "mean_days_without_outliers": ("_usual_days", "timed_orders - outliers"),
+            "mean_handoff_days": ("_handoff_days", "handed_off_orders"),
+        },
+    )
+
 
 def delivery_performance(
     marts: Marts, cut: Cut = OVERALL, outlier_days: int = OUTLIER_DELIVERY_DAYS
@@ -24,31 +59,8 @@ def delivery_performance(
       without the ``outliers`` that took more than ``outlier_days``;
     - ``mean_handoff_days``: from approval to carrier, over the ``handed_off_orders``.
     """
-    measures = ("is_on_time", "days_late", "delivery_time_days", "carrier_handoff_days")
-    totals = add_up(
-        facts.orders(marts, cut, "is_delivered", *measures).where("is_delivered"),
-        cut,
-        delivered_orders="count(*)",
-        evaluated_orders="count(is_on_time)",
-        on_time_orders="count_if(is_on_time)",
-        late_orders="count(days_late)",
-        timed_orders="count(delivery_time_days)",
-        outliers=f"count_if(delivery_time_days > {outlier_days})",
-        handed_off_orders="count(carrier_handoff_days)",
-        late_days="sum(days_late)",
-        delivery_days="sum(delivery_time_days)",
-        usual_days=f"sum(if(delivery_time_days <= {outlier_days}, delivery_time_days, 0))",
-        handoff_days="sum(carrier_handoff_days)",
-    )
-    return totals.withColumns(
-        {
-            "on_time_rate": ratio("on_time_orders", "evaluated_orders"),
-            "mean_days_late": ratio("late_days", "late_orders"),
-            "mean_delivery_days": ratio("delivery_days", "timed_orders"),
-            "mean_days_without_outliers": ratio("usual_days", "timed_orders - outliers"),
-            "mean_handoff_days": ratio("handoff_days", "handed_off_orders"),
-        }
-    ).drop("late_days", "delivery_days", "usual_days", "handoff_days")
+    delivered = facts.orders(marts, cut, *DELIVERY_COLUMNS).where("is_delivered")
+    return measure(delivered, cut, delivery_measures(outlier_days))
 
 
 def day_distribution(

@@ -2,12 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from marketlens.functions.expressions import ratio
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, add_up
+from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import share_of_total
 
+STATUS_COLUMNS = ("is_completed", "is_canceled")
+ORDER_COUNTS = Measures(
+    totals={
+        "placed_orders": "count(*)",
+        "completed_orders": "count_if(is_completed)",
+        "canceled_orders": "count_if(is_canceled)",
+    },
+    ratios={"cancellation_rate": ("canceled_orders", "completed_orders + canceled_orders")},
+)
+
 
 def order_counts(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """``placed_orders``, ``completed_orders``, ``canceled_orders`` and ``cancellation_rate``.
@@ -15,15 +24,7 @@ def order_counts(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     The rate sets cancellations against completed plus canceled orders. An abandoned checkout or
     an unavailable product is not the customer's cancellation, so it is on neither side.
     """
-    return add_up(
-        facts.orders(marts, cut, "is_completed", "is_canceled"),
-        cut,
-        placed_orders="count(*)",
-        completed_orders="count_if(is_completed)",
-        canceled_orders="count_if(is_canceled)",
-    ).withColumn(
-        "cancellation_rate", ratio("canceled_orders", "completed_orders + canceled_orders")
-    )
+    return measure(facts.orders(marts, cut, *STATUS_COLUMNS), cut, ORDER_COUNTS)
 
 
 def status_distribution(marts: Marts, cut: Cut = OVERALL) -> DataFrame:

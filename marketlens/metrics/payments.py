@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import money, named, ratio
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, add_up
+from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import over, share_of_total
 from marketlens.rules import LARGE_ORDER_AMOUNT
@@ -13,6 +13,26 @@ from marketlens.rules import LARGE_ORDER_AMOUNT
 # Only credit cards can be paid in installments; other types would dilute any mean.
 _CARD_WITH_INSTALLMENTS = "payment_type = 'credit_card' AND payment_installments IS NOT NULL"
 
+SPLIT_PAYMENTS = Measures(
+    totals={
+        "paid_orders": "count(*)",
+        "multi_payment_orders": "count_if(many_records)",
+        "multi_type_orders": "count_if(many_types)",
+    },
+    ratios={
+        "multi_payment_rate": ("multi_payment_orders", "paid_orders"),
+        "multi_type_rate": ("multi_type_orders", "paid_orders"),
+    },
+)
+MEAN_INSTALLMENTS = Measures(
+    totals={
+        "orders": "count(*)",
+        "payments": "coalesce(sum(payments), 0)",
+        "_installments": "sum(installments)",
+    },
+    ratios={"mean_installments": ("_installments", "payments")},
+)
+
 
 def payment_mix(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """Per ``payment_type``: ``payments``, ``orders``, their shares, and the ``paid_amount``.
@@ -73,18 +93,7 @@ def multi_payment_rate(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
             *named(many_records="count(*) > 1", many_types="min(payment_type) < max(payment_type)")
         )
     )
-    return add_up(
-        paid.join(facts.completed_orders(marts, cut), "order_id"),
-        cut,
-        paid_orders="count(*)",
-        multi_payment_orders="count_if(many_records)",
-        multi_type_orders="count_if(many_types)",
-    ).withColumns(
-        {
-            "multi_payment_rate": ratio("multi_payment_orders", "paid_orders"),
-            "multi_type_rate": ratio("multi_type_orders", "paid_orders"),
-        }
-    )
+    return measure(paid.join(facts.completed_orders(marts, cut), "order_id"), cut, SPLIT_PAYMENTS)
 
 
 def large_order_installments(
@@ -98,12 +107,4 @@ def large_order_installments(
         .agg(*named(payments="count(*)", installments="sum(payment_installments)"))
     )
     large = facts.sold_lines(marts, cut).where(f"gmv > {above}")
-    totals = add_up(
-        cards.join(large, "order_id"),
-        cut,
-        orders="count(*)",
-        payments="coalesce(sum(payments), 0)",
-        installments="sum(installments)",
-    )
-    mean = ratio("installments", "payments")
-    return totals.withColumn("mean_installments", mean).drop("installments")
+    return measure(cards.join(large, "order_id"), cut, MEAN_INSTALLMENTS)

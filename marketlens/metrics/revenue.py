@@ -1,14 +1,34 @@
 """Revenue: what completed orders were worth."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from marketlens.functions.calendar import ALL
-from marketlens.functions.expressions import money, named, ratio
+from marketlens.functions.expressions import money, named
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, add_up
+from marketlens.metrics.cut import OVERALL, Cut, Measures, measure
 from marketlens.models.marts import Marts
 from marketlens.operators.series import fill_periods, period_growth
 
+SALES = Measures(
+    totals=facts.LINE_TOTALS,
+    ratios={"avg_item_value": ("gmv", "items"), "freight_ratio": ("freight", "gmv")},
+    amounts=("gmv", "freight", "tov"),
+)
+ORDER_VALUE = Measures(totals={"orders": "count(items)"}, ratios={"aov": ("gmv", "orders")})
+BASKETS = Measures(
+    totals={
+        "orders": "count(*)",
+        "multi_item_orders": "count_if(many_items)",
+        "multi_seller_orders": "count_if(many_sellers)",
+    },
+    ratios={
+        "multi_item_rate": ("multi_item_orders", "orders"),
+        "multi_seller_rate": ("multi_seller_orders", "orders"),
+    },
+)
+
 
 def sales(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """``items``, ``gmv``, ``freight``, ``tov``, ``avg_item_value`` and ``freight_ratio``.
@@ -17,15 +37,14 @@ def sales(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     freight, over the items that have both amounts.
     """
     if not facts.item_columns(cut):
-        return order_value(marts, cut).drop("orders", "aov")
+        return measure(facts.sold_lines(marts, cut), cut, SALES)
     # With no orders to count, grouping items by order and attribute would only add a shuffle.
-    return _with_rates(add_up(facts.sold_items(marts, cut), cut, **facts.ITEM_TOTALS))
+    return measure(facts.sold_items(marts, cut), cut, replace(SALES, totals=facts.ITEM_TOTALS))
 
 
 def order_value(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """The columns of ``sales``, the ``orders`` with those items, and ``aov``: GMV per order."""
-    totals = add_up(facts.sold_lines(marts, cut), cut, orders="count(*)", **facts.LINE_TOTALS)
-    return _with_rates(totals).withColumn("aov", ratio("gmv", "orders"))
+    return measure(facts.sold_lines(marts, cut), cut, ORDER_VALUE, SALES)
 
 
 def gmv_growth(marts: Marts, cut: Cut) -> DataFrame:
@@ -44,22 +63,4 @@ def basket_composition(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
         .groupBy("order_id")
         .agg(*named(many_items="count(*) > 1", many_sellers="min(seller_id) < max(seller_id)"))
     )
-    return add_up(
-        baskets.join(facts.completed_orders(marts, cut), "order_id"),
-        cut,
-        orders="count(*)",
-        multi_item_orders="count_if(many_items)",
-        multi_seller_orders="count_if(many_sellers)",
-    ).withColumns(
-        {
-            "multi_item_rate": ratio("multi_item_orders", "orders"),
-            "multi_seller_rate": ratio("multi_seller_orders", "orders"),
-        }
-    )
-
-
-def _with_rates(totals: DataFrame) -> DataFrame:
-    amounts = totals.withColumns({name: money(name) for name in ("gmv", "freight", "tov")})
-    return amounts.withColumns(
-        {"avg_item_value": ratio("gmv", "items"), "freight_ratio": ratio("freight", "gmv")}
-    )
+    return measure(baskets.join(facts.completed_orders(marts, cut), "order_id"), cut, BASKETS)

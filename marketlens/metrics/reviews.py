@@ -4,24 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.business import score_label
-from marketlens.functions.expressions import named, ratio
+from marketlens.functions.expressions import named
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, add_up
+from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import share_of_total
 
 _REVIEW_TOTALS = {
-    "reviews": "count(*)",
+    "reviews": "count(review_score)",
     "positive_reviews": "count_if(is_positive_review)",
     "negative_reviews": "count_if(is_negative_review)",
-    "score_total": "sum(review_score)",
+    "_score_total": "sum(review_score)",
 }
+SATISFACTION = Measures(
+    totals={name: f"coalesce(sum({name}), 0)" for name in _REVIEW_TOTALS},
+    ratios={
+        "csat": ("positive_reviews", "reviews"),
+        "dissatisfaction_rate": ("negative_reviews", "reviews"),
+        "mean_score": ("_score_total", "reviews"),
+    },
+)
+COVERAGE = Measures(
+    totals={
+        "completed_orders": "count_if(is_completed)",
+        "reviewed_orders": "count_if(is_completed AND is_reviewed)",
+    },
+    ratios={"coverage": ("reviewed_orders", "completed_orders")},
+)
 
 
-def scores_by_order(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
-    """One row for each order with scored reviews, so that joining it never multiplies rows."""
-    scored = marts.reviews(cut.period).where("review_score IS NOT NULL")
-    return scored.groupBy("order_id").agg(*named(**_REVIEW_TOTALS))
+def reviews_by_order(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
+    """The scored reviews of each reviewed order as one row, so that a join multiplies nothing."""
+    totals = named(**_REVIEW_TOTALS, is_reviewed="true")
+    return marts.reviews(cut.period).groupBy("order_id").agg(*totals)
 
 
 def satisfaction(marts: Marts, cut: Cut = OVERALL, completed_only: bool = False) -> DataFrame:
@@ -31,29 +46,15 @@ def satisfaction(marts: Marts, cut: Cut = OVERALL, completed_only: bool = False)
     since a canceled order is as much an experience as a delivered one.
     """
     orders = facts.completed_orders(marts, cut) if completed_only else facts.orders(marts, cut)
-    totals = add_up(
-        scores_by_order(marts, cut).join(orders, "order_id"),
-        cut,
-        **{name: f"coalesce(sum({name}), 0)" for name in _REVIEW_TOTALS},
-    )
-    return totals.withColumns(
-        {
-            "csat": ratio("positive_reviews", "reviews"),
-            "dissatisfaction_rate": ratio("negative_reviews", "reviews"),
-            "mean_score": ratio("score_total", "reviews"),
-        }
-    ).drop("score_total")
+    scored = reviews_by_order(marts, cut).where("reviews > 0")
+    return measure(scored.join(orders, "order_id"), cut, SATISFACTION)
 
 
 def review_coverage(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """The ``reviewed_orders`` among completed ``orders``, scored or not, and that ``coverage``."""
     reviewed = marts.review_keys(cut.period).selectExpr("order_id", "true is_reviewed").distinct()
-    return add_up(
-        facts.completed_orders(marts, cut).join(reviewed, "order_id", "left"),
-        cut,
-        orders="count(*)",
-        reviewed_orders="count(is_reviewed)",
-    ).withColumn("coverage", ratio("reviewed_orders", "orders"))
+    orders = facts.completed_orders(marts, cut).join(reviewed, "order_id", "left")
+    return measure(orders, cut, COVERAGE).withColumnRenamed("completed_orders", "orders")
 
 
 def score_distribution(

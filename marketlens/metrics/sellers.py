@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import money, named, ratio
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, count_distinct, summarise
-from marketlens.metrics.revenue import order_value, sales
-from marketlens.metrics.reviews import scores_by_order
+from marketlens.metrics.cut import OVERALL, Cut, count_distinct, measure, summarise
+from marketlens.metrics.delivery import DELIVERY_COLUMNS, delivery_measures
+from marketlens.metrics.revenue import ORDER_VALUE, SALES, order_value, sales
+from marketlens.metrics.reviews import SATISFACTION, reviews_by_order
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import running_totals
 
@@ -62,23 +63,14 @@ def seller_concentration(
 
 
 def seller_service(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
-    """Each seller's ``orders`` and ``gmv`` with how those orders went, in one pass.
+    """Each seller's order value, with the delivery performance and satisfaction of those orders.
 
-    ``mean_handoff_days``, ``on_time_rate``, ``reviews`` and ``csat`` weigh each order once,
-    however many of its items are the seller's.
+    A completed order weighs once for a seller, however many of its items are theirs.
     """
     by_seller = cut.and_by("seller_id")
-    lines = facts.sold_lines(marts, by_seller, "is_delivered", "is_on_time", "carrier_handoff_days")
-    return summarise(
-        lines.join(scores_by_order(marts, cut), "order_id", "left"),
-        by_seller,
-        orders="count(*)",
-        gmv="sum(gmv)",
-        mean_handoff_days="avg(if(is_delivered, carrier_handoff_days, NULL))",
-        on_time_rate="avg(int(is_on_time))",
-        reviews="coalesce(sum(reviews), 0)",
-        csat="sum(positive_reviews) / sum(reviews)",
-    ).withColumn("gmv", money("gmv"))
+    lines = facts.sold_lines(marts, by_seller, *DELIVERY_COLUMNS)
+    reviewed = lines.join(reviews_by_order(marts, cut), "order_id", "left")
+    return measure(reviewed, by_seller, ORDER_VALUE, SALES, delivery_measures(), SATISFACTION)
 
 
 def missed_deadlines(marts: Marts, cut: Cut = OVERALL) -> DataFrame:

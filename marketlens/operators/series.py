@@ -1,7 +1,6 @@
 """Time series of aggregated rows: gapless calendars and period-on-period growth."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +68,8 @@ def align_series(period: Period, grain: str, *series: DataFrame) -> DataFrame:
     Each has ``period_start`` and value columns of its own, and was aggregated separately, so the
     rows behind one never weight another.
     """
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), series)
-    values = {name: f"max({name})" for name in stacked.columns if name != "period_start"}
-    return fill_periods(stacked.groupBy("period_start").agg(*named(**values)), period, grain)
+    calendar = series[0].sparkSession.range(1, numPartitions=1)
+    aligned = calendar.select(F.explode(period_starts(period, grain)).alias("period_start"))
+    for values in series:
+        aligned = aligned.join(values, "period_start", "left")
+    return aligned

@@ -5,7 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marketlens.analysis import late_delivery, linked_customers, negative_reviews, sketches
-from marketlens.metrics import customers, delivery, orders, payments, revenue, reviews, sellers
+from marketlens.metrics import (
+    combined,
+    customers,
+    delivery,
+    orders,
+    payments,
+    revenue,
+    reviews,
+    sellers,
+)
 from marketlens.plans import evaluate, serve
 from marketlens.quality import audits
 from marketlens.reports import BUSINESS_REPORTS
@@ -43,6 +52,7 @@ METRICS = _by_name(
     reviews.satisfaction,
     reviews.review_coverage,
     reviews.score_distribution,
+    combined.order_metrics,
 )
 
 REPORTS = _by_name(

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import money, named, ratio, relative_change
-from marketlens.metrics import facts, orders, revenue, reviews
-from marketlens.metrics.cut import Cut, summarise
+from marketlens.metrics import combined, orders, revenue, reviews
+from marketlens.metrics.cut import Cut
 from marketlens.models.marts import Source, open_marts
 from marketlens.operators.ranking import rank, share_of_total, top_k
 from marketlens.period import Period
@@ -78,21 +78,9 @@ def dissatisfied_categories(
 
 def top_bottom_category_scores(spark: SparkSession, source: Source, each: int = 5) -> DataFrame:
     """Mean review score of the ``each`` highest and ``each`` lowest categories by GMV."""
-    marts = open_marts(spark, source)
-    cut = Cut(["category"])
-    # GMV and scores both hang on an order's categories, so one pass over the items gives both.
-    lines = facts.orders(marts, cut, "is_completed")
-    categories = summarise(
-        lines.join(reviews.scores_by_order(marts), "order_id", "left"),
-        cut,
-        has_sales="bool_or(is_completed)",
-        gmv="sum(if(is_completed, gmv, 0))",
-        reviews="coalesce(sum(reviews), 0)",
-        mean_score="sum(score_total) / sum(reviews)",
-    )
     return (
-        categories.where("has_sales")
-        .withColumn("gmv", money("gmv"))
+        combined.order_metrics(open_marts(spark, source), Cut(["category"]))
+        .where("items > 0")
         .withColumns({"top": rank("gmv DESC, category"), "bottom": rank("gmv, category")})
         .selectExpr("stack(2, 'top', top, 'bottom', bottom) AS (side, side_rank)", "*")
         .where(f"side_rank <= {each}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import period_start
 from marketlens.functions.expressions import money, named
-from marketlens.metrics import customers, delivery, facts, orders, revenue, reviews, sellers
+from marketlens.metrics import combined, customers, facts, sellers
 from marketlens.metrics.customers import PERSON
 from marketlens.metrics.cut import Cut
 from marketlens.models.marts import Source, open_marts
@@ -27,19 +27,11 @@ def monthly_metric_report(
     """
     marts = open_marts(spark, source)
     cut = Cut(grains=["month"], period=period)
-    chosen = [
-        (revenue.order_value(marts, cut), ["gmv", "tov", "aov", "freight_ratio"]),
-        (orders.order_counts(marts, cut), ["completed_orders", "cancellation_rate"]),
-        (
-            delivery.delivery_performance(marts, cut),
-            ["on_time_rate", "mean_delivery_days", "mean_handoff_days"],
-        ),
-        (reviews.satisfaction(marts, cut), ["csat", "dissatisfaction_rate"]),
-        (reviews.review_coverage(marts, cut), ["coverage"]),
-        (customers.acquired_customers(marts, cut), ["repeat_rate", "customers"]),
-        (sellers.seller_concentration(marts, cut, [10]), ["active_sellers", "share"]),
-    ]
-    series = (metric.select("period_start", *columns) for metric, columns in chosen)
+    series = (
+        combined.order_metrics(marts, cut),
+        customers.acquired_customers(marts, cut),
+        sellers.seller_concentration(marts, cut, [10]),
+    )
     return (
         align_series(period, "month", *series)
         .withColumns({"gmv": money("gmv"), "tov": money("tov")})

@@ -3,15 +3,14 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import ALL, GRAINS, period_label
-from marketlens.functions.expressions import literal, money, relative_change
-from marketlens.metrics import orders, revenue, reviews
+from marketlens.functions.expressions import literal, relative_change
+from marketlens.metrics import combined, orders, revenue
 from marketlens.metrics.cut import Cut
 from marketlens.models.marts import Source, open_marts
 from marketlens.operators.ranking import keep_first, rank, share_of_total
-from marketlens.operators.series import align_series, period_growth
+from marketlens.operators.series import fill_periods, period_growth
 from marketlens.period import Period
 from marketlens.rules import REPORTING_WINDOW
 
@@ -111,15 +110,11 @@ def regional_quarter_growth(spark: SparkSession, source: Source, year: int = 201
 
 def black_friday_comparison(spark: SparkSession, source: Source, year: int = 2017) -> DataFrame:
     """GMV, orders and CSAT from October to December, with November's lift over its neighbours."""
-    marts = open_marts(spark, source)
     cut = Cut(grains=["month"], period=Period.quarter(year, 4))
-    months = align_series(
-        cut.period,
-        "month",
-        revenue.sales(marts, cut).select("period_start", "gmv"),
-        orders.order_counts(marts, cut).selectExpr("period_start", "completed_orders AS orders"),
-        reviews.satisfaction(marts, cut).select("period_start", "csat"),
-    ).withColumns({"gmv": money("gmv"), "orders": F.expr("coalesce(orders, 0)")})
+    known = combined.order_metrics(open_marts(spark, source), cut).selectExpr(
+        "period_start", "gmv", "completed_orders AS orders", "csat"
+    )
+    months = fill_periods(known, cut.period, "month").fillna(0, ["gmv", "orders"])
     is_peak = f"period_start = {literal(Period.months(year, 11).start)}"
     lifts = {
         f"{measure}_lift": relative_change(

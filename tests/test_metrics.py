@@ -5,6 +5,7 @@ import pytest
 
 from marketlens.crosscheck import self_contained
 from marketlens.metrics import customers, delivery, orders, payments, revenue, reviews, sellers
+from marketlens.metrics.combined import order_metrics
 from marketlens.metrics.cut import Cut
 from marketlens.models.marts import open_marts
 from marketlens.period import Period
@@ -20,7 +21,7 @@ from tests.builders import (
     seller,
     translations,
 )
-from tests.support import assert_matches_sql, assert_same_records, rows, run_ahead
+from tests.support import assert_matches_sql, assert_same_records, records, rows, run_ahead
 
 
 @pytest.fixture
@@ -178,6 +179,21 @@ def test_free_cuts_match_sql(spark, messy, by):
     check(sellers.active_sellers, active_sellers="count(DISTINCT seller_id)")
 
 
+@pytest.mark.parametrize("by", [[], ["region"], ["is_intra_state", "category"]])
+def test_one_pass_gives_what_the_single_metrics_give(spark, messy, by):
+    marts, cut = open_marts(spark, messy), Cut(by, ["year", "all"])
+    together = records(order_metrics(marts, cut))
+    for metric, base in {
+        revenue.order_value: "items",
+        orders.order_counts: "placed_orders",
+        delivery.delivery_performance: "delivered_orders",
+        reviews.satisfaction: "reviews",
+    }.items():
+        alone = metric(marts, cut)
+        with_data = [{name: row[name] for name in alone.columns} for row in together if row[base]]
+        assert_same_records(with_data, records(alone))
+
+
 @pytest.fixture(scope="module", params=["region", "department"])
 def both_ways(request, spark, messy, messy_warehouse):
     """Each metric under one cut, from the sources and from the stored marts."""
