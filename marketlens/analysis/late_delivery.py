@@ -25,11 +25,11 @@ PENALTY = 1e-5
 # All of these are known at purchase, and none is ever null. Measures go in as steps on a log scale,
 # which bounds the number of different feature rows however many orders there are.
 FEATURES = {
-    "log_promised_days": "rint(12 * ln(1 + greatest(promised_days, 0))) / 12",
-    "log_carrier_days": "rint(12 * ln(1 + greatest(promised_days - seller_handoff_days, 0))) / 12",
+    "log_promised_days": "rint(12 * log1p(greatest(promised_days, 0))) / 12",
+    "log_carrier_days": "rint(12 * log1p(greatest(promised_days - seller_handoff_days, 0))) / 12",
     "has_no_estimate": "promised_days IS NULL",
     "is_intra_state": "(customer_state = seller_state) IS TRUE",
-    "log_weight": "rint(2 * ln(1 + greatest(product_weight_g, 0))) / 2",
+    "log_weight": "rint(2 * log1p(greatest(product_weight_g, 0))) / 2",
     "has_no_weight": "(product_weight_g > 0) IS NOT TRUE",
     "is_peak_season": "month(purchased_at) >= 11",
     **{

@@ -84,7 +84,7 @@ def _match_strictly(pairs: DataFrame, only_if: str) -> DataFrame:
 
 
 def _match_loosely(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """Find each expected column's possible partners, and try the first ones on whole rows.
+    """Find each expected column's possible partners, and try the first free ones on whole rows.
 
     Two columns can be partners only if their sorted values agree place by place, so a column
     without any rules a match out. Sorted rows that agree prove one. The search decides the rest.
@@ -103,19 +103,27 @@ def _match_loosely(pairs: DataFrame, tolerance: Tolerance) -> DataFrame:
             transform(_values, (found, i) -> if({values_agree}, i, NULL))
         )) END"""
     first_choice = """
-        CASE WHEN forall(_partners, p -> size(p) > 0) THEN transform(_partners, p -> p[0]) END"""
+        CASE WHEN forall(_partners, p -> size(p) > 0) THEN aggregate(
+            _partners,
+            CAST(array() AS ARRAY<INT>),
+            (taken, p) -> array_append(taken, get(array_except(p, taken), 0))
+        ) END"""
     aligned = """
-        CASE WHEN array_distinct(_choice) = _choice THEN transform(_choice, i -> _columns[i]) END"""
+        CASE WHEN forall(_choice, i -> i IS NOT NULL)
+        THEN transform(_choice, i -> _columns[i]) END"""
     rows_agree = f"zip_with(_expected_rows, _rows, (x, y) -> {_agree('x', 'y', tolerance)})"
+    # Where another choice of partners exists, it might be exact although this one is only close.
+    has_other_choices = "exists(_partners, p -> size(p) > 1)"
     proven = f"""
         CASE
             WHEN _rows IS NULL THEN match
             WHEN _rows = _expected_rows THEN '{COLUMN_TOLERANT}'
+            WHEN {has_other_choices} THEN NULL
             WHEN NOT array_contains({rows_agree}, false) THEN '{APPROXIMATE}'
         END"""
-    open_case = """
+    open_case = f"""
         CASE WHEN match IS NULL AND _choice IS NOT NULL
-            AND (NOT _expected_sorting_decides OR exists(_partners, p -> size(p) > 1))
+            AND (NOT _expected_sorting_decides OR {has_other_choices})
         THEN struct(_expected_columns AS expected, _columns AS actual, _partners AS partners) END"""
     steps = {
         "_keys": keys,

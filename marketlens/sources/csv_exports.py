@@ -84,21 +84,21 @@ def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
         cells = []
         for field in rows.schema:
             is_text = isinstance(field.dataType, StringType)
-            value = rf"nullif(replace({field.name}, '\r'), '')" if is_text else field.name
-            cells.append(f"{len(columns)}, string({value})")
+            cells.append(f"{len(columns)}, {_text_and_code(field.name, is_text)}")
             columns.append((len(columns), table, field.name, is_text))
-        stacks.append(rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value)"))
+        stack = f"stack({len(cells)}, {', '.join(cells)})"
+        stacks.append(rows.selectExpr(f"{stack} AS (place, text, code)"))
     counts = (
         reduce(DataFrame.union, stacks)
-        .groupBy("place", "value")
-        .count()
+        .groupBy("place", "text", "code")
+        .agg(*named(count="count(*)", is_filled="text IS NOT NULL OR code IS NOT NULL"))
         .groupBy("place")
         .agg(
             *named(
                 row_count="sum(count)",
-                filled_count="sum(nvl2(value, count, 0))",
-                distinct_count="count(value)",
-                char_count="sum(length(value) * count)",
+                filled_count="sum(if(is_filled, count, 0))",
+                distinct_count="count_if(is_filled)",
+                char_count="sum(length(text) * count)",
             )
         )
     )
@@ -116,3 +116,13 @@ def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
             "if(is_text, char_count, NULL) AS char_count",
         )
     )
+
+
+def _text_and_code(column: str, is_text: bool) -> str:
+    """A value as the two fields that it is counted by, of which at most one is filled.
+
+    Formatting numbers and times is slow, and xxhash64 is one to one on values of up to 64 bits.
+    """
+    if is_text:
+        return rf"nullif(replace({column}, '\r'), ''), bigint(NULL)"
+    return f"string(NULL), nvl2({column}, xxhash64({column}), NULL)"

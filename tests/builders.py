@@ -221,6 +221,14 @@ def messy_marketplace(seed: int = 7) -> dict[str, list[dict]]:
         )
         for _ in range(600)
     ]
+    # Values at the limits of their types, and placeholder dates.
+    most, first_day, last_day = "9999999999.99", "1900-01-01 00:00", "9999-12-31 23:59:59"
+    orders.append(order("old", first_day, "delivered", "c1", None, last_day, last_day, first_day))
+    orders.append(order("new", last_day, "delivered", "c2", last_day, None, first_day, last_day))
+    for name in ("old", "new"):
+        items += [item(name, most, 2**31 - 1, most, "heavy", "s1")] * 2
+        payments += [payment(name, most, installments=2**31 - 1)] * 2
+    reviews += [review(name, "old", 2**31 - 1) for name in ("", "é", "🙂", "～")]
     categories = ["pipas", "pipas_2", "sabonetes", "radios", "selos", "novos", "Pipas", "", None]
     zips, weights = [7, None, 10**7], [0, 80, None]
     return {
@@ -233,7 +241,10 @@ def messy_marketplace(seed: int = 7) -> dict[str, list[dict]]:
             for n in range(150)
         ],
         "raw_sellers": [seller(f"s{n}", pick(states), pick(zips)) for n in range(40)],
-        "raw_products": [product(f"p{n}", categories[n % 9], pick(weights)) for n in range(20)],
+        "raw_products": [
+            *(product(f"p{n}", categories[n % 9], pick(weights)) for n in range(20)),
+            product("heavy", "pipas", 2**31 - 1),
+        ],
         "category_translation": translations(
             pipas="kites",
             pipas_2="kites",

@@ -47,6 +47,7 @@ CASES = [
     ('[{"id": 9007199254740992}]', '[{"id": "9007199254740993"}]', "approximate"),
     ('[{"a": 1e20}]', '[{"a": 100000000000000000000}]', "strict"),
     ('[{"id": "12e4567"}]', '[{"id": "13e4567"}]', None),
+    ('[{"a": 100, "b": 100.001}]', '[{"x": 100.001, "y": 100}]', "column_tolerant"),
     # Sorting pairs these rows the wrong way round.
     (
         '[{"a": 100, "b": 1}, {"a": 100.004, "b": 2}]',
