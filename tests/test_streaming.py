@@ -51,6 +51,14 @@ def with_a_stop(monkeypatch):
     return run
 
 
+@pytest.fixture(params=["small_lookups", "large_lookups"])
+def lookup_size(request, settings):
+    """Makes the tables at rest look large, by reading them in many splits, or leaves them small."""
+    if request.param == "large_lookups":
+        settings({"spark.sql.files.maxPartitionBytes": "200"})
+
+
+@pytest.mark.usefixtures("lookup_size")
 def test_daily_gmv(spark, messy, target, deliver, with_a_stop):
     feed = deliver("raw_order_items", read_rows(messy, "raw_order_items"))
     days = with_a_stop(lambda: stream_daily_gmv(spark, feed, messy, target))
@@ -85,6 +93,7 @@ def test_an_empty_landing_folder_gives_an_empty_table(spark, tmp_path, target):
     assert stream_review_upsert(spark, Feed(str(tmp_path / "landing")), target).isEmpty()
 
 
+@pytest.mark.usefixtures("lookup_size")
 def test_item_validation(spark, messy, target, deliver, with_a_stop):
     items = read_rows(messy, "raw_order_items")
     known = {
@@ -127,6 +136,7 @@ def test_model_scorecard_counts_late_copies_once(spark, sample, target, deliver,
     )
 
 
+@pytest.mark.usefixtures("lookup_size")
 def test_customer_history_ignores_repeated_batches(spark, messy, target, deliver, with_a_stop):
     feed = deliver("raw_orders", read_rows(messy, "raw_orders"))
     customers = read_source(spark, messy, "raw_customers")
