@@ -121,7 +121,7 @@ class AttentionLayer:
         d_scores *= attention
         by_place = d_scores.sum(axis=0).ravel()
         parts.distance_bias[:] = np.bincount(self._distance.ravel(), by_place, self.shape.window)
-        d_queries = (d_scores @ embedded).reshape(-1, width)
+        d_queries = (d_scores @ embedded).reshape(-1, width) / width
         parts.query[:] = hidden[:, :width].T @ d_queries
 
         d_embedded = attention.swapaxes(1, 2) @ d_context + d_scores.swapaxes(1, 2) @ queries
@@ -136,7 +136,8 @@ class AttentionLayer:
         embedded = weights.embedding.take(inputs, axis=0)
         keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
         current = embedded[:, -shape.stride :]
-        queries = current @ weights.query
+        # Unscaled, the scores saturate the softmax before it has learnt where to look.
+        queries = current @ (weights.query / shape.width)
 
         attention = queries @ keys
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
