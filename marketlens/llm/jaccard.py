@@ -187,7 +187,7 @@ class JaccardJoin:
             .where("b.is_usual OR a.cell.class < b.cell.class")
             .where(self._suffices(_overlap_by_position()))
             .where(F.coalesce(self._suffices(_overlap_by_signature()), F.lit(True)))
-            .selectExpr("a.cell AS cell", "b.cell AS partner")
+            .selectExpr("least(a.cell, b.cell) AS cell", "greatest(a.cell, b.cell) AS partner")
             .distinct()
         )
         in_cell = members.select("cell", _member().alias("a"))
