@@ -18,6 +18,8 @@ from marketlens.llm.words import code_points
 MAX_EDITS = 2
 LETTERS_PER_EDIT = 4
 MAX_TERM_LETTERS = 60
+# A term that ends in this is a stem, and matches every word that begins with exactly it.
+STEM_MARK = "*"
 
 # Characters that are written for a letter to get past filters. Reading them so costs no edit.
 LOOK_ALIKES = {
@@ -46,16 +48,17 @@ class Matches(NamedTuple):
 
 def allowed_edits(term: str) -> int:
     """How many insertions, deletions, substitutions or swaps of neighbours a term tolerates."""
-    return min(len(term) // LETTERS_PER_EDIT, MAX_EDITS)
+    return 0 if term.endswith(STEM_MARK) else min(len(term) // LETTERS_PER_EDIT, MAX_EDITS)
 
 
 class TermTrie:
     """Distinct terms as a trie whose nodes are numbered level by level."""
 
     def __init__(self, terms: Sequence[str]) -> None:
-        if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
+        spellings = [term.removesuffix(STEM_MARK) for term in terms]
+        if not all(0 < len(text) <= MAX_TERM_LETTERS for text in spellings):
             raise ValueError(f"a term must have 1 to {MAX_TERM_LETTERS} letters")
-        prefixes = {""} | {term[:end] for term in terms for end in range(1, len(term) + 1)}
+        prefixes = {""} | {text[:end] for text in spellings for end in range(1, len(text) + 1)}
         in_order = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
         node = {prefix: number for number, prefix in enumerate(in_order)}
         parents = np.array([node[prefix[:-1]] for prefix in in_order[1:]], np.int64)
@@ -64,28 +67,27 @@ class TermTrie:
         self._alphabet, self._letter = np.unique(letters, return_inverse=True)
         self._n_children = np.bincount(parents, minlength=len(node))
         self._first_child = 1 + offsets_of(self._n_children)[:-1]
-        self._term = np.full(len(node), -1)
+        self._term, self._stem = np.full((2, len(node)), -1)
         self._term_edits = np.array([allowed_edits(term) for term in terms], np.int64)
         self._edits_below = np.zeros(len(node), np.int64)
-        for number, term in enumerate(terms):
-            self._term[node[term]] = number
-            path = [node[term[:end]] for end in range(len(term) + 1)]
+        for number, (term, text) in enumerate(zip(terms, spellings)):
+            (self._term if term == text else self._stem)[node[text]] = number
+            path = [node[text[:end]] for end in range(len(text) + 1)]
             self._edits_below[path] = np.maximum(self._edits_below[path], allowed_edits(term))
         self._longest = len(in_order[-1])
         self._widest = max(np.bincount(list(map(len, in_order))).max(), len(self._alphabet))
 
     def search(self, words: pa.Array) -> Matches:
         """Every term that each word spells, within the edits that the term tolerates."""
-        words = words.cast(pa.string())
-        in_reach = np.flatnonzero(pc.utf8_length(words).to_numpy() <= self._longest + MAX_EDITS)
+        # One letter beyond every term's reach rules the terms out, and stems never look that far.
+        words = pc.utf8_slice_codeunits(words.cast(pa.string()), 0, self._longest + MAX_EDITS + 1)
         found = [np.empty((3, 0), np.int64)]
         step = 1 + _STATES_AT_ONCE // self._widest
-        for start in range(0, len(in_reach), step):
-            numbers = in_reach[start : start + step]
-            found += self._descend(words.take(numbers), numbers)
+        for start in range(0, len(words), step):
+            found += self._descend(words[start : start + step], start)
         return Matches(*np.concatenate(found, axis=1))
 
-    def _descend(self, words: pa.Array, numbers: np.ndarray) -> list[np.ndarray]:
+    def _descend(self, words: pa.Array, first_number: int) -> list[np.ndarray]:
         lengths = pc.utf8_length(words).to_numpy()
         masks = self._letter_masks(words, lengths)
         accepting = _ONE << lengths.astype(np.uint64)
@@ -109,7 +111,10 @@ class TermTrie:
             terms = self._term[node[ends]]
             edits = (states[:, ends] & accepting[word[ends]] == 0).sum(axis=0)
             close = edits <= self._term_edits[terms]
-            found.append(np.stack([numbers[word[ends]], terms, edits])[:, close])
+            found.append(np.stack([first_number + word[ends], terms, edits])[:, close])
+            begun = np.flatnonzero((self._stem[node] >= 0) & (states[0] != 0))
+            stems = self._stem[node[begun]]
+            found.append(np.stack([first_number + word[begun], stems, np.zeros_like(stems)]))
         return found
 
     def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ _BATCH_BYTES = 2 * 2**20
 class Lexicon:
     """Lower-case terms, a weight from 0 to 1 for each term and number of edits, and exceptions.
 
-    ``innocent`` lists ordinary words that merely resemble a term.
+    A term like ``idiot*`` is a stem. ``innocent`` lists ordinary words that merely resemble a term.
     """
 
     terms: Sequence[str]
@@ -175,7 +175,7 @@ class _HitReader:
     def _describe_tokens(self, tokens: pa.Array) -> pa.Array:
         tokens = tokens.cast(pa.string())
         found = self._trie.search(tokens)
-        is_innocent = np.asarray(pc.is_in(tokens, self._innocent))[found.words] & (found.edits > 0)
+        is_innocent = np.asarray(pc.is_in(tokens, self._innocent))[found.words]
         weight = np.zeros(len(tokens))
         weights = self._lexicon.weights[found.terms, found.edits]
         np.maximum.at(weight, found.words, weights * ~is_innocent)

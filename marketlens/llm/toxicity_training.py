@@ -1,15 +1,16 @@
 """Learning a toxicity model from labelled documents, in whatever languages they are."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import sigmoid, unpack_lists
 from marketlens.llm.frames import Batches, labelled_examples, store
-from marketlens.llm.lexicon import MAX_TERM_LETTERS, TermTrie
+from marketlens.llm.lexicon import MAX_TERM_LETTERS, STEM_MARK, TermTrie
 from marketlens.llm.toxicity import Context, Lexicon, ToxicityModel
 from marketlens.operators.ranking import top_k
 from marketlens.session import materialize
@@ -17,6 +18,8 @@ from marketlens.session import materialize
 MIN_TOXIC_DOCUMENTS = 2
 MIN_PRECISION = 0.7
 NOMINATIONS_PER_DOCUMENT = 3
+MIN_SHARE_OF_STRONGEST = 0.75
+STEM_LETTERS = range(4, 10)
 CANDIDATES_PER_TERM = 50
 MAX_INNOCENT_WORDS = 200_000
 
@@ -24,6 +27,9 @@ MAX_INNOCENT_WORDS = 200_000
 _TRUST_PRIOR = 3.0
 _COEFFICIENT_PRIOR = 0.5
 _NEWTON_STEPS = 50
+_SEEN_ONCE = "toxic + clean = 1"
+# A word is picked for being seen in a toxic document, so one sighting is no evidence.
+_WEIGHT = "(toxic - 1) / (toxic + clean + 1) AS weight"
 
 
 def train_toxicity_model(
@@ -36,7 +42,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn ``labels`` (``doc_id``, ``label``) from the texts of ``docs`` (``doc_id``, ``text``).
 
-    This finds the terms, how far each one's near misses can be trusted, and the logistic curve.
+    This finds terms and stems, how far a term's near misses can be trusted, and the logistic curve.
     At most ``max_examples`` labelled documents are used; ``labelled_examples`` says which, and how
     nulls and repeats count. Other columns are ignored. Without toxic examples the lexicon is
     empty, and every text gets the same low score.
@@ -51,36 +57,63 @@ def train_toxicity_model(
             F.sum("label").alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
         )
     )
-    lexicon = _weigh_near_misses(_choose_terms(words, usage, max_terms), usage)
+    # Spellings that were seen once stand in for those that were not seen yet (Good, 1953).
+    rare = usage.where(_SEEN_ONCE)
+    n_rare, n_toxic = rare.selectExpr("count(*)", "count_if(toxic = 1)").first()
+    chance = (n_toxic + 1) / (n_rare + 2)
+    terms = _choose_terms(words, usage, max_terms)
+    terms |= _choose_stems(rare, chance, n_rare, max_terms - len(terms))
+    lexicon = _weigh_near_misses(Lexicon.of(terms), usage, chance)
     return _calibrate(ToxicityModel(lexicon, context), examples)
 
 
-def _choose_terms(words: DataFrame, usage: DataFrame, max_terms: int) -> Lexicon:
+def _choose_terms(words: DataFrame, usage: DataFrame, max_terms: int) -> dict[str, float]:
     """Each toxic document nominates its strongest words, which leaves out chance companions."""
     candidates = (
         usage.where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
         .where(f"toxic >= {MIN_PRECISION} * (toxic + clean)")
-        # A word was picked for being seen in a toxic document, so one sighting is no evidence.
-        .selectExpr("word", "(toxic - 1) / (toxic + clean + 1) AS weight")
+        .selectExpr("word", _WEIGHT)
         .orderBy(F.desc("weight"), "word")
         .limit(CANDIDATES_PER_TERM * max_terms)
     )
     used = words.where("label = 1").join(F.broadcast(candidates), "word")
     terms = (
         top_k(used, NOMINATIONS_PER_DOCUMENT, "weight DESC, word", ["doc_id"])
+        .withColumn("strongest", F.expr("max(weight) OVER (PARTITION BY doc_id)"))
+        .where(f"weight >= {MIN_SHARE_OF_STRONGEST} * strongest")
         .select("word", "weight")
         .distinct()
         .orderBy(F.desc("weight"), "word")
         .limit(max_terms)
     )
-    return Lexicon.of(dict(terms.collect()))
+    return dict(terms.collect())
 
 
-def _weigh_near_misses(lexicon: Lexicon, usage: DataFrame) -> Lexicon:
-    """Exempt the near misses that clean documents use, and estimate how toxic unseen ones are.
+def _choose_stems(rare: DataFrame, chance: float, n_rare: int, max_stems: int) -> dict[str, float]:
+    """Beginnings whose rare words are toxic far beyond chance, as inflected insults are.
 
-    Spellings that were seen once stand in for those that were not seen yet (Good, 1953). A term
-    among many ordinary words thus loses the trust in its near misses, and a distinctive one not.
+    Among all rare words, less than one beginning would reach the likelihood ratio by accident.
+    """
+
+    def log_ratio(count: str, expected_share: float) -> Column:
+        return F.expr(f"{count} * ln(greatest({count}, 1) / (toxic + clean) / {expected_share})")
+
+    stems = (
+        rare.withColumn("letters", F.explode(F.lit(list(STEM_LETTERS))))
+        .where("letters < length(word)")
+        .groupBy(F.expr(f"concat(left(word, letters), '{STEM_MARK}') AS word"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(f"toxic > {max(chance, 0.5)} * (toxic + clean)")
+        .where(log_ratio("toxic", chance) + log_ratio("clean", 1 - chance) > math.log1p(n_rare))
+        .selectExpr("word", _WEIGHT)
+    )
+    return dict(stems.orderBy(F.desc("weight"), "word").limit(max_stems).collect())
+
+
+def _weigh_near_misses(lexicon: Lexicon, usage: DataFrame, chance: float) -> Lexicon:
+    """Exempt the matching words that clean documents use, and weigh the other near misses.
+
+    A term among many ordinary words loses the trust in its near misses, and a distinctive one not.
     """
     trie = TermTrie(lexicon.terms)
 
@@ -90,13 +123,10 @@ def _weigh_near_misses(lexicon: Lexicon, usage: DataFrame) -> Lexicon:
             matched = batch.take(found.words).append_column("term", pa.array(found.terms))
             yield matched.append_column("edits", pa.array(found.edits))
 
-    near = materialize(
-        usage.mapInArrow(match, f"{usage.schema.toDDL()}, term long, edits long").where("edits > 0")
-    )
-    seen_once = "toxic + clean = 1"
-    [chance] = usage.where(seen_once).selectExpr("count_if(toxic = 1) / (count(*) + 1)").first()
+    near = materialize(usage.mapInArrow(match, f"{usage.schema.toDDL()}, term long, edits long"))
     weights = lexicon.weights.copy()
-    tallies = near.where(seen_once).groupBy("term", "edits").agg(F.sum("toxic"), F.count("*"))
+    rare_misses = near.where(f"edits > 0 AND {_SEEN_ONCE}")
+    tallies = rare_misses.groupBy("term", "edits").agg(F.sum("toxic"), F.count("*"))
     for term, edits, toxic, seen in tallies.collect():
         beyond_chance = max(0.0, (toxic - chance * seen) / (1 - chance))
         evidence = weights[term, 0] * beyond_chance + _TRUST_PRIOR * weights[term, edits]
