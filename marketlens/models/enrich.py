@@ -20,6 +20,7 @@ CUSTOMER_COLUMNS = ("customer_unique_id", "customer_state", "customer_region")
 PRODUCT_COLUMNS = ("product_category_name", "product_department")
 SELLER_COLUMNS = ("seller_state", "seller_region")
 PURCHASE_COLUMNS = ("purchased_at", "is_completed")
+REVIEW_COMMENTS = ("review_comment_title", "review_comment_message")
 
 IS_INTRA_STATE = "customer_state = seller_state"
 
@@ -120,27 +121,34 @@ def payments_enriched(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return dated.withColumn("order_payment_pk", surrogate_key(*PAYMENT_KEY))
 
 
-def earliest_reviews(reviews: DataFrame) -> DataFrame:
-    """Of each review and order, the record created first, then answered first, then lowest."""
-    precedence = ("review_created_at", "review_answered_at", "review_score")
+def earliest_reviews(reviews: DataFrame, *comments: str) -> DataFrame:
+    """Of each review and order, the record created first, then answered first, then lowest.
+
+    Remaining ties go to the least text in the columns ``comments``.
+    """
+    precedence = ("review_created_at", "review_answered_at", "review_score", *comments)
     return keep_first(reviews, REVIEW_KEY, ", ".join(f"{c} NULLS LAST" for c in precedence))
 
 
-def review_sentiment(reviews: DataFrame) -> DataFrame:
-    """The staged reviews that count, each flagged positive or negative; null without a score."""
-    return earliest_reviews(reviews).selectExpr(
+def review_sentiment(reviews: DataFrame, *comments: str) -> DataFrame:
+    """The staged reviews that count, each flagged positive or negative; null without a score.
+
+    Text is wide, so only the columns named in ``comments`` go through the shuffle.
+    """
+    return earliest_reviews(reviews, *comments).selectExpr(
         *REVIEW_KEY,
         "review_score",
         f"review_score >= {rules.LOWEST_POSITIVE_SCORE} AS is_positive_review",
         f"review_score <= {rules.HIGHEST_NEGATIVE_SCORE} AS is_negative_review",
+        *comments,
         "review_created_at",
         "review_answered_at",
     )
 
 
-def reviews_deduped(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+def reviews_deduped(reviews: DataFrame, orders: DataFrame, *comments: str) -> DataFrame:
     """One keyed row per review and order, with the order's purchase time and completed flag."""
-    dated = look_up(review_sentiment(reviews), orders, "order_id", *PURCHASE_COLUMNS)
+    dated = look_up(review_sentiment(reviews, *comments), orders, "order_id", *PURCHASE_COLUMNS)
     return dated.withColumn("review_pk", surrogate_key(*REVIEW_KEY))
 
 

@@ -1,23 +1,25 @@
-"""Looking a small batch up in a very large table."""
+"""Looking a batch up in a very large table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 48
+# A filter of 2**21 words of 64 bits lets about 1 in 100 other rows pass at ten million keys.
+FILTER_WORDS = 2**21
 
 
 def narrow_to_batch(
-    table: DataFrame, key: str, batch: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
+    table: DataFrame, key: str, batch: DataFrame, filter_words: int = FILTER_WORDS
 ) -> DataFrame:
-    """``table`` without rows that ``batch`` does not refer to, if they can be dropped in the scan.
+    """``table`` with all rows that ``batch`` refers to and few others, dropped during the scan.
 
-    A join would otherwise shuffle the whole table for every batch. The batch's text keys are
-    broadcast only if they are measured to fit into ``max_bytes``. If they do not, or the table is
-    read in a single wave of tasks anyway, it is returned whole.
+    A join would otherwise shuffle the whole table for every batch. What is broadcast is a Bloom
+    filter of the batch's keys, which has at most ``filter_words`` rows however large the batch is.
+    A table that is read in a single wave of tasks anyway is returned whole.
     """
     if table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism:
         return table
-    keys = batch.select(key).dropna()
-    [size] = keys.selectExpr(f"coalesce(sum(octet_length({key}) + {_BYTES_PER_ENTRY}), 0)").first()
-    return table.join(F.broadcast(keys), key, "left_semi") if size <= max_bytes else table
+    word = F.expr(f"pmod(xxhash64({key}), {filter_words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
+    bloom_filter = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_in_filter = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return table.join(F.broadcast(bloom_filter), is_in_filter, "left_semi")

@@ -2,31 +2,33 @@
 
 Every write goes to a new folder under the table's path and becomes visible when Spark commits it
 with a ``_SUCCESS`` file. Readers therefore see the earlier version until the new one is whole, on
-any file system, and a write that was stopped is never read. Nothing is deleted here;
-``superseded_folders`` tells a retention job what may go. A table takes one writer at a time.
+any file system, and a write that was stopped is never read. A version may carry parts of earlier
+ones over by listing their folders. Nothing is deleted here; ``superseded_folders`` tells a
+retention job what may go. A table takes one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_NAME = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"(\d+)-(?:full-)?[0-9a-f]+")
+_CARRIED = "_CARRIED"
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# A partition column whose name starts like this only divides the files, and readers do not see it.
+PART_PREFIX = "_part_"
+
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table: all of its rows, or changes on top of the versions before.
-
-    Versions sort from old to new; a full one includes the changes of the same number.
-    """
+    """One write to a table. Versions sort from old to new."""
 
     number: int
-    is_full: bool
     path: str
 
 
@@ -42,62 +44,71 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The total size of the files at or under ``path``."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def _started_versions(spark: SparkSession, table: str) -> list[Version]:
-    file_system, location = hadoop_path(spark, table)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(
-        Version(int(match[1]), match[2] == "full", f"{table}/{match[0]}")
-        for match in map(_VERSION_NAME.fullmatch, names)
-        if match
-    )
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def finished_versions(spark: SparkSession, table: str) -> Iterator[Version]:
-    """The versions that were written to the end, newest first."""
+def current_version(spark: SparkSession, table: str) -> Version | None:
+    """The newest version that was written to the end."""
     started = reversed(_started_versions(spark, table))
-    return (version for version in started if exists(spark, f"{version.path}/_SUCCESS"))
+    return next((v for v in started if exists(spark, f"{v.path}/_SUCCESS")), None)
 
 
-def current_versions(spark: SparkSession, table: str) -> list[Version]:
-    """What the table consists of now: its last full version and later changes, oldest first."""
-    current: dict[int, Version] = {}
-    for version in finished_versions(spark, table):
-        if current.setdefault(version.number, version).is_full:
-            break
-    return sorted(current.values())
+def current_parts(spark: SparkSession, table: str) -> list[str]:
+    """The folders that hold the table's rows now: those carried over, and the newest version's."""
+    if (version := current_version(spark, table)) is None:
+        return []
+    names = names_in(spark, version.path)
+    own = [f"{version.path}/{name}" for name in names if name.startswith(PART_PREFIX)]
+    carried = _read_text(spark, f"{version.path}/{_CARRIED}").split() if _CARRIED in names else []
+    return [*(f"{table}/{part}" for part in carried), *(own or [version.path])]
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     """The folders of a table that no reader starting now will open."""
-    current = current_versions(spark, table)
-    return [v.path for v in _started_versions(spark, table) if current and v < current[0]]
-
-
-def new_version_folder(table: str, number: int, is_full: bool = True) -> str:
+    current, in_use = current_version(spark, table), set(current_parts(spark, table))
+    partly_used = {part.rpartition("/")[0] for part in in_use}
+    folders = []
+    for version in (v for v in _started_versions(spark, table) if current and v < current):
+        if version.path in partly_used:
+            names = names_in(spark, version.path)
+            folders += [f"{version.path}/{name}" for name in names if name.startswith(PART_PREFIX)]
+        else:
+            folders.append(version.path)
+    return sorted(set(folders) - in_use)
+
+
+def new_version_folder(table: str, number: int) -> str:
     """A folder name for one attempt at a version; a retry gets a different one."""
-    return f"{table}/{number:08d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex[:12]}"
+    return f"{table}/{number:08d}-{uuid.uuid4().hex[:12]}"
 
 
 def next_version_folder(spark: SparkSession, table: str) -> str:
-    """The folder for a full version that will replace whatever the table holds now."""
+    """The folder for a version that will replace whatever the table holds now."""
     started = _started_versions(spark, table)
     return new_version_folder(table, started[-1].number + 1 if started else 0)
 
 
-def write_version(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write one version. Partitions are rebalanced, so a large one is split and none is dust."""
+def write_version(
+    rows: DataFrame, folder: str, partition_by: str | None = None, carried: Sequence[str] = ()
+) -> None:
+    """Write a version that consists of ``rows`` and the ``carried`` parts of earlier ones.
+
+    Partitions are rebalanced, so a large one is split and none is dust.
+    """
     if partition_by:
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
     else:
         writer = rows.write
+    if carried:
+        table = folder.rpartition("/")[0]
+        listing = "\n".join(part.removeprefix(f"{table}/") for part in carried)
+        _write_text(rows.sparkSession, f"{folder}/{_CARRIED}", listing)
+        writer = writer.mode("append")
     writer.option(_WRITE_SUCCESS_FILE, "true").parquet(folder)
 
 
@@ -105,13 +116,34 @@ def replace_table(rows: DataFrame, table: str, partition_by: str | None = None)
     """Make ``rows`` the whole content of a table, and return them as stored."""
     folder = next_version_folder(rows.sparkSession, table)
     write_version(rows, folder, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if partition_by and not any("=" in name for name in names_in(rows.sparkSession, folder)):
+        # Without rows there is no partition, and so no file from which to learn the schema.
+        return replace_table(stored, table)
+    return stored
 
 
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """The rows of a table's current versions."""
-    versions = current_versions(spark, table)
-    if not versions:
+    """The rows of a table's current version."""
+    parts = current_parts(spark, table)
+    if not parts:
         raise FileNotFoundError(f"no finished version of a table in {table}")
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*(version.path for version in versions))
+    return reader.parquet(*parts)
+
+
+def _started_versions(spark: SparkSession, table: str) -> list[Version]:
+    matches = filter(None, map(_VERSION_NAME.fullmatch, names_in(spark, table)))
+    return sorted(Version(int(match[1]), f"{table}/{match[0]}") for match in matches)
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())

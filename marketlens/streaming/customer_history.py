@@ -5,15 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.business import is_repeat_buyer
+from marketlens.functions.expressions import named
 from marketlens.models import staging
 from marketlens.models.enrich import purchases_by_person, purchases_by_record
 from marketlens.operators.lookups import narrow_to_batch
-from marketlens.streaming.tables import AppendTable, MergeTable
+from marketlens.session import materialize
+from marketlens.streaming.tables import MergeTable, hash_parts
 
-# A person's row keeps the id of their latest address record, which breaks ties with later batches.
-_SCHEMA = """
-    customer_unique_id string, customer_id string, customer_state string,
-    first_purchased_at timestamp_ntz, last_purchased_at timestamp_ntz,
+_PERSON = "customer_unique_id"
+_RECORD = (_PERSON, "customer_id", "customer_state")
+_PURCHASES = """
+    customer_state string, first_purchased_at timestamp_ntz, last_purchased_at timestamp_ntz,
     completed_order_count bigint"""
 
 
@@ -21,69 +23,54 @@ def merge_customer_history(
     batches: Iterable[DataFrame], customers: DataFrame, target: str
 ) -> DataFrame:
     """Merge batches of raw orders one after the other, and return the history as it then stands."""
-    spark = customers.sparkSession
     for orders in batches:
         merge_order_batch(orders, customers, target)
-    _history_table(spark, target).compact()
-    return customer_history(spark, target)
+    return customer_history_table(customers.sparkSession, target).read()
 
 
 def merge_order_batch(orders: DataFrame, customers: DataFrame, target: str) -> None:
     """Merge raw orders, of any dates, into ``<target>/customer_history``.
 
-    Merging the same orders again changes nothing: the dates are extremes, and a log of the address
-    records, ``<target>/customer_record_log``, lets each count as completed only once.
+    The batch first updates ``<target>/customer_records``, which has a row for each address record,
+    and its people are then computed anew from their records. A record holds only extremes, so
+    merging the same orders again, as after a stop, changes nothing.
     """
     spark = orders.sparkSession
-    log = AppendTable(spark, f"{target}/customer_record_log", _SCHEMA)
-    history = _history_table(spark, target)
-
-    # A run that stopped between the two writes left its batch in the log only.
-    previous = log.last_batch()
-    if previous > history.last_batch():
-        history.commit(previous, log.read_batch(previous))
-
-    people = narrow_to_batch(customers, "customer_id", orders).dropna(subset="customer_unique_id")
-    counted = (
-        narrow_to_batch(log.read(), "customer_id", orders)
-        .where("completed_order_count > 0")
-        .selectExpr("customer_id", "true AS counted")
+    known = narrow_to_batch(customers, "customer_id", orders).dropna(subset=_PERSON)
+    changed = materialize(
+        purchases_by_record(staging.orders(orders)).join(known.select(*_RECORD), "customer_id")
     )
-    records = (
-        purchases_by_record(staging.orders(orders))
-        .join(people, "customer_id")
-        .join(counted, "customer_id", "left")
-        .selectExpr(
-            "customer_unique_id",
-            "customer_id",
-            "customer_state",
-            "first_purchased_at",
-            "last_purchased_at",
-            "if(counted IS NULL, completed_order_count, 0) AS completed_order_count",
-        )
+    records = _records_table(spark, target)
+    records.commit(records.last_batch() + 1, changed)
+
+    of_these_people = records.read_near(changed).join(changed, _PERSON, "left_semi")
+    people = purchases_by_person(of_these_people, "customer_state").withColumn(
+        "is_repeat_buyer", is_repeat_buyer("completed_order_count")
     )
-    log.commit(previous + 1, records)
-    history.commit(previous + 1, log.read_batch(previous + 1))
+    history = customer_history_table(spark, target)
+    history.commit(history.last_batch() + 1, people)
 
 
-def customer_history(spark: SparkSession, target: str) -> DataFrame:
+def customer_history_table(spark: SparkSession, target: str) -> MergeTable:
     """The stored history: one row for each person with an order."""
-    return (
-        _history_table(spark, target)
-        .read()
-        .select(
-            "customer_unique_id",
-            "customer_state",
-            "first_purchased_at",
-            "last_purchased_at",
-            "completed_order_count",
-            is_repeat_buyer("completed_order_count").alias("is_repeat_buyer"),
-        )
-    )
 
+    def replace(stored: DataFrame, people: DataFrame) -> DataFrame:
+        return stored.join(people, _PERSON, "left_anti").unionByName(people)
 
-def _history_table(spark: SparkSession, target: str) -> MergeTable:
-    def merge(records: DataFrame) -> DataFrame:
-        return purchases_by_person(records, "customer_id", "customer_state")
+    schema = f"{_PERSON} string, {_PURCHASES}, is_repeat_buyer boolean"
+    path = f"{target}/customer_history"
+    return MergeTable(spark, path, schema, replace, hash_parts(spark, _PERSON))
+
+
+def _records_table(spark: SparkSession, target: str) -> MergeTable:
+    def widen(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        extremes = named(
+            first_purchased_at="min(first_purchased_at)",
+            last_purchased_at="max(last_purchased_at)",
+            completed_order_count="max(completed_order_count)",
+        )
+        return stored.unionByName(changed).groupBy(*_RECORD).agg(*extremes)
 
-    return MergeTable(spark, f"{target}/customer_history", _SCHEMA, merge)
+    schema = f"{_PERSON} string, customer_id string, {_PURCHASES}"
+    path = f"{target}/customer_records"
+    return MergeTable(spark, path, schema, widen, hash_parts(spark, _PERSON))

@@ -16,7 +16,7 @@ _SCHEMA = "purchase_date date, items bigint, gmv decimal(22,2), freight decimal(
 
 def daily_gmv_table(spark: SparkSession, target: str) -> MergeTable:
     """The stored totals. With one row per day they are few, so each batch rewrites them."""
-    return MergeTable(spark, f"{target}/daily_gmv", _SCHEMA, _add_days, max_parts=1)
+    return MergeTable(spark, f"{target}/daily_gmv", _SCHEMA, _add_days)
 
 
 def stream_daily_gmv(spark: SparkSession, items: Feed, source: str, target: str) -> DataFrame:
@@ -37,7 +37,8 @@ def stream_daily_gmv(spark: SparkSession, items: Feed, source: str, target: str)
     return table.read()
 
 
-def _add_days(days: DataFrame) -> DataFrame:
+def _add_days(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    days = stored.unionByName(batch)
     return days.groupBy("purchase_date").agg(
         *named(items="sum(items)"),
         money("sum(gmv)").alias("gmv"),

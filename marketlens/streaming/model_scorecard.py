@@ -1,7 +1,5 @@
 """A daily pass rate for each model, kept current while agent records stream in."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +8,14 @@ from marketlens.evaluation.grading import grade_attempts
 from marketlens.evaluation.scorecards import combine_scorecards, scorecard
 from marketlens.sources.tables import read_source
 from marketlens.streaming.feeds import Feed, consume
-from marketlens.streaming.tables import AppendTable, MergeTable
+from marketlens.streaming.tables import MergeTable
+
+RUNS_PER_PART = 1024
 
 _DAY_AND_MODEL = ["run_date", "model"]
 _GRADES_SCHEMA = """
-    run_id bigint, question_id string, run_date date, model string, stage string, verdict string"""
+    run_id bigint, question_id string, run_date date, model string, stage string, verdict string,
+    batch bigint"""
 _SCORECARD_SCHEMA = """
     run_date date, model string, attempts bigint, passed bigint, failed bigint, unresolved bigint,
     pass_rate double"""
@@ -22,8 +23,17 @@ _SCORECARD_SCHEMA = """
 
 def model_scorecard_table(spark: SparkSession, target: str) -> MergeTable:
     """The stored scorecard: one row per UTC day and model, rewritten by each batch."""
-    merge = partial(combine_scorecards, by=_DAY_AND_MODEL)
-    return MergeTable(spark, f"{target}/model_scorecard", _SCORECARD_SCHEMA, merge, max_parts=1)
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return combine_scorecards(stored.unionByName(batch), _DAY_AND_MODEL)
+
+    return MergeTable(spark, f"{target}/model_scorecard", _SCORECARD_SCHEMA, merge)
+
+
+def streamed_grades_table(spark: SparkSession, target: str) -> MergeTable:
+    """The stored grades, each with the ``batch`` that added it, divided by ranges of runs."""
+    path, part = f"{target}/streamed_grades", f"coalesce(run_id DIV {RUNS_PER_PART}, 0)"
+    return MergeTable(spark, path, _GRADES_SCHEMA, DataFrame.unionByName, part)
 
 
 def stream_model_scorecard(spark: SparkSession, runs: Feed, source: str, target: str) -> DataFrame:
@@ -32,17 +42,16 @@ def stream_model_scorecard(spark: SparkSession, runs: Feed, source: str, target:
     The grades are kept in ``<target>/streamed_grades``, which is also how a copy of a record is
     recognised however late it comes. Returns the scorecard as it then stands.
     """
-    grades = AppendTable(spark, f"{target}/streamed_grades", _GRADES_SCHEMA)
+    grades = streamed_grades_table(spark, target)
     table = model_scorecard_table(spark, target)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        # The bound reaches the scan, which then skips the grades of all older runs.
-        seen = grades.read().where(F.col("run_id") >= batch.selectExpr("min(run_id)").scalar())
-        new = distinct_attempts(batch).join(seen, ATTEMPT_KEY, "left_anti")
+        new = distinct_attempts(batch).join(grades.read_near(batch), ATTEMPT_KEY, "left_anti")
         graded = grade_attempts(new, read_source(spark, source, "golden_questions"))
         columns = (*ATTEMPT_KEY, "date(recorded_at) AS run_date", "model", "stage", "verdict")
-        grades.commit(number, graded.selectExpr(*columns))
-        table.commit(number, scorecard(grades.read_batch(number), _DAY_AND_MODEL))
+        grades.commit(number, graded.selectExpr(*columns, f"{number}L AS batch"))
+        added = grades.read_near(batch).where(F.col("batch") == number)
+        table.commit(number, scorecard(added, _DAY_AND_MODEL))
 
     consume(spark, runs, "agent_runs", f"{table.path}/_checkpoint", apply_batch)
     return table.read()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.models import staging
-from marketlens.models.enrich import earliest_reviews
+from marketlens.models.enrich import REVIEW_COMMENTS, earliest_reviews
 from marketlens.streaming.feeds import Feed, consume
-from marketlens.streaming.tables import MergeTable
+from marketlens.streaming.tables import MergeTable, hash_parts
 
 _SCHEMA = """
     review_id string, order_id string, review_score int, review_created_at timestamp_ntz,
@@ -14,7 +14,12 @@ _SCHEMA = """
 
 def earliest_reviews_table(spark: SparkSession, target: str) -> MergeTable:
     """The stored reviews: one row per review and order."""
-    return MergeTable(spark, f"{target}/earliest_reviews", _SCHEMA, earliest_reviews)
+
+    def merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return earliest_reviews(stored.unionByName(batch))
+
+    part = hash_parts(spark, *staging.REVIEW_KEY)
+    return MergeTable(spark, f"{target}/earliest_reviews", _SCHEMA, merge, part)
 
 
 def stream_review_upsert(spark: SparkSession, reviews: Feed, target: str) -> DataFrame:
@@ -25,9 +30,8 @@ def stream_review_upsert(spark: SparkSession, reviews: Feed, target: str) -> Dat
     table = earliest_reviews_table(spark, target)
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        scores = staging.order_reviews(batch).drop("review_comment_title", "review_comment_message")
+        scores = staging.order_reviews(batch).drop(*REVIEW_COMMENTS)
         table.commit(number, scores)
 
     consume(spark, reviews, "raw_order_reviews", f"{table.path}/_checkpoint", apply_batch)
-    table.compact()
     return table.read()

@@ -1,20 +1,31 @@
-"""Stored tables that take one numbered batch at a time, each at most once."""
+"""Stored tables that take one numbered batch at a time, each at most once.
 
+After every batch, ``read_table`` gives exactly the table's rows; no reader has to merge anything.
+"""
+
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.session import literal_rows
+from marketlens.session import literal_rows, materialize
 from marketlens.sources.storage import (
-    Version,
-    current_versions,
-    finished_versions,
+    PART_PREFIX,
+    current_parts,
+    current_version,
     new_version_folder,
-    size_in_bytes,
     write_version,
 )
 
+MIN_HASH_PARTS = 64
+
+
+def hash_parts(spark: SparkSession, *key: str) -> str:
+    """The ``part`` expression that spreads a key over at least as many parts as a shuffle has."""
+    parts = max(MIN_HASH_PARTS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return f"pmod(xxhash64({', '.join(key)}), {parts})"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -26,16 +37,12 @@ class AppendTable:
 
     def last_batch(self) -> int:
         """The number of the last batch stored, or -1."""
-        return next((version.number for version in finished_versions(self.spark, self.path)), -1)
+        version = current_version(self.spark, self.path)
+        return version.number if version else -1
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._rows(self._versions())
-
-    def read_batch(self, number: int) -> DataFrame:
-        """The rows that one batch added."""
-        versions = finished_versions(self.spark, self.path)
-        return self._rows([next(version for version in versions if version.number == number)])
+        return self._rows(current_parts(self.spark, self.path))
 
     def commit(self, number: int, rows: DataFrame) -> None:
         """Store a batch, unless it is a replay of the one stored last."""
@@ -43,49 +50,57 @@ class AppendTable:
         if number < last:
             raise ValueError(f"{self.path} is past batch {number}; was its checkpoint lost?")
         if number > last:
-            self._write(number, rows)
-
-    def _write(self, number: int, rows: DataFrame) -> None:
-        write_version(rows, new_version_folder(self.path, number, is_full=False))
+            self._write(new_version_folder(self.path, number), rows)
 
-    def _versions(self) -> list[Version]:
-        return current_versions(self.spark, self.path)
+    def _write(self, folder: str, rows: DataFrame) -> None:
+        write_version(rows, folder, carried=current_parts(self.spark, self.path))
 
-    def _rows(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
+    def _rows(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
+        return self.spark.read.schema(self.schema).parquet(*parts)
 
 
 @dataclass(frozen=True)
 class MergeTable(AppendTable):
-    """A table with one row per key, where ``merge`` folds the rows of a key into one.
+    """A table with one row per key, which ``merge`` makes of the stored rows and a batch's.
 
-    A batch stores only its own merged rows and a read merges them with the rest, so the cost of a
-    batch follows its size and not the table's. Once a read would open more than ``max_parts``
-    folders, the batch writes the whole table instead. ``merge`` must be associative.
+    ``part`` is an integer expression over the key. A batch reads and rewrites only the parts that
+    its rows fall in, and carries the others over. Parts made by another expression are all
+    rewritten by the next batch, so a table can be divided anew as it grows.
     """
 
-    merge: Callable[[DataFrame], DataFrame]
-    max_parts: int = 16
-
-    def read(self) -> DataFrame:
-        versions = self._versions()
-        rows = self._rows(versions)
-        return self.merge(rows) if len(versions) > 1 else rows
-
-    def compact(self, min_share: float = 0.1) -> None:
-        """Write the table whole if the changes on top of it have reached that share of its size."""
-        versions = self._versions()
-        sizes = [size_in_bytes(self.spark, version.path) for version in versions]
-        if len(versions) > 1 and sum(sizes[1:]) >= min_share * sizes[0]:
-            folder = new_version_folder(self.path, versions[-1].number)
-            write_version(self.merge(self._rows(versions)), folder)
-
-    def _write(self, number: int, rows: DataFrame) -> None:
-        versions = self._versions()
-        compacts = len(versions) >= self.max_parts
-        if compacts:
-            rows = rows.unionByName(self._rows(versions))
-        folder = new_version_folder(self.path, number, is_full=compacts or not versions)
-        write_version(self.merge(rows), folder)
+    merge: Callable[[DataFrame, DataFrame], DataFrame]
+    part: str = "0"
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of those parts that ``rows`` fall in."""
+        touched, _ = self._divide_parts(self._part_names(rows))
+        return self._rows(touched)
+
+    @property
+    def _part_column(self) -> str:
+        return f"{PART_PREFIX}{zlib.crc32(self.part.encode()):08x}"
+
+    def _write(self, folder: str, rows: DataFrame) -> None:
+        rows = materialize(rows)
+        if not (names := self._part_names(rows)):
+            super()._write(folder, self._rows([]))
+            return
+        touched, untouched = self._divide_parts(names)
+        merged = self.merge(self._rows(touched), rows).select(self._rows([]).columns)
+        divided = merged.selectExpr("*", f"{self.part} AS {self._part_column}")
+        write_version(divided, folder, self._part_column, carried=untouched)
+
+    def _part_names(self, rows: DataFrame) -> set[str]:
+        parts = rows.selectExpr(self.part).distinct().collect()
+        return {f"{self._part_column}={part}" for (part,) in parts}
+
+    def _divide_parts(self, names: set[str]) -> tuple[list[str], list[str]]:
+        """The stored parts that may hold rows of the named ones, and those that cannot."""
+        touched, untouched = [], []
+        for part in current_parts(self.spark, self.path):
+            name = part.rpartition("/")[2]
+            is_other = name.startswith(self._part_column) and name not in names
+            (untouched if is_other else touched).append(part)
+        return touched, untouched

@@ -102,7 +102,8 @@ def test_a_large_table_is_narrowed_only_by_a_batch_that_fits(spark):
     small, large = (spark.range(0, 100, 1, n).selectExpr("string(id) key") for n in (1, tasks + 1))
     batch = literal_rows(spark, [("7",), ("7",), ("lost",), (None,)], "key string")
     assert rows(narrow_to_batch(large, "key", batch)) == [("7",)]
-    assert narrow_to_batch(large, "key", batch, max_bytes=100) is large
+    overfull = narrow_to_batch(large, "key", large.where("key < '5'"), filter_words=1)
+    assert set(rows(overfull)) >= set(rows(large.where("key < '5'")))
     assert narrow_to_batch(small, "key", batch) is small
 
 

@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql, self_contained
-from marketlens.sources.storage import current_versions, read_table
+from marketlens.session import literal_rows
+from marketlens.sources.storage import current_parts, read_table, superseded_folders
 from marketlens.sources.tables import read_source
 from marketlens.streaming import customer_history, item_validation, tables
 from marketlens.streaming.daily_gmv import daily_gmv_table, stream_daily_gmv
@@ -13,7 +14,7 @@ from marketlens.streaming.feeds import Feed
 from marketlens.streaming.model_scorecard import stream_model_scorecard
 from marketlens.streaming.review_upsert import stream_review_upsert
 from tests import brute_force
-from tests.builders import amount, item, order, read_rows, write_table
+from tests.builders import amount, at, item, order, read_rows, review, write_table
 from tests.support import assert_matches_sql, rows
 
 
@@ -36,8 +37,8 @@ def with_a_stop(monkeypatch):
     write_version = tables.write_version
     writes = []
 
-    def write_then_stop(*arguments):
-        write_version(*arguments)
+    def write_then_stop(*arguments, **options):
+        write_version(*arguments, **options)
         writes.append(arguments)
         if len(writes) == 3:
             raise RuntimeError("stopped")
@@ -156,21 +157,60 @@ def test_customer_history_ignores_repeated_batches(spark, messy, target, deliver
     assert_matches_sql(with_a_stop(merge_all), messy, self_contained(sql))
 
 
-def test_a_merge_table_compacts_itself_and_skips_replays(spark, target):
-    def add_up(counts):
-        return counts.groupBy("key").sum("n").toDF("key", "n")
+def test_a_tiny_batch_leaves_one_row_per_review_and_most_parts_alone(spark, tmp_path, target):
+    def upsert(name, numbers, day):
+        reviews = [review(f"r{n}", "o", created=day) for n in numbers]
+        write_table(tmp_path / "landing" / f"{name}.parquet", "raw_order_reviews", reviews)
+        stream_review_upsert(spark, Feed(str(tmp_path / "landing")), target)
+        return set(current_parts(spark, f"{target}/earliest_reviews"))
 
-    table = tables.MergeTable(spark, target, "key bigint, n bigint", add_up, max_parts=3)
-    for number in range(5):
+    loaded = upsert("large", range(5000), "2018-01-02")
+    for name in ("tiny", "replayed"):
+        assert 1 <= len(upsert(name, range(3), "2018-01-01") - loaded) <= 3
+        stored = rows(read_table(spark, f"{target}/earliest_reviews"), "review_created_at")
+        assert stored == [(at("2018-01-01"),)] * 3 + [(at("2018-01-02"),)] * 4997
+
+
+def test_replayed_orders_change_neither_stored_table(spark, sample, target):
+    orders, customers = (read_source(spark, sample, f"raw_{n}") for n in ("orders", "customers"))
+
+    def merge(batch):
+        history = customer_history.merge_customer_history([batch], customers, target)
+        stored = [read_table(spark, f"{target}/customer_{name}") for name in ("history", "records")]
+        assert stored[0].schema == history.schema and "is_repeat_buyer" in history.columns
+        return list(map(rows, stored))
+
+    assert merge(orders) == merge(orders.where("order_id < '01'")) == merge(orders.where("false"))
+
+
+def counts_table(spark, target, part):
+    def add_up(stored, batch):
+        return stored.union(batch).groupBy("key").sum("n").toDF("key", "n")
+
+    return tables.MergeTable(spark, target, "key bigint, n bigint", add_up, part)
+
+
+def ones(spark, *keys):
+    return literal_rows(spark, [(key, 1) for key in keys], "key bigint, n bigint")
+
+
+def test_a_merge_table_skips_replays_and_stays_as_few_folders(spark, target):
+    table = counts_table(spark, target, "key % 4")
+    for number in range(50):
         for _ in range(2):
-            table.commit(number, spark.range(4).selectExpr("id % 2 AS key", "1L AS n"))
-        assert rows(table.read()) == [(0, 2 * number + 2), (1, 2 * number + 2)]
-    assert [version.number for version in current_versions(spark, target)] == [3, 4]
+            table.commit(number, ones(spark, number % 5))
+        assert len(current_parts(spark, target)) <= 4
+    assert rows(read_table(spark, target)) == [(key, 10) for key in range(5)]
     with pytest.raises(ValueError, match="checkpoint"):
         table.commit(0, table.read())
 
-    table.compact(min_share=5)
-    assert len(current_versions(spark, target)) == 2
-    table.compact()
-    assert rows(read_table(spark, target)) == [(0, 10), (1, 10)]
-    assert table.last_batch() == 4
+
+def test_superseded_parts_are_listed_and_a_table_can_be_divided_anew(spark, target):
+    counts_table(spark, target, "key % 2").commit(0, ones(spark, 0, 1, 2, 3))
+    even, odd = sorted(current_parts(spark, target))
+    counts_table(spark, target, "key % 2").commit(1, ones(spark, 2))
+    assert superseded_folders(spark, target) == [even] and odd in current_parts(spark, target)
+
+    counts_table(spark, target, "key % 3").commit(2, ones(spark, 0))
+    assert len(current_parts(spark, target)) == 3
+    assert rows(read_table(spark, target)) == [(0, 2), (1, 1), (2, 2), (3, 1)]
