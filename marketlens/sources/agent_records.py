@@ -1,7 +1,6 @@
 """Loading the JSON records in which an agent reports its answers."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from marketlens.evaluation.attempts import distinct_attempts
 from marketlens.functions.calendar import utc_clock
 from marketlens.functions.expressions import literal
 from marketlens.functions.results import embedded_result, result_length
+from marketlens.sources.json_records import record_texts
 from marketlens.sources.storage import replace_table
 
 _log = logging.getLogger(__name__)
@@ -24,17 +24,15 @@ RECORD_SCHEMA = """
     n_turns int, metric_queried string, declined_or_clarified boolean, tokens bigint,
     cost double, duration_ms bigint, error string, error_type string"""
 
-# A line break between two records: inside one, an object follows only a bracket, comma or colon.
-_RECORD_BREAK = r"(?<![\[,:\s])\s*\n(?=\{)"
 _ZONED_TIME = r"\A\d{4}-\d\d-\d\d[T ][\d:.]+(Z|[+-]\d\d:?\d\d)\z"
 
 
 def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """Every record under ``folder`` with its ``file``, its ``text``, and its ``problem`` if any.
 
-    A ``.jsonl``, ``.ndjson`` or ``.txt`` file has one record per line and may be of any size. A
-    ``.json`` file is read whole, so its records may span lines. A record that names no run
-    belongs to that of its folder, if one is named like ``run_id=7``, and otherwise to ``run_id``.
+    A file may have any name, and hold one record per line or records that span lines. A record that
+    names no run belongs to that of its folder, if one is named like ``run_id=7``, and otherwise to
+    ``run_id``.
     """
     # Spark ignores whatever follows a record; inside a wrapper that is a syntax error.
     wrapped = F.expr("""concat('{"record":', text, '}')""")
@@ -57,7 +55,7 @@ def read_agent_records(spark: SparkSession, folder: str, run_id: int | None = No
     run_of_folder = F.expr("try_cast(regexp_extract(file, '/run_id=([0-9]+)/') AS BIGINT)")
     result = F.coalesce(embedded_result("text", "agent_result"), "agent_result")
     return (
-        _record_texts(spark, folder)
+        record_texts(spark, folder)
         .withColumn("parsed", F.from_json(wrapped, schema, options))
         .select("file", "text", "parsed.record.*", "parsed._unparsed")
         .withColumns(
@@ -116,17 +114,3 @@ def load_agent_runs(
     if count := set_aside.count():
         _log.warning("%d records were set aside in %s/rejected_agent_records", count, target)
     return loaded
-
-
-def _record_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file`` and ``text`` of everything under ``folder`` that is meant to be a record."""
-    read = partial(spark.read.text, folder, recursiveFileLookup=True)
-    lines = read(wholetext=False, pathGlobFilter="*.{jsonl,ndjson,txt}{,.gz}")
-    documents = read(wholetext=True, pathGlobFilter="*.json{,.gz}")
-    file = "_metadata.file_path AS file"
-    return (
-        lines.selectExpr(file, "value")
-        .union(documents.selectExpr(file, f"explode(split(value, {literal(_RECORD_BREAK)}))"))
-        .selectExpr("file", r"ltrim('\uFEFF', value) AS text")
-        .where(r"text RLIKE '\\S'")
-    )

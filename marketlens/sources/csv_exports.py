@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marketlens.functions.expressions import named
@@ -13,16 +14,29 @@ from marketlens.sources.schemas import MARKETPLACE_SCHEMAS
 from marketlens.sources.storage import exists, replace_table
 from marketlens.sources.tables import Tables
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether some line of these CSV files is not a whole row. The scan is split among tasks."""
+    quoting = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoting.where(~F.col("value").rlike(_WHOLE_ROW)).isEmpty()
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: str, line_breaks: bool | None = None
+) -> DataFrame:
     """Headed UTF-8 CSV, one file or a folder of them, as a table of the declared schema.
 
     A byte order mark, CRLF line ends and a missing final newline are accepted. A header or value
     that does not fit the schema stops the read, since it would otherwise load as nulls.
 
-    Quoted ``line_breaks`` make each file one task. Turn them off to split a very large file that
-    is known to have none.
+    A large file is split among tasks unless the table has quoted ``line_breaks``, which make each
+    file one task. If the caller does not say, a scan finds out.
     """
+    if line_breaks is None:
+        line_breaks = has_quoted_line_breaks(spark, path)
     return spark.read.csv(
         path,
         schema,

@@ -1,3 +1,4 @@
+import bz2
 import csv
 import gzip
 import json
@@ -9,6 +10,7 @@ from marketlens.plans.evaluate import evaluate_agent_runs
 from marketlens.session import literal_rows
 from marketlens.sources import csv_exports, question_sets
 from marketlens.sources.agent_records import load_agent_runs
+from marketlens.sources.json_records import record_texts
 from marketlens.sources.schemas import MARKETPLACE_SCHEMAS, SCHEMAS
 from marketlens.sources.storage import read_table
 from marketlens.sources.tables import read_source
@@ -91,6 +93,22 @@ def test_loading_twice_gives_the_original_tables(spark, messy, tmp_path, target)
         assert rows(loaded.replace("", None)) == rows(table.replace("", None))
 
 
+def test_an_export_is_split_unless_it_has_a_quoted_line_break(spark, tmp_path, target, settings):
+    for name, schema in MARKETPLACE_SCHEMAS.items():
+        header = ",".join(literal_rows(spark, [], schema).columns)
+        lines = {
+            "raw_order_items": [f'"o,{n}",1,"6"" nail",s,,1.50,0' for n in range(400)],
+            "raw_sellers": [f's{n},1,6" town,"two\nlines"' for n in range(400)],
+        }
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines.get(name, [])]))
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    csv_exports.load_source_files(spark, str(tmp_path), target)
+    items, sellers = (read_source(spark, target, f"raw_{n}") for n in ("order_items", "sellers"))
+    assert len(items.inputFiles()) > 5
+    assert rows(items, "product_id") == [('6" nail',)] * 400
+    assert rows(sellers, "seller_state") == [("two\nlines",)] * 400
+
+
 def test_exports_may_have_other_names_and_no_departments(spark, source_with, tmp_path, target):
     source = source_with(
         raw_products=[product("p1", "perfumes"), product("p2", "flores")],
@@ -170,6 +188,10 @@ def record(question_id="q1", **fields):
     return {"run_id": 1, "question_id": question_id, **fields}
 
 
+def spread_or_not(fields):
+    return json.dumps(fields, indent=len(fields["tool_calls"]) % 3 or None)
+
+
 def test_the_file_layout_does_not_change_the_loaded_runs(spark, tmp_path):
     made_up = [
         record(str(n), agent_response=text, agent_result=[{"b": text, "a": n}], tool_calls=[{}] * n)
@@ -180,6 +202,11 @@ def test_the_file_layout_does_not_change_the_loaded_runs(spark, tmp_path):
         "lines": {"all.jsonl": lines.encode()},
         "zipped": {"day/all.jsonl.gz": gzip.compress(lines.encode())},
         "lines_as_json": {"all.json": lines.replace("\n", "\r\n\r\n").encode("utf-8-sig")},
+        "upper_case": {"b.JSON": lines.encode()},
+        "no_extension": {"part-00000": lines.encode(), "_SUCCESS": b"no record"},
+        "bzip2": {"g.json.bz2": bz2.compress(lines.encode())},
+        "indented": {"all.json": lines.replace("\n", "\n ").encode()},
+        "mixed": {"all.txt": "\n".join(map(spread_or_not, made_up)).encode()},
         "one_each": {
             f"{n}.json": json.dumps(r, indent=n % 3).encode() for n, r in enumerate(made_up)
         },
@@ -195,6 +222,22 @@ def test_the_file_layout_does_not_change_the_loaded_runs(spark, tmp_path):
             for r in records(loaded.select(*wanted[0]))
         ]
         assert_same_records(found, wanted)
+        assert read_table(spark, str(tmp_path / "target" / "rejected_agent_records")).isEmpty()
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_record_that_is_cut_off_takes_no_other_with_it(spark, tmp_path, target, settings, indent):
+    # A deliberately broken record, made up for the test.
+    cut_off = '{"run_id": 1, "question_id": "cut",'
+    whole = [json.dumps(record(f"q{n:03}"), indent=indent) for n in range(200)]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "a.json").write_text("\n".join([whole[0], cut_off, *whole[1:]]))
+    settings({"spark.sql.files.maxPartitionBytes": "1000"})
+    assert load_agent_runs(spark, str(tmp_path / "records"), target).count() == 200
+    assert rows(read_table(spark, f"{target}/rejected_agent_records"), "text") == [(cut_off,)]
+    if indent is None:
+        texts = record_texts(spark, str(tmp_path / "records"))
+        assert len(set(rows(texts.selectExpr("spark_partition_id()")))) > 5
 
 
 def test_a_record_may_embed_tool_input_and_leave_out_its_run(spark, tmp_path, target):
