@@ -163,7 +163,8 @@ def _sorted_rows(columns: str) -> str:
 
 
 def _cells_agree(expected: str, actual: str, tolerance: Tolerance) -> str:
-    close = tolerance.allows(f"{expected}.number", f"{actual}.number")
+    rescaled = f"({actual}.number * pow(10, abs({actual}.scale) - abs({expected}.scale)))"
+    close = tolerance.allows(f"{expected}.number", rescaled)
     return f"({expected} <=> {actual} OR {close})"
 
 

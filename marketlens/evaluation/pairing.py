@@ -64,7 +64,7 @@ def _encode(expected: Columns, actual: Columns, is_exact: bool) -> list[np.ndarr
     def encoded(cell: dict | None) -> complex:
         if cell is None or cell["number"] is None:
             return codes.setdefault(cell and ("text", cell["text"]), len(codes))
-        kind = ("number", cell["text"] if is_exact else None)
+        kind = ("number", cell["scale"], cell["text"] if is_exact else None)
         return complex(codes.setdefault(kind, len(codes)), cell["number"])
 
     return [

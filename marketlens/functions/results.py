@@ -15,8 +15,12 @@ _OBJECT = rf"\{{{_SPACE}(?:{_MEMBER}(?:,{_SPACE}{_MEMBER})*+)?+\}}{_SPACE}"
 _ARRAY = rf"\[{_SPACE}(?:{_OBJECT}(?:,{_SPACE}{_OBJECT})*+)?+\]"
 _RESULT = f"{_SPACE}{_ARRAY}{_SPACE}"
 
-# From here on, neighbouring whole numbers share one double.
-_EXACT_DOUBLE_LIMIT = float(2**53)
+# Everything up to the next number that stands outside a string, and that number.
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})'
+
+# Doubles tell all numbers apart that have up to this many digits and an exponent within the limit.
+_DOUBLE_DIGITS = 15
+_DOUBLE_EXPONENT = 300
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -28,8 +32,20 @@ def _if_result(text: str, expression: str) -> str:
     return f"CASE WHEN {_matches(text, _RESULT)} THEN {expression} END"
 
 
+def _with(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value`` computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _rows(text: str) -> str:
-    return _if_result(text, f"from_json({text}, 'array<map<string, string>>')")
+    # Spark would round a bare number to a double, so each is put in quotes first.
+    quoted = f"""regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1"$2"')"""
+    keys = "array_distinct(map_keys(r))"
+    last_value = "element_at(filter(map_entries(r), entry -> entry.key = k), -1).value"
+    without_repeats = f"map_from_arrays({keys}, transform({keys}, k -> {last_value}))"
+    parsed = f"from_json({quoted}, 'array<map<string, string>>')"
+    rows = f"transform({parsed}, r -> if(size({keys}) = size(r), r, {without_repeats}))"
+    return _if_result(text, rows)
 
 
 def is_result(text: str) -> Column:
@@ -42,8 +58,17 @@ def result_length(text: str) -> Column:
     return F.expr(_if_result(text, f"bigint(json_array_length({text}))"))
 
 
+def result_width(text: str) -> Column:
+    """The number of different keys in a result; null if ``text`` is not one."""
+    keys = f"flatten(transform({_rows(text)}, r -> map_keys(r)))"
+    return F.expr(f"bigint(array_size(array_distinct({keys})))")
+
+
 def result_rows(text: str) -> Column:
-    """A result as an array of maps from key to text, in written order; null if it is not one."""
+    """A result as an array of maps from key to text, in written order; null if it is not one.
+
+    Numbers keep their spelling. A repeated key has its first place and its last value.
+    """
     return F.expr(_rows(text))
 
 
@@ -64,19 +89,46 @@ def number_value(value: str) -> Column:
 
 
 def comparable_rows(text: str) -> Column:
-    """Like ``result_rows``, with cells as (number, text) structs that are equal if the values are.
+    """Like ``result_rows``, with cells as structs that are equal exactly if the values are.
 
-    Numbers are doubles, so 1, 1.0 and "1" are the same cell. A whole number too long for a double
-    also keeps its digits, and an id such as 12e4567, which no double can hold, stays text.
+    A number is ``number * 10 ** abs(scale)``, which serves sorting and tolerances. If a double
+    cannot tell it from its neighbours, ``text`` holds its exact digits and exponent. So 1, 1.0 and
+    "1" are the same cell. Any other value has only its ``text``.
     """
     cell = f"""
         CASE
-            WHEN v IS NULL OR NOT {_matches("v", _NUMBER)}
-                THEN struct(double(NULL) AS number, v AS text)
-            WHEN abs(double(v)) < {literal(_EXACT_DOUBLE_LIMIT)}
-                THEN struct(double(v) AS number, string(NULL) AS text)
-            WHEN abs(double(v)) < double('Infinity')
-                THEN struct(double(v) AS number, string(try_cast(v AS DECIMAL(38, 0))) AS text)
-            ELSE struct(double(NULL) AS number, v AS text)
+            WHEN v IS NULL OR NOT {_matches("v", _NUMBER)} THEN {_cell("NULL", "v")}
+            WHEN length(v) <= {_DOUBLE_DIGITS} AND NOT (contains(v, 'e') OR contains(v, 'E'))
+                THEN {_cell("v")}
+            ELSE {_with("mantissa", "substring_index(lower(v), 'e', 1)", _long_number_cell())}
         END"""
     return F.expr(f"transform({_rows(text)}, r -> transform_values(r, (k, v) -> {cell}))")
+
+
+def _cell(number: str, text: str = "NULL", scale: str = "0") -> str:
+    return f"struct(double({scale}) AS scale, double({number}) AS number, string({text}) AS text)"
+
+
+def _long_number_cell() -> str:
+    """The cell of ``v``, read from its ``mantissa`` as ``0.digits * 10 ** exponent``."""
+    from_first_digit = "ltrim('-0', replace(mantissa, '.'))"
+    decimals = "if(contains(mantissa, '.'), length(mantissa) - instr(mantissa, '.'), 0)"
+    written = "if(mantissa = v, 0, try_cast(substr(v, length(mantissa) + 2) AS DECIMAL(30, 0)))"
+    parts = f"""struct(
+        concat(if(startswith(v, '-'), '-0.', '0.'), rtrim('0', {from_first_digit}), 'e') AS stem,
+        length(rtrim('0', {from_first_digit})) AS digits,
+        {written} + (length({from_first_digit}) - {decimals}) AS exponent)"""
+    exact = "concat(n.stem, string(n.exponent))"
+    # A huge number keeps an exponent from 100 to 299, and the rest of it becomes its scale.
+    kept = "(100 + (n.exponent - 100) % 200)"
+    scale = f"(n.exponent - {kept}) * if(startswith(v, '-'), -1, 1)"
+    cell = f"""
+        CASE
+            WHEN n.digits = 0 THEN {_cell("0")}
+            WHEN n.exponent IS NULL THEN {_cell("NULL", "v")}
+            WHEN n.exponent >= {_DOUBLE_EXPONENT}
+                THEN {_cell(f"concat(n.stem, string({kept}))", exact, scale)}
+            WHEN n.digits <= {_DOUBLE_DIGITS} AND n.exponent > -{_DOUBLE_EXPONENT} THEN {_cell("v")}
+            ELSE {_cell("v", exact)}
+        END"""
+    return _with("n", parts, cell)

@@ -46,6 +46,21 @@ CASES = [
     ('[{"a": 0}]', '[{"a": 2e-9}]', None),
     ('[{"id": 9007199254740992}]', '[{"id": "9007199254740993"}]', "approximate"),
     ('[{"a": 1e20}]', '[{"a": 100000000000000000000}]', "strict"),
+    ('[{"a": 90071992547409.93}]', '[{"a": 90071992547409.94}]', "approximate"),
+    ('[{"a": 9007199254740993}]', '[{"a": 9007199254740993.0}]', "strict"),
+    ('[{"a": 1e23}]', '[{"a": 100000000000000000000000}]', "strict"),
+    ('[{"a": 0.5}]', '[{"a": 0.00500000000000000000000E+2}]', "strict"),
+    ('[{"a": 0}]', '[{"a": -0.0e999}]', "strict"),
+    ('[{"a": 0}]', '[{"a": 1e-400}]', "approximate"),
+    ('[{"a": 1e400}]', '[{"a": 2e400}]', None),
+    ('[{"a": 1e400}]', '[{"a": 1e600}]', None),
+    ('[{"a": 1e400}]', '[{"a": -1e400}]', None),
+    ('[{"a": 1e400}]', '[{"a": "1e400"}]', "strict"),
+    ('[{"a": 1e400}]', '[{"a": "Infinity"}]', None),
+    ('[{"a": -1e499}]', '[{"a": -9.99999e498}]', "approximate"),
+    ('[{"a": 1}]', '[{"a": 1, "a": 2}]', None),
+    ('[{"a": 2, "b": 3}]', '[{"a": 1, "b": 3, "a": 2}]', "strict"),
+    ('[{"k:1": "x\\": -2"}]', '[{"k:1":"x\\": -2"}]', "strict"),
     ('[{"id": "12e4567"}]', '[{"id": "13e4567"}]', None),
     ('[{"a": 100, "b": 100.001}]', '[{"x": 100.001, "y": 100}]', "column_tolerant"),
     # Sorting pairs these rows the wrong way round.
@@ -56,6 +71,14 @@ CASES = [
     ),
 ]
 
+VALUE_SETS = [
+    [0, 1],
+    [100, 100.006, 100.012, 100.018],
+    [1, 2, "x", None, 2.0001],
+    [2**53, 2**53 + 1, f"{2**53 + 1}.0", 1e23, 10**23, 10**23 + 1],
+    ["1e400", "10E+399", "1.00006e400", "-1e400", "1e-400", 0],
+]
+
 
 def stages(spark, pairs, **options):
     expected = [(number, pair[0]) for number, pair in enumerate(pairs)]
@@ -78,7 +101,7 @@ def disguised(table, rng):
 
 def random_pair(rng):
     """Small tables from few, close values, so that many pairings look plausible."""
-    values = rng.choice([[0, 1], [100, 100.006, 100.012, 100.018], [1, 2, "x", None, 2.0001]])
+    values = rng.choice(VALUE_SETS)
     keys = "abcd"[: rng.randint(1, 4)]
     domains = {key: rng.choice([values, values, values, ["x", "y", "z", None]]) for key in keys}
     expected = [
