@@ -47,20 +47,27 @@ def grade_attempts(
     )
 
 
-def apply_judgements(grades: DataFrame, rulings: DataFrame) -> DataFrame:
-    """Let the judge settle the unsettled attempts; adds ``justification``, ``unusable_rulings``.
+def rulings_by_attempt(rulings: DataFrame) -> DataFrame:
+    """Each judged attempt's final ``ruling``, and its ``passes``, ``fails``, ``unusable_rulings``.
 
     Only a verdict of exactly PASS or FAIL is usable. The latest one counts, undated ones being the
     oldest, and then the highest id.
     """
     usable = "verdict IN ('PASS', 'FAIL')"
     ruling = "struct(judged_at, judgement_id, verdict, justification)"
-    standing = rulings.groupBy(*ATTEMPT_KEY).agg(
+    return rulings.groupBy(*ATTEMPT_KEY).agg(
         *named(
             ruling=f"max(if({usable}, {ruling}, NULL))",
+            passes="count_if(verdict = 'PASS')",
+            fails="count_if(verdict = 'FAIL')",
             unusable_rulings=f"count_if(({usable}) IS NOT TRUE)",
         )
     )
+
+
+def apply_judgements(grades: DataFrame, rulings: DataFrame) -> DataFrame:
+    """Let the judge settle the unsettled attempts; adds ``justification``, ``unusable_rulings``."""
+    standing = rulings_by_attempt(rulings).drop("passes", "fails")
     applies = f"stage = '{UNSETTLED}' AND ruling IS NOT NULL"
     return (
         grades.join(standing, ATTEMPT_KEY, "left")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.evaluation import grading, judge, matching, scorecards
+from marketlens.evaluation import diagnostics, grading, judge, matching, scorecards
 from marketlens.evaluation.attempts import ATTEMPT_KEY, cells, distinct_attempts
 from marketlens.operators.diff import DEFAULT_TOLERANCE, Tolerance
 from marketlens.operators.ranking import exact_median
@@ -107,6 +107,24 @@ def judge_with_language_model(
     return replace_table(rulings.unionByName(new), f"{target}/judge_verdicts")
 
 
+def answer_regressions(spark: SparkSession, source: str) -> DataFrame:
+    """Where a model starts failing a question that it last passed, and when it recovers."""
+    return diagnostics.regressions(_graded(*_inputs(spark, source)))
+
+
+def explain_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """How each result that comparison could not settle differs from the expected one."""
+    runs, questions, _ = _inputs(spark, source)
+    return diagnostics.mismatch_causes(grading.grade_attempts(distinct_attempts(runs), questions))
+
+
+def judge_reliability(spark: SparkSession, source: str) -> DataFrame:
+    """How often the judge is unusable, contradicts itself, or agrees with other verdicts."""
+    runs, questions, rulings = _inputs(spark, source)
+    judged = distinct_attempts(runs).join(rulings, ATTEMPT_KEY, "left_semi")
+    return diagnostics.judge_reliability(grading.grade_attempts(judged, questions), rulings)
+
+
 def result_cells(spark: SparkSession, source: str) -> DataFrame:
     """All the agent's results, whatever their shapes, as one table of cells."""
     return cells(distinct_attempts(read_source(spark, source, "agent_runs")))

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import median
@@ -272,3 +273,56 @@ def test_equal_answers_share_a_call_and_failures_stay_open(spark, tmp_path):
         (None, "Passable, perhaps"): 1,
     }
     assert calls.read_text() == "...."
+
+
+def test_a_number_beyond_doubles_is_still_a_number_cell(spark, source_with):
+    source = source_with(agent_runs=[run(1, result='[{"a": 1e400, "b": "Infinity", "a": -1e400}]')])
+    cells = rows(evaluate.result_cells(spark, source), "column_name", "text_value", "number_value")
+    assert cells == [("a", None, float("-inf")), ("b", "Infinity", None)]
+
+
+def test_regressions(spark, folder, graded):
+    histories = defaultdict(list)
+    for attempt in graded:
+        if attempt["verdict"] != "UNRESOLVED" and attempt["model"] and attempt["recorded_at"]:
+            histories[attempt["model"], attempt["question_id"]].append(attempt)
+    wanted = []
+    for history in histories.values():
+        history.sort(key=lambda attempt: (attempt["recorded_at"], attempt["run_id"]))
+        run_ids = [*(attempt["run_id"] for attempt in history), None]
+        for streak in re.finditer("(?<=P)F+", "".join(a["verdict"][0] for a in history)):
+            around = {
+                "last_passed_run_id": run_ids[streak.start() - 1],
+                "failed_attempts": len(streak[0]),
+                "recovered_run_id": run_ids[streak.end()],
+            }
+            wanted.append(history[streak.start()] | around)
+    assert_holds(evaluate.answer_regressions(spark, folder), wanted)
+
+
+def test_mismatches_get_the_first_cause_that_applies(spark, source_with):
+    results = [None, "[1]", "[]", "[{}, {}]", "[{}]", '[{"a": 1, "b": 2}]', WRONG, RIGHT]
+    source = source_with(
+        golden_questions=[{"question_id": "q", "expected_result": RIGHT}, {"question_id": "open"}],
+        agent_runs=[run(-1, "open", None), *(run(n, result=r) for n, r in enumerate(results))],
+        judge_verdicts=[ruling(1, 6, "PASS")],
+    )
+    assert rows(evaluate.explain_mismatches(spark, source).drop("question_id")) == [
+        (-1, "no_expected_result", None, None, None, None),
+        (0, "no_result", 1, None, 1, None),
+        (1, "unreadable_result", 1, None, 1, None),
+        (2, "missing_rows", 1, 0, 1, 0),
+        (3, "extra_rows", 1, 2, 1, 0),
+        (4, "missing_columns", 1, 1, 1, 0),
+        (5, "extra_columns", 1, 1, 1, 2),
+        (6, "different_values", 1, 1, 1, 1),
+    ]
+
+
+def test_the_judge_is_measured_at_each_stage(spark, worked):
+    assert rows(evaluate.judge_reliability(spark, worked)) == [
+        ("judge", 5, 1, 2, 2, 2, 0.5, None),
+        ("none", 2, 2, 0, 0, 0, None, None),
+        ("strict", 1, 0, 1, 0, 0, 0.0, 0.0),
+        ("unknown_attempt", 1, 0, 1, 0, 0, 1.0, None),
+    ]
