@@ -9,7 +9,6 @@ from marketlens.functions.calendar import elapsed_days
 from marketlens.functions.expressions import literal, named
 from marketlens.models.enrich import CUSTOMER_COLUMNS, look_up
 from marketlens.models.marts import Marts, Source, open_marts
-from marketlens.operators.ranking import keep_first
 from marketlens.rules import REGION_STATES
 from marketlens.session import materialize
 
@@ -28,9 +27,11 @@ FEATURES = {
     "log_promised_days": "rint(12 * log1p(greatest(promised_days, 0))) / 12",
     "log_carrier_days": "rint(12 * log1p(greatest(promised_days - seller_handoff_days, 0))) / 12",
     "has_no_estimate": "promised_days IS NULL",
-    "is_intra_state": "(customer_state = seller_state) IS TRUE",
-    "log_weight": "rint(2 * log1p(greatest(product_weight_g, 0))) / 2",
-    "has_no_weight": "(product_weight_g > 0) IS NOT TRUE",
+    "is_intra_state": "is_intra_state",
+    "has_several_sellers": "sellers > 1",
+    "log_items": "rint(log2(greatest(items, 1)))",
+    "log_weight": "rint(2 * log1p(greatest(weight, 0))) / 2",
+    "has_no_weight": "(weight > 0) IS NOT TRUE",
     "is_peak_season": "month(purchased_at) >= 11",
     **{
         f"to_{region.lower().replace('-', '_')}": f"customer_region <=> {literal(region)}"
@@ -61,16 +62,16 @@ def predict_late_delivery(
 def order_features(marts: Marts, cutoff: datetime) -> DataFrame:
     """The ``FEATURES`` of each order to learn from (``is_training``) or to score.
 
-    An order is described by its first item's seller and product. The seller's record comes from
-    training orders only and leaves out the order's own handoff, which would give its label away.
+    An order is described by all its items: their number and weight, its slowest seller, and whether
+    every seller is in the customer's state. A seller's record comes from training orders only and
+    leaves out the order's own handoff, which would give its label away.
     """
     boundary = f"TIMESTAMP_NTZ'{cutoff.isoformat()}'"
     is_training = f"""(
         is_late IS NOT NULL AND purchased_at < {boundary} AND delivered_to_customer_at < {boundary}
     ) IS TRUE"""
     handoff = f"least(greatest(days_to_carrier, 0), {HANDOFF_CEILING_DAYS})"
-    first_items = keep_first(marts.items(), ["order_id"], "order_item_id, seller_id, product_id")
-    orders = (
+    orders = materialize(
         marts.orders(CUSTOMER_COLUMNS)
         .withColumns(
             {
@@ -89,20 +90,31 @@ def order_features(marts: Marts, cutoff: datetime) -> DataFrame:
             f"{is_training} AS is_training",
             f"if({is_training} AND days_to_carrier IS NOT NULL, {handoff}, NULL) AS handoff",
         )
-        .transform(look_up, first_items, "order_id", "seller_id", "product_id")
-        .transform(look_up, marts.products(), "product_id", "product_weight_g")
-        .transform(materialize)
+    )
+    parcels = materialize(
+        look_up(marts.items(), marts.products(), "product_id", "product_weight_g")
+        .groupBy("order_id", "seller_id")
+        .agg(*named(items="count(*)", weight="sum(greatest(product_weight_g, 0))"))
+        .join(orders, "order_id")
     )
     records = materialize(
-        orders.groupBy("seller_id")
+        parcels.groupBy("seller_id")
         .agg(*named(handoffs="count(handoff)", handoff_total="sum(handoff)"))
         .transform(look_up, marts.table("dim_sellers"), "seller_id", "seller_state")
     )
     seller_handoff_days = f"""
         (coalesce(handoff_total, 0) - coalesce(handoff, 0) + {PRIOR_ORDERS * USUAL_HANDOFF_DAYS})
-        / (coalesce(handoffs, 0) - int(handoff IS NOT NULL) + {PRIOR_ORDERS})"""
+        / (handoffs - int(handoff IS NOT NULL) + {PRIOR_ORDERS})"""
+    contents = named(
+        items="sum(items)",
+        weight="sum(weight)",
+        sellers="count(seller_id)",
+        seller_handoff_days=f"max({seller_handoff_days})",
+        is_intra_state="bool_and((customer_state = seller_state) IS TRUE)",
+    )
+    shipments = parcels.join(records, "seller_id", "left").groupBy("order_id").agg(*contents)
     return (
-        orders.join(records, "seller_id", "left")
-        .selectExpr("*", f"{seller_handoff_days} AS seller_handoff_days")
+        orders.join(shipments, "order_id", "left")
+        .fillna({"seller_handoff_days": USUAL_HANDOFF_DAYS, "is_intra_state": False, "sellers": 0})
         .select("order_id", "is_training", "is_late", *named(**FEATURES))
     )

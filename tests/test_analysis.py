@@ -176,3 +176,26 @@ def test_what_happens_after_purchase_does_not_change_a_score(spark, sample, sour
         for source in (sample, source_with(**tables))
     )
     assert after == pytest.approx(before, abs=1e-9)
+
+
+def test_a_slow_second_seller_raises_the_risk(spark, source_with):
+    def past(n, shipped, is_late):
+        arrived = "2017-06-30" if is_late else "2017-06-20"
+        return order(f"o{n}", "2017-06-01", shipped=shipped, delivered=arrived, estimated=due)
+
+    due, slow = "2017-06-25", range(0, 60, 2)
+    source = source_with(
+        raw_orders=[
+            *(past(n, "2017-06-19", n % 10 > 0) for n in slow),
+            *(past(n + 1, "2017-06-02", n % 10 == 0) for n in slow),
+            *(order(name, "2018-06-01", estimated="2018-06-25") for name in ("mixed", "quick")),
+        ],
+        raw_order_items=[
+            *(item(f"o{n}", seller="slow" if n in slow else "fast") for n in range(60)),
+            *(item(name, number=1, seller="fast") for name in ("mixed", "quick")),
+            item("mixed", number=2, seller="slow"),
+            item("quick", number=2, seller="fast"),
+        ],
+    )
+    risk = dict(rows(predict_late_delivery(spark, source), "order_id", "late_probability"))
+    assert risk["mixed"] > 0.5 > risk["quick"]
