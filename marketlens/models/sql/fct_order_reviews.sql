@@ -1 +1 @@
-SELECT * FROM reviews_deduped
+SELECT * EXCLUDE (review_comment_title, review_comment_message) FROM reviews_deduped

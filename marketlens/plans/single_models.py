@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.models import enrich
 from marketlens.models.marts import DerivedMarts, StoredMarts
-from marketlens.models.staging import staged
+from marketlens.models.staging import REVIEW_KEY, staged
 from marketlens.session import output_folder
 from marketlens.sources.tables import SourceFolder
 
@@ -80,6 +80,11 @@ def stg_order_reviews(spark: SparkSession, source: str) -> DataFrame:
     return staged(SourceFolder(spark, source), "stg_order_reviews")
 
 
+def stg_category_translation(spark: SparkSession, source: str) -> DataFrame:
+    """Each source-language category with its English name, if it has one."""
+    return staged(SourceFolder(spark, source), "stg_category_translation")
+
+
 def stg_products(spark: SparkSession, source: str) -> DataFrame:
     """Products with their English category name."""
     return staged(SourceFolder(spark, source), "stg_products")
@@ -111,5 +116,17 @@ def order_items_enriched(spark: SparkSession, source: str) -> DataFrame:
 
 
 def reviews_deduped(spark: SparkSession, source: str) -> DataFrame:
-    """The earliest record of each review and order, with sentiment and order fields."""
-    return DerivedMarts(spark, SourceFolder(spark, source)).enriched("fct_order_reviews")
+    """The earliest record of each review and order, with its text, sentiment and order fields."""
+    reviews, orders = stg_order_reviews(spark, source), stg_orders(spark, source)
+    return enrich.reviews_deduped(reviews, orders, *enrich.REVIEW_COMMENTS)
+
+
+def review_comments(spark: SparkSession, source: str) -> DataFrame:
+    """The title and message of each review that counts and has any, and if its order was late."""
+    orders = enrich.order_measures(stg_orders(spark, source))
+    return (
+        enrich.earliest_reviews(stg_order_reviews(spark, source), *enrich.REVIEW_COMMENTS)
+        .where(" OR ".join(f"{column} <> ''" for column in enrich.REVIEW_COMMENTS))
+        .transform(enrich.look_up, orders, "order_id", "is_late")
+        .select(*REVIEW_KEY, "review_score", *enrich.REVIEW_COMMENTS, "is_late")
+    )

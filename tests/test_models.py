@@ -25,6 +25,8 @@ STEPS = [
     "orders_enriched",
     "order_items_enriched",
     "reviews_deduped",
+    "review_comments",
+    "stg_category_translation",
 ]
 
 
@@ -138,3 +140,19 @@ def test_the_earliest_record_of_each_review_and_order_counts(spark, source_with)
         ("r1", "o2", 5),
         ("r2", "o2", 3),
     ]
+
+
+def test_only_the_text_of_the_review_that_counts_is_shown(spark, source_with):
+    source = source_with(
+        raw_order_reviews=[
+            review("tie", "o", message="b"),
+            review("tie", "o", message=" a\n"),
+            review("tie", "o"),
+            review("silent", "o", created="2018-01-01", message=""),
+            review("silent", "o", created="2018-01-02", message="too late"),
+        ]
+    )
+    columns = ("review_id", "review_comment_message")
+    deduped = single_models.reviews_deduped(spark, source)
+    assert rows(deduped, *columns) == [("silent", ""), ("tie", " a\n")]
+    assert rows(single_models.review_comments(spark, source), *columns) == [("tie", " a\n")]
