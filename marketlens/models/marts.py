@@ -12,7 +12,7 @@ from marketlens.models.catalog import FACTS, MARTS
 from marketlens.models.dates import dim_dates
 from marketlens.models.staging import REVIEW_KEY, staged
 from marketlens.period import Period
-from marketlens.sources.storage import exists, read_table, replace_table
+from marketlens.sources.storage import current_version, exists, read_table, replace_table
 from marketlens.sources.tables import SourceFolder, Tables
 
 DEPARTMENTS = "category_departments"
@@ -34,6 +34,10 @@ class Marts(ABC):
     # Where the marts are stored, if they are.
     folder: str | None = None
 
+    def names(self) -> list[str]:
+        """The marts that there are."""
+        return list(MARTS)
+
     @abstractmethod
     def table(self, name: str) -> DataFrame:
         """One mart with all its rows and exactly its documented columns."""
@@ -167,6 +171,9 @@ class StoredMarts(Marts):
             self._opened[name] = replace_table(rows, path)
         return self.table(name)
 
+    def names(self) -> list[str]:
+        return [name for name in MARTS if current_version(self._spark, f"{self.folder}/{name}")]
+
     def table(self, name: str) -> DataFrame:
         return self._read(name).drop(*_UNLISTED.get(name, ()))
 

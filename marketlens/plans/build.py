@@ -75,11 +75,16 @@ def build_warehouse(spark: SparkSession, source: str, target: str | None = None)
     for name, model in staging_models(sources).items():
         model.createOrReplaceTempView(name)
     warehouse = StoredMarts(spark, target)
-    built = store_marts(spark, sources, warehouse, MARTS)
-    side_by_side(
+    built = side_by_side(
         spark,
         {
+            "marts": lambda: store_marts(spark, sources, warehouse, MARTS),
             "staging tests": lambda: staging_test_report(spark, source, target),
+        },
+    )["marts"]
+    side_by_side(
+        spark,
+        {
             "mart tests": lambda: _test_marts(built, target),
             "catalog": lambda: publish_catalog(spark, warehouse, target),
         },

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructField, StructType
 
 from marketlens.models.catalog import MARTS
 from marketlens.models.marts import Source, open_marts
-from marketlens.session import literal_rows, output_folder
+from marketlens.session import in_session, isolated_session, literal_rows, output_folder
 from marketlens.sources.storage import replace_table
 
 CATALOG = "mart_catalog"
@@ -21,32 +21,41 @@ TOTAL_GMV = """
 
 
 def register_marts(spark: SparkSession, source: Source) -> None:
-    """Make the eight marts, and nothing that they are built from, temporary views.
+    """Make the marts that exist, and nothing that they are built from, temporary views.
 
     Each column carries its meaning as a comment, so ``DESCRIBE`` explains a mart.
     """
     marts = open_marts(spark, source)
-    for name, spec in MARTS.items():
-        mart = marts.table(name)
+    for name in marts.names():
+        mart, spec = marts.table(name), MARTS[name]
         commented = [
             StructField(field.name, field.dataType, metadata={"comment": spec.columns[field.name]})
             for field in mart.schema
         ]
-        mart.to(StructType(commented)).createOrReplaceTempView(name)
+        in_session(spark, mart.to(StructType(commented))).createOrReplaceTempView(name)
 
 
-def sql_over_marts(spark: SparkSession, source: Source, statement: str = TOTAL_GMV) -> DataFrame:
-    """Answer a SQL statement that names the marts; by default, total GMV."""
-    register_marts(spark, source)
-    return spark.sql(statement)
+def sql_over_marts(
+    spark: SparkSession, source: Source, statement: str = TOTAL_GMV, with_catalog: bool = False
+) -> DataFrame:
+    """Answer a SQL statement that names the marts, and the catalog if asked; by default, total GMV.
+
+    It runs in a session of its own, which has the caller's settings but none of the caller's views.
+    """
+    analyst = isolated_session(spark)
+    marts = open_marts(spark, source)
+    register_marts(analyst, marts)
+    if with_catalog:
+        describe_marts(analyst, marts).createOrReplaceTempView(CATALOG)
+    return analyst.sql(statement)
 
 
 def describe_marts(spark: SparkSession, source: Source) -> DataFrame:
     """The type and meaning of every mart column. Names and types come from the marts themselves."""
     marts = open_marts(spark, source)
     rows = (
-        (name, column, data_type, spec.description, spec.columns[column])
-        for name, spec in MARTS.items()
+        (name, column, data_type, MARTS[name].description, MARTS[name].columns[column])
+        for name in marts.names()
         for column, data_type in marts.table(name).dtypes
     )
     return literal_rows(spark, rows, CATALOG_SCHEMA)

@@ -35,6 +35,26 @@ def session_builder(app_name: str = "marketlens") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, but without its temporary views."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the same application."""
+    name = f"marketlens_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: ``spark.checkpoint.dir``.
 

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql
@@ -84,19 +86,27 @@ def test_total_gmv_statement_matches_its_sql(spark, any_source):
     assert_matches_sql(total, any_source, crosscheck_sql("sql_over_marts"))
 
 
-def test_free_sql_sees_the_marts_and_nothing_else(spark, source_with):
-    analyst = spark.newSession()
+def test_free_sql_sees_the_marts_and_nothing_else(spark, source_with, settings):
+    spark.range(1).createOrReplaceTempView("stg_order_reviews")
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    ask = partial(serve.sql_over_marts, spark, source_with(**clean_marketplace()))
     statement = """
         SELECT year_quarter, sum(tov_amount)
         FROM fct_order_items JOIN dim_dates ON date_day = date(purchased_at_sao_paulo)
         GROUP BY year_quarter"""
-    quarters = serve.sql_over_marts(analyst, source_with(**clean_marketplace()), statement)
-    assert rows(quarters) == [("2017-Q2", amount(11)), ("2018-Q1", amount(11))]
-    assert {row.viewName for row in analyst.sql("SHOW VIEWS").collect()} == set(MARTS)
-    comments = dict(rows(analyst.sql("DESCRIBE dim_sellers"), "col_name", "comment"))
+    assert rows(ask(statement)) == [("2017-Q2", amount(11)), ("2018-Q1", amount(11))]
+    assert {row.viewName for row in ask("SHOW VIEWS").collect()} == set(MARTS)
+    assert not spark.catalog.tableExists("fct_orders")
+    assert rows(ask("SELECT current_timezone()")) == [("Asia/Tokyo",)]
+    comments = dict(rows(ask("DESCRIBE dim_sellers"), "col_name", "comment"))
     assert comments == MARTS["dim_sellers"].columns
 
 
+def test_free_sql_serves_a_partly_built_warehouse(spark, messy, target):
+    assert build.build_gated(spark, messy, target).failed_tests["fct_orders"] is None
+    assert rows(serve.sql_over_marts(spark, target, "SELECT count(*) FROM dim_sellers")) == [(40,)]
+
+
 def test_the_catalog_describes_every_column_as_built(spark, messy, messy_warehouse):
     warehouse = open_marts(spark, messy_warehouse)
     built = sorted((name, *column) for name in MARTS for column in warehouse.table(name).dtypes)
