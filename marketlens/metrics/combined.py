@@ -1,32 +1,45 @@
 """Many metrics side by side, from one pass over the orders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import named
 from marketlens.metrics import delivery, facts, orders, revenue, reviews
 from marketlens.metrics.cut import OVERALL, Cut, measure
+from marketlens.metrics.subtotals import Subtotals, adds_up
 from marketlens.models.marts import Marts
 
+_ORDER_MEASURES = (
+    revenue.SALES,
+    revenue.ORDER_VALUE,
+    orders.ORDER_COUNTS,
+    delivery.delivery_measures(),
+    reviews.SATISFACTION,
+    reviews.COVERAGE,
+)
+
 
+@adds_up(*_ORDER_MEASURES, counted="placed_orders")
 def order_metrics(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """Order value, order counts, delivery performance, satisfaction and review coverage.
 
     Items and reviews are reduced to one row per order before they are joined, so neither weights
     the other, and each table is read once however many of the metrics are used.
     """
+    return measure(_orders_in_full(marts, cut), cut, *_ORDER_MEASURES)
+
+
+def order_subtotals(marts: Marts, by: Sequence[str]) -> Subtotals:
+    """The daily totals behind ``order_metrics`` and each of the metrics in it."""
+    return Subtotals.of(_orders_in_full(marts, Cut(by)), by, *_ORDER_MEASURES)
+
+
+def _orders_in_full(marts: Marts, cut: Cut) -> DataFrame:
     rows = facts.orders(marts, cut, *orders.STATUS_COLUMNS, *delivery.DELIVERY_COLUMNS)
     if not facts.item_columns(cut):
         baskets = marts.items(period=cut.period).groupBy("order_id")
         rows = rows.join(baskets.agg(*named(**facts.ITEM_TOTALS)), "order_id", "left")
     sold = {name: F.expr(f"if(is_completed, {name}, NULL)") for name in facts.ITEM_TOTALS}
-    return measure(
-        rows.withColumns(sold).join(reviews.reviews_by_order(marts, cut), "order_id", "left"),
-        cut,
-        revenue.SALES,
-        revenue.ORDER_VALUE,
-        orders.ORDER_COUNTS,
-        delivery.delivery_measures(),
-        reviews.SATISFACTION,
-        reviews.COVERAGE,
-    )
+    return rows.withColumns(sold).join(reviews.reviews_by_order(marts, cut), "order_id", "left")

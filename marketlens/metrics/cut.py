@@ -37,6 +37,11 @@ class Cut:
         """The columns that identify a row of the result."""
         return [*(("grain", "period_start") if self.grains else ()), *self.by]
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether orders without a purchase date are left out."""
+        return self.period is not None or (bool(self.grains) and ALL not in self.grains)
+
     def and_by(self, *dimensions: str) -> Cut:
         """The same cut, split further."""
         return replace(self, by=tuple(dict.fromkeys([*self.by, *dimensions])))

@@ -7,6 +7,7 @@ from marketlens.functions.expressions import named, ratio
 from marketlens.metrics import facts
 from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
 from marketlens.metrics.revenue import sales
+from marketlens.metrics.subtotals import adds_up
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import over, share_of_total
 from marketlens.rules import OUTLIER_DELIVERY_DAYS
@@ -47,6 +48,7 @@ def delivery_measures(outlier_days: int = OUTLIER_DELIVERY_DAYS) -> Measures:
     )
 
 
+@adds_up(delivery_measures(), counted="delivered_orders")
 def delivery_performance(
     marts: Marts, cut: Cut = OVERALL, outlier_days: int = OUTLIER_DELIVERY_DAYS
 ) -> DataFrame:

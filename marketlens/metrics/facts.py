@@ -13,6 +13,7 @@ from marketlens.functions.expressions import literal, named
 from marketlens.metrics.cut import Cut
 from marketlens.models.enrich import IS_INTRA_STATE
 from marketlens.models.marts import Marts
+from marketlens.session import materialize
 
 # Dimensions that can differ between the items of an order, with the item column behind each.
 ITEM_DIMENSIONS = {
@@ -56,7 +57,7 @@ def orders(marts: Marts, cut: Cut, *columns: str) -> DataFrame:
     wanted = _order_columns(cut, columns)
     if item_columns(cut):
         return _lines(_item_rows(marts, cut), marts, cut, wanted, carried=[])
-    return _labelled(_order_rows(marts, cut, wanted), cut)
+    return labelled(_order_rows(marts, cut, wanted), cut)
 
 
 def completed_orders(marts: Marts, cut: Cut, *columns: str) -> DataFrame:
@@ -74,10 +75,49 @@ def sold_lines(marts: Marts, cut: Cut, *columns: str) -> DataFrame:
     """Item totals for each completed order and value of the cut's item dimensions."""
     wanted = _order_columns(cut, ("is_completed", *columns))
     rows = _item_rows(marts, cut)
-    carried = wanted if set(wanted) <= set(rows.columns) else []
+    carried = wanted if carries_order(rows, cut, *wanted) else []
     return _lines(rows, marts, cut, wanted, carried).where("is_completed")
 
 
+def sold_lines_with(
+    marts: Marts, cut: Cut, by_order: DataFrame, *columns: str, **totals: str
+) -> DataFrame:
+    """Like ``sold_lines``, with the columns of ``by_order`` and further ``totals`` of the items.
+
+    The orders are put together first, so the items meet them in a single join. Spark splits a hot
+    order there because the lines are then grouped by a key that needs a new shuffle in any case.
+    """
+    wanted = _order_columns(cut, ("is_completed", *columns))
+    completed = _order_rows(marts, cut, wanted).where("is_completed")
+    sold = materialize(completed.join(by_order, "order_id", "left"))
+    items = labelled(_item_rows(marts, cut).drop(*wanted).join(sold, "order_id"), cut)
+    shared = dict.fromkeys([*sold.drop("order_id").columns, "purchase_date", *cut.by])
+    order = F.col("order_id").cast("binary").alias("order_key")
+    return items.groupBy(order, *shared).agg(*named(**ITEM_TOTALS, **totals))
+
+
+def of_completed_orders(
+    marts: Marts, cut: Cut, rows: DataFrame, *keys: str, **totals: str
+) -> DataFrame:
+    """Those ``rows`` of a fact that belong to completed orders, dated and labelled for the cut.
+
+    Given ``totals``, the rows are first reduced to those for each order and value of ``keys``. The
+    orders are joined only if the fact does not carry all that the cut needs.
+    """
+    wanted = _order_columns(cut, ("is_completed",))
+    carried = wanted if carries_order(rows, cut, *wanted) and not item_columns(cut) else []
+    if totals:
+        rows = rows.groupBy("order_id", *keys, *carried).agg(*named(**totals))
+    if carried:
+        return labelled(rows, cut).where("is_completed")
+    return rows.drop(*wanted).join(completed_orders(marts, cut), "order_id")
+
+
+def carries_order(rows: DataFrame, cut: Cut, *columns: str) -> bool:
+    """Whether a fact already has its order's ``columns`` and those behind the cut."""
+    return set(_order_columns(cut, columns)) <= set(rows.columns)
+
+
 def _lines(
     items: DataFrame, marts: Marts, cut: Cut, wanted: list[str], carried: list[str]
 ) -> DataFrame:
@@ -123,12 +163,13 @@ def _item_rows(marts: Marts, cut: Cut) -> DataFrame:
 
 def _with_order(rows: DataFrame, marts: Marts, cut: Cut, wanted: list[str]) -> DataFrame:
     """Join the orders, unless the rows come from a stored fact that carries all that is wanted."""
-    if not set(wanted) <= set(rows.columns):
+    if not carries_order(rows, cut, *wanted):
         rows = rows.drop(*wanted).join(_order_rows(marts, cut, wanted), "order_id")
-    return _labelled(rows, cut)
+    return labelled(rows, cut)
 
 
-def _labelled(rows: DataFrame, cut: Cut) -> DataFrame:
+def labelled(rows: DataFrame, cut: Cut) -> DataFrame:
+    """Rows that carry their order's columns, within the cut's period and with its dimensions."""
     labels = {
         "region": f"coalesce(customer_region, {literal(rules.UNKNOWN_REGION)})",
         "delivery": "nvl2(is_late, if(is_late, 'late', 'on_time'), 'not_evaluated')",

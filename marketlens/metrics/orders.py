@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.metrics import facts
 from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
+from marketlens.metrics.subtotals import adds_up
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import share_of_total
 
@@ -18,6 +19,7 @@ ORDER_COUNTS = Measures(
 )
 
 
+@adds_up(ORDER_COUNTS, counted="placed_orders")
 def order_counts(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """``placed_orders``, ``completed_orders``, ``canceled_orders`` and ``cancellation_rate``.
 

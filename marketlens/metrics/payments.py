@@ -39,14 +39,17 @@ def payment_mix(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
 
     An order paid in two ways counts under both, so ``order_share`` can add up to more than 1.
     """
-    types_used = (
-        marts.payments(cut.period)
-        .groupBy("order_id", "payment_type")
-        .agg(*named(payments="count(*)", paid_amount="sum(payment_value)"))
-        .withColumn("place", F.expr(f"row_number() {over(['order_id'], 'payment_type')}"))
+    types_used = facts.of_completed_orders(
+        marts,
+        cut,
+        marts.payments(cut.period),
+        "payment_type",
+        payments="count(*)",
+        paid_amount="sum(payment_value)",
     )
+    place = F.expr(f"row_number() {over(['order_id', *cut.by], 'payment_type')}")
     totals = add_up(
-        types_used.join(facts.completed_orders(marts, cut), "order_id"),
+        types_used.withColumn("place", place),
         cut.and_by("payment_type"),
         payments="sum(payments)",
         orders="count(*)",
@@ -67,10 +70,10 @@ def installments(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     cards = (
         marts.payments(cut.period)
         .where(_CARD_WITH_INSTALLMENTS)
-        .selectExpr("order_id", "payment_installments AS installments")
+        .withColumnRenamed("payment_installments", "installments")
     )
     counts = add_up(
-        cards.join(facts.completed_orders(marts, cut), "order_id"),
+        facts.of_completed_orders(marts, cut, cards),
         cut.and_by("installments"),
         payments="count(*)",
     )
@@ -86,14 +89,14 @@ def installments(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
 
 def multi_payment_rate(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """How many ``paid_orders`` have several payment records, and how many several types."""
-    paid = (
-        marts.payments(cut.period)
-        .groupBy("order_id")
-        .agg(
-            *named(many_records="count(*) > 1", many_types="min(payment_type) < max(payment_type)")
-        )
+    paid = facts.of_completed_orders(
+        marts,
+        cut,
+        marts.payments(cut.period),
+        many_records="count(*) > 1",
+        many_types="min(payment_type) < max(payment_type)",
     )
-    return measure(paid.join(facts.completed_orders(marts, cut), "order_id"), cut, SPLIT_PAYMENTS)
+    return measure(paid, cut, SPLIT_PAYMENTS)
 
 
 def large_order_installments(

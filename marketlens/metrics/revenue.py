@@ -8,6 +8,7 @@ from marketlens.functions.calendar import ALL
 from marketlens.functions.expressions import money, named
 from marketlens.metrics import facts
 from marketlens.metrics.cut import OVERALL, Cut, Measures, measure
+from marketlens.metrics.subtotals import adds_up
 from marketlens.models.marts import Marts
 from marketlens.operators.series import fill_periods, period_growth
 
@@ -30,18 +31,20 @@ BASKETS = Measures(
 )
 
 
+@adds_up(SALES, counted="items")
 def sales(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """``items``, ``gmv``, ``freight``, ``tov``, ``avg_item_value`` and ``freight_ratio``.
 
     GMV, the default meaning of revenue, is the sum of item prices. Total order value (TOV) adds
     freight, over the items that have both amounts.
     """
-    if not facts.item_columns(cut):
+    if not facts.item_columns(cut) and not facts.carries_order(marts.items(), cut, "is_completed"):
+        # The join needs a shuffle by order anyway, which adding the items up first makes smaller.
         return measure(facts.sold_lines(marts, cut), cut, SALES)
-    # With no orders to count, grouping items by order and attribute would only add a shuffle.
     return measure(facts.sold_items(marts, cut), cut, replace(SALES, totals=facts.ITEM_TOTALS))
 
 
+@adds_up(ORDER_VALUE, SALES, counted="items")
 def order_value(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """The columns of ``sales``, the ``orders`` with those items, and ``aov``: GMV per order."""
     return measure(facts.sold_lines(marts, cut), cut, ORDER_VALUE, SALES)
@@ -58,9 +61,11 @@ def gmv_growth(marts: Marts, cut: Cut) -> DataFrame:
 
 def basket_composition(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """How many completed ``orders`` with items hold several items, or items of several sellers."""
-    baskets = (
-        marts.items(period=cut.period)
-        .groupBy("order_id")
-        .agg(*named(many_items="count(*) > 1", many_sellers="min(seller_id) < max(seller_id)"))
+    baskets = facts.of_completed_orders(
+        marts,
+        cut,
+        marts.items(period=cut.period),
+        many_items="count(*) > 1",
+        many_sellers="min(seller_id) < max(seller_id)",
     )
-    return measure(baskets.join(facts.completed_orders(marts, cut), "order_id"), cut, BASKETS)
+    return measure(baskets, cut, BASKETS)

@@ -1,5 +1,7 @@
 """Satisfaction: what reviews say. A review takes the date of its order's purchase."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from marketlens.functions.business import score_label
 from marketlens.functions.expressions import named
 from marketlens.metrics import facts
 from marketlens.metrics.cut import OVERALL, Cut, Measures, add_up, measure
+from marketlens.metrics.subtotals import adds_up
 from marketlens.models.marts import Marts
 from marketlens.operators.ranking import share_of_total
 
@@ -39,12 +42,19 @@ def reviews_by_order(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     return marts.reviews(cut.period).groupBy("order_id").agg(*totals)
 
 
+@adds_up(SATISFACTION, counted="reviews")
 def satisfaction(marts: Marts, cut: Cut = OVERALL, completed_only: bool = False) -> DataFrame:
     """``csat``, ``dissatisfaction_rate`` and ``mean_score`` over the scored ``reviews``.
 
     CSAT is the share of ``positive_reviews``, not a mean. Orders of any status count by default,
     since a canceled order is as much an experience as a delivered one.
     """
+    reviews = marts.reviews(cut.period)
+    # A review with a purchase date is of a known order, so a dated cut need not look that up.
+    if cut.is_dated and facts.carries_order(reviews, cut) and not facts.item_columns(cut):
+        counted = reviews.where("is_completed") if completed_only else reviews
+        scored = facts.labelled(counted.where("review_score IS NOT NULL"), cut)
+        return measure(scored, cut, replace(SATISFACTION, totals=_REVIEW_TOTALS))
     orders = facts.completed_orders(marts, cut) if completed_only else facts.orders(marts, cut)
     scored = reviews_by_order(marts, cut).where("reviews > 0")
     return measure(scored.join(orders, "order_id"), cut, SATISFACTION)

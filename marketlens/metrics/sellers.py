@@ -1,18 +1,28 @@
 """Sellers: who is active, and how much of the revenue depends on how few."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import in_period
 from marketlens.functions.expressions import money, named, ratio
 from marketlens.metrics import facts
-from marketlens.metrics.cut import OVERALL, Cut, count_distinct, measure, summarise
+from marketlens.metrics.cut import OVERALL, Cut, Measures, count_distinct, measure
 from marketlens.metrics.delivery import DELIVERY_COLUMNS, delivery_measures
 from marketlens.metrics.revenue import ORDER_VALUE, SALES, order_value, sales
 from marketlens.metrics.reviews import SATISFACTION, reviews_by_order
 from marketlens.models.marts import Marts
-from marketlens.operators.ranking import running_totals
+from marketlens.operators.ranking import over, running_totals
+from marketlens.operators.series import calendar
+from marketlens.period import Period
+
+_IS_MISSED = "if(is_delivered, delivered_to_carrier_at > shipping_limit_at, NULL)"
+DEADLINES = Measures(
+    totals={"_due_items": f"count({_IS_MISSED})", "_missed_items": f"count_if({_IS_MISSED})"},
+    ratios={"missed_deadline_rate": ("_missed_items", "_due_items")},
+)
 
 
 def active_sellers(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
@@ -62,22 +72,74 @@ def seller_concentration(
     )
 
 
+def seller_attrition(marts: Marts, period: Period, top_pct: int = 10) -> DataFrame:
+    """For each quarter of ``period`` and each ``movement``: the ``sellers`` and their ``gmv``.
+
+    A seller is ``retained`` if active in the quarter and the one before, ``lost`` if only in the
+    one before, ``new`` if never active earlier, and else ``returned``. ``previous_gmv`` is their GMV
+    in the quarter before, and ``top_sellers`` and ``top_previous_gmv`` cover those among its best
+    ``top_pct`` percent.
+    """
+    by_quarter = Cut(grains=["quarter"])
+    sold = sales(marts, by_quarter.and_by("seller_id")).select(*by_quarter.keys, "seller_id", "gmv")
+    is_top = f"running_sellers <= total_sellers * {top_pct:d} DIV 100"
+    # Each active quarter of a seller is seen twice: as itself, and from the quarter after it.
+    both_views = f"""stack(2,
+        period_start, gmv, NULL, NULL,
+        add_months(period_start, 3), NULL, gmv, if({is_top}, gmv, NULL)
+    ) AS (period_start, gmv, previous_gmv, top_previous_gmv)"""
+    amounts = ("gmv", "previous_gmv", "top_previous_gmv")
+    movement = f"""
+        CASE
+            WHEN gmv IS NULL THEN 'lost'
+            WHEN previous_gmv IS NOT NULL THEN 'retained'
+            WHEN period_start = min(period_start) {over(["seller_id"])} THEN 'new'
+            ELSE 'returned'
+        END"""
+    moves = (
+        _from_the_top(sold, by_quarter)
+        .selectExpr("seller_id", both_views)
+        .repartition("seller_id")
+        .groupBy("seller_id", "period_start")
+        .agg(*named(**{name: f"max({name})" for name in amounts}))
+        .withColumn("movement", F.expr(movement))
+    )
+    every_row = calendar(sold.sparkSession, period, "quarter").selectExpr(
+        "period_start", "explode(array('retained', 'lost', 'new', 'returned')) AS movement"
+    )
+    gmv, previous_gmv, top_previous_gmv = (money(f"sum({name})").alias(name) for name in amounts)
+    sellers, top_sellers = named(sellers="count(seller_id)", top_sellers="count(top_previous_gmv)")
+    return (
+        moves.unionByName(every_row, allowMissingColumns=True)
+        .where(in_period("period_start", period))
+        .groupBy(F.col("period_start").alias("quarter_start"), "movement")
+        .agg(sellers, gmv, previous_gmv, top_sellers, top_previous_gmv)
+    )
+
+
 def seller_service(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
-    """Each seller's order value, with the delivery performance and satisfaction of those orders.
+    """Each seller's order value and missed deadlines, with the delivery and satisfaction figures.
 
-    A completed order weighs once for a seller, however many of its items are theirs.
+    For those, a completed order weighs once for a seller, however many of its items are theirs.
     """
     by_seller = cut.and_by("seller_id")
-    lines = facts.sold_lines(marts, by_seller, *DELIVERY_COLUMNS)
-    reviewed = lines.join(reviews_by_order(marts, cut), "order_id", "left")
-    return measure(reviewed, by_seller, ORDER_VALUE, SALES, delivery_measures(), SATISFACTION)
+    lines = facts.sold_lines_with(
+        marts,
+        by_seller,
+        reviews_by_order(marts, cut),
+        *DELIVERY_COLUMNS,
+        "delivered_to_carrier_at",
+        **DEADLINES.totals,
+    )
+    deadlines = replace(DEADLINES, totals={name: f"sum({name})" for name in DEADLINES.totals})
+    definitions = (ORDER_VALUE, SALES, delivery_measures(), SATISFACTION, deadlines)
+    return measure(lines, by_seller, *definitions)
 
 
 def missed_deadlines(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     """``missed_deadline_rate``: the delivered items that reached the carrier after their limit."""
     items = facts.sold_items(marts, cut, "is_delivered", "delivered_to_carrier_at")
-    missed = "avg(int(delivered_to_carrier_at > shipping_limit_at))"
-    return summarise(items.where("is_delivered"), cut, missed_deadline_rate=missed)
+    return measure(items.where("is_delivered"), cut, DEADLINES)
 
 
 def _from_the_top(sellers: DataFrame, cut: Cut) -> DataFrame:

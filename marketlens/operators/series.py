@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import period_start
@@ -28,6 +28,12 @@ def period_starts(period: Period, grain: str) -> Column:
     )
 
 
+def calendar(spark: SparkSession, period: Period, grain: str) -> DataFrame:
+    """One row for each ``period_start`` in ``period``."""
+    starts = F.explode(period_starts(period, grain)).alias("period_start")
+    return spark.range(1, numPartitions=1).select(starts)
+
+
 def fill_periods(
     series: DataFrame, period: Period, grain: str, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -68,8 +74,7 @@ def align_series(period: Period, grain: str, *series: DataFrame) -> DataFrame:
     Each has ``period_start`` and value columns of its own, and was aggregated separately, so the
     rows behind one never weight another.
     """
-    calendar = series[0].sparkSession.range(1, numPartitions=1)
-    aligned = calendar.select(F.explode(period_starts(period, grain)).alias("period_start"))
+    aligned = calendar(series[0].sparkSession, period, grain)
     for values in series:
         aligned = aligned.join(values, "period_start", "left")
     return aligned

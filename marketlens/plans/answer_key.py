@@ -5,8 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.results import result_length
+from marketlens.metrics.combined import order_subtotals
+from marketlens.metrics.subtotals import SummarisedMarts
 from marketlens.models.catalog import FACTS
-from marketlens.models.marts import Marts, StoredMarts, open_marts
+from marketlens.models.marts import Marts, open_marts
 from marketlens.plans.build import store_marts
 from marketlens.questions.standard import QUESTIONS, Answer
 from marketlens.session import literal_rows, output_folder, side_by_side
@@ -15,6 +17,9 @@ from marketlens.sources.schemas import SCHEMAS
 from marketlens.sources.storage import next_version_folder, replace_table
 from marketlens.sources.tables import SourceFolder
 
+# Daily subtotals by these dimensions answer three quarters of the questions.
+_SHARED_DIMENSIONS = (["region", "day_of_week"], ["category"], ["department"], ["is_intra_state"])
+
 
 def answer_golden_questions(
     spark: SparkSession, source: str, target: str | None = None
@@ -27,11 +32,12 @@ def answer_golden_questions(
     ``expected_results``, one file per question, for people to read and edit.
     """
     target = output_folder(spark, target)
-    marts = open_marts(spark, source)
-    if marts.folder is None:
-        marts = StoredMarts(spark, f"{target}/marts")
+    warehouse = open_marts(spark, source).folder
+    marts = SummarisedMarts(spark, warehouse or f"{target}/marts")
+    if warehouse is None:
         needed = [*FACTS, "dim_customers", "dim_products"]
         store_marts(spark, SourceFolder(spark, source), marts, needed)
+    add_shared_subtotals(spark, marts)
 
     jobs = {str(q.number): partial(_as_json, spark, marts, q.answer) for q in QUESTIONS if q.answer}
     results = side_by_side(spark, jobs)
@@ -53,6 +59,12 @@ def answer_golden_questions(
     )
 
 
+def add_shared_subtotals(spark: SparkSession, marts: SummarisedMarts) -> None:
+    """Compute the subtotals that several questions need, so that those read no fact."""
+    jobs = {str(by): partial(order_subtotals, marts, by) for by in _SHARED_DIMENSIONS}
+    marts.subtotals += side_by_side(spark, jobs).values()
+
+
 def _as_json(spark: SparkSession, marts: Marts, answer: Answer) -> str:
     """An answer as one JSON array. Its rows are regions, categories or periods, so they are few."""
     rows = "sort_array(collect_list(struct(*)))"

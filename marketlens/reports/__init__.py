@@ -36,6 +36,7 @@ BUSINESS_REPORTS = (
     sellers.active_sellers,
     sellers.seller_revenue,
     sellers.seller_concentration,
+    sellers.seller_attrition,
     sellers.seller_scorecard,
     customers.unique_customers,
     customers.new_and_returning_customers,

@@ -7,6 +7,10 @@ from marketlens.functions.expressions import money
 from marketlens.metrics import sellers
 from marketlens.metrics.cut import Cut
 from marketlens.models.marts import Source, open_marts
+from marketlens.period import Period
+
+# The whole quarters of the reporting window that follow a whole quarter of it.
+COMPARABLE_QUARTERS = Period.months(2017, 4, count=15)
 
 
 def active_sellers(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,13 +31,19 @@ def seller_concentration(spark: SparkSession, source: Source) -> DataFrame:
     return quarters.select(period, "*").drop(*cut.keys)
 
 
+def seller_attrition(
+    spark: SparkSession, source: Source, period: Period = COMPARABLE_QUARTERS
+) -> DataFrame:
+    """How many sellers joined, stayed, came back or left in each quarter, and with what GMV."""
+    return sellers.seller_attrition(open_marts(spark, source), period)
+
+
 def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """One line for every listed seller: revenue, fulfilment speed, punctuality, satisfaction."""
     marts = open_marts(spark, source)
     return (
         marts.table("dim_sellers")
         .join(sellers.seller_service(marts), "seller_id", "left")
-        .join(sellers.missed_deadlines(marts, Cut(["seller_id"])), "seller_id", "left")
         .fillna({"orders": 0, "reviews": 0})
         .select(
             "seller_id",

@@ -1,17 +1,29 @@
 """The plans that Spark chooses when no table is small enough to broadcast."""
 
 import re
+from functools import partial
 
 import pytest
 
-from marketlens.metrics import revenue
+from marketlens.crosscheck import crosscheck_sql
+from marketlens.metrics import payments, revenue, reviews
 from marketlens.metrics.cut import Cut
+from marketlens.metrics.subtotals import SummarisedMarts
 from marketlens.models.marts import DerivedMarts, open_marts
 from marketlens.period import Period
-from marketlens.plans import evaluate
-from marketlens.reports import BUSINESS_REPORTS
+from marketlens.plans import answer_key, evaluate
+from marketlens.questions.standard import QUESTIONS
+from marketlens.reports import BUSINESS_REPORTS, sellers
 from marketlens.sources.tables import SourceFolder
-from tests.builders import item, order
+from tests.builders import item, order, seller
+from tests.support import assert_same_records, run_ahead, run_sql
+
+EAGER_SKEW_SPLITS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.fixture(autouse=True)
@@ -54,6 +66,34 @@ def test_stored_revenue_needs_no_join_and_skips_other_months(spark, messy_wareho
     assert re.search(r"PartitionFilters: \[[^\]]*purchase_month#\d+ >= 2017-10-01", plan)
 
 
+def test_stored_gmv_is_summed_without_a_shuffle_by_order(spark, messy_warehouse, plan_of):
+    assert "order_id" not in plan_of(revenue.sales(open_marts(spark, messy_warehouse)))
+
+
+@pytest.mark.parametrize(
+    "metric",
+    [
+        payments.payment_mix,
+        payments.installments,
+        payments.multi_payment_rate,
+        revenue.basket_composition,
+        reviews.satisfaction,
+    ],
+)
+def test_stored_facts_are_not_joined_to_their_orders_again(spark, messy_warehouse, plan_of, metric):
+    assert "Join" not in plan_of(metric(open_marts(spark, messy_warehouse), Cut(grains=["month"])))
+
+
+def test_shared_subtotals_spare_scans_and_change_no_answer(spark, messy, messy_warehouse, plan_of):
+    marts = SummarisedMarts(spark, messy_warehouse)
+    answer_key.add_shared_subtotals(spark, marts)
+    jobs = {q.answer.__name__: partial(q.answer, spark, marts) for q in QUESTIONS if q.answer}
+    plans = "".join(plan_of(job()) for job in jobs.values())
+    assert plans.count("/fct_order_items/") + len(marts.subtotals) <= 9
+    for name, answer in run_ahead(jobs).items():
+        assert_same_records(answer.result(), run_sql(messy, crosscheck_sql(name)))
+
+
 def test_repeated_reviews_are_dropped_before_the_shuffle(spark, messy, plan_of):
     plan = plan_of(open_marts(spark, messy).reviews())
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
@@ -77,16 +117,24 @@ def test_the_item_fact_splits_hot_sellers_products_and_orders(
         raw_products=[{"product_id": "hot"}],
         raw_order_items=[item(key(n, 0), n, n, 1, key(n, 1), key(n, 2)) for n in range(30_000)],
     )
-    settings(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(EAGER_SKEW_SPLITS)
     tables = SourceFolder(spark, source)
     tables["raw_order_items"] = tables["raw_order_items"].repartition(8)
     items = DerivedMarts(spark, tables).table("fct_order_items")
     assert len(items.collect()) == 30_000
     assert plan_of(items).count("(skew=true)") == 3
+
+
+def test_the_seller_scorecard_splits_a_hot_order(spark, settings, source_with, plan_of):
+    source = source_with(
+        raw_orders=[order(name) for name in ("hot", "1")],
+        raw_sellers=[seller("0")],
+        raw_order_items=[item(str(n) if n % 3 else "hot", n, seller=str(n)) for n in range(30_000)],
+    )
+    settings(EAGER_SKEW_SPLITS)
+    tables = SourceFolder(spark, source)
+    tables["raw_order_items"] = tables["raw_order_items"].repartition(8)
+    scorecard = sellers.seller_scorecard(spark, DerivedMarts(spark, tables))
+    assert plan_of(scorecard).count("raw_order_items") == 1
+    assert [row.orders for row in scorecard.collect()] == [1]
+    assert re.search(r"\(skew=true\) \[order_id", plan_of(scorecard))

@@ -1,4 +1,6 @@
 import json
+import subprocess
+import sys
 from functools import partial
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from marketlens.plans.answer_key import answer_golden_questions
 from marketlens.questions.standard import QUESTIONS
 from marketlens.session import literal_rows
 from marketlens.sources.question_sets import load_golden_questions
-from marketlens.sources.storage import current_versions
+from marketlens.sources.storage import current_version
 from marketlens.sources.tables import read_source
 from tests.support import assert_same_records, records, rows, run_ahead, run_sql
 
@@ -33,6 +35,13 @@ def test_questions_are_numbered_in_order():
     assert [question.number for question in QUESTIONS] == list(range(1, 41))
 
 
+def test_questions_keep_their_text_when_docstrings_are_stripped():
+    script = "from marketlens.questions.standard import QUESTIONS; print(QUESTIONS[0].text)"
+    command = [sys.executable, "-B", "-OO", "-c", script]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True)
+    assert printed.strip() == QUESTIONS[0].text
+
+
 @pytest.mark.parametrize("answer", ANSWERS.values(), ids=lambda answer: answer.__name__)
 def test_answers_match_their_sql(messy, answers, answer):
     assert_same_records(answers[answer].result(), run_sql(messy, crosscheck_sql(answer.__name__)))
@@ -55,8 +64,8 @@ def test_an_agent_that_runs_the_right_sql_passes_every_question(spark, sample, a
 
 
 def test_the_stored_files_load_back_as_the_same_question_set(spark, answer_key, target):
-    [questions] = current_versions(spark, f"{answer_key}/question_file")
-    [expected] = current_versions(spark, f"{answer_key}/expected_results")
+    questions = current_version(spark, f"{answer_key}/question_file")
+    expected = current_version(spark, f"{answer_key}/expected_results")
     assert len(list(Path(expected.path).glob("question_id=*/part-*"))) == 37
     stored = read_source(spark, answer_key, "golden_questions")
     loaded = load_golden_questions(spark, questions.path, expected.path, target)
