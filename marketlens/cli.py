@@ -9,16 +9,17 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.calendar import GRAINS
+from marketlens.functions.calendar import ALL, GRAINS
 from marketlens.metrics.cut import Cut
+from marketlens.metrics.glossary import GLOSSARY
 from marketlens.models.marts import open_marts
 from marketlens.period import Period
-from marketlens.plans import answer_key, build, evaluate, serve
+from marketlens.plans import answer_key, build, evaluate, quarantine, requests
 from marketlens.registry import METRICS, REPORTS, STREAMS
-from marketlens.session import session_builder
+from marketlens.session import literal_rows, session_builder
 from marketlens.sources import agent_records, csv_exports, question_sets
 from marketlens.sources.schemas import SCHEMAS
-from marketlens.sources.storage import replace_table
+from marketlens.sources.storage import names_in, replace_table, superseded_folders
 from marketlens.sources.tables import read_source
 from marketlens.streaming.customer_history import merge_customer_history
 from marketlens.streaming.feeds import Feed
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         _show(args.command(spark, args), args)
-    except (AnalysisException, FileNotFoundError) as mistake:
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
         # A wrong name or path. After its first line, Spark's message goes on to print the plan.
         raise SystemExit(str(mistake).strip().splitlines()[0]) from mistake
 
@@ -73,16 +74,42 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return result
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set aside the source rows that break a test, and build the warehouse from the rest."""
+    return quarantine.quarantine_and_build(spark, args.source, args.target)
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL statement over the marts and their catalog."""
-    serve.describe_marts(spark, args.source).createOrReplaceTempView(serve.CATALOG)
-    return serve.sql_over_marts(spark, args.source, args.statement)
+    return _answer(spark, args, requests.SqlRequest(args.statement))
+
+
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set core metrics side by side, by any dimensions and one grain."""
+    request = requests.MetricRequest(args.metrics, args.grain, args.by, _period(args))
+    return _answer(spark, args, request)
+
+
+def _get(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Return one mart by its name, or answer one standard question by its name or number."""
+    return _answer(spark, args, requests.NamedRequest(args.name))
 
 
 def _metric(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Compute a metric by any dimensions and grains."""
-    period = Period(*args.between) if args.between else None
-    return METRICS[args.name](open_marts(spark, args.source), Cut(args.by, args.grains, period))
+    """Compute all figures of a metric function, by any dimensions and grains."""
+    cut = Cut(args.by, args.grains, _period(args))
+    rows = METRICS[args.name](open_marts(spark, args.source), cut)
+    return replace_table(rows, f"{args.target}/{args.name}") if args.target else rows
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace, request: requests.Request) -> DataFrame:
+    if args.target:
+        return requests.answer_request(spark, args.source, request, args.target)
+    return request.answer(spark, open_marts(spark, args.source))
+
+
+def _period(args: argparse.Namespace) -> Period | None:
+    return Period(*args.between) if args.between else None
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -135,6 +162,14 @@ def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merge_customer_history([orders], customers, args.target)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders of old table versions that a retention job may remove."""
+    tables = (f"{args.folder}/{name}" for name in names_in(spark, args.folder))
+    found = ([folder] for table in tables for folder in superseded_folders(spark, table))
+    rows = literal_rows(spark, found, "folder string")
+    return replace_table(rows, f"{args.target}/superseded") if args.target else rows
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("marketlens", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -165,19 +200,31 @@ def _parser() -> argparse.ArgumentParser:
 
     gate = "hold back marts whose inputs fail a test, and exit with 1 unless all tests pass"
     add(_build, "source", "target").add_argument("--gated", action="store_true", help=gate)
-    add(_sql, "source", "statement")
+    add(_quarantine, "source", "target")
 
     metric = add(_metric, "source", names=list(METRICS))
-    metric.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metric.add_argument("--grains", nargs="+", default=[], choices=GRAINS)
-    metric.add_argument(
-        "--between",
-        nargs=2,
-        type=date.fromisoformat,
-        metavar=("START", "END"),
-        help="local purchase days from START up to, but not including, END",
-    )
-    add(_report, "source", names=list(REPORTS)).add_argument("--target")
+    ask = add(_ask, "source")
+    ask.add_argument("metrics", nargs="+", help=", ".join(GLOSSARY))
+    ask.add_argument("--grain", default=ALL, choices=GRAINS)
+    for command in (metric, ask):
+        command.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
+        command.add_argument(
+            "--between",
+            nargs=2,
+            type=date.fromisoformat,
+            metavar=("START", "END"),
+            help="local purchase days from START up to, but not including, END",
+        )
+    for command in (
+        metric,
+        ask,
+        add(_sql, "source", "statement"),
+        add(_get, "source", "name"),
+        add(_report, "source", names=list(REPORTS)),
+        add(_superseded, "folder"),
+    ):
+        command.add_argument("--target", help="a folder in which to store the whole result")
 
     add(_answer_key, "source", "target")
     grade = add(_evaluate, "source", "target")

@@ -15,7 +15,7 @@ from marketlens.metrics import (
     reviews,
     sellers,
 )
-from marketlens.plans import evaluate, serve
+from marketlens.plans import evaluate, serve, single_models
 from marketlens.quality import audits
 from marketlens.reports import BUSINESS_REPORTS
 from marketlens.streaming import daily_gmv, item_validation, model_scorecard, review_upsert
@@ -58,6 +58,7 @@ METRICS = _by_name(
 REPORTS = _by_name(
     *BUSINESS_REPORTS,
     serve.publish_catalog,
+    single_models.review_comments,
     audits.staging_test_report,
     audits.mart_test_report,
     audits.null_violations,
@@ -71,6 +72,9 @@ REPORTS = _by_name(
     evaluate.question_scorecard,
     evaluate.model_comparison,
     evaluate.judge_queue,
+    evaluate.answer_regressions,
+    evaluate.explain_mismatches,
+    evaluate.judge_reliability,
     evaluate.result_cells,
     evaluate.strict_match,
     evaluate.column_tolerant_match,
