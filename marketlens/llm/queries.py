@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import unpack_lists
+from marketlens.llm.chat import format_conversations
+from marketlens.llm.fingerprints import fingerprint
 from marketlens.llm.jaccard import JaccardJoin
 from marketlens.llm.language_model import SubwordCorpus
 from marketlens.llm.lattice import PieceVocabulary
@@ -129,6 +131,16 @@ def token_records(spark: SparkSession, folder: str, target: str | None = None) -
     )
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quartile digest."""
+    return read_documents(spark, folder).select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
+def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations of the table ``chat_events`` as training text with loss spans."""
+    return format_conversations(read_corpus_table(spark, folder, "chat_events"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others of highest inner product in 64ths, rounded down."""
     vectors = (

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlens.crosscheck import crosscheck_sql
 from marketlens.llm import queries
+from marketlens.llm.__main__ import main
+from marketlens.llm.token_files import read_index
 from tests.builders import read_rows
 from tests.llm.corpora import area_under_roc, documents, odd_rows, with_clashing_columns
 from tests.llm.test_jaccard import brute_force_links, least_reachable
@@ -44,13 +46,15 @@ def test_nearest_vectors_match_their_sql(spark, sample):
     assert_same_records(found, second_opinion(sample, "nearest_vectors"))
 
 
-def test_token_records_match_the_tokenizer(spark, sample):
+def test_token_records_from_the_command_line_match_the_tokenizer(spark, sample, target):
     docs = sorted((row["doc_id"], row["text"]) for row in read_rows(sample, "documents"))
     wanted, start = [], 0
     for (doc_id, _), ids in zip(docs, library_ids(text for _, text in docs)):
         wanted.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4"))))
         start += len(ids) + 1
-    assert rows(queries.token_records(spark, sample)) == wanted
+    main(["token_records", sample, target])
+    assert rows(spark.read.parquet(f"{target}/token_records")) == wanted
+    assert read_index(spark, f"{target}/token_files").count() == len(docs)
 
 
 @pytest.mark.parametrize(
