@@ -5,6 +5,8 @@ The two filters learn from that folder's labelled documents. All stages but the
 their input unchanged, whatever other columns those have, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.llm.jaccard import JaccardJoin
@@ -19,7 +21,7 @@ from marketlens.llm.queries import (
 )
 from marketlens.llm.segmentation import sample_segmentations
 from marketlens.llm.toxicity_training import train_toxicity_model
-from marketlens.session import output_folder
+from marketlens.session import output_folder, session_builder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(f"{target}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder, which gets a subfolder for each stage")
+    args = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), args.corpus, args.target)
+
+
+if __name__ == "__main__":
+    main()
