@@ -35,6 +35,17 @@ def test_from_csv_files_to_answers(spark, run, source_with, tmp_path):
     counts = run("metric", "order_counts", warehouse, *cut)
     assert counts == [["year", "2018-01-01", "kites", "1", "0", "1", "1.0"]]
 
+    answers = tmp_path / "answers"
+    asked = run("ask", warehouse, "gmv", "csat", "--by", "region", "--target", answers)
+    assert asked == [["Southeast", "10.00", "1.0"]]
+    assert run("get", warehouse, "total_freight") == [["1.00"]]
+    assert len(run("sql", warehouse, "SELECT * FROM dim_dates", "--target", answers)) == 50
+    assert read_table(spark, f"{answers}/answer").count() == 1096
+    run("metric", "sales", warehouse, "--target", answers)
+    assert read_table(spark, f"{answers}/sales").count() == 1
+    [[replaced]] = run("superseded", answers, "--width", "0")
+    assert replaced.startswith(f"{answers}/answer/00000000-")
+
     run("report", "aov_by_weekday", warehouse, "--target", tmp_path / "reports")
     assert read_table(spark, f"{tmp_path}/reports/aov_by_weekday").count() == 1
 
@@ -50,6 +61,8 @@ def test_a_failed_gate_is_a_failed_command(run, messy, target, capsys):
 def test_a_wrong_name_or_path_gives_one_line(run, messy, target):
     with pytest.raises(SystemExit, match=r"\A[^\n]*`colour`[^\n]*\Z"):
         run("metric", "sales", messy, "--by", "colour")
+    with pytest.raises(SystemExit, match="unknown metrics"):
+        run("ask", messy, "profit")
     with pytest.raises(SystemExit, match="no finished version"):
         run("report", "gmv_by_region", target)
 
