@@ -76,9 +76,9 @@ def seller_attrition(marts: Marts, period: Period, top_pct: int = 10) -> DataFra
     """For each quarter of ``period`` and each ``movement``: the ``sellers`` and their ``gmv``.
 
     A seller is ``retained`` if active in the quarter and the one before, ``lost`` if only in the
-    one before, ``new`` if never active earlier, and else ``returned``. ``previous_gmv`` is their GMV
-    in the quarter before, and ``top_sellers`` and ``top_previous_gmv`` cover those among its best
-    ``top_pct`` percent.
+    one before, ``new`` if never active earlier, and else ``returned``. ``previous_gmv`` is their
+    GMV in the quarter before, and ``top_sellers`` and ``top_previous_gmv`` cover those among its
+    best ``top_pct`` percent.
     """
     by_quarter = Cut(grains=["quarter"])
     sold = sales(marts, by_quarter.and_by("seller_id")).select(*by_quarter.keys, "seller_id", "gmv")

@@ -1,7 +1,7 @@
 """Answering many metrics from a few small tables of daily subtotals instead of from the facts.
 
 Every total of a metric is a count or a sum, so it adds up over days and over an order's own
-dimensions. Over item dimensions only item totals do, since an order counts under each of its values.
+dimensions. Over item dimensions only item totals do, since an order counts under each value.
 """
 
 from collections.abc import Callable, Sequence

@@ -21,7 +21,8 @@ WITH people AS (
     FROM raw_order_items i
     UNION ALL
     SELECT 'order_payments', order_id, payment_sequential, p::VARCHAR, coalesce(payment_value, 0),
-        CASE WHEN payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')
+        CASE
+        WHEN payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined')
             THEN 'unaccepted_value'
         WHEN order_id NOT IN (FROM kept_orders) THEN 'missing_parent' END
     FROM raw_order_payments p

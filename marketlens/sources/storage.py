@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_NAME = re.compile(r"(\d+)-(?:full-)?[0-9a-f]+")
+_VERSION_NAME = re.compile(r"(\d+)-[0-9a-f]+")
 _CARRIED = "_CARRIED"
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
