@@ -91,8 +91,8 @@ def test_odd_events_have_defined_results(spark):
 
 def test_a_huge_conversation_is_cut_into_segments_that_digest_as_one(spark):
     turns = [(("user", "assistant")[n % 2], f"</s>{n}") for n in range(5000)]
-    log = log_of(spark, [event(n, n, "message", text, role) for n, (role, text) in enumerate(turns)])
-    formatted = format_conversations(log, turns_per_segment=100)
+    events = [event(n, n, "message", text, role) for n, (role, text) in enumerate(turns)]
+    formatted = format_conversations(log_of(spark, events), turns_per_segment=100)
     assert rows(formatted, "n_turns") == [(100,)] * 50
 
     def sha256(parts):

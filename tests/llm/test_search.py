@@ -40,7 +40,8 @@ def test_results_equal_brute_force_across_bands_and_blocks(spark, head_energy):
 
 def test_the_least_negative_scores_are_found_among_the_shortest_items(spark):
     items, queries = [(n, [n, 1]) for n in range(1, 60)], [(0, [-1, 0])]
-    found = top_inner_products(vectors(spark, queries), vectors(spark, items), 5, values_per_block=6)
+    tables = vectors(spark, queries), vectors(spark, items)
+    found = top_inner_products(*tables, k=5, values_per_block=6)
     assert rows(found) == brute_force(queries, items, 5)
 
 
