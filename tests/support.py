@@ -9,8 +9,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from marketlens.sources.schemas import SCHEMAS
-
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets under TEST_DATA_DIR."""
@@ -20,10 +18,10 @@ def sample_folder(name: str) -> str:
 def run_sql(folder: str, sql: str) -> list[dict]:
     """The rows that DuckDB gives for ``sql`` over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            if (path := Path(folder) / f"{name}.parquet").exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+                connection.read_parquet(str(files)).create_view(path.stem)
         cursor = connection.execute(sql)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]
