@@ -3,7 +3,6 @@
 import zlib
 from functools import partial
 
-import duckdb
 import numpy as np
 import pandas as pd
 import pytest
@@ -18,32 +17,28 @@ from tests.builders import read_rows
 from tests.llm.corpora import area_under_roc, documents, odd_rows, with_clashing_columns
 from tests.llm.test_jaccard import brute_force_links, least_reachable
 from tests.llm.test_token_files import library_ids
-from tests.support import assert_same_records, records, rows, run_ahead, sample_folder
-
-
-def second_opinion(folder, name):
-    with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        return connection.execute(crosscheck_sql(name)).df().to_dict("records")
+from tests.support import (
+    assert_matches_sql,
+    assert_same_records,
+    records,
+    rows,
+    run_ahead,
+    run_sql,
+    sample_folder,
+)
 
 
 def test_language_model_scores_come_with_the_unigram_baseline(spark, sample):
     found = pd.DataFrame(records(queries.language_model_scores(spark, sample)))
-    wanted = second_opinion(sample, "unigram_baseline")
+    wanted = run_sql(sample, crosscheck_sql("unigram_baseline"))
     assert_same_records(found[list(wanted[0])].to_dict("records"), wanted)
     held_out = found[found.held_out]
     assert 10 ** (-held_out.score.sum() / held_out.n_subwords.sum()) < 130
 
 
-def test_jaccard_classes_match_their_sql(spark, sample):
-    found = records(queries.jaccard_classes(spark, sample))
-    assert_same_records(found, second_opinion(sample, "jaccard_classes"))
-
-
-def test_nearest_vectors_match_their_sql(spark, sample):
-    found = records(queries.nearest_vectors(spark, sample))
-    assert_same_records(found, second_opinion(sample, "nearest_vectors"))
+@pytest.mark.parametrize("query", [queries.jaccard_classes, queries.nearest_vectors])
+def test_exact_results_match_their_sql(spark, sample, query):
+    assert_matches_sql(query(spark, sample), sample, crosscheck_sql(query.__name__))
 
 
 def test_token_records_from_the_command_line_match_the_tokenizer(spark, sample, target):
