@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
