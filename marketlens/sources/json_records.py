@@ -31,7 +31,7 @@ def record_texts(spark: SparkSession, folder: str) -> DataFrame:
         .selectExpr(
             "_metadata.file_path AS file",
             "_metadata.file_block_start AS block",
-            r"ltrim('﻿', make_valid_utf8(value)) AS text",
+            r"ltrim('\uFEFF', make_valid_utf8(value)) AS text",
         )
         .where(r"text RLIKE '\\S'")
     )
