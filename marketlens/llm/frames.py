@@ -10,16 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import unpack_bytes
+from marketlens.operators.lookups import narrow_to_batch
 from marketlens.session import materialize, output_folder
 
 Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], pa.Array]
 
 BATCH_BYTES = 2**20
-MAX_BROADCAST_BYTES = 48 * 2**20
+MAX_BROADCAST_BYTES = 120 * 2**20
 EXAMPLES_PER_SHARD = 2500
 
 _SLICE_LENGTH = 2**15
+_HASH_ENTRY_BYTES = 72
+_FILTER_WORDS = 2**20
 
 
 def tokenizer_file(name: str) -> Path:
@@ -92,8 +95,19 @@ def store(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Materialized ``rows``, marked for broadcast if they measure small. Else joins shuffle."""
-    [size] = rows.agg(F.coalesce(F.sum(F.lit(row_bytes)), F.lit(0))).first()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _fits_broadcast(rows, row_bytes) else rows
+
+
+def join_to_few(
+    table: DataFrame, few: DataFrame, key: str, row_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """An inner or semi join that drops most unmatched rows of ``table`` before any shuffle.
+
+    Materialized ``few`` is broadcast if it measures small, and else a filter of fixed size is.
+    """
+    if _fits_broadcast(few, row_bytes):
+        return table.join(F.broadcast(few), key, how)
+    return narrow_to_batch(table, key, few, _FILTER_WORDS).join(few, key, how)
 
 
 def sum_over_tasks(
@@ -147,3 +161,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .repartition(1 + min(n_labelled, max_examples) // EXAMPLES_PER_SHARD, "doc_id")
         .sortWithinPartitions(hash_fraction("doc_id"))
     )
+
+
+def _fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    [size] = rows.agg(F.sum(F.lit(row_bytes) + _HASH_ENTRY_BYTES)).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.frames import (
     Batches,
     broadcast_if_small,
+    join_to_few,
     kernel_udf,
     small_batches,
     store,
@@ -34,7 +35,7 @@ from marketlens.operators.ranking import keep_first
 from marketlens.session import materialize
 
 _PROFILE = "size long, prefix array<long>, signature array<long>"
-_BYTES_PER_SHINGLE, _BYTES_PER_MEMBER = 32, 96
+_BYTES_PER_SHINGLE, _BYTES_PER_MEMBER = 8, 48
 
 
 class JaccardJoin:
@@ -124,9 +125,9 @@ class JaccardJoin:
         postings = groups.selectExpr("group", "size", "posexplode(prefix) AS (position, shingle)")
         shared = materialize(postings.groupBy("shingle").count().where("count > 1").drop("count"))
         own = self._members.groupBy("group", "size").count().where("count > 1")
-        return postings.join(
-            broadcast_if_small(shared, _BYTES_PER_SHINGLE), "shingle", "left_semi"
-        ).unionByName(own.selectExpr("group", "size", "0 AS position", "group AS shingle"))
+        return join_to_few(postings, shared, "shingle", _BYTES_PER_SHINGLE, "semi").unionByName(
+            own.selectExpr("group", "size", "0 AS position", "group AS shingle")
+        )
 
     def _classify(self) -> DataFrame:
         """The members, each with the ``class`` that links put it in."""
@@ -204,7 +205,7 @@ class JaccardJoin:
         paired = pairs.select(F.explode(F.array("left", "right")).alias("member")).distinct()
         wanted = materialize(self._members.join(paired, "member").select("member", "text_id"))
         texts = store(
-            self._texts.join(broadcast_if_small(wanted, _BYTES_PER_MEMBER), "text_id")
+            join_to_few(self._texts, wanted, "text_id", _BYTES_PER_MEMBER)
             .groupBy("member")
             .agg(F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
         )

@@ -25,7 +25,6 @@ TOPIC_PHRASES = {
 }
 GENERAL_TOPIC = "general"
 
-_BYTES_PER_CELL = 96
 # The factor of a value that cannot reach its target grows with every sweep.
 _MAX_FACTOR = 1e100
 
@@ -89,8 +88,8 @@ class Mixture:
             hash_fraction(F.lit(self.seed), self.key).alias("luck"),
         )
         cells = self.rake(placed.groupBy("cell").agg(F.sum("tokens").alias("tokens")))
-        cell_bytes = F.octet_length(F.to_json("cell")) + _BYTES_PER_CELL
-        rates = broadcast_if_small(cells.select("cell", "rate"), cell_bytes)
+        row_bytes = F.octet_length(F.to_json(F.struct("cell", "rate")))
+        rates = broadcast_if_small(cells.select("cell", "rate"), row_bytes)
         return placed.join(rates, "cell", "left").selectExpr(
             "document", "cell", "tokens", "rate", "int(floor(rate + luck)) AS copies"
         )

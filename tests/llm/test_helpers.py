@@ -70,6 +70,15 @@ def test_only_a_small_table_is_marked_for_broadcast(spark):
     assert frames.broadcast_if_small(table, 8) is not table
 
 
+def test_keys_too_many_to_broadcast_still_join_exactly(spark):
+    def keys(step):
+        tasks = spark.sparkContext.defaultParallelism + 1
+        return spark.range(0, 3000, step, tasks).selectExpr("binary(string(id)) AS key")
+
+    joined = frames.join_to_few(keys(1), keys(7), "key", frames.MAX_BROADCAST_BYTES)
+    assert rows(joined) == rows(keys(7))
+
+
 def test_examples_are_bounded_and_have_one_row_for_each_id(spark):
     docs = documents(spark, [(1, "a"), (1, "b"), (2, None), (3, "c"), (None, "d"), (4, "e")])
     given_labels = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (4, 7), (5, 1)]
