@@ -5,14 +5,9 @@ The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, q
 rest, marked ``held_out``, can measure them.
 """
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import unpack_lists
 from marketlens.llm.chat import format_conversations
 from marketlens.llm.fingerprints import fingerprint
 from marketlens.llm.jaccard import JaccardJoin
@@ -114,20 +109,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_records(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the documents as token files, and report each record's place and checksum as read."""
-
-    def checksums(sequences: pa.Array) -> pa.Array:
-        ids, offsets = unpack_lists(sequences)
-        parts = np.split(ids.astype("<i4", copy=False), offsets[1:-1])
-        return pa.array(map(zlib.crc32, parts), pa.int64())
-
     target = output_folder(spark, target)
     docs = read_corpus_table(spark, folder, "documents")
     write_token_files(docs, target, TextEncoder(), END_OF_DOCUMENT)
-    return read_token_files(spark, target).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(checksums, "long")("ids").alias("ids_crc32"),
+    return read_token_files(spark, target, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 

@@ -7,6 +7,7 @@ that one task applies to its batches; that returns the ids as a ragged array.
 import base64
 import json
 import os
+import re
 from collections.abc import Callable, Sequence
 from itertools import chain
 
@@ -66,8 +67,9 @@ class WordEncoder:
 class TextEncoder:
     """Gives the ids that the ``tokenizers`` library gives a whole text, adding no special tokens.
 
-    A plain byte-level tokenizer never merges across the start of a word, so texts are cut there
-    and repeated parts are encoded once. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges across the start of a word, nor a letter with a full
+    stop or comma. So texts are cut there, and repeated parts are encoded once. Any other tokenizer
+    is given whole texts.
     """
 
     def __init__(self, definition_file: str = "byte_bpe_50k.json") -> None:
@@ -82,6 +84,10 @@ class TextEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        is_cuttable = self._starts_word.any()
+        if is_cuttable and hasattr(tokenizer.model, "_resize_cache"):
+            # The memo makes the library's cache useless, and that would outlive the task.
+            tokenizer.model._resize_cache(0)
 
         def encode_parts(parts: pa.Array) -> pa.Array:
             encoded = [_as_lists([])]
@@ -98,7 +104,11 @@ class TextEncoder:
             before_word = (data == ord(" ")) | (data == ord("\n"))
             before_word[:-1] &= self._starts_word[data[1:]]
             before_word[bounds[bounds > 0] - 1] = False
-            parts = cut_texts(data, bounds, before_word[1:])
+            is_cut = before_word[1:]
+            if is_cuttable:
+                stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+                is_cut[stops] = np.strings.isalpha(data[stops].view("S1"))
+            parts = cut_texts(data, bounds, is_cut)
             ids, offsets = unpack_lists(memo(pack_bytes(data, np.append(parts.starts, len(data)))))
             return ids, offsets[parts.offsets]
 
@@ -113,7 +123,7 @@ def _word_starting_bytes(definition: dict) -> np.ndarray:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not any(token["rstrip"] or re.search(r"[\s.,]", token["content"]) for token in added)
     )
     starts_word = (np.arange(256) > ord(" ")) & is_plain
     starts_word[_WIDE_SPACE_BYTES + [token["content"].encode()[0] for token in added]] = False

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import offsets_of, pack_lists
+from marketlens.llm.arrays import offsets_of, pack_bytes, pack_lists
 from marketlens.llm.frames import Batches, small_batches, text_or_empty
 from marketlens.llm.records import CorruptRecordError, frame_record, parse_records
 from marketlens.llm.subwords import TextEncoder
@@ -106,16 +106,19 @@ def read_token_files(
     folder: str,
     entries: DataFrame | None = None,
     shuffle_seed: int | None = None,
+    packed: bool = False,
 ) -> DataFrame:
     """The ``doc_id``, ``start`` and ``ids`` of all records, or of the given rows of ``read_index``.
 
     They come in the order of the files, or in a random order that the seed fixes. Neighbouring
     records are fetched in one read. A damaged record fails the job and names its file.
+    ``ids`` is an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
     """
     entries = read_index(spark, folder) if entries is None else entries
     [total_bytes] = entries.agg(F.sum("size")).first()
     shards = _shard_folder(spark, folder)
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
+    pack, ids_type = (pack_bytes, "binary") if packed else (pack_lists, "array<int>")
 
     def read(batches: Batches) -> Batches:
         file_system, path = FileSystem.from_uri(shards)
@@ -123,12 +126,12 @@ def read_token_files(
             portion = offsets_of(batch["size"].to_numpy())[:-1] // _BYTES_PER_READ
             for wanted in _cut_where(batch, np.diff(portion) > 0):
                 doc_ids, sequences = zip(*_fetch(file_system, path, wanted))
-                ids = np.concatenate(sequences).astype(np.int32)
+                ids = np.concatenate(sequences).astype("<i4")
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(doc_ids, pa.int64()),
                         "start": wanted["start"],
-                        "ids": pack_lists(ids, offsets_of(np.array(list(map(len, sequences))))),
+                        "ids": pack(ids, offsets_of(np.array(list(map(len, sequences))))),
                     }
                 )
 
@@ -136,7 +139,7 @@ def read_token_files(
         entries.select("file", "offset", "size", "start")
         .repartitionByRange(_task_count(spark, total_bytes, SHARD_BYTES), order)
         .sortWithinPartitions(order)
-        .mapInArrow(read, "doc_id long, start long, ids array<int>")
+        .mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
     )
 
 

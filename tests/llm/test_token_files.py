@@ -89,7 +89,8 @@ def test_the_index_serves_shuffled_and_partial_reads(spark, corpus):
     assert in_order != first == again != other
     assert sorted(first, key=lambda row: row.start) == in_order
     chosen = read_index(spark, corpus).where("doc_id IN (3, 5)")
-    assert rows(read_token_files(spark, corpus, chosen), "doc_id") == [(3,), (5,)]
+    wanted = [(r.doc_id, np.array(r.ids, "<u4").tobytes()) for r in in_order if r.doc_id in (3, 5)]
+    assert rows(read_token_files(spark, corpus, chosen, packed=True), "doc_id", "ids") == wanted
 
 
 def test_a_stray_shard_is_ignored_and_a_damaged_one_is_named(spark, encoder, target):
