@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from marketlens.llm.arrays import offsets_of, ranges, row_of_each
 
-# Attention scores are kept within this, so that the softmax needs no pass to find the largest.
+# Scores are kept within this, so that a softmax needs no pass to find each row's largest.
 _MAX_SCORE = 30.0
 
 
@@ -57,13 +57,12 @@ class Windows:
 
 
 class Weights(NamedTuple):
-    """The parts of the flat vector of parameters, or of a gradient."""
+    """The parts of the flat vector of parameters, or of a gradient. ``output`` ends in the bias."""
 
     embedding: np.ndarray
     query: np.ndarray
     distance_bias: np.ndarray
     output: np.ndarray
-    output_bias: np.ndarray
 
 
 class _Activations(NamedTuple):
@@ -85,6 +84,7 @@ class AttentionLayer:
         queried = np.arange(shape.window - shape.stride, shape.window)
         distance = queried[:, None] - np.arange(shape.window)
         self._is_visible, self._distance = distance >= 0, distance.clip(0)
+        self._embedding_cells = np.arange(self.weights.embedding.size).reshape(-1, shape.width)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int) -> "AttentionLayer":
@@ -93,13 +93,13 @@ class AttentionLayer:
         parameters = np.random.default_rng(seed).normal(0, 0.05, size).astype(np.float32)
         weights = _split(parameters, shape)
         weights.distance_bias[:] = -np.log1p(np.arange(shape.window))
-        weights.output_bias[:, 0] = np.log(class_shares.clip(1e-12))
+        weights.output[:, -1] = np.log(class_shares.clip(1e-12))
         return cls(shape, parameters)
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Of the given class at each predicted place, for windows of embedding numbers."""
         odds = self._forward(inputs).odds
-        chosen = odds[classes.ravel(), np.arange(classes.size)] / odds.sum(axis=0)
+        chosen = odds.take(_places_of(classes)) / _column_sums(odds)
         return np.log(chosen.clip(np.finfo(np.float32).tiny)).reshape(classes.shape)
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -109,47 +109,49 @@ class AttentionLayer:
         gradient = np.zeros_like(self.parameters)
         parts = _split(gradient, self.shape)
 
-        d_logits *= counts.ravel() / d_logits.sum(axis=0)
-        d_logits[classes.ravel(), np.arange(classes.size)] -= counts.ravel()
+        counted = counts.ravel().astype(d_logits.dtype)
+        d_logits *= counted / _column_sums(d_logits)
+        d_logits.ravel()[_places_of(classes)] -= counted
         parts.output[:] = d_logits @ hidden
-        parts.output_bias[:, 0] = d_logits.sum(axis=1)
-        d_hidden = d_logits.T @ weights.output
+        d_current = d_logits.T @ weights.output[:, :width]
+        d_context = d_logits.T @ weights.output[:, width:-1]
 
-        d_context = d_hidden[:, width:].reshape(queries.shape)
-        d_scores = d_context @ keys
-        d_scores -= np.einsum("bsw,bsw->bs", d_scores, attention)[..., None]
+        current, context = hidden[:, :width], hidden[:, width:-1]
+        d_scores = d_context.reshape(queries.shape) @ keys
+        d_scores -= np.einsum("nd,nd->n", d_context, context).reshape(*classes.shape, 1)
         d_scores *= attention
-        by_place = d_scores.sum(axis=0).ravel()
+        by_place = _column_sums(d_scores.reshape(len(inputs), -1))
         parts.distance_bias[:] = np.bincount(self._distance.ravel(), by_place, self.shape.window)
-        d_queries = (d_scores @ embedded).reshape(-1, width) / width
-        parts.query[:] = hidden[:, :width].T @ d_queries
+        d_queries = (d_scores @ embedded).reshape(-1, width)
+        parts.query[:] = current.T @ d_queries / width
+        d_current += d_queries @ (weights.query.T / width)
 
-        d_embedded = attention.swapaxes(1, 2) @ d_context + d_scores.swapaxes(1, 2) @ queries
-        d_current = d_hidden[:, :width] + d_queries @ weights.query.T
+        d_embedded = attention.swapaxes(1, 2) @ d_context.reshape(queries.shape)
+        d_embedded += d_scores.swapaxes(1, 2) @ queries
         d_embedded[:, -self.shape.stride :] += d_current.reshape(queries.shape)
-        for column, values in zip(parts.embedding.T, d_embedded.reshape(-1, width).T):
-            column[:] = np.bincount(inputs.ravel(), values, len(column))
+        cells = self._embedding_cells.take(inputs, axis=0)
+        np.add.at(parts.embedding.ravel(), cells.ravel(), d_embedded.ravel())
         return gradient
 
     def _forward(self, inputs: np.ndarray) -> _Activations:
-        weights, shape = self.weights, self.shape
+        weights, width = self.weights, self.shape.width
         embedded = weights.embedding.take(inputs, axis=0)
         keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
-        current = embedded[:, -shape.stride :]
+        current = embedded[:, -self.shape.stride :]
         # Unscaled, the scores saturate the softmax before it has learnt where to look.
-        queries = current @ (weights.query / shape.width)
+        queries = current @ (weights.query / width)
 
-        attention = queries @ keys
-        np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
+        attention = _exponentiate(queries @ keys)
         attention *= np.exp(weights.distance_bias)[self._distance] * self._is_visible
-        attention /= np.einsum("bsw->bs", attention)[..., None]
-        hidden = np.concatenate([current, attention @ embedded], 2).reshape(-1, 2 * shape.width)
+        # A product with ones puts each row's sum in all its places, much faster than a reduction.
+        attention /= attention @ np.ones((self.shape.window,) * 2, attention.dtype)
 
-        # Classes run along the first axis, over which NumPy reduces much faster.
-        logits = weights.output @ hidden.T
-        logits += weights.output_bias
-        logits -= logits.max(axis=0)
-        return _Activations(embedded, keys, queries, attention, hidden, np.exp(logits, out=logits))
+        hidden = np.empty((*current.shape[:2], 2 * width + 1), embedded.dtype)
+        hidden[..., :width], hidden[..., -1] = current, 1
+        np.matmul(attention, embedded, out=hidden[..., width:-1])
+        hidden = hidden.reshape(-1, 2 * width + 1)
+        odds = _exponentiate(weights.output @ hidden.T)
+        return _Activations(embedded, keys, queries, attention, hidden, odds)
 
 
 class Adam:
@@ -175,13 +177,25 @@ class Adam:
         self._parameters -= self._rate * unbias * self._mean / spread
 
 
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    return np.exp(scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores), out=scores)
+
+
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), matrix.dtype) @ matrix
+
+
+def _places_of(classes: np.ndarray) -> np.ndarray:
+    """Where these classes lie in a flattened matrix with a row per class and a column per token."""
+    return classes.ravel() * classes.size + np.arange(classes.size)
+
+
 def _part_shapes(shape: Shape) -> list[tuple[int, ...]]:
     return [
         (shape.embeddings, shape.width),
         (shape.width, shape.width),
         (shape.window,),
-        (shape.classes, 2 * shape.width),
-        (shape.classes, 1),
+        (shape.classes, 2 * shape.width + 1),
     ]
 
 

@@ -73,7 +73,8 @@ class LanguageModel:
         sums = np.empty(len(windows))
         for start in range(0, len(windows), _WINDOWS_PER_BATCH):
             batch = slice(start, start + _WINDOWS_PER_BATCH)
-            inputs, targets = self.embedding_of[windows.inputs[batch]], windows.targets[batch]
+            inputs = self.embedding_of.take(windows.inputs[batch])
+            targets = windows.targets[batch].astype(np.int64)
             of_class = self.layer.log_probabilities(inputs, self.class_of[targets])
             sums[batch] = ((of_class + self.log_share[targets]) * windows.is_scored[batch]).sum(1)
         return pa.array(row_sums(sums, windows.offsets) / math.log(10))
@@ -86,8 +87,8 @@ class LanguageModel:
             windows = self._windows(batch["ids"])
             steps = math.ceil(len(windows) / _WINDOWS_PER_BATCH)
             for chosen in np.array_split(random.permutation(len(windows)), steps):
-                inputs = self.embedding_of[windows.inputs[chosen]]
-                classes = self.class_of[windows.targets[chosen]]
+                inputs = self.embedding_of.take(windows.inputs[chosen])
+                classes = self.class_of.take(windows.targets[chosen])
                 optimiser.step(layer.gradient(inputs, classes, windows.is_scored[chosen]))
             tokens += windows.is_scored.sum()
         return np.append(layer.parameters.astype(np.float64), 1) * tokens
