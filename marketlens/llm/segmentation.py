@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrays import mix, pack_lists, places_in_groups, ranges, uniform
+from marketlens.llm.arrays import mix, offsets_of, pack_lists, places_in_groups, ranges, uniform
 from marketlens.llm.frames import Batches, small_batches, text_or_empty
 from marketlens.llm.lattice import Lattice, PieceVocabulary
 
@@ -114,6 +114,15 @@ class _Sample(NamedTuple):
     log_probability: np.ndarray
 
 
+class _Steps(NamedTuple):
+    """The steps of each popped hypothesis's path, as a ragged array."""
+
+    offsets: np.ndarray
+    position: np.ndarray
+    edge: np.ndarray
+    log_probability_before: np.ndarray
+
+
 class _Search:
     """The agendas of a batch of texts, as one array sorted by text and falling priority.
 
@@ -146,13 +155,15 @@ class _Search:
 
         first_new = np.searchsorted(positions, popped["position"], "right")
         last_new = np.minimum(np.searchsorted(cost, cost[first_new] + _HORIZON), offsets[1:])
-        steps = ranges(first_new, last_new - first_new)
-        origin = np.repeat(np.arange(len(popped)), last_new - first_new)
-        taken = popped[origin]
-        taken["parent"] = self._found
-        taken["position"], taken["edge"] = positions[steps], edges[steps]
-        taken["log_probability"] = cost[offsets[origin]] - cost[steps]
-        self._keep_best(np.concatenate([waiting, self._alternatives(taken)]))
+        n_steps = last_new - first_new
+        steps = ranges(first_new, n_steps)
+        passed = _Steps(
+            offsets_of(n_steps),
+            positions[steps],
+            edges[steps],
+            np.repeat(cost[offsets[:-1]], n_steps) - cost[steps],
+        )
+        self._keep_best(np.concatenate([waiting, self._best_alternatives(popped, passed)]))
 
         self._found += 1
         ids = pack_lists(self._lattice.piece[edges], offsets)
@@ -189,34 +200,52 @@ class _Search:
             path[positions] = edges = lattice.draw(nodes, uniform(streams + positions))
             nodes, positions = lattice.target[edges], positions + lattice.length[edges]
 
-    def _alternatives(self, taken: np.ndarray) -> np.ndarray:
-        """The other edges at these steps, with Gumbel priorities truncated at that of the path."""
+    def _best_alternatives(self, popped: np.ndarray, steps: _Steps) -> np.ndarray:
+        """The best edges that each path passed by, with priorities truncated at the path's own."""
         lattice = self._lattice
-        nodes = lattice.source[taken["edge"]]
-        fan_out = lattice.first_edge[nodes + 1] - lattice.first_edge[nodes]
-        edges = ranges(lattice.first_edge[nodes], fan_out)
-        step = np.repeat(np.arange(len(taken)), fan_out)
-        is_other = edges != taken["edge"][step]
-        others, edges = taken[step[is_other]], edges[is_other]
-        others["edge"] = edges
-        others["log_probability"] += lattice.log_probability[edges]
-        counters = mix(self._new_streams()[others["text"]] + others["position"]).view(np.int64)
-        perturbed = others["log_probability"] + _gumbel(counters + lattice.length[edges])
-        others["priority"] = -np.logaddexp(-others["priority"], -perturbed)
+        nodes = lattice.source[steps.edge]
+        first_edge = lattice.first_edge[nodes]
+        fan_out = lattice.first_edge[nodes + 1] - first_edge
+        edges, bounds = ranges(first_edge, fan_out), offsets_of(fan_out)
+        streams = np.repeat(self._new_streams()[popped["text"]], np.diff(steps.offsets))
+        counters = np.repeat(mix(streams + steps.position).view(np.int64), fan_out)
+        scores = np.repeat(steps.log_probability_before, fan_out) + lattice.log_probability[edges]
+        perturbed = scores + _gumbel(counters + lattice.length[edges])
+        perturbed[bounds[:-1] + steps.edge - first_edge] = -np.inf
+
+        best = _largest_in_rows(perturbed, bounds[steps.offsets], self._agenda_size)
+        step = np.searchsorted(bounds, best, "right") - 1
+        others = popped[np.searchsorted(steps.offsets, step, "right") - 1]
+        others["priority"] = -np.logaddexp(-others["priority"], -perturbed[best])
+        others["log_probability"], others["parent"] = scores[best], self._found
+        others["position"], others["edge"] = steps.position[step], edges[best]
         return others
 
     def _keep_best(self, hypotheses: np.ndarray) -> None:
-        """Keep as many for each text as can still be popped, and one for the threshold."""
         order = np.lexsort((-hypotheses["priority"], hypotheses["text"]))
-        needed = places_in_groups(hypotheses["text"][order]) < len(self._paths) - self._found
+        needed = places_in_groups(hypotheses["text"][order]) < self._agenda_size
         self._agenda = hypotheses[order[needed]]
 
+    @property
+    def _agenda_size(self) -> int:
+        """A text needs a hypothesis for each sample still to come, and one for the threshold."""
+        return len(self._paths) - self._found
+
     def _new_streams(self) -> np.ndarray:
         """For each text, a fresh random counter to which a byte's position is added."""
         self._seeds = mix(~self._seeds).view(np.int64)
         return self._seeds - self._lattice.text_offsets[:-1]
 
 
+def _largest_in_rows(values: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
+    """Where the ``count`` largest finite values of each row of a ragged array lie."""
+    rest, lengths = values.copy(), np.diff(offsets)
+    for _ in range(count):
+        largest = np.maximum.reduceat(rest, offsets[:-1][lengths > 0])
+        rest[rest == np.repeat(largest, lengths[lengths > 0])] = -np.inf
+    return np.flatnonzero(rest != values)
+
+
 def _gumbel(counters: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(uniform(counters)))
 
