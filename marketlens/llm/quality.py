@@ -6,6 +6,7 @@ states averaged after each epoch. Scoring is one sparse dot product a text and n
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from marketlens.llm.frames import (
     kernel_udf,
     labelled_examples,
     small_batches,
+    sum_over_tasks,
     text_or_empty,
 )
 from marketlens.llm.words import SYMBOL, UPPER, split_tokens
@@ -127,26 +129,20 @@ def train_quality_model(
     nulls and repeats count. Other columns are ignored. Without examples every text scores 0.5.
     """
     examples = labelled_examples(docs, labels, max_examples)
-    shards = examples.rdd.getNumPartitions()
+    shards = max(examples.rdd.getNumPartitions(), 1)
     state = np.zeros((2, 2**features.bits))
     for _ in range(epochs):
-        changes = _learn_shards(examples, features, rule, state)
-        for values, name in zip(state, ("sum", "square")):
-            np.add.at(values, changes["bucket"].to_numpy(), changes[name].to_numpy() / shards)
+        learn = partial(_learn_shard, features, rule, state)
+        changes = sum_over_tasks(examples, learn, state.size, "float32")
+        state = state + changes.reshape(state.shape) / shards
     return QualityModel(features, rule.weights(*state))
 
 
-def _learn_shards(
-    examples: DataFrame, features: HashedNgrams, rule: Ftrl, shared: np.ndarray
-) -> pa.Table:
-    """How one pass over each shard changes the state: at most a row for each shard and bucket."""
-
-    def learn(batches: Batches) -> Batches:
-        state = shared.copy()
-        for batch in small_batches(batches, "text", _BATCH_BYTES):
-            rule.learn(state, features(batch["text"]), batch["label"].to_numpy())
-        sums, squares = state - shared
-        touched = np.flatnonzero(sums)
-        yield pa.record_batch({"bucket": touched, "sum": sums[touched], "square": squares[touched]})
-
-    return examples.mapInArrow(learn, "bucket long, sum double, square double").toArrow()
+def _learn_shard(
+    features: HashedNgrams, rule: Ftrl, shared: np.ndarray, examples: Batches
+) -> np.ndarray:
+    """How one pass over a shard changes the shared state."""
+    state = shared.copy()
+    for batch in small_batches(examples, "text", _BATCH_BYTES):
+        rule.learn(state, features(batch["text"]), batch["label"].to_numpy())
+    return (state - shared).ravel()
