@@ -33,6 +33,8 @@ class Shape:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("stride must be at least 1 and at most the window")
+        if not 5 <= self.classes <= self.embeddings:
+            raise ValueError("classes must be at least 5 and at most the embeddings")
 
 
 class Windows:
@@ -65,6 +67,25 @@ class Weights(NamedTuple):
     output: np.ndarray
 
 
+class Prediction(NamedTuple):
+    """The ``odds`` with a row for each class, and their ``totals`` by window and place."""
+
+    odds: np.ndarray
+    totals: np.ndarray
+
+    def log_of(self, classes: np.ndarray) -> np.ndarray:
+        """The log probability of the class that is given for each place."""
+        return self._log_share(self.odds.take(_places_of(classes)))
+
+    def log_of_any(self, is_wanted: np.ndarray) -> np.ndarray:
+        """The log probability, at each place, of all the wanted classes together."""
+        return self._log_share(is_wanted.astype(self.odds.dtype) @ self.odds)
+
+    def _log_share(self, odds: np.ndarray) -> np.ndarray:
+        shares = odds.reshape(self.totals.shape) / self.totals
+        return np.log(shares.clip(np.finfo(np.float32).tiny))
+
+
 class _Activations(NamedTuple):
     embedded: np.ndarray
     keys: np.ndarray
@@ -96,11 +117,10 @@ class AttentionLayer:
         weights.output[:, -1] = np.log(class_shares.clip(1e-12))
         return cls(shape, parameters)
 
-    def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Of the given class at each predicted place, for windows of embedding numbers."""
+    def predict(self, inputs: np.ndarray) -> Prediction:
+        """The classes at each predicted place, for windows of embedding numbers."""
         odds = self._forward(inputs).odds
-        chosen = odds.take(_places_of(classes)) / _column_sums(odds)
-        return np.log(chosen.clip(np.finfo(np.float32).tiny)).reshape(classes.shape)
+        return Prediction(odds, _column_sums(odds).reshape(len(inputs), -1))
 
     def gradient(self, inputs: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Of the negative log probability, summed over the places where ``counts`` is true."""

@@ -2,7 +2,9 @@
 
 A text is its words, with A to Z in lower case, spelt in subwords and followed by an end mark. The
 softmax is factored (Goodman, 2001): attention predicts the next subword's class, and corpus counts
-give its share within the class. Both factors are normalised, so scores are true log probabilities.
+give its share within the class. A small layer cannot memorise a vocabulary, so its probability of
+the rest of a word is interpolated with how often the corpus ends the word's first subword that way.
+All parts are normalised and unknown words are spelt out, so scores are true log probabilities.
 
 Training reads every training token once, in a few phases. In each phase the tasks start from the
 same weights and run Adam over their own documents, and their results are averaged by tokens
@@ -32,8 +34,13 @@ from marketlens.llm.frames import (
     text_or_empty,
     with_results,
 )
+from marketlens.llm.subword_classes import ContextTable
 from marketlens.llm.subwords import WordEncoder
-from marketlens.llm.words import MEMO_BATCH_BYTES
+from marketlens.llm.unigram import MAX_COMMON_WORDS, SpeltTexts, WordCounts, count_words
+from marketlens.llm.words import MEMO_BATCH_BYTES, Spans
+
+# The weight of the corpus's words, against attention, in what follows a word's first subword.
+RECALL_SHARE = 0.6
 
 _PSEUDO_COUNT = 0.01
 _WINDOWS_PER_BATCH = 192
@@ -51,33 +58,71 @@ class Training:
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """An attention layer, and each subword's embedding number, class and log share of its class.
+class Alphabet:
+    """Reads what ``subword_ids`` packed. The last entry of ``opens_word`` is the end mark."""
+
+    id_type: np.dtype
+    opens_word: np.ndarray
+
+    def ids(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The texts' subwords as a ragged array."""
+        data, offsets = unpack_bytes(encoded)
+        return data.view(self.id_type), offsets // self.id_type.itemsize
+
+    def words(self, encoded: pa.Array) -> Spans:
+        """The bytes that hold each word's subwords."""
+        data, offsets = unpack_bytes(encoded)
+        is_first = self.opens_word.take(data.view(self.id_type))
+        starts = np.flatnonzero(is_first) * self.id_type.itemsize
+        lengths = np.diff(starts, append=len(data))
+        return Spans(data, starts, lengths, np.searchsorted(starts, offsets))
 
-    The last entry of these tables is the end mark.
-    """
+
+@dataclass(frozen=True)
+class SubwordModel:
+    """An attention layer, and each subword's count, embedding, class and log share of its class."""
 
     layer: AttentionLayer
+    alphabet: Alphabet
+    counts: np.ndarray
     embedding_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
-    id_type: np.dtype
-
-    def score(self, ids: Column | str) -> Column:
-        """The log10 probability of the whole text that ``subword_ids`` encoded, with its end."""
-        return kernel_udf(lambda: self.log10_probabilities, "double")(ids)
 
-    def log10_probabilities(self, encoded: pa.Array) -> pa.Array:
-        """What ``score`` gives, for one batch."""
+    def predict(self, encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The log probability of each subword and end mark, and that of a word's end before it."""
         windows = self._windows(encoded)
-        sums = np.empty(len(windows))
+        opening = np.zeros(self.layer.shape.classes, bool)
+        opening[self.class_of] = self.alphabet.opens_word
+        of_class, of_word_end = np.empty((2, *windows.targets.shape), np.float32)
         for start in range(0, len(windows), _WINDOWS_PER_BATCH):
             batch = slice(start, start + _WINDOWS_PER_BATCH)
-            inputs = self.embedding_of.take(windows.inputs[batch])
-            targets = windows.targets[batch].astype(np.int64)
-            of_class = self.layer.log_probabilities(inputs, self.class_of[targets])
-            sums[batch] = ((of_class + self.log_share[targets]) * windows.is_scored[batch]).sum(1)
-        return pa.array(row_sums(sums, windows.offsets) / math.log(10))
+            prediction = self.layer.predict(self.embedding_of.take(windows.inputs[batch]))
+            of_class[batch] = prediction.log_of(self.class_of.take(windows.targets[batch]))
+            of_word_end[batch] = prediction.log_of_any(opening)
+        scored = windows.is_scored
+        return of_class[scored] + self.log_share.take(windows.targets[scored]), of_word_end[scored]
+
+    def spell(self, encoded: pa.Array) -> SpeltTexts:
+        """The scores of a batch, apart from what the counts of its words will add."""
+        (ids, offsets), words = self.alphabet.ids(encoded), self.alphabet.words(encoded)
+        of_token, of_word_end = self.predict(encoded)
+        tokens = np.insert(ids, offsets[1:], len(self.class_of) - 1)
+        bounds = np.append(np.flatnonzero(self.alphabet.opens_word.take(tokens)), len(tokens))
+        is_word = tokens[bounds[:-1]] != len(self.class_of) - 1
+        starts, stops = bounds[:-1][is_word], bounds[1:][is_word]
+        of_rest = row_sums(of_token, bounds)[is_word] - of_token[starts] + of_word_end[stops]
+
+        # One further word is left to attention, so that it alone ends an unseen first subword.
+        spelt_words = (1 - RECALL_SHARE) * self.counts + 1
+        spelt_share = np.log(spelt_words / (self.counts + 1)).take(tokens[starts])
+        log_worth = np.log(RECALL_SHARE / spelt_words).take(tokens[starts]) - of_rest
+        # No text begins inside a word, so the first token is taken given a word's end.
+        text_bounds = offsets + np.arange(len(offsets))
+        of_text = row_sums(of_token, text_bounds) - of_word_end[text_bounds[:-1]]
+        return SpeltTexts(
+            words, of_text + row_sums(spelt_share, words.offsets), log_worth.astype(np.float32)
+        )
 
     def learn(self, batches: Batches, rate: float, seed: int) -> np.ndarray:
         """The parameters after a pass over ``ids``, and a 1, all times the number of tokens."""
@@ -94,8 +139,15 @@ class LanguageModel:
         return np.append(layer.parameters.astype(np.float64), 1) * tokens
 
     def _windows(self, encoded: pa.Array) -> Windows:
-        ids, offsets = _unpack_ids(encoded, self.id_type)
-        return Windows(ids, offsets, len(self.class_of) - 1, self.layer.shape)
+        return Windows(*self.alphabet.ids(encoded), len(self.class_of) - 1, self.layer.shape)
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A part of fixed size, which tasks receive, and a table that grows with the corpus."""
+
+    subwords: SubwordModel
+    words: WordCounts
 
 
 def subword_ids(text: Column | str, encoder: WordEncoder) -> Column:
@@ -122,7 +174,8 @@ class SubwordCorpus:
         encoder: WordEncoder,
         training: Training = Training(),
     ) -> None:
-        self._encoder = encoder
+        opens_word = [spelling.startswith(b" ") for spelling in encoder.spellings]
+        self._alphabet = Alphabet(encoder.id_type, np.array([*opens_word, True]))
         self._training = training
         phase = F.pmod(F.hash(F.lit(training.seed), "text"), F.lit(len(training.rates)))
         self._rows = store(
@@ -139,9 +192,9 @@ class SubwordCorpus:
 
         The weights depend a little on how the rows are partitioned.
         """
-        counts = self._count_subwords()
-        model = _untrained_model(counts, self._encoder, shape, self._training.seed)
-        learners = 1 + int(counts.sum()) // len(self._training.rates) // _TOKENS_PER_LEARNER
+        training_rows = self._rows.where(F.col("phase") != _NOT_TRAINED_ON).select("ids")
+        model = _untrained_model(training_rows, self._alphabet, shape, self._training.seed)
+        learners = 1 + int(model.counts.sum()) // len(self._training.rates) // _TOKENS_PER_LEARNER
         for phase, rate in enumerate(self._training.rates):
             rows = self._rows.where(F.col("phase") == phase).select("ids").coalesce(learners)
             learn = partial(model.learn, rate=rate, seed=self._training.seed + phase)
@@ -149,43 +202,26 @@ class SubwordCorpus:
             if tokens := sums[-1]:
                 averaged = (sums[:-1] / tokens).astype(np.float32)
                 model = replace(model, layer=AttentionLayer(shape, averaged))
-        return model
+        return LanguageModel(model, count_words(training_rows, self._alphabet.words))
 
-    def scores(self, model: LanguageModel) -> DataFrame:
-        """Each row without its text, plus ``n_subwords`` and its log10 probability ``score``.
+    def scores(self, model: LanguageModel, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
+        """Each row without its text, plus the results of ``WordCounts.scores`` and ``n_subwords``.
 
-        Both include the end mark. They replace columns of the same names.
+        All include the end mark, and they replace columns of the same names. Tasks are sent the
+        counts of at most ``max_common_words``, which only affects speed.
         """
-        n_subwords = F.length("ids") / self._encoder.id_type.itemsize + 1
-        return with_results(
-            self._rows, n_subwords=n_subwords.cast("long"), score=model.score("ids")
-        )
-
-    def _count_subwords(self) -> np.ndarray:
-        size, id_type = len(self._encoder.spellings) + 1, self._encoder.id_type
-
-        def count(batches: Batches) -> np.ndarray:
-            counts = np.zeros(size, np.int64)
-            for batch in small_batches(batches, "ids"):
-                counts += np.bincount(_unpack_ids(batch["ids"], id_type)[0], minlength=size)
-                counts[-1] += len(batch)
-            return counts
-
-        rows = self._rows.where(F.col("phase") != _NOT_TRAINED_ON).select("ids")
-        return sum_over_tasks(rows, count, size, "int64")
+        n_subwords = F.length("ids") / self._alphabet.id_type.itemsize + 1
+        rows = self._rows.select("row", "ids", n_subwords.cast("long").alias("n_subwords"))
+        scored = model.words.scores(rows, model.subwords.spell, max_common_words)
+        names = [*scored.drop(*rows.columns).columns, "n_subwords"]
+        return with_results(scored, **{name: F.col(name) for name in names})
 
 
-def _untrained_model(
-    counts: np.ndarray, encoder: WordEncoder, shape: Shape, seed: int
-) -> LanguageModel:
-    """Frequent subwords get embeddings of their own. Classes are alphabetical runs of equal mass,
-    so that a class's members begin alike and the context can tell classes apart.
-    """
+def _untrained_model(rows: DataFrame, alphabet: Alphabet, shape: Shape, seed: int) -> SubwordModel:
+    """Frequent subwords get embeddings of their own, and the others share that of their class."""
+    counts = _count_subwords(rows, alphabet)
+    class_of = _classify_subwords(rows, alphabet, counts, shape.classes)
     shares = (counts + _PSEUDO_COUNT) / (counts + _PSEUDO_COUNT).sum()
-    alphabetical = sorted(range(len(encoder.spellings)), key=encoder.spellings.__getitem__)
-    midpoints = np.cumsum(shares[alphabetical]) - shares[alphabetical] / 2
-    class_of = np.full(len(counts), shape.classes - 1)
-    class_of[alphabetical] = midpoints / shares[:-1].sum() * (shape.classes - 1)
     class_shares = np.bincount(class_of, shares, shape.classes)
 
     embedding_of = class_of.copy()
@@ -193,9 +229,32 @@ def _untrained_model(
     embedding_of[frequent] = shape.classes + np.arange(len(frequent))
     layer = AttentionLayer.untrained(shape, class_shares, seed)
     log_share = np.log(shares / class_shares[class_of])
-    return LanguageModel(layer, embedding_of, class_of, log_share, encoder.id_type)
+    return SubwordModel(layer, alphabet, counts, embedding_of, class_of, log_share)
+
+
+def _count_subwords(rows: DataFrame, alphabet: Alphabet) -> np.ndarray:
+    size = len(alphabet.opens_word)
+
+    def count(batches: Batches) -> np.ndarray:
+        counts = np.zeros(size, np.int64)
+        for batch in small_batches(batches, "ids"):
+            counts += np.bincount(alphabet.ids(batch["ids"])[0], minlength=size)
+            counts[-1] += len(batch)
+        return counts
+
+    return sum_over_tasks(rows, count, size, "int64")
+
+
+def _classify_subwords(
+    rows: DataFrame, alphabet: Alphabet, counts: np.ndarray, n_classes: int
+) -> np.ndarray:
+    table = ContextTable(counts, alphabet.opens_word)
+    size = math.prod(table.shape)
 
+    def count(batches: Batches) -> np.ndarray:
+        cells = np.zeros(size, np.int64)
+        for batch in small_batches(batches, "ids"):
+            table.add(cells, *alphabet.ids(batch["ids"]))
+        return cells
 
-def _unpack_ids(encoded: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = unpack_bytes(encoded)
-    return data.view(id_type), offsets // id_type.itemsize
+    return table.classes(sum_over_tasks(rows, count, size, "float32"), n_classes)

@@ -20,7 +20,6 @@ from marketlens.llm.segmentation import sample_segmentations
 from marketlens.llm.subwords import TextEncoder, WordEncoder
 from marketlens.llm.token_files import read_token_files, write_token_files
 from marketlens.llm.toxicity_training import train_toxicity_model
-from marketlens.llm.unigram import count_words
 from marketlens.session import output_folder
 
 QUALITY_THRESHOLD = 0.5
@@ -62,16 +61,9 @@ def training_mixture() -> Mixture:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under the attention model and under word unigrams."""
-    docs = read_documents(spark, folder).select(
-        F.struct("doc_id", F.xxhash64("text")).alias("key"), in_fold(5, 1).alias("held_out"), "text"
-    )
-    baseline = count_words(docs.where("NOT held_out")).scores(docs.select("key", "text"))
+    docs = read_documents(spark, folder).select("doc_id", in_fold(5, 1).alias("held_out"), "text")
     corpus = SubwordCorpus(docs, ~F.col("held_out"), WordEncoder())
-    return (
-        corpus.scores(corpus.train())
-        .join(baseline.dropDuplicates(["key"]), "key")
-        .select("key.doc_id", "held_out", *baseline.columns[1:], "score", "n_subwords")
-    )
+    return corpus.scores(corpus.train())
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""A word unigram model of a whole corpus: the yardstick for a language model's scores.
+"""The word counts of a whole corpus: a language model's memory of words, and its yardstick.
 
 The vocabulary grows with the corpus, so it stays a table. Only its commonest words, of which
 there is a fixed number, are sent to the tasks. The other words are looked up in a join, which is
 therefore small and has no hot key. Words go by a 64-bit hash.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,26 +18,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import offsets_of, pack_lists, pack_struct, row_sums
-from marketlens.llm.frames import (
-    Batches,
-    Kernel,
-    kernel_udf,
-    other_columns,
-    small_batches,
-    store,
-    text_or_empty,
-    with_results,
-)
-from marketlens.llm.words import split_words
+from marketlens.llm.frames import Batches, Kernel, kernel_udf, small_batches, store
+from marketlens.llm.words import Spans
 
 PSEUDO_COUNT = 0.5
+MAX_COMMON_WORDS = 2**20
 
 _WORDS_PER_TALLY = 2**22
-_PARTIAL_SCORE = "n_words long, n_known long, log_counts double, rare_words array<long>"
+_PARTIAL_SCORES = """n_words long, n_known long, base_gain double, log_probability double,
+    rare_words array<struct<word long, log_worth float>>"""
+
+
+class SpeltTexts(NamedTuple):
+    """Some texts' ``words``, and each text's natural ``log_probability`` were all its words new.
+
+    Each time that a word was seen adds ``exp(log_worth)`` times its probability as a new word.
+    """
+
+    words: Spans
+    log_probability: np.ndarray
+    log_worth: np.ndarray
+
+
+Spell = Callable[[pa.Array], SpeltTexts]
 
 
 @dataclass(frozen=True)
-class UnigramModel:
+class WordCounts:
     """The ``count`` of each ``word``, and the numbers of texts, words and distinct words."""
 
     counts: DataFrame
@@ -41,94 +52,105 @@ class UnigramModel:
     n_words: int
     n_distinct: int
 
-    def scores(self, docs: DataFrame, max_common_words: int = 2**20) -> DataFrame:
-        """Each row without its ``text``, plus results that replace columns of the same names.
+    def scores(self, rows: DataFrame, spell: Spell, max_common_words: int) -> DataFrame:
+        """The rows with their ``ids``, which ``spell`` reads, replaced by the results.
 
-        A text's tokens are its words and one end; a null or empty text has only the end.
-        ``n_tokens`` counts them and ``n_known`` those seen in training, ``train_tokens`` counts all
-        training tokens, and ``base_score`` is the smoothed log10 probability of the whole text.
+        A text's tokens are its words and one end. ``n_tokens`` counts them and ``n_known`` those
+        seen in training, and ``train_tokens`` counts all training tokens. ``base_score`` is the
+        text's log10 probability under smoothed unigrams, and ``score`` under ``spell`` and counts.
         """
-        partial = store(
-            docs.select(
-                other_columns(), self._score_common_words(max_common_words).alias("common")
-            ).withColumn("number", F.monotonically_increasing_id())
+        looked_up = store(
+            rows.withColumn("common", self._score_common_words(spell, max_common_words))
+            .drop("ids")
+            .withColumn("number", F.monotonically_increasing_id())
         )
+        log_odds = F.log("count") + F.col("log_worth")
         rare = (
-            partial.select("number", F.explode("common.rare_words").alias("word"))
+            looked_up.select("number", F.inline("common.rare_words"))
             .join(self.counts, "word")
             .groupBy("number")
             .agg(
                 F.count("*").alias("n_known"),
-                F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("log_counts"),
+                F.sum(F.log10(F.col("count") / PSEUDO_COUNT + 1)).alias("base_gain"),
+                F.sum(_log1p_exp(log_odds)).alias("log_probability"),
             )
         )
+
+        def total(name: str) -> Column:
+            return F.col("common")[name] + F.coalesce(name, F.lit(0))
+
         has_end = int(self.n_texts > 0)
         train_tokens = self.n_words + self.n_texts
-        unseen = PSEUDO_COUNT / (train_tokens + PSEUDO_COUNT * (self.n_distinct + has_end + 1))
         n_tokens = F.col("common.n_words") + 1
         # Every token starts from the probability of an unseen one, and its count adds to that.
-        gains = F.expr("common.log_counts + coalesce(log_counts, 0)")
-        end_gain = np.log10(self.n_texts / PSEUDO_COUNT + 1)
-        return with_results(
-            partial.join(rare, "number", "left"),
-            n_tokens=n_tokens,
-            n_known=F.expr("common.n_known + coalesce(n_known, 0)") + has_end,
-            train_tokens=F.lit(train_tokens).cast("long"),
-            base_score=n_tokens * float(np.log10(unseen)) + gains + float(end_gain),
+        unseen = PSEUDO_COUNT / (train_tokens + PSEUDO_COUNT * (self.n_distinct + has_end + 1))
+        end_gain = math.log10(self.n_texts / PSEUDO_COUNT + 1)
+        return looked_up.join(rare, "number", "left").select(
+            *rows.drop("ids").columns,
+            n_tokens.alias("n_tokens"),
+            (total("n_known") + has_end).alias("n_known"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (n_tokens * math.log10(unseen) + total("base_gain") + end_gain).alias("base_score"),
+            (total("log_probability") / math.log(10)).alias("score"),
         )
 
-    def _score_common_words(self, max_words: int) -> Column:
+    def _score_common_words(self, spell: Spell, max_words: int) -> Column:
         magnitude = F.floor(F.log2("count"))
         histogram = sorted(self.counts.groupBy(magnitude).count().collect(), reverse=True)
         totals = np.cumsum([size for _, size in histogram])
         fitting = [level for (level, _), total in zip(histogram, totals) if total <= max_words]
         common = self.counts.where(magnitude.isin(fitting)).toArrow()
-        hashes = common["word"].to_numpy()
-        gains = np.append(np.log10(common["count"].to_numpy() / PSEUDO_COUNT + 1), 0)
+        hashes, counts = common["word"].to_numpy(), common["count"].to_numpy()
 
         def make_kernel() -> Kernel:
             index = pd.Index(hashes)
+            base_gains = np.append(np.log10(counts / PSEUDO_COUNT + 1), 0)
+            log_counts = np.append(np.log(counts), -np.inf)
 
-            def score(texts: pa.Array) -> pa.Array:
-                words = split_words(texts)
+            def score(encoded: pa.Array) -> pa.Array:
+                words, log_probability, log_worth = spell(encoded)
                 found = words.hashes().view(np.int64)
                 places = index.get_indexer(found)
-                n_words, n_known = np.diff(words.offsets), row_sums(places >= 0, words.offsets)
+                is_rare = places < 0
+                n_words, n_rare = np.diff(words.offsets), row_sums(is_rare, words.offsets)
+                gains = np.logaddexp(0, log_counts[places] + log_worth)
+                rare_words = pack_struct(word=found[is_rare], log_worth=log_worth[is_rare])
                 return pack_struct(
                     n_words=n_words,
-                    n_known=n_known,
-                    log_counts=row_sums(gains[places], words.offsets),
-                    rare_words=pack_lists(found[places < 0], offsets_of(n_words - n_known)),
+                    n_known=n_words - n_rare,
+                    base_gain=row_sums(base_gains[places], words.offsets),
+                    log_probability=log_probability + row_sums(gains, words.offsets),
+                    rare_words=pack_lists(rare_words, offsets_of(n_rare)),
                 )
 
             return score
 
-        return kernel_udf(make_kernel, _PARTIAL_SCORE)(text_or_empty("text"))
-
+        return kernel_udf(make_kernel, _PARTIAL_SCORES)("ids")
 
-def count_words(docs: DataFrame) -> UnigramModel:
-    """The model of every row's ``text``: words between ASCII white space, A to Z in lower case.
 
-    Repeated rows all count, other columns are ignored, and an empty table knows no token.
-    """
-    tallies = docs.select(text_or_empty("text").alias("text")).mapInArrow(
-        _tally_words, "word long, count long"
-    )
+def count_words(rows: DataFrame, split: Callable[[pa.Array], Spans]) -> WordCounts:
+    """Count the words that ``split`` finds in every row's ``ids``. An empty table knows none."""
+    tallies = rows.select("ids").mapInArrow(partial(_tally_words, split), "word long, count long")
     counts = store(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
-    return UnigramModel(counts, docs.count(), n_words or 0, n_distinct)
+    return WordCounts(counts, rows.count(), n_words or 0, n_distinct)
 
 
-def _tally_words(batches: Batches) -> Batches:
+def _tally_words(split: Callable[[pa.Array], Spans], batches: Batches) -> Batches:
     def tally(hashes: list[np.ndarray]) -> pa.RecordBatch:
         words, counts = np.unique(np.concatenate(hashes), return_counts=True)
         return pa.record_batch({"word": words.view(np.int64), "count": counts})
 
     waiting = []
-    for batch in small_batches(batches, "text"):
-        waiting.append(split_words(batch["text"]).hashes())
+    for batch in small_batches(batches, "ids"):
+        waiting.append(split(batch["ids"]).hashes())
         if sum(map(len, waiting)) >= _WORDS_PER_TALLY:
             yield tally(waiting)
             waiting = []
     if waiting:
         yield tally(waiting)
+
+
+def _log1p_exp(value: Column) -> Column:
+    """``log(1 + exp(value))`` without overflow."""
+    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))

@@ -1,16 +1,18 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrays import pack_bytes, row_sums
 from marketlens.llm.attention import AttentionLayer, Shape, Windows
-from marketlens.llm.language_model import SubwordCorpus
+from marketlens.llm.language_model import RECALL_SHARE, Alphabet, SubwordCorpus, SubwordModel
+from marketlens.llm.subword_classes import ContextTable
 from marketlens.llm.subwords import WordEncoder
-from marketlens.llm.unigram import count_words
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
 from tests.support import assert_same_records, records, rows
 
@@ -42,6 +44,18 @@ def echoes(spark, encoder):
     return corpus, corpus.train()
 
 
+@pytest.fixture(scope="module")
+def halves(spark, encoder):
+    """Some rows, their corpus, and a model of every second row."""
+    rng = random.Random(4)
+    given = odd_rows() + [(n, " ".join(prose(rng, 60))) for n in range(20, 40)]
+    whole, half = (
+        SubwordCorpus(with_clashing_columns(documents(spark, part)), F.lit(True), encoder)
+        for part in (given, given[::2])
+    )
+    return given, whole, half.train()
+
+
 def test_the_gradient_is_that_of_finite_differences(layer):
     rng = np.random.default_rng(3)
     inputs, classes = rng.integers(9, size=(3, 6)), rng.integers(5, size=(3, 4))
@@ -49,7 +63,7 @@ def test_the_gradient_is_that_of_finite_differences(layer):
 
     def loss(change):
         moved = AttentionLayer(TINY, layer.parameters + change)
-        return -moved.log_probabilities(inputs, classes)[counted].sum()
+        return -moved.predict(inputs).log_of(classes)[counted].sum()
 
     wanted = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(layer.parameters))]
     assert layer.gradient(inputs, classes, counted) == pytest.approx(wanted, abs=1e-5)
@@ -57,7 +71,7 @@ def test_the_gradient_is_that_of_finite_differences(layer):
 
 def test_a_prediction_sees_earlier_tokens_but_no_later_ones(layer):
     inputs = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 7, 6], [8, 2, 3, 4, 5, 6]])
-    plain, later_changed, first_changed = layer.log_probabilities(inputs, np.zeros((3, 4), int))
+    plain, later_changed, first_changed = layer.predict(inputs).log_of(np.zeros((3, 4), int))
     assert np.isclose(plain, later_changed).tolist() == [True, True, False, False]
     assert not np.isclose(plain, first_changed).any()
 
@@ -73,13 +87,31 @@ def test_overlapping_windows_score_each_token_and_the_end_once():
 
 
 def test_the_next_subword_has_a_proper_distribution(echoes):
-    _, model = echoes
+    model = echoes[1].subwords
     shape = model.layer.shape
     classes = np.arange(shape.classes).repeat(shape.stride).reshape(shape.classes, -1)
-    of_class = model.layer.log_probabilities(np.full((shape.classes, shape.window), 70), classes)
+    of_class = model.layer.predict(np.full((shape.classes, shape.window), 70)).log_of(classes)
     assert np.exp(of_class[model.class_of, 3] + model.log_share).sum() == pytest.approx(1, 1e-4)
 
 
+def test_the_probabilities_of_all_texts_add_up_to_one():
+    # Subword 0 opens a word, 1 goes on with it, and 2 is the end, which is made very likely.
+    seen = Counter({b"\0": 1, b"\0\1": 3})
+    model = SubwordModel(
+        AttentionLayer.untrained(TINY, np.array([0.1, 0.1, 0.8, 0, 0]), seed=1),
+        Alphabet(np.dtype(np.uint8), np.array([True, False, True])),
+        counts=np.array([4, 3, 1]),
+        embedding_of=np.arange(3),
+        class_of=np.arange(3),
+        log_share=np.zeros(3),
+    )
+    texts = [b"", *(bytes([0, *rest]) for n in range(13) for rest in product([0, 1], repeat=n))]
+    words, log_probability, log_worth = model.spell(pa.array(texts))
+    counts = np.array([seen[word] for word in words.values().to_pylist()])
+    gains = row_sums(np.log1p(counts * np.exp(log_worth)), words.offsets)
+    assert np.exp(log_probability + gains).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_attention_learns_what_no_neighbour_tells(echoes):
     corpus, model = echoes
     scores = dict(rows(corpus.scores(model), "doc_id", "score"))
@@ -108,11 +140,9 @@ def test_odd_rows_all_get_a_score(spark, encoder, is_training):
 
 
 @pytest.mark.parametrize("max_common_words", [0, 40, 10**6])
-def test_unigram_scores_equal_a_direct_count(spark, max_common_words):
-    rng = random.Random(4)
-    given = odd_rows() + [(n, " ".join(prose(rng, 60))) for n in range(20, 40)]
-    training = given[::2]
-    counts = Counter(token for _, text in training for token in [*words_of(text), None])
+def test_unigram_scores_equal_a_direct_count(halves, max_common_words):
+    given, corpus, model = halves
+    counts = Counter(token for _, text in given[::2] for token in [*words_of(text), None])
     scale = counts.total() + 0.5 * (len(counts) + 1)
     wanted = [
         {
@@ -124,14 +154,51 @@ def test_unigram_scores_equal_a_direct_count(spark, max_common_words):
         }
         for doc_id, tokens in ((doc_id, [*words_of(text), None]) for doc_id, text in given)
     ]
-    model = count_words(with_clashing_columns(documents(spark, training)))
-    found = model.scores(with_clashing_columns(documents(spark, given)), max_common_words)
+    found = corpus.scores(model, max_common_words)
     assert_same_records(records(found.select(*wanted[0])), wanted)
 
 
+@pytest.mark.parametrize("max_common_words", [0, 10**6])
+def test_scores_interpolate_attention_and_counts_word_by_word(halves, encoder, max_common_words):
+    given, corpus, model = halves
+    encode = encoder.start()
+    words = sorted({word for _, text in given for word in words_of(text)})
+    ids, offsets = encode(pa.array(words))
+    spelling = dict(zip(words, np.split(ids, offsets[1:-1])))
+    seen = [word for _, text in given[::2] for word in words_of(text)]
+    counts, openings = Counter(seen), Counter(spelling[word][0] for word in seen)
+
+    def direct_score(text):
+        encoded = pack_bytes(*encode(pa.array([text or ""])))
+        (of_token, of_word_end), total, start = model.subwords.predict(encoded), 0.0, 0
+        for word in words_of(text):
+            stop, opened = start + len(spelling[word]), openings[spelling[word][0]]
+            recall = RECALL_SHARE * opened / (opened + 1)
+            rest = of_token[start + 1 : stop].sum() + of_word_end[stop] + math.log(1 - recall)
+            if counts[word]:
+                rest = np.logaddexp(rest, math.log(recall * counts[word] / opened))
+            total, start = total + of_token[start] - of_word_end[start] + rest, stop
+        return (total + of_token[start] - of_word_end[start]) / math.log(10)
+
+    found = sorted(row["score"] for row in records(corpus.scores(model, max_common_words)))
+    assert found == pytest.approx(sorted(direct_score(text) for _, text in given), rel=1e-4)
+
+
+def test_subwords_of_like_contexts_and_kind_share_a_class():
+    # 0 and 1 open words. 2 and 3 only follow 0, 4 and 5 only follow 1, and 6 never occurs.
+    ids = np.tile([0, 2, 0, 3, 1, 4, 1, 5], 50)
+    opens_word = np.array([True, True, False, False, False, False, False, True])
+    table = ContextTable(np.append(np.bincount(ids, minlength=7), len(ids) // 2), opens_word)
+    cells = np.zeros(math.prod(table.shape), np.int64)
+    table.add(cells, ids, np.arange(0, len(ids) + 1, 2))
+    class_of = table.classes(cells, n_classes=6)
+    members = sorted(np.flatnonzero(class_of == number).tolist() for number in set(class_of))
+    assert members == [[0, 1], [2, 3], [4, 5], [6], [7]]
+
+
 def test_empty_tables(spark, encoder):
-    nothing = documents(spark, [])
-    corpus = SubwordCorpus(nothing, F.lit(True), encoder)
-    assert corpus.scores(corpus.train()).isEmpty()
-    assert count_words(nothing).scores(nothing).isEmpty()
-    assert rows(count_words(nothing).scores(documents(spark, [(1, "a")]))) == [(1, 2, 0, 0, 0.0)]
+    nothing = SubwordCorpus(documents(spark, []), F.lit(True), encoder)
+    model = nothing.train()
+    assert nothing.scores(model).isEmpty()
+    scores = SubwordCorpus(documents(spark, [(1, "a")]), F.lit(False), encoder).scores(model)
+    assert rows(scores.drop("score", "n_subwords")) == [(1, 2, 0, 0, 0.0)]

@@ -28,12 +28,13 @@ from tests.support import (
 )
 
 
-def test_language_model_scores_come_with_the_unigram_baseline(spark, sample):
+def test_language_model_scores_beat_the_unigram_baseline(spark, sample):
     found = pd.DataFrame(records(queries.language_model_scores(spark, sample)))
     wanted = run_sql(sample, crosscheck_sql("unigram_baseline"))
     assert_same_records(found[list(wanted[0])].to_dict("records"), wanted)
     held_out = found[found.held_out]
-    assert 10 ** (-held_out.score.sum() / held_out.n_subwords.sum()) < 130
+    assert 10 ** (-held_out.score.sum() / held_out.n_subwords.sum()) < 60
+    assert held_out.score.sum() > held_out.base_score.sum()
 
 
 @pytest.mark.parametrize("query", [queries.jaccard_classes, queries.nearest_vectors])
