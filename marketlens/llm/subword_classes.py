@@ -30,7 +30,9 @@ class ContextTable:
 
     def __init__(self, counts: np.ndarray, opens_word: np.ndarray) -> None:
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        self._row_of = np.minimum(ranks, _DESCRIBED_SUBWORDS)
+        # The table is summed slice by slice, so the full rows of common subwords are scattered.
+        scattered = np.random.default_rng(0).permutation(self.shape[0])
+        self._row_of = scattered[np.minimum(ranks, _DESCRIBED_SUBWORDS)]
         self._column_of = np.minimum(ranks, _CONTEXT_SUBWORDS - 1).astype(np.uint8)
         self._described = np.flatnonzero(((counts > 0) & (ranks < _DESCRIBED_SUBWORDS))[:-1])
         self._opens_word = opens_word
