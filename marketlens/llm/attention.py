@@ -133,8 +133,8 @@ class AttentionLayer:
         d_logits *= counted / _column_sums(d_logits)
         d_logits.ravel()[_places_of(classes)] -= counted
         parts.output[:] = d_logits @ hidden
-        d_current = d_logits.T @ weights.output[:, :width]
-        d_context = d_logits.T @ weights.output[:, width:-1]
+        d_hidden = d_logits.T @ weights.output[:, :-1]
+        d_current, d_context = d_hidden[:, :width], d_hidden[:, width:]
 
         current, context = hidden[:, :width], hidden[:, width:-1]
         d_scores = d_context.reshape(queries.shape) @ keys
@@ -163,8 +163,8 @@ class AttentionLayer:
 
         attention = _exponentiate(queries @ keys)
         attention *= np.exp(weights.distance_bias)[self._distance] * self._is_visible
-        # A product with ones puts each row's sum in all its places, much faster than a reduction.
-        attention /= attention @ np.ones((self.shape.window,) * 2, attention.dtype)
+        by_query = attention.reshape(-1, self.shape.window)
+        by_query *= 1 / _column_sums(by_query.T)[:, None]
 
         hidden = np.empty((*current.shape[:2], 2 * width + 1), embedded.dtype)
         hidden[..., :width], hidden[..., -1] = current, 1
@@ -202,6 +202,7 @@ def _exponentiate(scores: np.ndarray) -> np.ndarray:
 
 
 def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    # A product with ones is much faster than a reduction over short runs.
     return np.ones(len(matrix), matrix.dtype) @ matrix
 
 
