@@ -1,10 +1,12 @@
-"""Looking a batch up in a very large table."""
+"""Finding the few rows of a very large table that have certain keys, without shuffling it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A filter of 2**21 words of 64 bits lets about 1 in 100 other rows pass at ten million keys.
 FILTER_WORDS = 2**21
+# Among a billion different keys, about 1 in 1,000 shares a hash of this length with another.
+_HASH_BITS = 40
 
 
 def narrow_to_batch(
@@ -18,8 +20,45 @@ def narrow_to_batch(
     """
     if table.rdd.getNumPartitions() <= table.sparkSession.sparkContext.defaultParallelism:
         return table
-    word = F.expr(f"pmod(xxhash64({key}), {filter_words})")
+    return table.join(*_bloom_filter(batch, key, filter_words), "left_semi")
+
+
+def flag_candidates(
+    table: DataFrame, key: str, batch: DataFrame, flag: str, filter_words: int = FILTER_WORDS
+) -> DataFrame:
+    """Add the column ``flag``, true for all rows that ``batch`` refers to and for few others.
+
+    It uses the same filter as ``narrow_to_batch``, so the table is not shuffled.
+    """
+    matched = table.join(*_bloom_filter(batch, key, filter_words), "left")
+    return matched.select(*table.columns, F.col("_word").isNotNull().alias(flag))
+
+
+def split_repeats(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key certainly occurs once, and the rest: all that share a key, and few others.
+
+    Null equals null. Only a hash of each key is shuffled, but ``rows`` are read several times.
+    """
+    hashed = rows.withColumn("_hash", short_hash(*key))
+    flagged = flag_candidates(hashed, "_hash", repeated_values(hashed, "_hash"), "_may_repeat")
+    alone, rest = flagged.where("NOT _may_repeat"), flagged.where("_may_repeat")
+    return alone.select(*rows.columns), rest.select(*rows.columns)
+
+
+def short_hash(*key: str) -> Column:
+    """A hash that is cheap to shuffle. It only proves keys different, never equal."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)
+
+
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that occur more than once in ``column``."""
+    return rows.groupBy(column).count().where("count > 1").select(column)
+
+
+def _bloom_filter(batch: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """A filter of the batch's keys, and the join condition that matches a key to one row of it."""
+    word = F.expr(f"pmod(xxhash64({key}), {words})")
     bits = F.expr(" | ".join(f"shiftleft(1L, hash({key}, {seed}))" for seed in range(3)))
     bloom_filter = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_in_filter = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return table.join(F.broadcast(bloom_filter), is_in_filter, "left_semi")
+    return F.broadcast(bloom_filter), is_in_filter

@@ -147,7 +147,7 @@ def _test_marts(built: Tables, target: str) -> DataFrame:
         for test in MART_TESTS
         if test.field.model in built and (test.parent is None or test.parent.model in built)
     ]
-    return replace_table(run_tests(built, tests), f"{target}/mart_test_report")
+    return replace_table(run_tests(built, tests, rescan=True), f"{target}/mart_test_report")
 
 
 def _failures_by_model(report: DataFrame) -> Counter[str]:

@@ -60,7 +60,7 @@ TIMELINE_FAULTS = {
 
 def staging_test_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run every staging test and store the outcomes in ``<target>/staging_test_report``."""
-    report = run_tests(staging_models(SourceFolder(spark, source)), STAGING_TESTS)
+    report = run_tests(staging_models(SourceFolder(spark, source)), STAGING_TESTS, rescan=True)
     return replace_table(report, f"{output_folder(spark, target)}/staging_test_report")
 
 
@@ -68,7 +68,7 @@ def mart_test_report(spark: SparkSession, source: Source, target: str | None = N
     """Run every mart test and store the outcomes in ``<target>/mart_test_report``."""
     marts = open_marts(spark, source)
     models = {name: marts.table(name) for name in MARTS} | {DEPARTMENTS: marts.departments()}
-    report = run_tests(models, MART_TESTS)
+    report = run_tests(models, MART_TESTS, rescan=marts.folder is not None)
     return replace_table(report, f"{output_folder(spark, target)}/mart_test_report")
 
 

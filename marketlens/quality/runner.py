@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from marketlens.functions.expressions import literals, named
+from marketlens.operators.lookups import split_repeats
 from marketlens.sources.tables import Tables
 
 
@@ -62,12 +63,15 @@ class _Tally(NamedTuple):
     counts_nulls: bool
 
 
-def run_tests(models: Tables, tests: Sequence[DataTest]) -> DataFrame:
+def run_tests(models: Tables, tests: Sequence[DataTest], rescan: bool = False) -> DataFrame:
     """One row per test: ``model``, ``column_name``, ``test``, ``failures`` and ``passed``.
 
     Every kind of test is a question about how often each value occurs in a field and its parent.
     So each model is scanned once and one shuffle counts all values, with no join, and with a hot
     value reduced to one row per task.
+
+    ``rescan`` suits models that are cheap to read. A key that only has to be unique is then first
+    shuffled as a short hash, and its values are counted only where that hash may repeat.
     """
     members: dict[_Tally, list[Field]] = {}
     for test in tests:
@@ -76,9 +80,17 @@ def run_tests(models: Tables, tests: Sequence[DataTest]) -> DataFrame:
             fields.append(test.field)
     numbers = {tally: number for number, tally in enumerate(members)}
 
+    in_full = {_tally(test) for test in tests if not (rescan and test.kind == "unique")}
+    counted = {tally: number for tally, number in numbers.items() if tally in in_full}
+    hashed = {tally: number for tally, number in numbers.items() if tally not in in_full}
+    observations = [_observations(models, members, counted)] if counted else []
+    if hashed:
+        _, may_repeat = split_repeats(_observations(models, members, hashed), "tally", "value")
+        observations.append(may_repeat)
+
     widest = max(map(len, members.values()))
     occurrences = (
-        _observations(models, members)
+        reduce(DataFrame.union, observations)
         .groupBy("tally", "value")
         .agg(*named(**{f"seen_{slot}": f"count_if(slot = {slot})" for slot in range(widest)}))
     )
@@ -102,11 +114,13 @@ def _tally(test: DataTest) -> _Tally:
     return _Tally(test.parent or test.field, test.kind == "not_null")
 
 
-def _observations(models: Tables, members: dict[_Tally, list[Field]]) -> DataFrame:
+def _observations(
+    models: Tables, members: dict[_Tally, list[Field]], numbers: dict[_Tally, int]
+) -> DataFrame:
     """One (tally, slot, value) for each row and field to count; slot 0 is the tally's owner."""
     by_model = defaultdict(list)
-    for number, (tally, fields) in enumerate(members.items()):
-        for slot, (model, column) in enumerate(fields):
+    for tally, number in numbers.items():
+        for slot, (model, column) in enumerate(members[tally]):
             value, wanted = ("NULL", "IS NULL") if tally.counts_nulls else (column, "IS NOT NULL")
             by_model[model].append(f"{number}, {slot}, string({value}), {column} {wanted}")
     stacks = (

@@ -1,15 +1,19 @@
 """Sorting source rows into those that pass every data test and those that must be set aside."""
 
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import literals, named
 from marketlens.models.staging import ITEM_KEY, PAYMENT_KEY, STAGING_MODELS
+from marketlens.operators.lookups import flag_candidates, repeated_values, short_hash
 from marketlens.quality.audits import REQUIRED_COLUMNS
-from marketlens.quality.runner import DataTest
+from marketlens.quality.checks import orphans
+from marketlens.quality.runner import DataTest, Field
 from marketlens.quality.suites import STAGING_TESTS
 from marketlens.session import materialize, side_by_side
 from marketlens.sources.tables import Tables
@@ -29,6 +33,9 @@ def screen_sources(spark: SparkSession, sources: Tables) -> dict[str, DataFrame]
     - ``conflicting_key``: the remaining items or payments with its key are not all the same;
     - ``copy``: they are, and another of them is kept;
     - ``kept``.
+
+    Missing and repeated keys are found from the key columns alone. Only the rows that may be at
+    fault are then shuffled whole and judged; all others come straight from a scan of the source.
     """
     parents = {
         table: [_TABLE_OF_MODEL[test.parent.model] for test in _tests(table, "relationships")]
@@ -38,7 +45,8 @@ def screen_sources(spark: SparkSession, sources: Tables) -> dict[str, DataFrame]
     order = TopologicalSorter(parents)
     order.prepare()
     while ready := order.get_ready():
-        jobs = {table: partial(_screen, table, sources[table], screened) for table in ready}
+        missing = _missing_keys(spark, ready, sources, screened)
+        jobs = {table: partial(_screen, table, sources[table], missing) for table in ready}
         screened |= side_by_side(spark, jobs)
         order.done(*ready)
     return screened
@@ -48,23 +56,66 @@ def _tests(table: str, kind: str) -> list[DataTest]:
     return [t for t in STAGING_TESTS if t.kind == kind and _TABLE_OF_MODEL[t.field.model] == table]
 
 
-def _screen(table: str, rows: DataFrame, screened: Tables) -> DataFrame:
+def _missing_keys(
+    spark: SparkSession, tables: Iterable[str], sources: Tables, screened: Tables
+) -> dict[str, DataFrame]:
+    """For each parent model, the keys that any of ``tables`` refers to and that were not kept."""
+    references: dict[Field, list[DataFrame]] = defaultdict(list)
+    for table in tables:
+        for test in _tests(table, "relationships"):
+            references[test.parent].append(sources[table].select(test.field.column))
+
+    def find(parent: Field) -> DataFrame:
+        kept = screened[_TABLE_OF_MODEL[parent.model]].where(F.col("outcome") == KEPT)
+        wanted = reduce(DataFrame.union, references[parent])
+        return materialize(orphans(wanted, parent.column, kept).select(parent.column))
+
+    return side_by_side(spark, {parent.model: partial(find, parent) for parent in references})
+
+
+def _screen(table: str, rows: DataFrame, missing: Tables) -> DataFrame:
+    judged = rows.withColumn("outcome", _own_outcome(table))
+    absent = {t.field.column: missing[t.parent.model] for t in _tests(table, "relationships")}
+    unique_key = _UNIQUE_KEYS.get(table, ())
+    if not absent and not unique_key:
+        return judged
+
+    sound, doubtful = _split_off_doubtful(judged, absent, unique_key)
+    outcome = F.expr(f"if(outcome = '{KEPT}' AND is_orphan, 'missing_parent', outcome)")
+    for column, keys in absent.items():
+        looked_up = doubtful.join(keys.withColumn("is_orphan", F.lit(True)), column, "left")
+        doubtful = looked_up.withColumn("outcome", outcome).select(*judged.columns)
+    if unique_key:
+        doubtful = _judge_repeated_keys(doubtful, unique_key)
+    return sound.unionByName(materialize(doubtful))
+
+
+def _own_outcome(table: str) -> Column:
+    """The outcome of a row as far as it does not depend on other rows."""
     _, required = REQUIRED_COLUMNS.get(table, ((), ()))
     faults = [(f"{column} IS NULL", "null_value") for column in required]
     for test in _tests(table, "accepted_values"):
         faults.append((f"{test.field.column} NOT IN ({literals(test.values)})", "unaccepted_value"))
-    checked = rows
     for test in _tests(table, "relationships"):
-        key, parent = test.field.column, screened[_TABLE_OF_MODEL[test.parent.model]]
-        kept = parent.where(F.col("outcome") == KEPT).selectExpr(key, f"true AS has_{key}")
-        checked = checked.join(kept, key, "left")
-        faults.append((f"has_{key} IS NULL", "missing_parent"))
-
+        faults.append((f"{test.field.column} IS NULL", "missing_parent"))
     found = (F.when(F.expr(applies), outcome) for applies, outcome in faults)
-    judged = checked.select(*rows.columns, F.coalesce(*found, F.lit(KEPT)).alias("outcome"))
-    if table in _UNIQUE_KEYS:
-        judged = _judge_repeated_keys(judged, _UNIQUE_KEYS[table])
-    return judged if checked is rows else materialize(judged)
+    return F.coalesce(*found, F.lit(KEPT))
+
+
+def _split_off_doubtful(
+    rows: DataFrame, absent: Mapping[str, DataFrame], unique_key: tuple[str, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are certainly kept, and the rest. Rows that share a key are all in the rest."""
+    flagged, suspects = rows, dict(absent)
+    if unique_key:
+        flagged = rows.withColumn("key_hash", short_hash(*unique_key))
+        suspects["key_hash"] = materialize(repeated_values(flagged, "key_hash"))
+    for column, values in suspects.items():
+        flagged = flag_candidates(flagged, column, values, f"doubts_{column}")
+    in_doubt = F.expr(" OR ".join([f"outcome <> '{KEPT}'", *(f"doubts_{c}" for c in suspects)]))
+    # With a constant outcome, Spark skips the scan when it is asked only for other outcomes.
+    sound = flagged.where(~in_doubt).withColumn("outcome", F.lit(KEPT))
+    return sound.select(*rows.columns), flagged.where(in_doubt).select(*rows.columns)
 
 
 def _judge_repeated_keys(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:

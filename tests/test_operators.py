@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.components import connected_components
 from marketlens.operators.cube import cube_with_distinct
 from marketlens.operators.diff import EXACT, Tolerance, diff_by_key, diff_rows
-from marketlens.operators.lookups import narrow_to_batch
+from marketlens.operators.lookups import flag_candidates, narrow_to_batch, split_repeats
 from marketlens.operators.ranking import exact_median, running_totals, top_k
 from marketlens.session import literal_rows
 from tests.support import rows
@@ -107,6 +107,20 @@ def test_a_large_table_is_narrowed_only_by_a_batch_that_fits(spark):
     assert narrow_to_batch(small, "key", batch) is small
 
 
+def test_an_overfull_filter_flags_every_wanted_row_and_repeats_none(spark):
+    table = spark.range(100)
+    flagged = flag_candidates(table, "id", table.where("id < 50"), "wanted", filter_words=1)
+    assert rows(flagged, "id") == rows(table)
+    assert flagged.where("id < 50 AND NOT wanted").isEmpty()
+
+
+def test_rows_that_share_a_key_are_split_off_together(spark):
+    once = [(None, 2, "v"), ("a", 2, "w"), ("b", 1, "x")]
+    shared = [(None, 1, "y"), (None, 1, "z"), ("a", 1, "y"), ("a", 1, "y")]
+    table = literal_rows(spark, once + shared, "name string, number int, note string")
+    assert [rows(part) for part in split_repeats(table, "name", "number")] == [once, shared]
+
+
 def test_row_differences_count_copies_and_match_nulls(spark):
     values = [("x", 1), ("x", 1), (None, None), ("y", 2)]
     expected = literal_rows(spark, values, "`a.b` string, n int")

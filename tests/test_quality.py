@@ -4,6 +4,7 @@ from functools import partial
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql
+from marketlens.operators import lookups
 from marketlens.quality import audits, runner
 from marketlens.quality.suites import MART_TESTS, STAGING_TESTS
 from marketlens.session import literal_rows
@@ -62,6 +63,15 @@ def test_each_kind_of_test_counts_its_own_unit(spark):
     ]
 
 
+@pytest.mark.parametrize("hash_bits", [1, 40])
+def test_keys_that_only_share_a_hash_are_still_unique(spark, monkeypatch, hash_bits):
+    monkeypatch.setattr(lookups, "_HASH_BITS", hash_bits)
+    values = [*"aaabccdefg", None, None]
+    models = {"keys": literal_rows(spark, [(value,) for value in values], "id string")}
+    report = runner.run_tests(models, runner.primary_key("keys", "id"), rescan=True)
+    assert rows(report, "test", "failures") == [("not_null", 2), ("unique", 2)]
+
+
 def test_empty_text_and_null_are_different_versions(spark, source_with):
     source = source_with(
         raw_order_reviews=[

@@ -1,7 +1,10 @@
+from pathlib import Path
+
 from marketlens.crosscheck import crosscheck_sql
 from marketlens.plans.build import failing_tests
 from marketlens.plans.quarantine import quarantine_and_build
 from marketlens.quality.screening import screen_sources
+from marketlens.session import materialize
 from marketlens.sources.storage import read_table
 from marketlens.sources.tables import SourceFolder, read_source
 from tests.builders import clean_marketplace, customer, item, order, payment
@@ -45,3 +48,23 @@ def test_removals_cascade_downwards_and_precede_the_check_of_keys(spark, source_
         (3, "null_value"),
         (4, "missing_parent"),
     ]
+
+
+def test_screening_makes_no_copy_of_sound_rows(spark, source_with):
+    def sold(order_id, number):
+        return item(order_id, number=number, product="p1", seller="s1")
+
+    sound = 50_000
+    tables = clean_marketplace()
+    tables["raw_order_items"] = [sold("o1", number) for number in range(sound)]
+    tables["raw_order_items"] += [sold("o1", 7), sold("lost", 1), sold(None, 1)]
+    # After a first checkpoint the session has a folder that no other session writes to.
+    materialize(spark.range(1))
+    scratch = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier = set(scratch.rglob("part-*"))
+
+    screened = screen_sources(spark, SourceFolder(spark, source_with(**tables)))
+    outcomes = screened["raw_order_items"].groupBy("outcome").count()
+    assert rows(outcomes) == [("copy", 1), ("kept", sound), ("missing_parent", 2)]
+    written = sum(file.stat().st_size for file in set(scratch.rglob("part-*")) - earlier)
+    assert 0 < written < sound
