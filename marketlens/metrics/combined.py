@@ -11,6 +11,7 @@ from marketlens.metrics.cut import OVERALL, Cut, measure
 from marketlens.metrics.subtotals import Subtotals, adds_up
 from marketlens.models.marts import Marts
 
+_ORDER_COLUMNS = (*orders.STATUS_COLUMNS, *delivery.DELIVERY_COLUMNS)
 _ORDER_MEASURES = (
     revenue.SALES,
     revenue.ORDER_VALUE,
@@ -31,15 +32,23 @@ def order_metrics(marts: Marts, cut: Cut = OVERALL) -> DataFrame:
     return measure(_orders_in_full(marts, cut), cut, *_ORDER_MEASURES)
 
 
-def order_subtotals(marts: Marts, by: Sequence[str]) -> Subtotals:
-    """The daily totals behind ``order_metrics`` and each of the metrics in it."""
-    return Subtotals.of(_orders_in_full(marts, Cut(by)), by, *_ORDER_MEASURES)
+def order_subtotals(marts: Marts, *groupings: Sequence[str]) -> list[Subtotals]:
+    """The daily totals behind ``order_metrics`` and its metrics, for each list of dimensions.
+
+    The facts are read and joined once, however many lists there are.
+    """
+    lines = facts.lines_by_each(marts, groupings, reviews.reviews_by_order(marts), *_ORDER_COLUMNS)
+    return Subtotals.of(_counting_sold_items(lines), groupings, *_ORDER_MEASURES)
 
 
 def _orders_in_full(marts: Marts, cut: Cut) -> DataFrame:
-    rows = facts.orders(marts, cut, *orders.STATUS_COLUMNS, *delivery.DELIVERY_COLUMNS)
+    rows = facts.orders(marts, cut, *_ORDER_COLUMNS)
     if not facts.item_columns(cut):
         baskets = marts.items(period=cut.period).groupBy("order_id")
         rows = rows.join(baskets.agg(*named(**facts.ITEM_TOTALS)), "order_id", "left")
+    return _counting_sold_items(rows).join(reviews.reviews_by_order(marts, cut), "order_id", "left")
+
+
+def _counting_sold_items(rows: DataFrame) -> DataFrame:
     sold = {name: F.expr(f"if(is_completed, {name}, NULL)") for name in facts.ITEM_TOTALS}
-    return rows.withColumns(sold).join(reviews.reviews_by_order(marts, cut), "order_id", "left")
+    return rows.withColumns(sold)

@@ -4,7 +4,9 @@ Revenue belongs to items; delivery and reviews belong to orders. This module is
 the two grains meet, so that no metric counts an order once for each of its items.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens import rules
@@ -13,6 +15,7 @@ from marketlens.functions.expressions import literal, named
 from marketlens.metrics.cut import Cut
 from marketlens.models.enrich import IS_INTRA_STATE
 from marketlens.models.marts import Marts
+from marketlens.operators.ranking import rank
 from marketlens.session import materialize
 
 # Dimensions that can differ between the items of an order, with the item column behind each.
@@ -60,6 +63,41 @@ def orders(marts: Marts, cut: Cut, *columns: str) -> DataFrame:
     return labelled(_order_rows(marts, cut, wanted), cut)
 
 
+def lines_by_each(
+    marts: Marts, groupings: Sequence[Sequence[str]], by_order: DataFrame, *columns: str
+) -> DataFrame:
+    """Orders with the columns of ``by_order`` and their lines, once for each list of dimensions.
+
+    A line totals an order's items that agree in all item dimensions. One task gets all lines of an
+    order, so those dimensions should have few values. ``grouping`` is the position of a list, and
+    ``by_<dimension>`` is null unless the list has that dimension. ``is_first`` marks one line for
+    each row that ``orders`` would give for the list.
+    """
+    finest = Cut().and_by(*(name for by in groupings for name in by))
+    lines = _item_rows(marts, finest).groupBy("order_id", *item_columns(finest))
+    placed = _order_rows(marts, finest, _order_columns(finest, columns))
+
+    def is_first(by: Sequence[str]) -> Column:
+        # As in ``orders``, each copy of an order counts, except that a route merges them.
+        identity = _order_columns(Cut(by), columns) if "is_intra_state" in by else ["copy"]
+        return rank("copy", ["order_id", *identity, *by]) == 1
+
+    def is_by(*names: str) -> Column:
+        return F.col("grouping").isin([n for n, by in enumerate(groupings) if set(by) & set(names)])
+
+    return (
+        placed.join(by_order, "order_id", "left")
+        .withColumn("copy", F.monotonically_increasing_id())
+        .join(lines.agg(*named(**ITEM_TOTALS)), "order_id", "left")
+        .transform(labelled, finest)
+        .withColumn("firsts", F.array(*map(is_first, groupings)))
+        .select("*", F.posexplode("firsts").alias("grouping", "is_first"))
+        .where(F.col("items").isNotNull() | ~is_by(*ITEM_DIMENSIONS))
+        .withColumns({f"by_{name}": F.when(is_by(name), F.col(name)) for name in finest.by})
+        .drop("copy", "firsts")
+    )
+
+
 def completed_orders(marts: Marts, cut: Cut, *columns: str) -> DataFrame:
     """Those of ``orders`` that count towards revenue."""
     return orders(marts, cut, "is_completed", *columns).where("is_completed")

@@ -28,11 +28,26 @@ class Subtotals:
     rows: DataFrame
 
     @classmethod
-    def of(cls, facts: DataFrame, by: Sequence[str], *definitions: Measures) -> "Subtotals":
-        """Compute the totals of the definitions now."""
+    def of(
+        cls, lines: DataFrame, groupings: Sequence[Sequence[str]], *definitions: Measures
+    ) -> list["Subtotals"]:
+        """Compute the totals of the definitions now, for each grouping of ``lines_by_each``."""
         totals = {name: total for d in definitions for name, total in d.totals.items()}
-        days = facts.groupBy("purchase_date", *by).agg(*named(**totals))
-        return cls(frozenset(by), materialize(days))
+        labels = {name: f"by_{name}" for by in groupings for name in by}
+        keys = ("grouping", "purchase_date", *labels.values())
+        parts = lines.groupBy(*keys, "is_first").agg(*named(**totals))
+        # Every line adds its items, but an order counts only on its first line.
+        merged = {
+            name: f"sum({name})" if name in ITEM_TOTALS else f"sum({name}) FILTER (WHERE is_first)"
+            for name in totals
+        }
+        days = materialize(parts.groupBy(*keys).agg(*named(**merged)))
+        subtotals = []
+        for number, by in enumerate(groupings):
+            columns = ("purchase_date", *named(**{name: labels[name] for name in by}), *totals)
+            rows = days.where(days["grouping"] == number).select(*columns)
+            subtotals.append(cls(frozenset(by), rows))
+        return subtotals
 
     def can_give(self, cut: Cut, totals: set[str]) -> bool:
         """Whether adding these subtotals up gives the named totals of the cut."""

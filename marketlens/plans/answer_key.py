@@ -18,7 +18,13 @@ from marketlens.sources.storage import next_version_folder, replace_table
 from marketlens.sources.tables import SourceFolder
 
 # Daily subtotals by these dimensions answer three quarters of the questions.
-_SHARED_DIMENSIONS = (["region", "day_of_week"], ["category"], ["department"], ["is_intra_state"])
+_SHARED_DIMENSIONS = (
+    ["region", "day_of_week"],
+    ["category"],
+    ["department"],
+    ["is_intra_state"],
+    ["seller_state"],
+)
 
 
 def answer_golden_questions(
@@ -61,8 +67,7 @@ def answer_golden_questions(
 
 def add_shared_subtotals(spark: SparkSession, marts: SummarisedMarts) -> None:
     """Compute the subtotals that several questions need, so that those read no fact."""
-    jobs = {str(by): partial(order_subtotals, marts, by) for by in _SHARED_DIMENSIONS}
-    marts.subtotals += side_by_side(spark, jobs).values()
+    marts.subtotals += order_subtotals(marts, *_SHARED_DIMENSIONS)
 
 
 def _as_json(spark: SparkSession, marts: Marts, answer: Answer) -> str:
