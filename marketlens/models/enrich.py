@@ -3,6 +3,9 @@
 Every join here is a left join to a unique key, so no fact row is lost or repeated. None carries a
 broadcast hint: Spark broadcasts a side that it measures to be small, and otherwise splits the
 partitions of a hot order, product or seller.
+
+With ``rescan``, a step that merges records first finds the keys that repeat, and shuffles only
+their records. That costs further scans, and pays where all columns are needed.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +16,7 @@ from marketlens.functions.business import is_repeat_buyer, region, surrogate_key
 from marketlens.functions.calendar import local_time
 from marketlens.functions.expressions import named
 from marketlens.models.staging import ITEM_KEY, PAYMENT_KEY, REVIEW_KEY
+from marketlens.operators.lookups import split_repeats
 from marketlens.operators.ranking import keep_first
 
 # What a fact takes over from each table that it refers to.
@@ -88,7 +92,9 @@ def order_measures(orders: DataFrame) -> DataFrame:
 def orders_enriched(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Staged orders with their measures, and the person and place from staged customers."""
     located = customers_with_region(customers)
-    return look_up(order_measures(orders), located, "customer_id", *CUSTOMER_COLUMNS)
+    # The measures are derived after the join, so that they are not shuffled.
+    measured = order_measures(look_up(orders, located, "customer_id", *CUSTOMER_COLUMNS))
+    return measured.select(*measured.drop(*CUSTOMER_COLUMNS).columns, *CUSTOMER_COLUMNS)
 
 
 def item_amounts(items: DataFrame) -> DataFrame:
@@ -103,12 +109,17 @@ def order_items_enriched(
 ) -> DataFrame:
     """Staged items with the attributes of their enriched order, product and seller."""
     of_order = ("customer_id", "order_status", "purchased_at_sao_paulo", *PURCHASE_COLUMNS)
+    added = (*SELLER_COLUMNS, *PRODUCT_COLUMNS, *of_order, *CUSTOMER_COLUMNS)
+    keys = ("order_id", "product_id", "seller_id")
     # Rows stay narrow through the shuffles: the order, which brings the most columns, is joined
-    # last, and the key and total are derived afterwards.
+    # last, and the local time, key and total are derived afterwards. Rows enter that last shuffle
+    # grouped by seller, which compresses better than by product.
     return (
-        items.transform(look_up, sellers, "seller_id", *SELLER_COLUMNS)
-        .transform(look_up, products, "product_id", *PRODUCT_COLUMNS)
+        items.transform(look_up, products, "product_id", *PRODUCT_COLUMNS)
+        .transform(look_up, sellers, "seller_id", *SELLER_COLUMNS)
         .transform(look_up, orders, "order_id", *of_order, *CUSTOMER_COLUMNS)
+        .withColumn("purchased_at_sao_paulo", local_time("purchased_at"))
+        .select(*keys, *items.drop(*keys).columns, *added)
         .withColumn("order_item_pk", surrogate_key(*ITEM_KEY))
         .withColumn("is_intra_state", F.expr(IS_INTRA_STATE))
         .transform(item_amounts)
@@ -121,21 +132,24 @@ def payments_enriched(payments: DataFrame, orders: DataFrame) -> DataFrame:
     return dated.withColumn("order_payment_pk", surrogate_key(*PAYMENT_KEY))
 
 
-def earliest_reviews(reviews: DataFrame, *comments: str) -> DataFrame:
+def earliest_reviews(reviews: DataFrame, *comments: str, rescan: bool = False) -> DataFrame:
     """Of each review and order, the record created first, then answered first, then lowest.
 
     Remaining ties go to the least text in the columns ``comments``.
     """
+    if rescan:
+        alone, rest = split_repeats(reviews, *REVIEW_KEY)
+        return alone.unionByName(earliest_reviews(rest, *comments))
     precedence = ("review_created_at", "review_answered_at", "review_score", *comments)
     return keep_first(reviews, REVIEW_KEY, ", ".join(f"{c} NULLS LAST" for c in precedence))
 
 
-def review_sentiment(reviews: DataFrame, *comments: str) -> DataFrame:
+def review_sentiment(reviews: DataFrame, *comments: str, rescan: bool = False) -> DataFrame:
     """The staged reviews that count, each flagged positive or negative; null without a score.
 
     Text is wide, so only the columns named in ``comments`` go through the shuffle.
     """
-    return earliest_reviews(reviews, *comments).selectExpr(
+    return earliest_reviews(reviews, *comments, rescan=rescan).selectExpr(
         *REVIEW_KEY,
         "review_score",
         f"review_score >= {rules.LOWEST_POSITIVE_SCORE} AS is_positive_review",
@@ -146,9 +160,12 @@ def review_sentiment(reviews: DataFrame, *comments: str) -> DataFrame:
     )
 
 
-def reviews_deduped(reviews: DataFrame, orders: DataFrame, *comments: str) -> DataFrame:
+def reviews_deduped(
+    reviews: DataFrame, orders: DataFrame, *comments: str, rescan: bool = False
+) -> DataFrame:
     """One keyed row per review and order, with the order's purchase time and completed flag."""
-    dated = look_up(review_sentiment(reviews, *comments), orders, "order_id", *PURCHASE_COLUMNS)
+    counted = review_sentiment(reviews, *comments, rescan=rescan)
+    dated = look_up(counted, orders, "order_id", *PURCHASE_COLUMNS)
     return dated.withColumn("review_pk", surrogate_key(*REVIEW_KEY))
 
 
@@ -179,10 +196,15 @@ def purchases_by_person(records: DataFrame, *address: str) -> DataFrame:
     return people.select("*", "latest.*").drop("latest")
 
 
-def people(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def people(customers: DataFrame, orders: DataFrame, rescan: bool = False) -> DataFrame:
     """Everyone with an address record: latest address, purchase span and repeat flag."""
-    records = customers.join(purchases_by_record(orders), "customer_id", "left")
+    purchases = purchases_by_record(orders)
     address = ("customer_state", "customer_city", "customer_zip_code_prefix")
-    return customers_with_region(purchases_by_person(records, *address)).withColumn(
+    alone, rest = split_repeats(customers, "customer_unique_id") if rescan else (None, customers)
+    everyone = purchases_by_person(rest.join(purchases, "customer_id", "left"), *address)
+    if alone is not None:
+        single = alone.join(purchases, "customer_id", "left").select(*everyone.columns)
+        everyone = everyone.union(single.fillna({"completed_order_count": 0}))
+    return customers_with_region(everyone).withColumn(
         "is_repeat_buyer", is_repeat_buyer("completed_order_count")
     )

@@ -90,7 +90,8 @@ class DerivedMarts(Marts):
 
     def for_storage(self, name: str) -> DataFrame:
         """A mart together with the columns that metrics need but analysts are not shown."""
-        return self.enriched(name).selectExpr(*MARTS[name].columns, *_UNLISTED.get(name, ()))
+        rows = self.enriched(name, rescan=True)
+        return rows.selectExpr(*MARTS[name].columns, *_UNLISTED.get(name, ()))
 
     def orders(self, columns: Collection[str] = (), period: Period | None = None) -> DataFrame:
         orders = self._staged("stg_orders")
@@ -126,7 +127,7 @@ class DerivedMarts(Marts):
     def departments(self) -> DataFrame:
         return self._sources[DEPARTMENTS]
 
-    def enriched(self, name: str) -> DataFrame:
+    def enriched(self, name: str, rescan: bool = False) -> DataFrame:
         """The rows of a mart with every column of the models behind it."""
         model = self._staged
         match name:
@@ -138,9 +139,10 @@ class DerivedMarts(Marts):
             case "fct_order_payments":
                 return enrich.payments_enriched(model("stg_order_payments"), model("stg_orders"))
             case "fct_order_reviews":
-                return enrich.reviews_deduped(model("stg_order_reviews"), model("stg_orders"))
+                reviews = model("stg_order_reviews")
+                return enrich.reviews_deduped(reviews, model("stg_orders"), rescan=rescan)
             case "dim_customers":
-                return enrich.people(model("stg_customers"), model("stg_orders"))
+                return enrich.people(model("stg_customers"), model("stg_orders"), rescan)
             case "dim_products":
                 return enrich.products_categorized(model("stg_products"), self.departments())
             case "dim_sellers":
@@ -162,11 +164,15 @@ class StoredMarts(Marts):
         self._opened: dict[str, DataFrame] = {}
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one table of the warehouse in full, and return it as stored."""
+        """Replace one table of the warehouse in full, and return it as stored.
+
+        A fact is written by the tasks of its last join. Gathering each month first would give
+        fewer files, but shuffle the fact once more when its rows are widest.
+        """
         path = f"{self.folder}/{name}"
         if name in FACTS:
             by_month = rows.withColumn(_PARTITION, F.trunc(local_date("purchased_at"), "month"))
-            self._opened[name] = replace_table(by_month, path, _PARTITION)
+            self._opened[name] = replace_table(by_month, path, _PARTITION, rebalance=False)
         else:
             self._opened[name] = replace_table(rows, path)
         return self.table(name)

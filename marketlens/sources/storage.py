@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSION_NAME = re.compile(r"(\d+)-[0-9a-f]+")
 _CARRIED = "_CARRIED"
 _WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Keys make up most of a table, and the default codec, Snappy, barely shrinks random text.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+_KEY_SUFFIXES = ("_id", "_pk")
 
 # A partition column whose name starts like this only divides the files, and readers do not see it.
 PART_PREFIX = "_part_"
@@ -94,16 +97,22 @@ def next_version_folder(spark: SparkSession, table: str) -> str:
 
 
 def write_version(
-    rows: DataFrame, folder: str, partition_by: str | None = None, carried: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    partition_by: str | None = None,
+    carried: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> None:
     """Write a version that consists of ``rows`` and the ``carried`` parts of earlier ones.
 
-    Partitions are rebalanced, so a large one is split and none is dust.
+    Partitions are rebalanced, so a large one is split and none is dust. Without ``rebalance`` the
+    rows are not shuffled, and each task writes a file into every partition that it has rows for.
     """
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", partition_by)
+    writer = rows.write.options(**_COMPRESSION, **_dictionary_options(rows))
     if partition_by:
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
+        writer = writer.partitionBy(partition_by)
     if carried:
         table = folder.rpartition("/")[0]
         listing = "\n".join(part.removeprefix(f"{table}/") for part in carried)
@@ -112,10 +121,12 @@ def write_version(
     writer.option(_WRITE_SUCCESS_FILE, "true").parquet(folder)
 
 
-def replace_table(rows: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, table: str, partition_by: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Make ``rows`` the whole content of a table, and return them as stored."""
     folder = next_version_folder(rows.sparkSession, table)
-    write_version(rows, folder, partition_by)
+    write_version(rows, folder, partition_by, rebalance=rebalance)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     if partition_by and not any("=" in name for name in names_in(rows.sparkSession, folder)):
         # Without rows there is no partition, and so no file from which to learn the schema.
@@ -132,6 +143,15 @@ def read_table(spark: SparkSession, table: str, schema: str | None = None) -> Da
     return reader.parquet(*parts)
 
 
+def _dictionary_options(rows: DataFrame) -> dict[str, str]:
+    """Leave dictionaries to labels. Keys, times and amounts repeat too little to gain from one."""
+    return {
+        f"parquet.enable.dictionary#{name}": "false"
+        for name, kind in rows.dtypes
+        if name.endswith(_KEY_SUFFIXES) or kind.startswith(("timestamp", "decimal"))
+    }
+
+
 def _started_versions(spark: SparkSession, table: str) -> list[Version]:
     matches = filter(None, map(_VERSION_NAME.fullmatch, names_in(spark, table)))
     return sorted(Version(int(match[1]), f"{table}/{match[0]}") for match in matches)

@@ -1,4 +1,5 @@
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -48,6 +49,17 @@ def test_a_stopped_build_leaves_whole_marts_and_can_be_run_again(
     assert all(spark.catalog.tableExists(model) for model in STAGING_MODELS)
 
 
+def test_a_fact_is_stored_compactly_by_the_tasks_that_made_it(spark, target):
+    count, tasks, key_length = 30_000, 3, 32
+    fact = spark.range(0, count, 1, tasks).selectExpr(
+        "md5(string(id)) AS order_id", "TIMESTAMP_NTZ'2017-06-15' AS purchased_at"
+    )
+    assert rows(StoredMarts(spark, target).store("fct_orders", fact)) == rows(fact)
+    files = list(Path(target).rglob("purchase_month=2017-06-01/part-*"))
+    assert len(files) == tasks
+    assert sum(file.stat().st_size for file in files) < 0.7 * count * key_length
+
+
 def test_gated_build_matches_its_sql(spark, any_source):
     statuses = build.gated_warehouse_build(spark, any_source)
     assert_matches_sql(statuses, any_source, crosscheck_sql("gated_warehouse_build"))
