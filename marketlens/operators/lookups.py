@@ -45,7 +45,7 @@ def split_repeats(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
     return alone.select(*rows.columns), rest.select(*rows.columns)
 
 
-def short_hash(*key: str) -> Column:
+def short_hash(*key: str | Column) -> Column:
     """A hash that is cheap to shuffle. It only proves keys different, never equal."""
     return F.shiftrightunsigned(F.xxhash64(*key), 64 - _HASH_BITS)
 

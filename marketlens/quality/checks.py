@@ -38,14 +38,18 @@ def unlisted_values(rows: DataFrame, column: str, accepted: Sequence[str | int])
     return _value_counts(rows.where(f"{column} NOT IN ({literals(accepted)})"), column)
 
 
-def orphans(rows: DataFrame, column: str, parent: DataFrame, key: str | None = None) -> DataFrame:
+def orphans(
+    rows: DataFrame, column: str, parent: DataFrame, key: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Values that the parent's ``key`` lacks, with their ``row_count``.
 
     The values are counted first, so a value that fills a third of the table is looked up once.
+    With ``by``, a value is counted and looked up among the rows that agree in those columns.
     """
-    known = parent.selectExpr(f"{key or column} AS {column}")
-    return _value_counts(rows, column).join(known, column, "left_anti")
+    known = parent.selectExpr(*by, f"{key or column} AS {column}")
+    return _value_counts(rows, column, by).join(known, [column, *by], "left_anti")
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").groupBy(column).agg(*named(row_count="count(*)"))
+def _value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    filled = rows.where(f"{column} IS NOT NULL")
+    return filled.groupBy(column, *by).agg(*named(row_count="count(*)"))

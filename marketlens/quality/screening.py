@@ -1,6 +1,5 @@
 """Sorting source rows into those that pass every data test and those that must be set aside."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 from graphlib import TopologicalSorter
@@ -22,6 +21,8 @@ KEPT = "kept"
 
 _TABLE_OF_MODEL = {model: inputs[0] for model, (_, inputs) in STAGING_MODELS.items()}
 _UNIQUE_KEYS = {"raw_order_items": ITEM_KEY, "raw_order_payments": PAYMENT_KEY}
+# The keys of all parents are looked up together, each under the number of its model.
+_NUMBER_OF_MODEL = {model: number for number, model in enumerate(STAGING_MODELS)}
 
 
 def screen_sources(spark: SparkSession, sources: Tables) -> dict[str, DataFrame]:
@@ -45,7 +46,7 @@ def screen_sources(spark: SparkSession, sources: Tables) -> dict[str, DataFrame]
     order = TopologicalSorter(parents)
     order.prepare()
     while ready := order.get_ready():
-        missing = _missing_keys(spark, ready, sources, screened)
+        missing = _missing_keys(ready, sources, screened)
         jobs = {table: partial(_screen, table, sources[table], missing) for table in ready}
         screened |= side_by_side(spark, jobs)
         order.done(*ready)
@@ -56,33 +57,48 @@ def _tests(table: str, kind: str) -> list[DataTest]:
     return [t for t in STAGING_TESTS if t.kind == kind and _TABLE_OF_MODEL[t.field.model] == table]
 
 
-def _missing_keys(
-    spark: SparkSession, tables: Iterable[str], sources: Tables, screened: Tables
-) -> dict[str, DataFrame]:
-    """For each parent model, the keys that any of ``tables`` refers to and that were not kept."""
-    references: dict[Field, list[DataFrame]] = defaultdict(list)
-    for table in tables:
-        for test in _tests(table, "relationships"):
-            references[test.parent].append(sources[table].select(test.field.column))
+def _references(table: str) -> dict[str, Field]:
+    """The table's referring columns, each with the parent's key."""
+    return {test.field.column: test.parent for test in _tests(table, "relationships")}
 
-    def find(parent: Field) -> DataFrame:
+
+def _missing_keys(tables: Iterable[str], sources: Tables, screened: Tables) -> DataFrame | None:
+    """Each ``parent`` and ``key`` that ``tables`` refer to and that was not kept.
+
+    One scan of a table serves all its references. None if the tables refer to nothing.
+    """
+    references = {table: columns for table in tables if (columns := _references(table))}
+    if not references:
+        return None
+
+    def kept_keys(parent: Field) -> DataFrame:
         kept = screened[_TABLE_OF_MODEL[parent.model]].where(F.col("outcome") == KEPT)
-        wanted = reduce(DataFrame.union, references[parent])
-        return materialize(orphans(wanted, parent.column, kept).select(parent.column))
+        return _keys(kept, {parent.column: parent})
 
-    return side_by_side(spark, {parent.model: partial(find, parent) for parent in references})
+    parents = sorted({parent for columns in references.values() for parent in columns.values()})
+    wanted = (_keys(sources[table], columns) for table, columns in references.items())
+    known = reduce(DataFrame.union, map(kept_keys, parents))
+    missing = orphans(reduce(DataFrame.union, wanted), "key", known, by=["parent"])
+    return materialize(missing.select("parent", "key"))
 
 
-def _screen(table: str, rows: DataFrame, missing: Tables) -> DataFrame:
+def _keys(rows: DataFrame, columns: Mapping[str, Field]) -> DataFrame:
+    """One ``parent`` and ``key`` for each row and each of the columns."""
+    cells = (f"{_NUMBER_OF_MODEL[parent.model]}, {column}" for column, parent in columns.items())
+    return rows.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (parent, key)")
+
+
+def _screen(table: str, rows: DataFrame, missing: DataFrame | None) -> DataFrame:
     judged = rows.withColumn("outcome", _own_outcome(table))
-    absent = {t.field.column: missing[t.parent.model] for t in _tests(table, "relationships")}
+    parents = {column: _NUMBER_OF_MODEL[key.model] for column, key in _references(table).items()}
     unique_key = _UNIQUE_KEYS.get(table, ())
-    if not absent and not unique_key:
+    if not parents and not unique_key:
         return judged
 
-    sound, doubtful = _split_off_doubtful(judged, absent, unique_key)
+    sound, doubtful = _split_off_doubtful(judged, parents, missing, unique_key)
     outcome = F.expr(f"if(outcome = '{KEPT}' AND is_orphan, 'missing_parent', outcome)")
-    for column, keys in absent.items():
+    for column, parent in parents.items():
+        keys = missing.where(f"parent = {parent}").selectExpr(f"key AS {column}")
         looked_up = doubtful.join(keys.withColumn("is_orphan", F.lit(True)), column, "left")
         doubtful = looked_up.withColumn("outcome", outcome).select(*judged.columns)
     if unique_key:
@@ -103,16 +119,29 @@ def _own_outcome(table: str) -> Column:
 
 
 def _split_off_doubtful(
-    rows: DataFrame, absent: Mapping[str, DataFrame], unique_key: tuple[str, ...]
+    rows: DataFrame,
+    parents: Mapping[str, int],
+    missing: DataFrame | None,
+    unique_key: tuple[str, ...],
 ) -> tuple[DataFrame, DataFrame]:
-    """The rows that are certainly kept, and the rest. Rows that share a key are all in the rest."""
-    flagged, suspects = rows, dict(absent)
+    """The rows that are certainly kept, and the rest. Rows that share a key are all in the rest.
+
+    All keys of a row are held against the same suspects, so Spark builds their filter only once.
+    """
+    hashes = {column: short_hash(F.lit(parent), column) for column, parent in parents.items()}
+    found = []
+    if parents:
+        absent = missing.where(F.col("parent").isin(*parents.values()))
+        found.append(absent.select(short_hash("parent", "key").alias("key_hash")))
     if unique_key:
-        flagged = rows.withColumn("key_hash", short_hash(*unique_key))
-        suspects["key_hash"] = materialize(repeated_values(flagged, "key_hash"))
-    for column, values in suspects.items():
-        flagged = flag_candidates(flagged, column, values, f"doubts_{column}")
-    in_doubt = F.expr(" OR ".join([f"outcome <> '{KEPT}'", *(f"doubts_{c}" for c in suspects)]))
+        hashes["own_key"] = short_hash(*unique_key)
+        own_keys = rows.select(hashes["own_key"].alias("key_hash"))
+        found.append(materialize(repeated_values(own_keys, "key_hash")))
+    flagged, suspects = rows, reduce(DataFrame.union, found)
+    for name, key_hash in hashes.items():
+        hashed = flagged.withColumn("key_hash", key_hash)
+        flagged = flag_candidates(hashed, "key_hash", suspects, f"doubts_{name}")
+    in_doubt = F.expr(" OR ".join([f"outcome <> '{KEPT}'", *(f"doubts_{n}" for n in hashes)]))
     # With a constant outcome, Spark skips the scan when it is asked only for other outcomes.
     sound = flagged.where(~in_doubt).withColumn("outcome", F.lit(KEPT))
     return sound.select(*rows.columns), flagged.where(in_doubt).select(*rows.columns)

@@ -40,6 +40,14 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, found.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def scans(frame: DataFrame, table: str) -> int:
+    """How often the plan of ``frame`` reads the Parquet files of a table."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = (leaves.apply(position) for position in range(leaves.size()))
+    files = (node.relation().inputFiles() for node in nodes if "parquet" in node.nodeName())
+    return sum(any(f"/{table}" in path for path in paths) for paths in files)
+
+
 def run_ahead(jobs: Mapping[Hashable, Callable[[], DataFrame]]) -> dict[Hashable, Future]:
     """The records of many small queries, run at once. A failure shows in the test that asks."""
     with ThreadPoolExecutor(6) as pool:

@@ -1,14 +1,18 @@
 from pathlib import Path
 
+import pytest
+
 from marketlens.crosscheck import crosscheck_sql
+from marketlens.operators import lookups
 from marketlens.plans.build import failing_tests
 from marketlens.plans.quarantine import quarantine_and_build
+from marketlens.quality import screening
 from marketlens.quality.screening import screen_sources
 from marketlens.session import materialize
 from marketlens.sources.storage import read_table
 from marketlens.sources.tables import SourceFolder, read_source
 from tests.builders import clean_marketplace, customer, item, order, payment
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, rows, scans
 
 
 def test_outcomes_match_their_sql_and_the_warehouse_passes(spark, any_source, target):
@@ -68,3 +72,38 @@ def test_screening_makes_no_copy_of_sound_rows(spark, source_with):
     assert rows(outcomes) == [("copy", 1), ("kept", sound), ("missing_parent", 2)]
     written = sum(file.stat().st_size for file in set(scratch.rglob("part-*")) - earlier)
     assert 0 < written < sound
+
+
+def test_one_scan_of_the_items_serves_all_their_references(spark, source_with, monkeypatch):
+    steps = []
+
+    def record(step):
+        steps.append(step)
+        return materialize(step)
+
+    monkeypatch.setattr(screening, "materialize", record)
+    screen_sources(spark, SourceFolder(spark, source_with(**clean_marketplace())))
+    # One scan each for missing keys, repeated keys and the doubtful rows.
+    assert sum(scans(step, "raw_order_items") for step in steps) == 3
+
+
+@pytest.mark.parametrize("hash_bits", [1, 40])
+def test_a_key_is_looked_up_in_its_own_parent_only(spark, source_with, monkeypatch, hash_bits):
+    monkeypatch.setattr(lookups, "_HASH_BITS", hash_bits)
+    outcomes = {
+        ("o1", "p1", "s1"): "kept",
+        ("p1", "p1", "s1"): "missing_parent",
+        ("o1", "s1", "s1"): "missing_parent",
+        ("o1", "p1", "o1"): "missing_parent",
+        ("o1", "", "s1"): "missing_parent",
+        (None, "p1", "s1"): "missing_parent",
+        ("o1", None, "s1"): "null_value",
+    }
+    tables = clean_marketplace()
+    tables["raw_orders"] *= 2
+    tables["raw_order_items"] = [
+        item(order_id, number=number, product=product_id, seller=seller_id)
+        for number, (order_id, product_id, seller_id) in enumerate(outcomes)
+    ]
+    items = screen_sources(spark, SourceFolder(spark, source_with(**tables)))["raw_order_items"]
+    assert rows(items, "order_item_id", "outcome") == list(enumerate(outcomes.values()))
