@@ -34,14 +34,24 @@ def flag_candidates(
     return matched.select(*table.columns, F.col("_word").isNotNull().alias(flag))
 
 
-def split_repeats(rows: DataFrame, *key: str) -> tuple[DataFrame, DataFrame]:
+def split_repeats(
+    rows: DataFrame, *key: str, where: str = "true", keys: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Rows whose key certainly occurs once, and the rest: all that share a key, and few others.
 
-    Null equals null. Only a hash of each key is shuffled, but ``rows`` are read several times.
+    Null equals null. Only a hash of each key is shuffled, but ``rows`` are read for those hashes
+    and again for each part that is used.
+
+    Rows that do not meet ``where`` are not examined and belong to the rest. ``keys`` may give the
+    key of every examined row from a cheaper scan, which is then read for the hashes instead.
     """
-    hashed = rows.withColumn("_hash", short_hash(*key))
-    flagged = flag_candidates(hashed, "_hash", repeated_values(hashed, "_hash"), "_may_repeat")
-    alone, rest = flagged.where("NOT _may_repeat"), flagged.where("_may_repeat")
+    examined = F.expr(where).eqNullSafe(True)
+    keys = rows.where(examined) if keys is None else keys
+    repeated = repeated_values(keys.withColumn("_hash", short_hash(*key)), "_hash")
+    hashed = rows.withColumn("_hash", F.when(examined, short_hash(*key)))
+    flagged = flag_candidates(hashed, "_hash", repeated, "_may_repeat")
+    is_alone = examined & ~F.col("_may_repeat")
+    alone, rest = flagged.where(is_alone), flagged.where(~is_alone)
     return alone.select(*rows.columns), rest.select(*rows.columns)
 
 

@@ -71,7 +71,8 @@ def run_tests(models: Tables, tests: Sequence[DataTest], rescan: bool = False) -
     value reduced to one row per task.
 
     ``rescan`` suits models that are cheap to read. A key that only has to be unique is then first
-    shuffled as a short hash, and its values are counted only where that hash may repeat.
+    read on its own and shuffled as a short hash. The scan for all other tests passes its values on
+    only where that hash may repeat.
     """
     members: dict[_Tally, list[Field]] = {}
     for test in tests:
@@ -81,18 +82,16 @@ def run_tests(models: Tables, tests: Sequence[DataTest], rescan: bool = False) -
     numbers = {tally: number for number, tally in enumerate(members)}
 
     in_full = {_tally(test) for test in tests if not (rescan and test.kind == "unique")}
-    counted = {tally: number for tally, number in numbers.items() if tally in in_full}
     hashed = {tally: number for tally, number in numbers.items() if tally not in in_full}
-    observations = [_observations(models, members, counted)] if counted else []
+    observed = _observations(models, members, numbers)
     if hashed:
-        _, may_repeat = split_repeats(_observations(models, members, hashed), "tally", "value")
-        observations.append(may_repeat)
+        is_key = f"tally IN ({literals(hashed.values())})"
+        keys = _observations(models, members, hashed)
+        _, observed = split_repeats(observed, "tally", "value", where=is_key, keys=keys)
 
     widest = max(map(len, members.values()))
-    occurrences = (
-        reduce(DataFrame.union, observations)
-        .groupBy("tally", "value")
-        .agg(*named(**{f"seen_{slot}": f"count_if(slot = {slot})" for slot in range(widest)}))
+    occurrences = observed.groupBy("tally", "value").agg(
+        *named(**{f"seen_{slot}": f"count_if(slot = {slot})" for slot in range(widest)})
     )
     failures = {
         f"failures_{position}": "coalesce(sum(if(tally = {}, {}, 0L)), 0)".format(

@@ -121,6 +121,13 @@ def test_rows_that_share_a_key_are_split_off_together(spark):
     assert [rows(part) for part in split_repeats(table, "name", "number")] == [once, shared]
 
 
+def test_rows_that_are_not_examined_for_repeats_stay_with_the_rest(spark):
+    alone, rest = [("a", 1)], [("a", 0), ("b", 1), ("b", 2), ("c", None), ("d", 0)]
+    table = literal_rows(spark, alone + rest, "name string, number int")
+    parts = split_repeats(table, "name", where="number > 0")
+    assert [rows(part) for part in parts] == [alone, rest]
+
+
 def test_row_differences_count_copies_and_match_nulls(spark):
     values = [("x", 1), ("x", 1), (None, None), ("y", 2)]
     expected = literal_rows(spark, values, "`a.b` string, n int")

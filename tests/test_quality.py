@@ -4,12 +4,14 @@ from functools import partial
 import pytest
 
 from marketlens.crosscheck import crosscheck_sql
+from marketlens.models.staging import staging_models
 from marketlens.operators import lookups
 from marketlens.quality import audits, runner
 from marketlens.quality.suites import MART_TESTS, STAGING_TESTS
 from marketlens.session import literal_rows
+from marketlens.sources.tables import SourceFolder
 from tests.builders import amount, clean_marketplace, item, payment, review
-from tests.support import assert_same_records, rows, run_ahead, run_sql
+from tests.support import assert_same_records, rows, run_ahead, run_sql, scans
 
 LISTINGS = [
     audits.null_violations,
@@ -72,6 +74,35 @@ def test_keys_that_only_share_a_hash_are_still_unique(spark, monkeypatch, hash_b
     assert rows(report, "test", "failures") == [("not_null", 2), ("unique", 2)]
 
 
+@pytest.mark.parametrize("rescan", [False, True])
+def test_a_hashed_key_hides_no_row_from_the_other_tests(spark, rescan):
+    values = [("a", "x"), ("a", "x"), ("", "y"), ("", None), ("b", "z"), (None, ""), (None, "y")]
+    models = {
+        "child": literal_rows(spark, values, "pk string, id string"),
+        "parent": literal_rows(spark, [("y",), (None,)], "id string"),
+        "none": literal_rows(spark, [], "pk string"),
+    }
+    tests = [
+        *runner.primary_key("child", "pk"),
+        *runner.relationships("child", id="parent"),
+        *runner.primary_key("none", "pk"),
+    ]
+    assert rows(runner.run_tests(models, tests, rescan), "model", "test", "failures") == [
+        ("child", "not_null", 2),
+        ("child", "relationships", 4),
+        ("child", "unique", 2),
+        ("none", "not_null", 0),
+        ("none", "unique", 0),
+    ]
+
+
+def test_a_model_is_read_again_only_for_the_hashes_of_its_key(spark, messy):
+    models = staging_models(SourceFolder(spark, messy))
+    report = runner.run_tests(models, STAGING_TESTS, rescan=True)
+    wanted = {"raw_orders": 1, "raw_order_items": 2, "raw_order_payments": 2}
+    assert {table: scans(report, table) for table in wanted} == wanted
+
+
 def test_empty_text_and_null_are_different_versions(spark, source_with):
     source = source_with(
         raw_order_reviews=[
