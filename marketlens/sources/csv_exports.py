load_source_files: find quoted line breaks while parsing

Symptom: Every export without quoted line breaks was read in full twice: once to learn that, once to load it.
Evidence: At 10 times sf0.1 those first scans read 3.17 million of 14.32 million rows and 322 of 717 MB.
Fix: Lines are parsed with one more column appended, so an open quote stops the write; only then is that table scanned and loaded the earlier way. Reviews, where breaks are usual, are still scanned first. A NUL in a quoted last column is no longer dropped on this path.
Effect: at 1 GB of input CPU 649 -> 655 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 9.06 -> 5.85 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3444 -> 3684 s, shuffle 8.32 -> 8.32 GB, spill 3.61 -> 3.61 GB, read 54.33 -> 35.01 GB, longest task 54 -> 58 s, peak JVM execution memory of a task 884 -> 885 MB; with hot keys, at 1 GB of input CPU 599 -> 622 s, shuffle 1.66 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 9.05 -> 5.84 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,11 +1,14 @@
 """Loading the marketplace's CSV exports into typed, stored tables."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from marketlens.functions.expressions import named
 from marketlens.rules import DEFAULT_DEPARTMENTS
@@ -14,8 +17,14 @@ from marketlens.sources.schemas import MARKETPLACE_SCHEMAS
 from marketlens.sources.storage import exists, replace_table
 from marketlens.sources.tables import Tables
 
+_log = logging.getLogger(__name__)
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _WHOLE_ROW = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# Tables with text that people type, where line breaks are to be expected.
+_WITH_FREE_TEXT = {"raw_order_reviews"}
+# The errors with which a header or a line stops a read.
+_READ_ERRORS = ("FAILED_READ_FILE", "MALFORMED_RECORD_IN_PARSING", "USER_RAISED_EXCEPTION")
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -25,7 +34,11 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, line_breaks: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    line_breaks: bool | None = None,
+    scan_first: bool = True,
 ) -> DataFrame:
     """Headed UTF-8 CSV, one file or a folder of them, as a table of the declared schema.
 
@@ -33,9 +46,12 @@ def read_csv(
     that does not fit the schema stops the read, since it would otherwise load as nulls.
 
     A large file is split among tasks unless the table has quoted ``line_breaks``, which make each
-    file one task. If the caller does not say, a scan finds out.
+    file one task. If the caller does not say, a scan finds out. Without ``scan_first``, lines are
+    tested as they are parsed instead, and the read stops where it would need that scan.
     """
     if line_breaks is None:
+        if not scan_first and (header := _usual_header(spark, path, schema)):
+            return _read_whole_lines(spark, path, schema, header)
         line_breaks = has_quoted_line_breaks(spark, path)
     return spark.read.csv(
         path,
@@ -78,8 +94,10 @@ def load_source_files(
         if name == "category_departments" and name not in files and not exists(spark, path):
             pairs = [(c, d) for d, categories in DEFAULT_DEPARTMENTS.items() for c in categories]
             rows = literal_rows(spark, pairs, schema)
-        else:
+        elif name in _WITH_FREE_TEXT:
             rows = read_csv(spark, path, schema)
+        else:
+            return _store_in_one_scan(spark, path, schema, f"{target}/{name}")
         return replace_table(rows, f"{target}/{name}")
 
     jobs = {name: partial(load, name) for name in MARKETPLACE_SCHEMAS}
@@ -132,6 +150,43 @@ def column_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def _store_in_one_scan(spark: SparkSession, path: str, schema: str, table: str) -> DataFrame:
+    """Store CSV files that are likely to hold one row per line, and start over if they do not.
+
+    The stopped write never becomes visible, and the second read reports any fault in the files.
+    """
+    try:
+        return replace_table(read_csv(spark, path, schema, scan_first=False), table)
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(condition in str(error) for condition in _READ_ERRORS):
+            raise
+    _log.warning("%s could not be loaded line by line and is read again", path)
+    return replace_table(read_csv(spark, path, schema), table)
+
+
+def _usual_header(spark: SparkSession, path: str, schema: str) -> str | None:
+    """The first line of the files, if it is the schema's names with all or none of them quoted."""
+    names = StructType.fromDDL(schema).names
+    usual = (",".join(names), ",".join(f'"{name}"' for name in names))
+    first = spark.read.text(path).first()
+    return first.value if first and first.value in usual else None
+
+
+def _read_whole_lines(spark: SparkSession, path: str, schema: str, header: str) -> DataFrame:
+    """One row for each line. Another header, or a line that ends inside quotes, stops the read.
+
+    Each line is parsed with one more column appended, which an open quote swallows.
+    """
+    # No line holds this separator or quote, so lines stay whole while Spark checks each header.
+    options = {"header": True, "enforceSchema": False, "sep": "\r", "quote": "\n"}
+    lines = spark.read.csv(path, StructType().add(header, "string"), **options).toDF("line")
+    unreadable = F.raise_error("from_csv would take U+FFFF for the end of the line")
+    line = F.when(lines.line.contains("￿"), unreadable).otherwise(lines.line)
+    extended = F.concat(line, F.lit(",0"))
+    row = F.from_csv(extended, f"{schema}, _end int", {"escape": '"', "mode": "FAILFAST"})
+    return lines.select(row.alias("row")).select("row.*").drop("_end")
+
+
 def _text_and_code(column: str, is_text: bool) -> str:
     """A value as the two fields that it is counted by, of which at most one is filled.
 

@@ -49,6 +49,13 @@ def without_returns(text):
     return text.replace("\r", "")
 
 
+def write_exports(spark, folder, **lines):
+    for name, schema in MARKETPLACE_SCHEMAS.items():
+        header = ",".join(literal_rows(spark, [], schema).columns)
+        (folder / f"{name}.csv").write_text("\n".join([header, *lines.get(name, [])]))
+    return str(folder)
+
+
 def test_text_survives_a_trip_through_csv(spark, target):
     schema = "text string, number int"
     texts = literal_rows(spark, [(text, n) for n, text in enumerate(AWKWARD_TEXTS)], schema)
@@ -109,6 +116,56 @@ def test_an_export_is_split_unless_it_has_a_quoted_line_break(spark, tmp_path, t
     assert rows(sellers, "seller_state") == [("two\nlines",)] * 400
 
 
+def test_only_the_export_with_free_text_is_scanned_first(spark, tmp_path, target, monkeypatch):
+    texts = ["", *(text for text in AWKWARD_TEXTS if "\n" not in text and "\r" not in text)]
+    fields = {'"' + text.replace('"', '""') + '"': text or None for text in texts}
+    fields |= {text: text or None for text in texts if '"' not in text and "," not in text}
+    sellers = [f"{field},{number},,{field}" for number, field in enumerate(fields)]
+    source = write_exports(spark, tmp_path, raw_sellers=["", *sellers, *sellers, "  "])
+
+    scanned = []
+    monkeypatch.setattr(csv_exports, "has_quoted_line_breaks", lambda _, path: scanned.append(path))
+    csv_exports.load_source_files(spark, source, target)
+    assert scanned == [f"{source}/raw_order_reviews.csv"]
+    loaded = read_source(spark, target, "raw_sellers")
+    wanted = [(number, text, text) for number, text in enumerate(fields.values())]
+    assert rows(loaded, "seller_zip_code_prefix", "seller_id", "seller_state") == sorted(wanted * 2)
+
+
+def test_line_breaks_survive_although_each_line_looks_like_a_row(spark, tmp_path, target, settings):
+    # Made up for the test: text whose lines have as many commas as a row.
+    kind, state = "card,1,2\no2,1,boleto", "SP\ns2,2,city,RJ"
+    payments = [*["o0,1,voucher,1,5"] * 400, f'o1,1,"{kind}",1,5']
+    sellers = [f's1,1,town,"{state}"']
+    source = write_exports(spark, tmp_path, raw_order_payments=payments, raw_sellers=sellers)
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    csv_exports.load_source_files(spark, source, target)
+    kinds = rows(read_source(spark, target, "raw_order_payments"), "payment_type")
+    assert kinds == [(kind,), *[("voucher",)] * 400]
+    assert rows(read_source(spark, target, "raw_sellers"), "seller_state") == [(state,)]
+
+
+def test_unusual_headers_and_characters_are_loaded(spark, tmp_path, target):
+    source = write_exports(spark, tmp_path, raw_sellers=["s1,1,town,S￿P"])
+    name = "category_departments"
+    (tmp_path / "part1").write_text("product_category_name_english,product_department\nlonger,x")
+    (tmp_path / "part2").write_text('"product_category_name_english",product_department\nb,y')
+    csv_exports.load_source_files(spark, source, target, {name: "part*"})
+    assert rows(read_source(spark, target, name)) == [("b", "y"), ("longer", "x")]
+    assert rows(read_source(spark, target, "raw_sellers"), "seller_state") == [("S￿P",)]
+
+
+# Made up for the test: a word for a number, a missing column, and a line cut off inside quotes.
+@pytest.mark.parametrize("line", ["o2,1,boleto,many,5", "o2,1,boleto,1", 'o2,1,boleto,1,"5'])
+def test_a_row_that_does_not_fit_leaves_the_earlier_load(spark, tmp_path, target, line):
+    source = write_exports(spark, tmp_path, raw_order_payments=["o1,1,boleto,1,5"])
+    csv_exports.load_source_files(spark, source, target)
+    write_exports(spark, tmp_path, raw_order_payments=[line, "o3,1,boleto,1,5"])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_exports.load_source_files(spark, source, target)
+    assert rows(read_source(spark, target, "raw_order_payments"), "order_id") == [("o1",)]
+
+
 def test_exports_may_have_other_names_and_no_departments(spark, source_with, tmp_path, target):
     source = source_with(
         raw_products=[product("p1", "perfumes"), product("p2", "flores")],
